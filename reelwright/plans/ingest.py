@@ -1,0 +1,147 @@
+"""Bring raw extracts and published snapshots into the warehouse."""
+
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from reelwright.functions.coercion import is_missing, read_as
+from reelwright.functions.lists import names_where
+from reelwright.operators.conform import coerce, conform, require_values, typed_fields
+from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE, TYPING_DEFAULTS
+from reelwright.sources.extracts import read_extract
+from reelwright.sources.scratch import store
+from reelwright.sources.warehouse import Tables, Warehouse
+
+logger = logging.getLogger(__name__)
+
+# The partition column that the movie table has once it has been compacted.
+RELEASE_YEAR = "release_year"
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """How many rows a load found in its input and how many it wrote to the table."""
+
+    rows_read: int
+    rows_loaded: int
+
+
+def type_movies(raw: DataFrame) -> DataFrame:
+    """Turn raw text fields into the declared types, with defaults for what is missing or unreadable."""
+    return coerce(raw, MOVIE_SCHEMA, TYPING_DEFAULTS)
+
+
+def read_movies(spark: SparkSession, extract: str | Sequence[str]) -> DataFrame:
+    """The typed records of the CSV files at ``extract``, each with its ``file_name``."""
+    return type_movies(read_extract(spark, extract, MOVIE_COLUMNS))
+
+
+def publish_snapshot(movies: DataFrame, snapshot: str) -> None:
+    """Write the movies as Parquet to the snapshot's fixed location, in place of the previous snapshot."""
+    movies.write.mode("overwrite").parquet(snapshot)
+    logger.info("Published the snapshot at %s", snapshot)
+
+
+def append_movies(tables: Tables, rows: DataFrame) -> int:
+    """Append rows to the movie table, which is created if absent. A null id refuses the whole load."""
+    movies = conform(rows, MOVIE_SCHEMA)
+    require_values(movies, MOVIE_SCHEMA)
+    tables.ensure_table(MOVIE_TABLE, MOVIE_SCHEMA)
+    if RELEASE_YEAR in tables.read(MOVIE_TABLE).columns:
+        movies = movies.withColumn(RELEASE_YEAR, F.year("release_date"))
+    return tables.append(MOVIE_TABLE, movies)
+
+
+def ingest_extract(tables: Tables, extract: str | Sequence[str], snapshot: str) -> LoadReport:
+    """Type a CSV extract, publish it as the Parquet snapshot and append it to the movie table.
+
+    The extract is parsed once, into scratch space, so a faulty file fails the job while the previous snapshot and the
+    table are still untouched.
+    """
+    typed = store(read_movies(tables.spark, extract).drop("file_name"))
+    publish_snapshot(typed.rows, snapshot)
+    return _reported(typed.row_count, append_movies(tables, typed.rows))
+
+
+def load_snapshot(tables: Tables, snapshot: str) -> LoadReport:
+    """Append a published Parquet snapshot to the movie table, holding its rows to the declared schema."""
+    rows = tables.spark.read.parquet(snapshot)
+    return _reported(rows.count(), append_movies(tables, rows))
+
+
+def _reported(rows_read: int, rows_loaded: int) -> LoadReport:
+    logger.info("Read %d rows and loaded %d into table %s", rows_read, rows_loaded, MOVIE_TABLE)
+    return LoadReport(rows_read, rows_loaded)
+
+
+def compact_movies(warehouse: Warehouse) -> str:
+    """Rewrite the movie table without exact copies and with a folder per release year; return the old table's name."""
+    distinct = warehouse.read(MOVIE_TABLE).select(*MOVIE_COLUMNS).distinct()
+    # Rebalancing gives a thin year one file and spreads a crowded one over several tasks.
+    by_year = distinct.withColumn(RELEASE_YEAR, F.year("release_date")).hint("rebalance", RELEASE_YEAR)
+    return warehouse.rewrite(MOVIE_TABLE, by_year, partition_by=[RELEASE_YEAR])
+
+
+def _is_bad(field: StructField) -> Column:
+    text = F.col(field.name)
+    unreadable = read_as(text, field.dataType).isNull()
+    return unreadable & ~is_missing(text) if field.nullable else unreadable
+
+
+def ingest_strictly(tables: Tables, raw: DataFrame, quarantine: str = "quarantine") -> LoadReport:
+    """Load the raw rows that typing can read in full, and set the others aside instead of defaulting their values.
+
+    Rows with an unreadable field or without an id are appended untouched to the table ``quarantine``, with the names
+    of those fields in ``bad_columns``.
+    """
+    checked = raw.withColumn(
+        "bad_columns", names_where({field.name: _is_bad(field) for field in typed_fields(MOVIE_SCHEMA)})
+    )
+    is_sound = F.size("bad_columns") == 0
+    tables.ensure_table(quarantine, checked.schema)
+    set_aside = tables.append(quarantine, checked.where(~is_sound))
+    loaded = append_movies(tables, type_movies(checked.where(is_sound)))
+    return _reported(loaded + set_aside, loaded)
+
+
+class DailyLoads:
+    """Dated extracts, each loaded exactly once however often the job is stopped and started again.
+
+    A load first fills its own partition of the table and is then entered in the table of finished loads. One that was
+    stopped in between is simply written again, which replaces what it had written.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str = "movie_by_extract_date") -> None:
+        self.warehouse = warehouse
+        self.table = table
+        self.ledger = f"{table}_finished"
+        dated = StructType(list(MOVIE_SCHEMA)).add("extract_date", "date")
+        warehouse.ensure_table(table, dated, partition_by=["extract_date"])
+        warehouse.ensure_table(self.ledger, StructType().add("extract_date", "date").add("row_count", "long"))
+
+    def finished(self) -> set[date]:
+        """The dates whose load is complete."""
+        return {entry.extract_date for entry in self.warehouse.read(self.ledger).collect()}
+
+    def write(self, day: date, extract: str) -> int:
+        """Store a day's records and return their number. The load does not count as done yet."""
+        movies = read_movies(self.warehouse.spark, extract)
+        return self.warehouse.replace_partition(self.table, movies, "extract_date", day)
+
+    def finish(self, day: date, row_count: int) -> None:
+        """Record that a day's load is complete."""
+        entry = {"extract_date": F.lit(day), "row_count": F.lit(row_count)}
+        self.warehouse.append(self.ledger, self.warehouse.spark.range(1, numPartitions=1).withColumns(entry))
+        logger.info("Loaded %d rows of %s into table %s", row_count, day, self.table)
+
+    def run(self, extracts: Mapping[date, str]) -> list[date]:
+        """Load the extracts that are not finished yet, oldest first, and return their dates."""
+        pending = sorted(set(extracts) - self.finished())
+        for day in pending:
+            self.finish(day, self.write(day, extracts[day]))
+        return pending

@@ -1,0 +1,84 @@
+"""The analysis job, which publishes the summary tables, and the entry point that runs it after an ingest."""
+
+import logging
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelwright.plans.ingest import LoadReport, ingest_extract
+from reelwright.plans.summaries import SUMMARY_TABLES, summarize, yearly_totals
+from reelwright.rules import DEFAULT_RULES, Rules
+from reelwright.schema import MOVIE_TABLE
+from reelwright.sources.warehouse import Tables, Warehouse
+
+logger = logging.getLogger(__name__)
+
+
+def analyze(tables: Tables, rules: Rules = DEFAULT_RULES) -> None:
+    """Clean the movie table and replace all summary tables, one after another."""
+    for name, summary in summarize(tables.read(MOVIE_TABLE), rules).items():
+        tables.replace(name, summary)
+        logger.info("Replaced table %s", name)
+
+
+def publish_summary(tables: Tables, movies: DataFrame, name: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Clean the movies and replace the one summary table called ``name``."""
+    tables.replace(name, SUMMARY_TABLES[name](yearly_totals(movies, rules), rules))
+
+
+def read_summaries(tables: Tables) -> dict[str, DataFrame]:
+    """The published tables by name."""
+    return {name: tables.read(name) for name in SUMMARY_TABLES}
+
+
+def ingest_and_analyze(
+    tables: Tables, extract: str | Sequence[str], snapshot: str, rules: Rules = DEFAULT_RULES
+) -> LoadReport:
+    """Ingest an extract and then publish the summaries. A failure of either stage is raised and ends the run."""
+    report = ingest_extract(tables, extract, snapshot)
+    analyze(tables, rules)
+    return report
+
+
+class Releases:
+    """Tables that change for their readers all at once or not at all.
+
+    Readers use views that carry the tables' names. Each view shows one partition of ``<name>_by_release``: that of the
+    newest release in the log. Entering a release in the log is the last step of publishing it, and a single write.
+    """
+
+    def __init__(self, warehouse: Warehouse, log: str = "releases") -> None:
+        self.warehouse = warehouse
+        self.log = log
+        warehouse.ensure_table(log, StructType().add("release", "long").add("published_at", "timestamp"))
+
+    def next_release(self) -> int:
+        """The number after the last published one. A release that was stopped half-way is taken up again."""
+        return (self.warehouse.read(self.log).agg(F.max("release")).first()[0] or 0) + 1
+
+    def stage(self, release: int, name: str, rows: DataFrame) -> None:
+        """Write one table of a release, where readers do not see it yet."""
+        warehouse, stored = self.warehouse, f"{name}_by_release"
+        warehouse.ensure_table(stored, StructType(list(rows.schema)).add("release", "long"), partition_by=["release"])
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {warehouse.qualify(name)} AS "
+            f"SELECT * EXCEPT (release) FROM {warehouse.qualify(stored)} "
+            f"WHERE release = (SELECT max(release) FROM {warehouse.qualify(self.log)})"
+        )
+        warehouse.replace_partition(stored, rows, "release", release)
+
+    def switch_to(self, release: int) -> None:
+        """Show readers a release whose tables have all been staged."""
+        entry = {"release": F.lit(release), "published_at": F.current_timestamp()}
+        self.warehouse.append(self.log, self.warehouse.spark.range(1, numPartitions=1).withColumns(entry))
+        logger.info("Published release %d", release)
+
+    def publish(self, tables: Mapping[str, DataFrame]) -> int:
+        """Stage all tables as the next release, switch to it and return its number."""
+        release = self.next_release()
+        for name, rows in tables.items():
+            self.stage(release, name, rows)
+        self.switch_to(release)
+        return release

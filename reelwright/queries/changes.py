@@ -1,0 +1,61 @@
+"""How the catalog changes: new snapshots and the feed of updates, taken in batches."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwright.plans import snapshots, updates
+from reelwright.schema import MOVIE_SCHEMA
+from reelwright.sources.keyed import KeyedTable
+from reelwright.sources.scratch import new_folder
+from reelwright.sources.tables import read_table
+from reelwright.sources.warehouse import Warehouse
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies that the new snapshot adds, lacks or changes compared with the movie table."""
+    snapshot = read_table(spark, data_dir, "movie_snapshot")
+    return snapshots.snapshot_differences(read_table(spark, data_dir, "movie"), snapshot)
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure's distribution in the new snapshot has moved from the movie table's."""
+    snapshot = read_table(spark, data_dir, "movie_snapshot")
+    return snapshots.snapshot_drift(read_table(spark, data_dir, "movie"), snapshot)
+
+
+def upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the new snapshot into a stored table of one row per movie, instead of appending another full copy."""
+    table = KeyedTable(spark, new_folder(spark, "movies"), ["id"], MOVIE_SCHEMA)
+    snapshots.merge_snapshot(table, read_table(spark, data_dir, "movie"))
+    snapshots.merge_snapshot(table, read_table(spark, data_dir, "movie_snapshot"))
+    return table.read()
+
+
+def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a stored table of one row per movie current from weekly batches of edits and removals."""
+    catalog = updates.LiveCatalog(spark, new_folder(spark, "movies"))
+    catalog.start_from(read_table(spark, data_dir, "movie"))
+    for batch in updates.weekly_batches(read_table(spark, data_dir, "movie_updates")):
+        catalog.apply(batch)
+    return catalog.movies().drop("update_id")
+
+
+def incremental_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a stored year-by-genre summary current from weekly batches of edits, without recomputing it."""
+    trend = updates.LiveGenreTrend(spark, new_folder(spark, "trend"))
+    trend.start_from(read_table(spark, data_dir, "movie"))
+    for batch in updates.weekly_batches(read_table(spark, data_dir, "movie_updates")):
+        trend.apply(batch)
+    return trend.read()
+
+
+def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return a history table of each movie's date, genres and money, with validity intervals."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.replace("movie_history", updates.movie_history(read_table(spark, data_dir, "movie_updates")))
+    return warehouse.read("movie_history")
+
+
+def genre_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's totals as the catalog stood at the end of every day."""
+    feed = read_table(spark, data_dir, "movie_updates")
+    return updates.daily_genre_totals(read_table(spark, data_dir, "movie"), feed)

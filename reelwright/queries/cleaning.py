@@ -1,0 +1,47 @@
+"""Cleaning the movie table, and other ways to fill and screen it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwright.plans import cleaning, screening
+from reelwright.schema import MOVIE_COLUMNS
+from reelwright.sources.tables import read_table
+
+
+def dedup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the appended loads to one whole row per movie, with a survivor that does not depend on row order."""
+    return cleaning.surviving_movies(read_table(spark, data_dir, "movie")).select(*MOVIE_COLUMNS)
+
+
+def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate, drop incomplete and future movies, fill unknown measures with means and remove outliers."""
+    return cleaning.clean_movies(read_table(spark, data_dir, "movie"))
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill unknown measures with exact medians, which long tails pull on less than means."""
+    return cleaning.imputed_measures(read_table(spark, data_dir, "movie"), "median").drop("filled_count")
+
+
+def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill unknown measures with approximate medians, which need no sort."""
+    return cleaning.imputed_measures(read_table(spark, data_dir, "movie"), "approx_median")
+
+
+def impute_by_peer_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill unknown budgets and revenues from movies of the same lead genre and decade."""
+    return cleaning.peer_filled_amounts(read_table(spark, data_dir, "movie"))
+
+
+def sigma_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre summary with the outlier limit at two, three and four standard deviations."""
+    return screening.sigma_sensitivity(read_table(spark, data_dir, "movie"))
+
+
+def iterative_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat the three-sigma filter up to ten times, and say which repetition removes each movie."""
+    return screening.repeated_screening(read_table(spark, data_dir, "movie"))
+
+
+def outliers_within_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budgets, revenues and vote counts more than three standard deviations from their genre's mean."""
+    return screening.outliers_within_genre(read_table(spark, data_dir, "movie"))

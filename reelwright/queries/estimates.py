@@ -1,0 +1,26 @@
+"""Cheap estimates for charts."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwright.plans import estimates
+from reelwright.sources.tables import read_table
+
+
+def approx_genre_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of budget, revenue, runtime and rating per genre."""
+    return estimates.genre_quantiles(read_table(spark, data_dir, "movie"))
+
+
+def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct movies per genre and year, straight from the appended loads."""
+    return estimates.distinct_movies(read_table(spark, data_dir, "movie"))
+
+
+def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most prolific production companies, with approximate counts."""
+    return estimates.frequent_companies(read_table(spark, data_dir, "movie"))
+
+
+def genre_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of 200 movies per genre, for charts of budget against revenue."""
+    return estimates.scatter_sample(read_table(spark, data_dir, "movie"))

@@ -1,0 +1,51 @@
+"""Budgets, revenue and returns, and who earns them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwright.plans import finance, producers
+from reelwright.sources.tables import read_table
+
+
+def budget_revenue_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How revenue moves with budget per genre: fitted line and correlation."""
+    return finance.budget_revenue_line(read_table(spark, data_dir, "movie"))
+
+
+def roi_spread_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of reported returns per genre: exact quartiles, pooled return and share of profitable movies."""
+    return finance.return_spread(read_table(spark, data_dir, "movie"))
+
+
+def roi_by_budget_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether bigger budgets pay off in each genre, by catalog-wide budget decile."""
+    return finance.returns_by_budget_decile(read_table(spark, data_dir, "movie"))
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each genre's revenue depends on a few hits."""
+    return finance.revenue_concentration(read_table(spark, data_dir, "movie"))
+
+
+def top_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-earning movies of each genre and release year."""
+    return finance.top_earners(read_table(spark, data_dir, "movie"))
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear and rank correlations between budget, revenue, runtime, votes, rating and popularity."""
+    return finance.measure_correlations(read_table(spark, data_dir, "movie"))
+
+
+def country_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each production country's genre mix and earnings."""
+    return producers.country_genre_mix(read_table(spark, data_dir, "movie"))
+
+
+def company_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output, ratings, revenue and leading genre of every production company."""
+    return producers.company_performance(read_table(spark, data_dir, "movie"))
+
+
+def company_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank production companies by their place in the co-production network."""
+    return producers.company_influence(read_table(spark, data_dir, "movie"))

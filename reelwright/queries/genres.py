@@ -1,0 +1,46 @@
+"""Genres over time and in combination."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwright.plans import combinations, trends
+from reelwright.sources.tables import read_table
+
+
+def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean popularity score per release year and genre."""
+    return trends.popularity_trend(read_table(spark, data_dir, "movie"))
+
+
+def genre_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly trend as gap-free series, with growth, a moving average and each genre's yearly rank."""
+    return trends.year_over_year(read_table(spark, data_dir, "movie"))
+
+
+def genre_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's yearly market share, with movies split among their genres so that shares add up."""
+    return trends.market_shares(read_table(spark, data_dir, "movie"))
+
+
+def genre_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres by year, by decade and overall, with all-genre totals that count each movie once."""
+    return trends.period_rollup(read_table(spark, data_dir, "movie"))
+
+
+def release_month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar months in which each genre is released and earns most."""
+    return trends.seasonality(read_table(spark, data_dir, "movie"))
+
+
+def genre_reception(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How genres are rated per decade, also weighted by votes so that barely rated movies do not dominate."""
+    return trends.reception(read_table(spark, data_dir, "movie"))
+
+
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which two genres are combined more often than chance, and how the combinations rate and earn."""
+    return combinations.genre_pairs(read_table(spark, data_dir, "movie"))
+
+
+def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All common genre combinations of any size."""
+    return combinations.frequent_genre_sets(read_table(spark, data_dir, "movie"))

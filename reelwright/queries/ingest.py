@@ -1,0 +1,125 @@
+"""Raw extracts on their way into the warehouse."""
+
+from dataclasses import astuple
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwright.operators.conform import typed_fields
+from reelwright.plans import ingest, publishing
+from reelwright.plans.summaries import stack_summaries
+from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE
+from reelwright.sources.extracts import describe_structure, read_extract
+from reelwright.sources.landing import delivered_name, land_files
+from reelwright.sources.scratch import new_folder
+from reelwright.sources.tables import read_table, table_path
+from reelwright.sources.warehouse import Warehouse
+
+
+def _landed_extract(spark: SparkSession, data_dir: str) -> str:
+    folder = new_folder(spark, "landing")
+    land_files(read_table(spark, data_dir, "extract_files"), folder)
+    return folder
+
+
+def _landed_days(spark: SparkSession, data_dir: str) -> dict[date, str]:
+    archive, folder = read_table(spark, data_dir, "extract_files"), new_folder(spark, "landing")
+    land_files(archive, folder, subfolder=F.col("extract_date"))
+    days = sorted(row.extract_date for row in archive.select("extract_date").distinct().collect())
+    return {day: f"{folder}/{day}" for day in days}
+
+
+def _stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    ingest.append_movies(warehouse, read_table(spark, data_dir, "movie"))
+    return warehouse
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the delivered CSV files from a folder into untyped rows, each file by its own header."""
+    records = read_extract(spark, _landed_extract(spark, data_dir), MOVIE_COLUMNS)
+    return records.withColumn("file_name", delivered_name("file_name"))
+
+
+def csv_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each delivered file's header and record shape against the declared schema, ahead of loading it."""
+    return describe_structure(read_table(spark, data_dir, "extract_files"), MOVIE_COLUMNS)
+
+
+def coerce_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn raw text fields into the declared types without dropping a row."""
+    return ingest.type_movies(read_table(spark, data_dir, "movie_extract")).select(*MOVIE_COLUMNS)
+
+
+def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all delivered files as one load into a new warehouse, and return the movie table."""
+    warehouse = Warehouse.temporary(spark)
+    ingest.ingest_extract(warehouse, _landed_extract(spark, data_dir), new_folder(spark, "snapshot"))
+    return warehouse.read(MOVIE_TABLE)
+
+
+def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the delivered files into the existing movie table, publish the summaries and return them stacked."""
+    warehouse = _stocked_warehouse(spark, data_dir)
+    publishing.ingest_and_analyze(warehouse, _landed_extract(spark, data_dir), new_folder(spark, "snapshot"))
+    return stack_summaries(publishing.read_summaries(warehouse))
+
+
+def daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest one extract date after another, and report each run's counts: the snapshot is replaced, the table grows."""
+    warehouse, snapshot = Warehouse.temporary(spark), new_folder(spark, "snapshot")
+    runs = []
+    for day, extract in _landed_days(spark, data_dir).items():
+        report = ingest.ingest_extract(warehouse, extract, snapshot)
+        snapshot_rows = spark.read.schema(MOVIE_SCHEMA).parquet(snapshot).count()
+        table_size = warehouse.read(MOVIE_TABLE).agg(F.count("*"), F.count_distinct("id")).first()
+        runs.append((day, *astuple(report), snapshot_rows, *table_size))
+    return spark.createDataFrame(
+        runs, "extract_date date, input_rows long, loaded_rows long, snapshot_rows long, table_rows long, table_ids long"
+    )
+
+
+def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery drill: stop the daily loads inside the last one, restart twice, and count what each id has stored."""
+    warehouse, extracts = Warehouse.temporary(spark), _landed_days(spark, data_dir)
+    loads = ingest.DailyLoads(warehouse)
+    if extracts:
+        *earlier, last = extracts
+        loads.run({day: extracts[day] for day in earlier})
+        loads.write(last, extracts[last])
+    for _ in ("restart", "run with nothing new"):
+        ingest.DailyLoads(warehouse).run(extracts)
+    stored = warehouse.read(loads.table).groupBy("extract_date", "id")
+    return stored.agg(F.count("*").alias("row_count"), F.sum("vote_count").alias("total_votes"))
+
+
+def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the published snapshot to the existing movie table, held to the declared schema, and return the table."""
+    warehouse = _stocked_warehouse(spark, data_dir)
+    ingest.load_snapshot(warehouse, table_path(data_dir, "movie_snapshot"))
+    return warehouse.read(MOVIE_TABLE)
+
+
+def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only raw rows that can be read in full, and list each bad field of the rows that were set aside."""
+    warehouse = Warehouse.temporary(spark)
+    ingest.ingest_strictly(warehouse, read_table(spark, data_dir, "movie_extract"), quarantine="quarantine")
+    names = [field.name for field in typed_fields(MOVIE_SCHEMA)]
+    raw_value = F.try_element_at(F.map_from_arrays(F.lit(names), F.array(*names)), "column_name")
+    faults = warehouse.read("quarantine").withColumn("column_name", F.explode("bad_columns"))
+    return faults.select(F.col("id").alias("raw_id"), "column_name", raw_value.alias("raw_value"))
+
+
+def compact_movie_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the movie table by release year without exact copies, and compare its size per year before and after."""
+    warehouse = _stocked_warehouse(spark, data_dir)
+    before = warehouse.read(ingest.compact_movies(warehouse))
+    year = F.year("release_date").alias("year")
+    # Only the rewritten rows bring their id, which tells the two sides apart.
+    both = warehouse.read(MOVIE_TABLE).select(year, "id").unionByName(before.select(year), allowMissingColumns=True)
+    return both.groupBy("year").agg(
+        F.count_if(F.col("id").isNull()).alias("rows_before"),
+        F.count("id").alias("rows_after"),
+        F.count_distinct("id").alias("id_count"),
+    )

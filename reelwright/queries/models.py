@@ -1,0 +1,46 @@
+"""Fitted models and their predictions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwright.models import box_office, elasticity, forecast, overviews, ratings, segments
+from reelwright.sources.tables import read_table
+
+
+def predict_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each movie's revenue from its other attributes, as a better fill than one global mean."""
+    return box_office.predict_revenue(read_table(spark, data_dir, "movie"))
+
+
+def predict_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a movie earns more than its budget, from what is known before its release."""
+    return box_office.predict_profitability(read_table(spark, data_dir, "movie"))
+
+
+def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a genre from the plot overview, for movies that the analysis would drop for having none."""
+    return overviews.suggest_genres(read_table(spark, data_dir, "movie"))
+
+
+def overview_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Story themes that cut across genres, with their volume, rating and revenue per release year."""
+    return overviews.theme_trend(overviews.assign_themes(read_table(spark, data_dir, "movie")))
+
+
+def genre_rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's own effect on ratings, apart from that of the genres it usually comes with."""
+    return ratings.genre_effects(read_table(spark, data_dir, "movie"))
+
+
+def robust_budget_revenue_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's budget-to-revenue line, fitted so that hits, flops and mistyped amounts barely move it."""
+    return elasticity.robust_budget_lines(read_table(spark, data_dir, "movie"))
+
+
+def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market segments by budget, revenue, audience size and rating."""
+    return segments.market_segments(read_table(spark, data_dir, "movie"))
+
+
+def forecast_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each genre's yearly number of movies, with a back-test on the last three known years."""
+    return forecast.forecast_counts(read_table(spark, data_dir, "movie"))

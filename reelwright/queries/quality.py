@@ -1,0 +1,56 @@
+"""Data quality reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwright.plans import listings, quality
+from reelwright.sources.tables import read_table
+
+
+def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per column how many raw values typing defaults, truncates or keeps."""
+    return quality.typing_losses(read_table(spark, data_dir, "movie_extract"))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks, distinct values and extremes of every column of the movie table."""
+    return quality.profile_columns(read_table(spark, data_dir, "movie"))
+
+
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded movies with impossible values that typing and cleaning let through."""
+    return quality.implausible_values(read_table(spark, data_dir, "movie"))
+
+
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids whose copies disagree, where the choice of survivor can change the summaries."""
+    return quality.duplicate_conflicts(read_table(spark, data_dir, "movie"))
+
+
+def cleaning_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill values, moments and outlier bounds that cleaning applies."""
+    return quality.cleaning_statistics(read_table(spark, data_dir, "movie"))
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows left after each stage of the analysis job."""
+    return quality.cleaning_funnel(read_table(spark, data_dir, "movie"))
+
+
+def rejected_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie that cleaning removes, with the reason."""
+    return quality.rejected_movies(read_table(spark, data_dir, "movie"))
+
+
+def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each genre's published revenue, rating and return rests on filled values."""
+    return quality.imputation_impact(read_table(spark, data_dir, "movie"))
+
+
+def similar_title_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies that are probably listed twice: same release date and titles at most two edits apart."""
+    return listings.similar_titles(read_table(spark, data_dir, "movie"))
+
+
+def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group ids that are the same movie, following chains of shared outside ids or shared title and date."""
+    return listings.listing_groups(read_table(spark, data_dir, "movie"))

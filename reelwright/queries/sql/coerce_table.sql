@@ -1,0 +1,2 @@
+WITH raw AS ${csv_scan}
+SELECT * FROM ${typed_rows}

@@ -1,0 +1,4 @@
+SELECT trunc(avg(runtime))::BIGINT AS runtime, trunc(avg(budget))::BIGINT AS budget,
+    trunc(avg(revenue))::BIGINT AS revenue, trunc(avg(vote_count))::BIGINT AS vote_count,
+    avg(vote_average) AS vote_average
+FROM ${zero_to_null}

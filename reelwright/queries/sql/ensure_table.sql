@@ -1,0 +1 @@
+SELECT * FROM ${conform_schema}

@@ -1,0 +1 @@
+SELECT * EXCLUDE (file_name) FROM ${coerce_table}

@@ -1,0 +1 @@
+SELECT * FROM movie UNION ALL SELECT * FROM ${conform_schema}

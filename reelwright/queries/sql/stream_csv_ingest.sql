@@ -1,0 +1 @@
+SELECT * FROM ${coerce_table}

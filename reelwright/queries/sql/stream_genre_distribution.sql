@@ -1,0 +1 @@
+SELECT * FROM ${genre_distribution}

@@ -1,0 +1,2 @@
+WITH movie AS ${conform_schema}
+SELECT * FROM ${genre_distribution}

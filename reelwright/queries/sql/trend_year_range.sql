@@ -1,0 +1 @@
+SELECT * FROM ${time_trend_analysis}

@@ -1,0 +1 @@
+SELECT * FROM ${drop_missing} WHERE year <= 2023

@@ -1,0 +1,204 @@
+"""The single steps of the ingest and analysis jobs, for tracing a published figure back to where it came from."""
+
+from dataclasses import astuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, LongType
+
+from reelwright.functions import lists
+from reelwright.operators import imputation, outliers, statistics
+from reelwright.operators.conform import conform
+from reelwright.plans import cleaning, ingest, publishing, summaries
+from reelwright.rules import DEFAULT_RULES
+from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE
+from reelwright.sources.extracts import parse_records
+from reelwright.sources.scratch import new_folder
+from reelwright.sources.tables import read_table, table_path
+from reelwright.sources.warehouse import Warehouse
+
+_FILLED, _SCREENED = DEFAULT_RULES.filled, DEFAULT_RULES.screened
+
+
+def _typed_beside_raw(spark: SparkSession, data_dir: str, data_type: DataType) -> DataFrame:
+    names = [field.name for field in MOVIE_SCHEMA if field.dataType == data_type]
+    raw = read_table(spark, data_dir, "movie_extract").withColumns({f"raw_{name}": F.col(name) for name in names})
+    return ingest.type_movies(raw).select(*(column for name in names for column in (f"raw_{name}", name)))
+
+
+def coerce_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived CSV files as typed rows. The undeclared ``file_name`` passes through typing untouched."""
+    return ingest.type_movies(parse_records(read_table(spark, data_dir, "extract_files"), MOVIE_COLUMNS))
+
+
+def coerce_integers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw integer field beside the value that it is given."""
+    return _typed_beside_raw(spark, data_dir, LongType())
+
+
+def coerce_floats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw rating and popularity beside the value that it is given."""
+    return _typed_beside_raw(spark, data_dir, DoubleType())
+
+
+def coerce_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw flag beside the value that it is given."""
+    return _typed_beside_raw(spark, data_dir, BooleanType())
+
+
+def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw release date beside the value that it is given."""
+    return _typed_beside_raw(spark, data_dir, DateType())
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot held to the declared columns and types."""
+    return conform(read_table(spark, data_dir, "movie_snapshot"), MOVIE_SCHEMA)
+
+
+def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed raw records as a Parquet snapshot and read them back."""
+    snapshot = new_folder(spark, "snapshot")
+    ingest.publish_snapshot(ingest.type_movies(read_table(spark, data_dir, "movie_extract")), snapshot)
+    return spark.read.parquet(snapshot)
+
+
+def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the typed raw records over an earlier snapshot, and read back what is there then."""
+    snapshot = new_folder(spark, "snapshot")
+    ingest.publish_snapshot(read_table(spark, data_dir, "movie_snapshot"), snapshot)
+    ingest.publish_snapshot(ingest.type_movies(read_table(spark, data_dir, "movie_extract")), snapshot)
+    return spark.read.parquet(snapshot)
+
+
+def ensure_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshot into a database that does not exist yet, and list its tables with their sizes."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.ensure_database()
+    ingest.append_movies(warehouse, read_table(spark, data_dir, "movie_snapshot"))
+    sizes = [(table.name, warehouse.read(table.name).count()) for table in spark.catalog.listTables(warehouse.database) if not table.isTemporary]
+    return spark.createDataFrame(sizes, "table_name string, row_count long")
+
+
+def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the movie table, load the snapshot and ensure the table again, which leaves its rows alone."""
+    warehouse = Warehouse.temporary(spark)
+    ingest.append_movies(warehouse, read_table(spark, data_dir, "movie_snapshot"))
+    warehouse.ensure_table(MOVIE_TABLE, MOVIE_SCHEMA)
+    return warehouse.read(MOVIE_TABLE)
+
+
+def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie table after two loads: the typed raw records, then the snapshot."""
+    warehouse = Warehouse.temporary(spark)
+    ingest.append_movies(warehouse, ingest.type_movies(read_table(spark, data_dir, "movie_extract")))
+    ingest.append_movies(warehouse, read_table(spark, data_dir, "movie_snapshot"))
+    return warehouse.read(MOVIE_TABLE)
+
+
+def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows read and rows loaded that a load of the snapshot reports."""
+    report = ingest.load_snapshot(Warehouse.temporary(spark), table_path(data_dir, "movie_snapshot"))
+    return spark.createDataFrame([astuple(report)], "rows_read long, rows_loaded long")
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie table, read through the catalog."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.ensure_table(MOVIE_TABLE, MOVIE_SCHEMA, location=table_path(data_dir, "movie"))
+    return warehouse.read(MOVIE_TABLE)
+
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the genre summary of the movie table, replace it by that of the snapshot, and read it back."""
+    warehouse = Warehouse.temporary(spark)
+    for source in ("movie", "movie_snapshot"):
+        movies = conform(read_table(spark, data_dir, source), MOVIE_SCHEMA)
+        publishing.publish_summary(warehouse, movies, "genre_distribution")
+    return warehouse.read("genre_distribution")
+
+
+def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the analysis uses, of each id's surviving copy."""
+    return cleaning.surviving_movies(read_table(spark, data_dir, "movie"), ["release_date", "genres", *_FILLED])
+
+
+def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every survivor with the calendar year of its release."""
+    return cleaning.dated_movies(read_table(spark, data_dir, "movie"))
+
+
+def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survivors that have both a release date and genres."""
+    return release_year(spark, data_dir).where(cleaning.is_complete())
+
+
+def year_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete survivors released up to 2023."""
+    return cleaning.eligible_movies(read_table(spark, data_dir, "movie"))
+
+
+def zero_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of eligible movies, with 0 marked as unknown."""
+    eligible = cleaning.eligible_movies(read_table(spark, data_dir, "movie"), _FILLED)
+    return imputation.zero_to_null(eligible, _FILLED).select("id", *_FILLED)
+
+
+def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value that fills each measure: the mean of its known values, in its own type."""
+    return imputation.column_means(zero_to_null(spark, data_dir), _FILLED)
+
+
+def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of eligible movies after filling with means."""
+    return imputation.impute(zero_to_null(spark, data_dir), _FILLED)
+
+
+def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and sample standard deviation of each screened measure after filling."""
+    return statistics.summary_rows(statistics.column_moments(impute_mean(spark, data_dir), _SCREENED))
+
+
+def sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest and highest value that each screened measure may have."""
+    low, high = outliers.sigma_bounds(F.struct("mean", "stddev"), DEFAULT_RULES.sigmas)
+    return column_moments(spark, data_dir).select("measure", low.alias("lower_bound"), high.alias("upper_bound"))
+
+
+def sigma_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled measures of the movies that lie within all bounds."""
+    return outliers.drop_outliers(impute_mean(spark, data_dir), _SCREENED, DEFAULT_RULES.sigmas)
+
+
+def normalize_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each eligible movie's genre list beside its normal form."""
+    return year_cutoff(spark, data_dir).select("id", "genres", lists.normalize_tags("genres").alias("normalized"))
+
+
+def split_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens that each eligible movie's genre list is cut into, shown between bars, and their number."""
+    tags = lists.split_tags("genres")
+    return year_cutoff(spark, data_dir).select("id", F.array_join(tags, "|").alias("tags"), F.size(tags).alias("tag_count"))
+
+
+def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per eligible movie and genre token, outliers included."""
+    return cleaning.explode_tags(year_cutoff(spark, data_dir)).select("id", "year", "token_no", "genre")
+
+
+def roi_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return on investment of each clean movie and genre, however extreme."""
+    return summaries.tagged_returns(read_table(spark, data_dir, "movie"))
+
+
+def roi_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, how many returns the plausible range keeps and how many lie below and above it."""
+    roi, (low, high) = F.col("ROI"), DEFAULT_RULES.roi_range
+    counts = {"below_count": roi < low, "kept_count": roi.between(low, high), "above_count": roi > high}
+    per_genre = roi_projection(spark, data_dir).groupBy("genre")
+    return per_genre.agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+
+
+def trend_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly totals that fall in the trend years, without publishing them."""
+    return summaries.tag_trend(summaries.yearly_totals(read_table(spark, data_dir, "movie")))

@@ -1,0 +1,49 @@
+"""The streaming jobs, run over a stored table: it arrives in waves, and the job is restarted for each."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwright.sources.landing import delivered_name, land_files
+from reelwright.sources.scratch import new_folder
+from reelwright.sources.tables import read_table
+from reelwright.sources.warehouse import Warehouse
+from reelwright.streaming.ingest import LandingIngest
+from reelwright.streaming.replay import arbitrary_waves, arrival_waves, drain, replay
+from reelwright.streaming.tables import CurrentMovies, DailyGenrePopularity, GenreDistribution, TrendingMovies
+
+
+def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest CSV files as they land in a folder, each exactly once, across a restart."""
+    job = LandingIngest(Warehouse.temporary(spark), new_folder(spark, "progress"))
+    landing = new_folder(spark, "landing")
+    for wave in arbitrary_waves(read_table(spark, data_dir, "extract_files")):
+        land_files(wave, landing)
+        drain(job.follow(landing))
+    return job.read().withColumn("file_name", delivered_name("file_name"))
+
+
+def stream_genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the published genre summary current as loads are appended to the movie table, across a restart."""
+    job = GenreDistribution(Warehouse.temporary(spark), new_folder(spark, "stream"))
+    replay(arbitrary_waves(read_table(spark, data_dir, "movie")), job.follow)
+    return job.read()
+
+
+def stream_current_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the latest state of every updated movie from the stream of edits and removals, across a restart."""
+    job = CurrentMovies(spark, new_folder(spark, "stream"))
+    replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow)
+    return job.read()
+
+
+def stream_daily_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track genre popularity day by day, counting redelivered updates once and late ones on their own day."""
+    job = DailyGenrePopularity(spark, new_folder(spark, "stream"))
+    replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow)
+    return job.read()
+
+
+def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a chart of the ten movies that gain most votes over a sliding week."""
+    job = TrendingMovies(spark, new_folder(spark, "stream"))
+    replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow)
+    return job.read()

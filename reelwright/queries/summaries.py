@@ -1,0 +1,85 @@
+"""The published genre summaries, and the detail behind them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwright.plans import ingest, publishing, summaries
+from reelwright.rules import Rules
+from reelwright.schema import MOVIE_SCHEMA, MOVIE_TABLE
+from reelwright.sources.scratch import materialize
+from reelwright.sources.tables import read_table, table_path
+from reelwright.sources.warehouse import Warehouse
+
+
+def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    warehouse = Warehouse.temporary(spark)
+    publishing.publish_summary(warehouse, read_table(spark, data_dir, "movie"), name)
+    return warehouse.read(name)
+
+
+def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the movie count, average rating and total revenue per genre."""
+    return _published(spark, data_dir, "genre_distribution")
+
+
+def time_trend_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the movie count, average rating and total revenue per genre and year from 2000 to 2023."""
+    return _published(spark, data_dir, "time_trend_analysis")
+
+
+def average_roi_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the average return on investment per genre, leaving out extreme returns."""
+    return _published(spark, data_dir, "average_roi_by_genre")
+
+
+def analyze_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the analysis job on the movie table, and return the three tables that it publishes, stacked."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.ensure_table(MOVIE_TABLE, MOVIE_SCHEMA, location=table_path(data_dir, "movie"))
+    publishing.analyze(warehouse)
+    return summaries.stack_summaries(publishing.read_summaries(warehouse))
+
+
+def republish_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery drill: what readers see when a publication has stopped after its first table, and after the restart."""
+    warehouse = Warehouse.temporary(spark)
+
+    def new_summaries() -> dict[str, DataFrame]:
+        return summaries.summarize(warehouse.read(MOVIE_TABLE))
+
+    def seen_when(moment: str) -> DataFrame:
+        return summaries.stack_summaries(publishing.read_summaries(warehouse)).select(F.lit(moment).alias("moment"), "*")
+
+    releases = publishing.Releases(warehouse)
+    ingest.append_movies(warehouse, read_table(spark, data_dir, "movie"))
+    releases.publish(new_summaries())
+
+    ingest.append_movies(warehouse, read_table(spark, data_dir, "movie_snapshot"))
+    first_name, first_table = next(iter(new_summaries().items()))
+    releases.stage(releases.next_release(), first_name, first_table)
+    stopped = materialize(seen_when("stopped"))
+
+    publishing.Releases(warehouse).publish(new_summaries())
+    return stopped.union(seen_when("restarted"))
+
+
+def movie_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per clean movie and genre token: the detail behind every summary."""
+    pairs = summaries.tagged_movies(read_table(spark, data_dir, "movie"))
+    return pairs.select("id", "token_no", "genre", "year", "budget", "revenue", "vote_average")
+
+
+def movie_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plausible return on investment by movie and genre: the detail behind the average return."""
+    return summaries.plausible_returns(read_table(spark, data_dir, "movie"))
+
+
+def tidy_genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre summary with tidied genres, so that stray spaces, empty items and repeats no longer distort it."""
+    return summaries.tidy_distribution(read_table(spark, data_dir, "movie"))
+
+
+def spoken_language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly trend by spoken language instead of by genre."""
+    rules = Rules(tag_column="spoken_languages", tag_name="spoken_language")
+    return summaries.tag_trend(summaries.yearly_totals(read_table(spark, data_dir, "movie"), rules), rules)
