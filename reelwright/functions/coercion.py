@@ -76,7 +76,11 @@ def read_date(
     text: Column, date_format: str = DATE_FORMAT, earliest: date = EARLIEST_DATE, latest: date = LATEST_DATE
 ) -> Column:
     """A real calendar date, written exactly in ``date_format``, from ``earliest`` to ``latest``."""
-    day = F.try_to_date(text, date_format)
+    if date_format == DATE_FORMAT:
+        # A cast is faster than a formatter, and does not pass through the session's time zone.
+        day = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+    else:
+        day = F.try_to_date(text, date_format)
     return F.when(day.between(earliest.isoformat(), latest.isoformat()), day)
 
 

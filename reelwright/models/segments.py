@@ -22,7 +22,7 @@ def market_segments(movies: DataFrame, segments: int = 8, seed: int = 7) -> Data
         surviving_movies(movies, _AXES).where(is_reported).withColumns({name: F.log(name) for name in _AXES[:3]}),
         **{name: F.when(varies(name), F.struct(F.avg(name), F.stddev_samp(name))) for name in _AXES},
     )
-    if not raw.row_count:
+    if not any(raw.metrics.values()):
         return raw.rows.select("id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     scaled = {name: (F.col(name) - scale[0]) / scale[1] if scale else F.lit(0.0) for name, scale in raw.metrics.items()}

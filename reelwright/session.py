@@ -36,7 +36,9 @@ class Limit(Enum):
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """The running session, or else a new one. Without ``master``, the one given to ``spark-submit`` applies."""
+    if running := SparkSession.getActiveSession():
+        return running
     conf = SparkConf().setAppName("reelwright").setAll(list({**_DEFAULTS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)

@@ -91,6 +91,12 @@ class Warehouse:
         if partition_by and folders.child_names(self.spark, location):
             self.spark.catalog.recoverPartitions(self.qualify(name))
 
+    def require_table(self, name: str, schema: StructType) -> None:
+        """Make a table that an earlier run has written known to the catalog; fail if there is none."""
+        if not self.exists(name) and name not in folders.child_names(self.spark, self.location):
+            raise FileNotFoundError(f"there is no table {name} in {self.location}")
+        self.ensure_table(name, schema)
+
     def read(self, name: str) -> DataFrame:
         """The whole table."""
         return self.spark.table(self.qualify(name))

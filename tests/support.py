@@ -80,6 +80,12 @@ def update(update_id: int, movie_id: int, hour: float, delay: float = 0, removed
     return stamp | {"is_removed": removed} | ({"id": movie_id} if removed else movie(movie_id, **values))
 
 
+def items(text: str | None) -> list[str]:
+    """The tidied items of a list column."""
+    stripped = (item.strip(" \t\n\v\f\r") for item in (text or "").lower().split(","))
+    return list(dict.fromkeys(filter(None, stripped)))
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
