@@ -9,6 +9,11 @@ def reported(name: str) -> Column:
     return F.when(F.col(name) != 0, F.col(name))
 
 
+def is_financed() -> Column:
+    """Whether a movie has a positive budget and a reported revenue, so that its return needs no filled value."""
+    return (F.col("budget") > 0) & (F.col("revenue") != 0)
+
+
 def return_on_investment(revenue: str = "revenue", budget: str = "budget") -> Column:
     """Profit as a fraction of the budget; null for a budget of 0."""
     return F.try_divide(F.col(revenue).cast("double") - F.col(budget), F.col(budget))
@@ -34,16 +39,6 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def truncated_mean(integer: Column) -> Column:
-    """Aggregate: the mean of integers truncated toward zero, exact however large their sum."""
-    return quotient(F.sum(widened(integer)), F.count(integer))
-
-
-def mean_remainder(integer: Column) -> Column:
-    """Aggregate: the fraction that :func:`truncated_mean` cuts off."""
-    return (F.sum(widened(integer)) % F.count(integer)).cast("double") / F.count(integer)
-
-
 def varies(value: Column | str) -> Column:
     """Aggregate: whether there are two different values. A variance can be above 0 from rounding alone."""
     return F.min(value) < F.max(value)

@@ -1,20 +1,21 @@
 """Bring raw extracts and published snapshots into the warehouse."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from reelwright.functions.coercion import is_missing, read_as
 from reelwright.functions.lists import names_where
-from reelwright.operators.conform import coerce, conform, require_values, typed_fields
+from reelwright.operators.conform import coerce, conform, read_typed_columns, require_values, typed_fields
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE, TYPING_DEFAULTS
-from reelwright.sources.extracts import read_extract
-from reelwright.sources.scratch import store
+from reelwright.sources import folders
+from reelwright.sources.extracts import parse_records, read_documents
+from reelwright.sources.scratch import short_lived, store
 from reelwright.sources.warehouse import Tables, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -22,6 +23,9 @@ logger = logging.getLogger(__name__)
 # The partition column that the movie table has once it has been compacted.
 RELEASE_YEAR = "release_year"
 
+# What a finished or interrupted Parquet write leaves in its folder.
+_SNAPSHOT_PART = re.compile(r"part-.*\.parquet|\..*\.crc|_SUCCESS|_temporary|__magic.*")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -36,13 +40,20 @@ def type_movies(raw: DataFrame) -> DataFrame:
     return coerce(raw, MOVIE_SCHEMA, TYPING_DEFAULTS)
 
 
-def read_movies(spark: SparkSession, extract: str | Sequence[str]) -> DataFrame:
-    """The typed records of the CSV files at ``extract``, each with its ``file_name``."""
-    return type_movies(read_extract(spark, extract, MOVIE_COLUMNS))
+def read_movies(spark: SparkSession, extract: str | Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
+    """The typed records of the CSV files at ``extract``, or of ``only`` some, each with its ``file_name``."""
+    records = parse_records(read_documents(spark, extract, only), MOVIE_COLUMNS)
+    return read_typed_columns(records, MOVIE_SCHEMA, TYPING_DEFAULTS)
 
 
 def publish_snapshot(movies: DataFrame, snapshot: str) -> None:
-    """Write the movies as Parquet to the snapshot's fixed location, in place of the previous snapshot."""
+    """Write the movies as Parquet to the snapshot's fixed location, in place of the previous snapshot.
+
+    A location that holds anything else is refused, so that a mistyped path cannot wipe out other data.
+    """
+    for name in folders.child_names(movies.sparkSession, snapshot):
+        if not _SNAPSHOT_PART.fullmatch(name):
+            raise FileExistsError(f"{snapshot} is not a snapshot: it holds {name}")
     movies.write.mode("overwrite").parquet(snapshot)
     logger.info("Published the snapshot at %s", snapshot)
 
@@ -63,9 +74,10 @@ def ingest_extract(tables: Tables, extract: str | Sequence[str], snapshot: str)
     The extract is parsed once, into scratch space, so a faulty file fails the job while the previous snapshot and the
     table are still untouched.
     """
-    typed = store(read_movies(tables.spark, extract).drop("file_name"))
-    publish_snapshot(typed.rows, snapshot)
-    return _reported(typed.row_count, append_movies(tables, typed.rows))
+    with short_lived(tables.spark):
+        typed = store(read_movies(tables.spark, extract).drop("file_name"))
+        publish_snapshot(typed.rows, snapshot)
+        return _reported(typed.row_count, append_movies(tables, typed.rows))
 
 
 def load_snapshot(tables: Tables, snapshot: str) -> LoadReport:
@@ -107,41 +119,3 @@ def ingest_strictly(tables: Tables, raw: DataFrame, quarantine: str = "quarantin
     set_aside = tables.append(quarantine, checked.where(~is_sound))
     loaded = append_movies(tables, type_movies(checked.where(is_sound)))
     return _reported(loaded + set_aside, loaded)
-
-
-class DailyLoads:
-    """Dated extracts, each loaded exactly once however often the job is stopped and started again.
-
-    A load first fills its own partition of the table and is then entered in the table of finished loads. One that was
-    stopped in between is simply written again, which replaces what it had written.
-    """
-
-    def __init__(self, warehouse: Warehouse, table: str = "movie_by_extract_date") -> None:
-        self.warehouse = warehouse
-        self.table = table
-        self.ledger = f"{table}_finished"
-        dated = StructType(list(MOVIE_SCHEMA)).add("extract_date", "date")
-        warehouse.ensure_table(table, dated, partition_by=["extract_date"])
-        warehouse.ensure_table(self.ledger, StructType().add("extract_date", "date").add("row_count", "long"))
-
-    def finished(self) -> set[date]:
-        """The dates whose load is complete."""
-        return {entry.extract_date for entry in self.warehouse.read(self.ledger).collect()}
-
-    def write(self, day: date, extract: str) -> int:
-        """Store a day's records and return their number. The load does not count as done yet."""
-        movies = read_movies(self.warehouse.spark, extract)
-        return self.warehouse.replace_partition(self.table, movies, "extract_date", day)
-
-    def finish(self, day: date, row_count: int) -> None:
-        """Record that a day's load is complete."""
-        entry = {"extract_date": F.lit(day), "row_count": F.lit(row_count)}
-        self.warehouse.append(self.ledger, self.warehouse.spark.range(1, numPartitions=1).withColumns(entry))
-        logger.info("Loaded %d rows of %s into table %s", row_count, day, self.table)
-
-    def run(self, extracts: Mapping[date, str]) -> list[date]:
-        """Load the extracts that are not finished yet, oldest first, and return their dates."""
-        pending = sorted(set(extracts) - self.finished())
-        for day in pending:
-            self.finish(day, self.write(day, extracts[day]))
-        return pending

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.plans.ingest import LoadReport, ingest_extract
+from reelwright.jobs.ingest import LoadReport, ingest_extract
 from reelwright.plans.summaries import SUMMARY_TABLES, summarize, yearly_totals
 from reelwright.rules import DEFAULT_RULES, Rules
 from reelwright.schema import MOVIE_TABLE

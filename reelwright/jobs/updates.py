@@ -1,28 +1,34 @@
-"""Follow the feed of upstream edits and removals.
+"""Keep tables of one row per movie, and summaries of them, current from snapshots and batches of updates.
 
 Updates arrive late, out of order and more than once. For each movie the one with the greatest
 ``(updated_at, update_id)`` decides, whenever it arrives.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.functions.dates import utc_date, utc_week
+from reelwright.functions.dates import utc_week
 from reelwright.functions.measures import sum_or_zero
 from reelwright.operators.dedup import keep_greatest
-from reelwright.operators.ordered import SlicedWindow
 from reelwright.plans.cleaning import explode_genres, surviving_movies
+from reelwright.plans.snapshots import one_row_per_movie
 from reelwright.rules import DEFAULT_RULES, Rules
-from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA
+from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, UPDATE_FIELDS, UPDATE_ORDER
 from reelwright.sources import folders
 from reelwright.sources.keyed import KeyedTable
-from reelwright.sources.scratch import materialize, new_folder
+from reelwright.sources.scratch import materialize, new_folder, short_lived
 
-UPDATE_ORDER = ("updated_at", "update_id")
-_UPDATE_FIELDS = StructType().add("update_id", "long").add("updated_at", "timestamp").add("is_removed", "boolean")
+logger = logging.getLogger(__name__)
+
+
+def merge_snapshot(table: KeyedTable, snapshot: DataFrame) -> None:
+    """Let each movie of the snapshot replace its stored row or add one. Merging it again changes nothing."""
+    table.upsert(one_row_per_movie(snapshot))
+    logger.info("Merged a snapshot into %s", table.folder)
 
 
 def weekly_batches(updates: DataFrame) -> Iterator[DataFrame]:
@@ -44,12 +50,12 @@ class LiveCatalog:
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = MOVIE_COLUMNS[1:]) -> None:
         self.columns = list(columns)
-        schema = StructType([*(MOVIE_SCHEMA[name] for name in ("id", *columns)), *_UPDATE_FIELDS])
+        schema = StructType([*(MOVIE_SCHEMA[name] for name in ("id", *columns)), *UPDATE_FIELDS])
         self.table = KeyedTable(spark, folder, ["id"], schema)
 
     def starting_rows(self, movies: DataFrame) -> DataFrame:
         """The survivors of a warehouse table, as rows that any update supersedes."""
-        stamp = {name: F.lit(None).cast(_UPDATE_FIELDS[name].dataType) for name in UPDATE_ORDER}
+        stamp = {name: F.lit(None).cast(UPDATE_FIELDS[name].dataType) for name in UPDATE_ORDER}
         return surviving_movies(movies, self.columns).withColumns(stamp | {"is_removed": F.lit(False)})
 
     def start_from(self, movies: DataFrame) -> None:
@@ -57,17 +63,32 @@ class LiveCatalog:
         if not self.table.version:
             self.table.upsert(self.starting_rows(movies))
 
-    def deciding_updates(self, updates: DataFrame) -> DataFrame:
-        """Each movie's last update in a batch, if it is newer than the stored one. Only stored stamps are read."""
-        latest = keep_greatest(updates.select(*self.table.schema.names), ["id"], UPDATE_ORDER)
-        updated = self.table.read().where(F.col("update_id").isNotNull())
-        stamps = updated.select("id", F.struct(*UPDATE_ORDER).alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.struct(*UPDATE_ORDER) > F.col("stored"))
-        return latest.join(stamps, "id", "left").where(is_newer).drop("stored")
+    def latest(self, updates: DataFrame) -> DataFrame:
+        """Each movie's last update in a batch or a stream, in the columns of the table."""
+        return keep_greatest(updates.select(*self.table.schema.names), ["id"], UPDATE_ORDER)
 
     def apply(self, updates: DataFrame) -> None:
-        """Merge a batch of updates. Applying it again changes nothing."""
-        self.table.upsert(self.deciding_updates(updates))
+        """Merge a batch of updates, reading only the stamps of the stored rows. Applying it again changes nothing."""
+        stamp = F.struct(*UPDATE_ORDER)
+        updated = self.table.read_unreconciled().where(F.col("update_id").isNotNull())
+        stamps = updated.select(F.col("id").alias("stored_id"), stamp.alias("stored"))
+        is_superseded = (F.col("id") == F.col("stored_id")) & (stamp <= F.col("stored"))
+        self.table.upsert(self.latest(updates).join(stamps, is_superseded, "left_anti"))
+        logger.info("Applied a batch of updates to %s", self.table.folder)
+
+    def changes(self, updates: DataFrame) -> DataFrame:
+        """What a batch would change: per movie the stored row ``before``, if it has one, and the row ``after``."""
+        row = F.struct(*dict.fromkeys([*UPDATE_ORDER, *self.table.schema.names]))
+        touched = self.table.read_unreconciled().join(updates.select("id").distinct(), "id", "left_semi")
+        candidates = touched.select("id", row.alias("before")).unionByName(
+            updates.select("id", row.alias("after")), allowMissingColumns=True
+        )
+        return (
+            candidates.groupBy("id")
+            .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+            .where(F.col("before").isNull() | (F.col("after") > F.col("before")))
+            .drop("id")
+        )
 
     def movies(self) -> DataFrame:
         """The movies that are listed now, with the ``update_id`` and ``updated_at`` that decided them, if any."""
@@ -81,7 +102,8 @@ class LiveGenreTrend:
     the catalog's next version before the catalog takes the batch, so both move on together or not at all.
     """
 
-    _COLUMNS = ("release_date", "genres", "revenue", "vote_average")
+    _MOVIE_COLUMNS = ("release_date", "genres", "revenue", "vote_average")
+    input_columns = ("id", *_MOVIE_COLUMNS, *UPDATE_FIELDS.names)
     # Ratings are summed as decimals, which can be withdrawn without residue. The rare ones that do not fit, such as
     # infinity, are counted per value in ``outsize_rating``.
     _SCHEMA = (
@@ -93,19 +115,23 @@ class LiveGenreTrend:
         self.spark = spark
         self.folder = folder
         self.rules = rules
-        self.catalog = LiveCatalog(spark, f"{folder}/movies", self._COLUMNS)
+        self.catalog = LiveCatalog(spark, f"{folder}/movies", self._MOVIE_COLUMNS)
 
     def start_from(self, movies: DataFrame) -> None:
         """Store the summary of a warehouse table, unless it has been started before."""
         if not self.catalog.table.version:
-            rows = materialize(self.catalog.starting_rows(movies))
-            self._advance(rows, rows.withColumn("sign", F.lit(1)))
+            with short_lived(self.spark):
+                rows = materialize(self.catalog.starting_rows(movies))
+                self._advance(rows, rows.withColumn("sign", F.lit(1)))
 
     def apply(self, updates: DataFrame) -> None:
         """Bring the summary up to date with a batch of updates. Applying it again changes nothing."""
-        changes = materialize(self.catalog.deciding_updates(updates))
-        replaced = self.catalog.table.read().join(changes.select("id"), "id", "left_semi")
-        self._advance(changes, changes.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
+        with short_lived(self.spark):
+            changes = materialize(self.catalog.changes(updates))
+            by_sign = F.create_map(F.lit(-1), "before", F.lit(1), "after")
+            signed = changes.select(F.explode(by_sign).alias("sign", "movie")).select("sign", "movie.*")
+            self._advance(changes.select("after.*"), signed)
+        logger.info("Applied a batch of updates to %s", self.folder)
 
     def read(self) -> DataFrame:
         """``movie_count``, mean reported rating and ``total_revenue`` per trend year and genre that has a movie."""
@@ -144,62 +170,3 @@ class LiveGenreTrend:
         next_version = self.catalog.table.version + 1
         sums.where(F.col("movie_count") > 0).write.mode("overwrite").parquet(f"{self.folder}/sums/{next_version}")
         self.catalog.table.upsert(changes)
-
-
-def movie_history(
-    updates: DataFrame, tracked: Sequence[str] = ("release_date", "genres", "budget", "revenue")
-) -> DataFrame:
-    """One row per period in which a listed movie's tracked values stayed the same, from ``valid_from`` to ``valid_to``.
-
-    The windows are sliced, because a single much-edited movie can hold a large part of the feed.
-    """
-    window = SlicedWindow(["id"], ["updated_at"])
-    values = F.when(~F.col("is_removed"), F.struct(*tracked)).alias("values")
-    states = keep_greatest(updates.select("id", *UPDATE_ORDER, values), ["id", "updated_at"], ["update_id"])
-    compared = window.lag(window.slice(states.drop("update_id")), "values", "previous")
-    changes = materialize(
-        compared.where(~F.equal_null("values", "previous"))
-        .drop("previous")
-        .withColumn("opened", F.col("values").isNotNull().cast("int"))
-    )
-    periods = window.running_totals(window.lead(changes, "updated_at", "valid_to"), ["opened"])
-    return periods.where(F.col("opened") == 1).select(
-        "id",
-        (F.col("opened_before") + 1).cast("int").alias("version_no"),
-        F.col("updated_at").alias("valid_from"),
-        "valid_to",
-        "values.*",
-    )
-
-
-def daily_genre_totals(movies: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each genre's movies, votes and revenue as the catalog stood at the end of every UTC day with an update.
-
-    The catalog is not rebuilt per day. Each state of a movie adds to its genres on the day it begins and subtracts on
-    the day it ends; the totals are running sums of these changes. A movie has at most one state per day.
-    """
-    columns = ["genres", "vote_count", "revenue"]
-    dated = updates.withColumn("as_of_date", utc_date("updated_at"))
-    listed = dated.withColumn("genres", F.when(~F.col("is_removed"), F.col("genres")))
-    day_ends = keep_greatest(listed.select("id", "as_of_date", *UPDATE_ORDER, *columns), ["id", "as_of_date"])
-    # The starting catalog has no date, and null sorts first.
-    states = day_ends.drop(*UPDATE_ORDER).unionByName(surviving_movies(movies, columns), allowMissingColumns=True)
-    previous = F.lag(F.struct(*columns, F.lit(-1).alias("sign"))).over(Window.partitionBy("id").orderBy("as_of_date"))
-    signed = states.withColumn("previous", previous).select(
-        "as_of_date", F.inline(F.array(F.struct(*columns, F.lit(1).alias("sign")), "previous"))
-    )
-
-    sign = F.col("sign")
-    figures = {"movie_count": sign, "total_votes": sign * F.col("vote_count"), "total_revenue": sign * F.col("revenue")}
-    changes = materialize(
-        explode_genres(signed).groupBy("genre", "as_of_date").agg(*(F.sum(term).alias(name) for name, term in figures.items()))
-    )
-    days = dated.agg(F.collect_set("as_of_date")).scalar()
-    calendar = changes.select("genre").distinct().select("genre", F.explode(days).alias("as_of_date"), F.lit(True).alias("is_shown"))
-    so_far = Window.partitionBy("genre").orderBy("as_of_date")
-    return (
-        calendar.unionByName(changes, allowMissingColumns=True)
-        .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in figures})
-        .where(F.col("is_shown") & (F.col("movie_count") > 0))
-        .select("as_of_date", "genre", *figures)
-    )

@@ -1,28 +1,37 @@
 """Predict what a movie earns."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import tidy_items
 from reelwright.models.features import FIRST_TEST_YEAR, clipped, magnitude, terms, with_features
+from reelwright.operators.joins import attach
 from reelwright.plans.cleaning import eligible_movies
 from reelwright.plans.finance import financed_movies
 from reelwright.rules import DEFAULT_RULES, Rules
 from reelwright.schema import MEASURES
-from reelwright.sources.scratch import new_folder, store
+from reelwright.sources.scratch import store
 
-# The ridge penalty weighs about as much as this many movies, so that rare categories stay close to the average.
+# A category is pulled toward the average as if it had this many average movies, so that rare ones say little.
 _PRIOR_MOVIES = 5
 # A budget below this is taken for a typing mistake.
 _CREDIBLE_BUDGET = 1_000
+# Revenue of more than this many times the budget, or less than one part in it, is learned from as if it were that.
+_EXTREME_MULTIPLE = 20
+# A logistic distribution with a standard deviation of 1 has this scale.
+_LOGISTIC_SCALE = 0.5513
 
 
-def _budget_features():
+def _budget_features() -> list[Column]:
     is_known = (clipped("budget", 0, _CREDIBLE_BUDGET) == _CREDIBLE_BUDGET).cast("double")
-    return is_known, is_known * (magnitude("budget") - F.log(F.lit(1e6)))
+    return [is_known, is_known * (magnitude("budget") - F.log(F.lit(1e6)))]
+
+
+def _fit_ridge(rows: DataFrame, size: int) -> LinearRegressionModel:
+    """Fit to the ``size`` rows that have a label. The normal equations take one pass over them."""
+    regression = LinearRegression(regParam=_PRIOR_MOVIES / size, standardization=False, solver="normal")
+    return regression.fit(rows.where(F.col("label").isNotNull()))
 
 
 def predict_revenue(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -32,8 +41,7 @@ def predict_revenue(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     measures say more when the budget is missing, so each has a separate weight for that case.
     """
     known = F.when(F.col("year") < FIRST_TEST_YEAR, "train").otherwise("test")
-    is_train = F.col("role") == "train"
-    label = F.when(is_train, F.log("revenue"))
+    label = F.when(F.col("role") == "train", F.log("revenue"))
     prepared = store(
         eligible_movies(movies, ["genres", *MEASURES], rules).withColumns(
             {"role": F.when(F.col("revenue") > 0, known).otherwise("unknown"), "genres": tidy_items("genres")}
@@ -55,8 +63,7 @@ def predict_revenue(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     ]
     numbers = [has_budget, budget, *audience, *(has_budget * number for number in audience)]
     rows = with_features(prepared.rows, numbers, [terms("genre", F.col("genres"))], slots=256)
-    regression = LinearRegression(regParam=_PRIOR_MOVIES / train["size"], standardization=False)
-    model = regression.fit(rows.where(is_train).withColumn("label", label))
+    model = _fit_ridge(rows.withColumn("label", label), train["size"])
     estimate = F.exp(clipped("prediction", train["lowest"], train["highest"]))
     return model.transform(rows).select("id", "role", "revenue", estimate.alias("predicted_revenue"))
 
@@ -64,37 +71,51 @@ def predict_revenue(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 def predict_profitability(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The chance that each financed movie earns more than its budget, from what is known before its release.
 
-    It is a logistic regression on the budget, the genres, the release month and the leading company.
+    The logarithm of revenue over budget is regressed on the budget, the genres, the release month and the leading
+    company's record. That learns more from each movie than profit or loss alone would, and in one pass. The chance
+    follows from how far the estimate lies above breaking even, compared with the regression's typical error.
     """
-    is_train = F.col("role") == "train"
+    is_train = F.col("year") < FIRST_TEST_YEAR
+    multiple = clipped(F.col("revenue") / F.col("budget"), 1 / _EXTREME_MULTIPLE, _EXTREME_MULTIPLE)
     prepared = store(
         financed_movies(movies, ["production_companies"], rules).select(
             "id",
-            F.when(F.col("year") < FIRST_TEST_YEAR, "train").otherwise("test").alias("role"),
+            F.when(is_train, "train").otherwise("test").alias("role"),
             (F.col("revenue") > F.col("budget")).alias("profitable"),
+            F.when(is_train, F.log(multiple)).alias("label"),
             "budget",
             F.month("release_date").alias("month"),
             tidy_items("genres").alias("genres"),
             F.get(tidy_items("production_companies"), 0).alias("company"),
         ),
-        size=F.count_if(is_train),
-        hits=F.count_if(is_train & F.col("profitable")),
+        size=F.count("label"),
+        mean=F.avg("label"),
+        hits=F.count_if(F.col("label") > 0),
     )
     size, hits = prepared.metrics["size"], prepared.metrics["hits"]
     if hits in (0, size):
         return prepared.rows.select("id", "role", "profitable", F.lit((hits + 1) / (size + 2)).alias("probability"))
 
+    numbers = [*_budget_features(), F.col("company_record")]
     categories = [
         terms("genre", F.col("genres")),
         terms("lead genre", F.slice("genres", 1, 1)),
         terms("month", F.array("month")),
-        terms("company", F.array("company")),
     ]
-    rows = with_features(prepared.rows, _budget_features(), categories, slots=1 << 14)
-    regression = LogisticRegression(regParam=_PRIOR_MOVIES / size, standardization=False, maxIter=50, tol=1e-4)
-    # A freshly fitted model refers to the session through its training summary and may not serialize; a saved one does.
-    saved = new_folder(movies.sparkSession, "model")
-    regression.fit(rows.where(is_train).withColumn("label", F.col("profitable").cast("double"))).save(saved)
-    model = LogisticRegressionModel.load(saved)
-    chance = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(rows).select("id", "role", "profitable", chance)
+    rows = with_features(_with_company_record(prepared.rows, prepared.metrics["mean"]), numbers, categories, slots=512)
+    model = _fit_ridge(rows, size)
+    margin = F.col("prediction") / (model.summary.rootMeanSquaredError * _LOGISTIC_SCALE)
+    return model.transform(rows).select("id", "role", "profitable", (1 / (1 + F.exp(-margin))).alias("probability"))
+
+
+def _with_company_record(movies: DataFrame, mean_label: float) -> DataFrame:
+    """Add by how much the labels of the company's other movies exceed the mean; 0 for an unknown company.
+
+    One number stands in for a coefficient per company, so the model does not grow with their long tail.
+    """
+    excess = F.col("label") - mean_label
+    records = store(movies.groupBy("company").agg(F.sum(excess).alias("excess"), F.count("label").alias("known")))
+    others_excess = F.col("excess") - F.coalesce(excess, F.lit(0))
+    others = F.col("known") - F.col("label").isNotNull().cast("int")
+    record = F.coalesce(others_excess / (others + _PRIOR_MOVIES), F.lit(0))
+    return attach(movies, records, ["company"], "left").withColumn("company_record", record)

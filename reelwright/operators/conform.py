@@ -21,7 +21,9 @@ def typed_fields(schema: StructType) -> list[StructField]:
 
 def blank_missing(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Turn empty text and missing markers into null."""
-    return raw.replace(list(MISSING_MARKERS), None, subset=columns)
+    # DataFrame.replace would generate a branch per marker and column: more code than the JVM agrees to compile.
+    markers = F.lit(list(MISSING_MARKERS))
+    return raw.withColumns({name: F.when(~F.array_contains(markers, F.col(name)), F.col(name)) for name in columns})
 
 
 def coerce(
@@ -32,11 +34,19 @@ def coerce(
     A missing or unreadable value becomes the column's entry in ``defaults``, or null without one. Columns outside
     the schema pass through.
     """
+    text_columns = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    return read_typed_columns(blank_missing(raw, text_columns), schema, defaults, date_format)
+
+
+def read_typed_columns(
+    raw: DataFrame, schema: StructType, defaults: Mapping[str, Any], date_format: str = DATE_FORMAT
+) -> DataFrame:
+    """Like :func:`coerce`, but leaves the columns that are declared as text exactly as they are."""
     typed = {}
     for field in typed_fields(schema):
         value = read_as(F.col(field.name), field.dataType, date_format)
         typed[field.name] = F.coalesce(value, F.lit(defaults[field.name])) if field.name in defaults else value
-    return blank_missing(raw, [name for name in schema.names if name not in typed]).withColumns(typed)
+    return raw.withColumns(typed)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -49,6 +49,15 @@ class SlicedWindow:
         carry = F.when(F.count("*").over(whole) > 1, F.struct(*elsewhere))
         return self._with_carry(sliced, parts, carry).withColumns(totals).drop("_carry")
 
+    def greatest_before(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the greatest value of ``column`` in the group's earlier rows, as ``name``."""
+
+        def over(window) -> Column:
+            return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        carried = self._with_carry(sliced, self._parts(sliced, F.max(column).alias(column)), over(self._over_slices))
+        return carried.withColumn(name, F.greatest(over(self._in_slice), "_carry")).drop("_carry")
+
     def lag(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value of ``column`` in the group's previous row, as ``name``."""
         return self._neighbour(sliced, column, name, F.lag, F.max_by)
@@ -62,7 +71,8 @@ class SlicedWindow:
         wrapped = F.struct(F.col(column).alias("value"))
         parts = self._parts(sliced, edge_value(wrapped, F.struct(*self.order_by)).alias("_edge"))
         carried = self._with_carry(sliced, parts, shift("_edge").over(self._over_slices))
-        return carried.withColumn(name, F.coalesce(shift(wrapped).over(self._in_slice), "_carry")["value"]).drop("_carry")
+        neighbour = F.coalesce(shift(wrapped).over(self._in_slice), "_carry")
+        return carried.withColumn(name, neighbour["value"]).drop("_carry")
 
     def _parts(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
         return sliced.groupBy(_SLICE, *self.keys).agg(*aggregates).withColumn("_group", F.struct(*self.keys))
@@ -70,6 +80,7 @@ class SlicedWindow:
     def _with_carry(self, sliced: DataFrame, parts: DataFrame, carry: Column) -> DataFrame:
         carries = parts.select(_SLICE, "_group", carry.alias("_carry")).where(F.col("_carry").isNotNull())
         grouped = sliced.withColumn("_group", F.struct(*self.keys))
+        # At most two rows per slice, whatever the number of groups.
         return grouped.join(F.broadcast(carries), [_SLICE, "_group"], "left").drop("_group")
 
 

@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from reelwright.functions.measures import mean_remainder, truncated_mean
-
 
 def is_integral(rows: DataFrame, name: str) -> bool:
     """Whether a column holds whole numbers."""
@@ -47,20 +45,28 @@ def stack_measures(rows: DataFrame, measures: Sequence[str], keep: Sequence[str]
     return rows.select(*keep, F.inline(F.array(*entries))).where(F.col("value").isNotNull())
 
 
-def typed_mean(rows: DataFrame, name: str) -> Column:
-    """Aggregate: a column's mean in the column's own type, so truncated toward zero for integers."""
-    mean = truncated_mean(F.col(name)) if is_integral(rows, name) else F.avg(name)
-    return mean.cast(rows.schema[name].dataType)
+def _mean_parts(rows: DataFrame, name: str) -> tuple[str, str]:
+    """SQL aggregates for a column's mean in the column's own type, and for the fraction that this type cuts off.
 
+    Integers are summed as decimals, which keeps their mean exact however large the sum.
+    """
+    data_type = rows.schema[name].dataType.simpleString()
+    if not is_integral(rows, name):
+        return f"CAST(avg(`{name}`) AS {data_type})", "0D"
+    total, known = f"sum(CAST(`{name}` AS DECIMAL(28, 0)))", f"count(`{name}`)"
+    return f"CAST({total} div {known} AS {data_type})", f"(double({total} % {known}) / {known})"
 
-def _cut_off(rows: DataFrame, name: str) -> Column:
-    return mean_remainder(F.col(name)) if is_integral(rows, name) else F.lit(0.0)
+
+def typed_mean(rows: DataFrame, name: str) -> Column:
+    """Aggregate: a column's mean in the column's own type, so truncated toward zero for integers."""
+    mean, _ = _mean_parts(rows, name)
+    return F.expr(mean)
 
 
 def moments(rows: DataFrame, name: str) -> Column:
     """Aggregate: a struct of a column's ``mean`` and sample ``stddev``, ignoring nulls."""
-    mean = typed_mean(rows, name) + _cut_off(rows, name)
-    return F.struct(mean.alias("mean"), F.stddev_samp(name).alias("stddev"))
+    mean, cut_off = _mean_parts(rows, name)
+    return F.expr(f"struct({mean} + {cut_off} AS mean, stddev_samp(`{name}`) AS stddev)")
 
 
 def column_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,17 +82,18 @@ def mean_filled_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
 
     def describe(name: str) -> Column:
-        size, known = F.count("*"), F.count(name)
-        fill, gap = typed_mean(rows, name), _cut_off(rows, name)
-        known_share = F.try_divide(known, size)
-        squares = F.var_pop(name) * known + gap * gap * known_share * (size - known)
-        return F.struct(
-            known.alias("known_count"),
-            (size - known).alias("filled_count"),
-            (fill + gap).alias("known_mean"),
-            fill.alias("fill_value"),
-            (fill + gap * known_share).alias("mean"),
-            F.sqrt(F.try_divide(squares, size - 1)).alias("stddev"),
+        (fill, gap), known = _mean_parts(rows, name), f"count(`{name}`)"
+        known_share = f"try_divide({known}, count(*))"
+        squares = f"var_pop(`{name}`) * {known} + {gap} * {gap} * {known_share} * (count(*) - {known})"
+        return F.expr(
+            f"""struct(
+                {known} AS known_count,
+                count(*) - {known} AS filled_count,
+                {fill} + {gap} AS known_mean,
+                {fill} AS fill_value,
+                {fill} + {gap} * {known_share} AS mean,
+                sqrt(try_divide({squares}, count(*) - 1)) AS stddev
+            )"""
         ).alias(name)
 
     return rows.agg(*map(describe, columns))

@@ -1 +1 @@
-"""The batch jobs and reports of the movie catalog, as functions of DataFrames and warehouses."""
+"""The analyses: functions from DataFrames of movies to DataFrames of results. None writes outside scratch space."""

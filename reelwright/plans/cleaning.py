@@ -10,25 +10,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.dates import decade_of
-from reelwright.functions.lists import split_tags, tidy_items
+from reelwright.functions.lists import names_where, split_tags, tidy_items
+from reelwright.functions.measures import reported
 from reelwright.operators.dedup import keep_greatest
 from reelwright.operators.imputation import impute, impute_from_peers, zero_to_null
 from reelwright.operators.outliers import any_outlier
 from reelwright.operators.statistics import mean_filled_moments, with_summary
 from reelwright.rules import DEFAULT_RULES, Rules
-from reelwright.schema import SURVIVOR_ORDER
+from reelwright.schema import MEASURES, SURVIVOR_ORDER
 
 STATISTICS = "statistics"
 
 
+def decisive_columns(columns: Sequence[str]) -> Sequence[str]:
+    """The part of the survivor order that decides the given columns.
+
+    Copies that tie up to the last wanted column agree in everything wanted. The later columns therefore need to be
+    neither read nor shuffled, and every job still sees the same survivors.
+    """
+    return SURVIVOR_ORDER[: 1 + max(map(SURVIVOR_ORDER.index, columns))]
+
+
 def surviving_movies(movies: DataFrame, columns: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
-    """The ``id`` and the given columns of each id's surviving copy.
+    """The ``id`` and the given columns of each id's surviving copy."""
+    survivors = keep_greatest(movies.select("id", *decisive_columns(columns)), ["id"])
+    return survivors.select("id", *dict.fromkeys(columns))
+
 
-    Copies that tie up to the last wanted column of the survivor order agree in everything wanted. The later columns
-    are therefore neither read nor shuffled, and every job still sees the same survivors.
+def consolidated_movies(
+    movies: DataFrame,
+    columns: Sequence[str] = ("release_date", "genres", "budget", "revenue", "vote_average", "runtime"),
+) -> DataFrame:
+    """Each id's survivor, with the values it lacks taken from the best copy that has them: its ``recovered_columns``.
+
+    A newer copy may have lost a date or its genres, for which cleaning would drop the whole movie.
     """
-    decisive = SURVIVOR_ORDER[: 1 + max(map(SURVIVOR_ORDER.index, columns))]
-    return keep_greatest(movies.select("id", *decisive), ["id"], decisive).select("id", *dict.fromkeys(columns))
+
+    def best(name: str) -> Column:
+        is_known = reported(name).isNotNull() if name in MEASURES else F.col(name).isNotNull()
+        return F.max(F.when(is_known, F.struct(*decisive_columns([name]))))[name].alias(name)
+
+    chosen = movies.groupBy("id").agg(F.max(F.struct(*decisive_columns(columns))).alias("own"), *map(best, columns))
+    recovered = {name: F.col(name).isNotNull() & ~F.equal_null(name, f"own.{name}") for name in columns}
+    return chosen.select(
+        "id",
+        *(F.coalesce(name, f"own.{name}").alias(name) for name in columns),
+        F.array_join(names_where(recovered), ",").alias("recovered_columns"),
+    )
 
 
 def is_complete(rules: Rules = DEFAULT_RULES) -> Column:

@@ -12,6 +12,7 @@ from reelwright.operators.statistics import stack_measures
 from reelwright.plans.cleaning import eligible_movies, explode_genres, surviving_movies
 from reelwright.plans.finance import financed_movies
 from reelwright.rules import DEFAULT_RULES, Rules
+from reelwright.sources.scratch import store
 
 # Quantiles are off by at most one part in this many of the values, counted by rank.
 _QUANTILE_ACCURACY = 2_000
@@ -19,6 +20,8 @@ _QUANTILE_ACCURACY = 2_000
 _DISTINCT_LOG_REGISTERS = 15
 # With this many counters, a frequency is off by less than 0.05% of all items.
 _TRACKED_ITEMS = 10_000
+# With this many buckets, the width of a bootstrap interval has a relative error of about 3%.
+_BOOTSTRAP_BUCKETS = 512
 
 
 def genre_quantiles(
@@ -61,24 +64,29 @@ def distinct_movies(movies: DataFrame) -> DataFrame:
 
 
 def frequent_companies(movies: DataFrame, count: int = 20) -> DataFrame:
-    """The most prolific production companies, from a fixed-size sketch instead of a count for each of the long tail."""
+    """The most prolific production companies, from a fixed-size sketch instead of a count for all of the long tail.
+
+    The sketch names only companies that stand out from its own error. If too few do, all are counted after all.
+    """
     credits = surviving_movies(movies, ["production_companies"]).select(
         F.explode(tidy_items("production_companies")).alias("company")
     )
     # All tracked companies are fetched, so that a tie at the last place is decided by name and not by the sketch.
-    tracked = F.call_function("approx_top_k", F.col("company"), F.lit(_TRACKED_ITEMS), F.lit(_TRACKED_ITEMS))
-    standings = F.sort_array(
-        F.transform("tracked", lambda entry: F.struct((-entry["count"]).alias("lag"), entry["item"].alias("company")))
+    sketch = F.call_function("approx_top_k", F.col("company"), F.lit(_TRACKED_ITEMS), F.lit(_TRACKED_ITEMS))
+    sketched = store(
+        credits.agg(sketch.alias("tracked"), F.count("*").alias("total")),
+        named=F.max(F.size("tracked")),
+        total=F.max("total"),
     )
-    return (
-        credits.agg(tracked.alias("tracked"), F.count("*").alias("total_credits"))
-        .select("total_credits", F.posexplode(F.slice(standings, 1, count)).alias("place", "entry"))
-        .select(
-            (F.col("place") + 1).alias("place"),
-            "entry.company",
-            (-F.col("entry.lag")).alias("approx_movies"),
-            "total_credits",
-        )
+    if sketched.metrics["named"] >= count:
+        counts = sketched.rows.select(F.inline("tracked").alias("company", "count"))
+    else:
+        counts = credits.groupBy("company").count()
+    return top_per_group(counts, [], [F.desc("count"), "company"], count).select(
+        "place",
+        "company",
+        F.col("count").alias("approx_movies"),
+        F.lit(sketched.metrics["total"]).cast("long").alias("total_credits"),
     )
 
 
@@ -91,3 +99,35 @@ def scatter_sample(movies: DataFrame, size: int = 200, seed: int = 0, rules: Rul
     drawn = top_per_group(pairs, ["genre"], [F.xxhash64(F.lit(seed), "genre", "id"), "id"], size, place="draw_no")
     weights = pairs.groupBy("genre").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
     return drawn.join(weights, "genre").select("genre", "draw_no", "id", "budget", "revenue", "weight")
+
+
+def return_confidence(
+    movies: DataFrame, level: float = 0.9, replicates: int = 400, seed: int = 0, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each genre's pooled return with a bootstrap interval, which shows how much it owes to a few lucky hits.
+
+    All financed movies are summed into random buckets, and the replicates reweight those buckets (the Bayesian
+    bootstrap). The movies are thus aggregated once, and resampling costs the same whatever their number.
+    """
+    buckets = (
+        explode_genres(financed_movies(movies, rules=rules))
+        .groupBy("genre", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(_BOOTSTRAP_BUCKETS)).alias("bucket"))
+        .agg(F.count("*").alias("n"), *(F.sum(F.col(name) * 1.0).alias(name) for name in ("budget", "revenue")))
+    )
+    is_observed = F.col("replicate") == 0
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "bucket", "replicate"), 11) + 1) / 2.0**53
+    weight = F.when(is_observed, 1.0).otherwise(-F.log(uniform))
+    pooled = F.try_divide(F.sum(weight * F.col("revenue")), F.sum(weight * F.col("budget"))) - 1
+    resampled = F.when(~is_observed, F.col("roi"))
+    return (
+        buckets.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+        .groupBy("genre", "replicate")
+        .agg(F.sum("n").alias("n"), pooled.alias("roi"))
+        .groupBy("genre")
+        .agg(
+            F.max("n").alias("movie_count"),
+            F.max(F.when(is_observed, F.col("roi"))).alias("pooled_roi"),
+            F.percentile(resampled, (1 - level) / 2).alias("roi_low"),
+            F.percentile(resampled, (1 + level) / 2).alias("roi_high"),
+        )
+    )

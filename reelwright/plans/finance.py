@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.measures import correlation, return_on_investment, varies, widened, within
+from reelwright.functions.measures import correlation, is_financed, return_on_investment, varies, widened, within
 from reelwright.operators.dedup import top_per_group
 from reelwright.operators.distributions import concentration, pairwise_correlations, quantile_of, with_quantile_band
 from reelwright.operators.imputation import zero_to_null
@@ -19,8 +19,7 @@ from reelwright.sources.scratch import materialize
 
 def financed_movies(movies: DataFrame, columns: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Eligible movies with a positive budget and a reported revenue. Nothing is filled or screened."""
-    eligible = eligible_movies(movies, ["genres", "budget", "revenue", *columns], rules)
-    return eligible.where((F.col("budget") > 0) & (F.col("revenue") != 0))
+    return eligible_movies(movies, ["genres", "budget", "revenue", *columns], rules).where(is_financed())
 
 
 def budget_revenue_line(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.measures import reported, sum_or_zero
 from reelwright.operators.components import group_by_shared_keys
 from reelwright.operators.near_matches import nearest_texts
-from reelwright.plans.cleaning import surviving_movies
+from reelwright.plans.cleaning import eligible_movies, explode_genres, surviving_movies
+from reelwright.rules import DEFAULT_RULES, Rules
 
 
 def _comparable(name: str) -> Column:
@@ -25,3 +27,24 @@ def listing_groups(movies: DataFrame) -> DataFrame:
     survivors = surviving_movies(movies, ["release_date", "title", "imdb_id"])
     dated_title = F.concat(F.col("release_date").cast("string"), F.lit(" "), _comparable("title"))
     return group_by_shared_keys(survivors, "id", [_comparable("imdb_id"), dated_title])
+
+
+def relisting_impact(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per genre, its eligible ids and their revenue beside what is left when each of the listing groups counts once.
+
+    A group counts with the highest revenue that any of its listings in the genre reports.
+    """
+    listings = eligible_movies(movies, ["genres", "revenue"], rules).join(listing_groups(movies), "id")
+    revenue = reported("revenue")
+    return (
+        explode_genres(listings)
+        .groupBy("genre", "group_id")
+        .agg(F.count("*").alias("listings"), F.sum(revenue).alias("listed"), F.max(revenue).alias("once"))
+        .groupBy("genre")
+        .agg(
+            F.sum("listings").alias("listing_count"),
+            F.count("*").alias("movie_count"),
+            sum_or_zero("listed").alias("listed_revenue"),
+            sum_or_zero("once").alias("movie_revenue"),
+        )
+    )

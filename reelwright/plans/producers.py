@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import tidy_items
-from reelwright.functions.measures import reported, sum_or_zero
+from reelwright.functions.measures import reported, return_on_investment, sum_or_zero, within
 from reelwright.operators.networks import rank_partners
+from reelwright.operators.ordered import running_totals
 from reelwright.plans.cleaning import eligible_movies, surviving_movies
+from reelwright.plans.finance import financed_movies
+from reelwright.plans.summaries import mean_return
 from reelwright.rules import DEFAULT_RULES, Rules
 
 
@@ -65,6 +68,35 @@ def company_performance(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
+def track_records(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How financed movies fare, by the record that each of their companies had on the day before the release.
+
+    ``experience`` is the number of the company's earlier financed movies, rounded down to 0, 1, 10, 100 and so on, and
+    ``record`` says whether most of those made a profit. Nothing from the release day or later enters a record. The
+    running counts are sliced, because one studio can have a large part of all credits.
+    """
+    roi = within(return_on_investment(), rules.roi_range)
+    releases = (
+        financed_movies(movies, ["production_companies"], rules)
+        .withColumn("company", F.explode(tidy_items("production_companies")))
+        .groupBy("company", "release_date")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("revenue") > F.col("budget")).alias("hits"),
+            F.sum(roi).alias("roi_sum"),
+            F.count(roi).alias("roi_count"),
+        )
+    )
+    earlier = F.col("n_before")
+    experience = F.coalesce(F.pow(10, F.floor(F.log10(earlier))), F.lit(0)).cast("long")
+    record = F.when(earlier == 0, "none").when(F.col("hits_before") * 2 > earlier, "good").otherwise("poor")
+    return (
+        running_totals(releases, ["company"], ["release_date"], ["n", "hits"])
+        .groupBy(experience.alias("experience"), record.alias("record"))
+        .agg(F.sum("n").alias("credit_count"), (F.sum("hits") / F.sum("n")).alias("profitable_share"), mean_return())
+    )
+
+
 def company_influence(movies: DataFrame) -> DataFrame:
     """Each co-producing company's number of partners and its PageRank, with partners weighted by shared movies."""
     teams = surviving_movies(movies, ["production_companies"]).select(

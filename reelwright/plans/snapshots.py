@@ -1,4 +1,4 @@
-"""Compare a newly published snapshot with the warehouse table, or merge it in."""
+"""Compare a newly published snapshot with the warehouse table, ahead of loading it."""
 
 from collections.abc import Sequence
 
@@ -9,9 +9,11 @@ from reelwright.functions.lists import names_where
 from reelwright.operators.conform import conform
 from reelwright.operators.distributions import distribution_shift
 from reelwright.operators.imputation import zero_to_null
-from reelwright.plans.cleaning import surviving_movies
+from reelwright.plans.cleaning import clean_survivors, decisive_columns, surviving_movies
+from reelwright.plans.summaries import SUMMARY_MEASURES, combined_figures, mean_return, yearly_totals_of_clean
+from reelwright.rules import DEFAULT_RULES, Rules
 from reelwright.schema import MEASURES, MOVIE_COLUMNS, MOVIE_SCHEMA
-from reelwright.sources.keyed import KeyedTable
+from reelwright.sources.scratch import materialize
 
 _ATTRIBUTES = tuple(name for name in MOVIE_COLUMNS if name != "id")
 
@@ -45,6 +47,20 @@ def snapshot_drift(movies: DataFrame, snapshot: DataFrame) -> DataFrame:
     return distribution_shift(old, new, MEASURES)
 
 
-def merge_snapshot(table: KeyedTable, snapshot: DataFrame) -> None:
-    """Let each movie of the snapshot replace its stored row or add one. Movies that it lacks stay."""
-    table.upsert(one_row_per_movie(snapshot))
+def summary_impact(movies: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each published figure of each tag as it is now and as it would be once the snapshot is loaded.
+
+    The table is scanned once: the snapshot competes with its survivors, which gives the same winners.
+    """
+    columns = decisive_columns(["release_date", rules.tag_column, *SUMMARY_MEASURES, *rules.screened])
+    old = materialize(surviving_movies(movies, columns))
+    new = surviving_movies(old.union(conform(snapshot, MOVIE_SCHEMA).select(*old.columns)), columns)
+
+    def figures(survivors: DataFrame, name: str) -> DataFrame:
+        totals = yearly_totals_of_clean(clean_survivors(survivors, rules), rules)
+        per_tag = totals.groupBy(rules.tag_name).agg(*combined_figures(), mean_return())
+        return per_tag.unpivot(rules.tag_name, None, "figure", name)
+
+    compared = figures(old, "old_value").join(figures(new, "new_value"), [rules.tag_name, "figure"], "full")
+    change = F.try_divide(F.col("new_value") - F.col("old_value"), F.abs("old_value"))
+    return compared.withColumn("relative_change", change)

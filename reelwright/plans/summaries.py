@@ -58,18 +58,25 @@ def plausible_returns(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def yearly_totals(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Additive figures per release year and tag. Each summary is a roll-up of this small table."""
+    """Partial sums by release year and tag, of which each summary is a roll-up. A year and tag may have several."""
     return yearly_totals_of_clean(clean_movies(movies, SUMMARY_MEASURES, rules), rules)
 
 
 def yearly_totals_of_clean(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The :func:`yearly_totals` of movies that have been cleaned already."""
+    """The :func:`yearly_totals` of movies that have been cleaned already.
+
+    Movies are summed per distinct tag list first, so a list is split once a year however many movies have it.
+    """
     roi = within(return_on_investment(), rules.roi_range)
-    return (
-        explode_tags(clean, rules)
-        .groupBy("year", rules.tag_name)
-        .agg(*additive_figures(), F.sum(roi).alias("roi_sum"), F.count(roi).alias("roi_count"))
+    per_list = clean.groupBy("year", rules.tag_column).agg(
+        *additive_figures(), F.sum(roi).alias("roi_sum"), F.count(roi).alias("roi_count")
     )
+    return explode_tags(per_list, rules).drop(rules.tag_column, "token_no")
+
+
+def mean_return() -> Column:
+    """Aggregate over :func:`yearly_totals`: the mean of the plausible returns, as ``average_ROI``."""
+    return F.try_divide(F.sum("roi_sum"), F.sum("roi_count")).alias("average_ROI")
 
 
 def tag_distribution(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -79,15 +86,13 @@ def tag_distribution(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def tag_trend(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Headline figures per trend year and tag, from :func:`yearly_totals`."""
-    rating = F.try_divide("rating_sum", "rating_count").alias("average_rating")
     recent = totals.where(F.col("year").between(rules.first_trend_year, rules.latest_year))
-    return recent.select("year", rules.tag_name, "movie_count", rating, "total_revenue")
+    return recent.groupBy("year", rules.tag_name).agg(*combined_figures())
 
 
 def tag_returns(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The mean of plausible returns per tag that has any, from :func:`yearly_totals`."""
-    mean = (F.sum("roi_sum") / F.sum("roi_count")).alias("average_ROI")
-    return totals.where(F.col("roi_count") > 0).groupBy(rules.tag_name).agg(mean)
+    return totals.where(F.col("roi_count") > 0).groupBy(rules.tag_name).agg(mean_return())
 
 
 def tidy_distribution(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

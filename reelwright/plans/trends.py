@@ -1,4 +1,4 @@
-"""Genres over time: growth, market share, popularity, seasons and reception.
+"""Genres over time: growth, market share, popularity, seasons and competition.
 
 Windows in this module run over finished summary rows, never over movies.
 """
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.dates import decade_of
 from reelwright.functions.lists import tidy_items
-from reelwright.functions.measures import reported, widened
-from reelwright.operators.distributions import quantile_of
-from reelwright.operators.ordered import running_totals
+from reelwright.functions.measures import is_financed, reported, return_on_investment, widened, within
 from reelwright.plans.cleaning import clean_movies, eligible_movies, explode_genres, explode_tags
-from reelwright.plans.summaries import additive_figures, combined_figures, tag_trend, yearly_totals
+from reelwright.plans.summaries import additive_figures, combined_figures, mean_return, tag_trend, yearly_totals
 from reelwright.rules import DEFAULT_RULES, Rules
 
+_HALF_YEAR = 182
+
 
 def gap_free_trend(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``movie_count`` and ``total_revenue`` of every tag of the yearly trend in every trend year, 0 where it has none."""
@@ -85,7 +85,9 @@ def market_shares(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def period_rollup(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Headline figures of clean movies per genre and year, decade and all time. Genre null counts each movie once."""
     starts = {"year": F.col("year"), "decade": decade_of("year"), "all": F.lit(None).cast("int")}
-    periods = (F.struct(F.lit(kind).alias("period_type"), start.alias("period_start")) for kind, start in starts.items())
+    periods = (
+        F.struct(F.lit(kind).alias("period_type"), start.alias("period_start")) for kind, start in starts.items()
+    )
     return (
         clean_movies(movies, ["genres", "revenue", "vote_average"], rules)
         .withColumn("genre", F.explode(F.array_append(tidy_items("genres"), None)))
@@ -121,23 +123,63 @@ def seasonality(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def reception(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The plain mean, vote-weighted mean and exact median rating of rated movies per genre and decade."""
-    eligible = eligible_movies(movies, ["genres", "vote_count", "vote_average"], rules)
-    rating = F.col("vote_average")
-    per_rating = (
-        explode_genres(eligible.where((F.col("vote_count") > 0) & (rating > 0)))
-        .groupBy("genre", decade_of("year").alias("decade"), rating)
-        .agg(F.count("*").alias("n"), F.sum("vote_count").alias("votes"))
+def release_crowding(movies: DataFrame, days: int = 7, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per genre, the returns of movies that opened in ``quiet``, ``usual`` and ``crowded`` weeks.
+
+    A movie's rivals share its genre and open at most ``days`` apart. They are measured against the rate of the half
+    year on either side, so that the catalog's growth is not taken for crowding: under three quarters of it is quiet,
+    over five quarters crowded. 1 January is left out, because it mostly stands for an unknown day.
+    """
+    eligible = eligible_movies(movies, ["genres", "budget", "revenue"], rules)
+    roi = F.when(is_financed(), within(return_on_investment(), rules.roi_range))
+    daily = (
+        explode_genres(eligible.where(F.dayofyear("release_date") > 1))
+        .groupBy("genre", F.unix_date("release_date").alias("day"))
+        .agg(F.count("*").alias("n"), F.sum(roi).alias("roi_sum"), F.count(roi).alias("roi_count"))
     )
+
+    def others_within(reach: int) -> Column:
+        return F.sum("n").over(Window.partitionBy("genre").orderBy("day").rangeBetween(-reach, reach)) - 1
+
+    near, usual = F.col("rivals") * (2 * _HALF_YEAR + 1), F.col("around") * (2 * days + 1)
+    crowding = F.when(4 * near < 3 * usual, "quiet").when(4 * near > 5 * usual, "crowded").otherwise("usual")
     return (
-        running_totals(per_rating, ["genre", "decade"], ["vote_average"], ["n"])
-        .groupBy("genre", "decade")
+        daily.withColumns({"rivals": others_within(days), "around": others_within(_HALF_YEAR)})
+        .groupBy("genre", crowding.alias("crowding"))
         .agg(
             F.sum("n").alias("movie_count"),
-            F.sum("votes").alias("total_votes"),
-            (F.sum(rating * F.col("n")) / F.sum("n")).alias("average_rating"),
-            (F.sum(rating * F.col("votes")) / F.sum("votes")).alias("weighted_rating"),
-            quantile_of("vote_average", 0.5).alias("median_rating"),
+            (F.sum(F.col("rivals").cast("double") * F.col("n")) / F.sum("n")).alias("average_rivals"),
+            F.sum("roi_count").alias("roi_count"),
+            mean_return(),
+        )
+    )
+
+
+def revenue_growth_sources(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Split each genre's yearly change in reported revenue into three effects that add up to it.
+
+    They come from more releases, from a larger share of them reporting a revenue, and from more revenue per reporting
+    movie, changed in this order. A trend year has a row if both it and the year before have a reported revenue.
+    """
+    yearly = (
+        explode_genres(eligible_movies(movies, ["genres", "revenue"], rules))
+        .groupBy("genre", "year")
+        .agg(F.count("*").alias("movies"), F.count(reported("revenue")).alias("earners"), F.sum("revenue").alias("sum"))
+        .where(F.col("earners") > 0)
+    )
+    last_year = F.lag(F.struct("year", "movies", "earners", "sum")).over(Window.partitionBy("genre").orderBy("year"))
+    growth = (F.col("movies") - F.col("last.movies")) / F.col("last.movies")
+    earners_at_old_rate = F.col("last.earners").cast("double") * F.col("movies") / F.col("last.movies")
+    mean, old_mean = F.col("sum") / F.col("earners"), F.col("last.sum") / F.col("last.earners")
+    return (
+        yearly.withColumn("last", last_year)
+        .where((F.col("last.year") == F.col("year") - 1) & (F.col("year") >= rules.first_trend_year))
+        .select(
+            "year",
+            "genre",
+            (F.col("sum") - F.col("last.sum")).alias("revenue_change"),
+            (growth * F.col("last.sum")).alias("volume_effect"),
+            ((F.col("earners") - earners_at_old_rate) * old_mean).alias("reporting_effect"),
+            (F.col("earners") * (mean - old_mean)).alias("earnings_effect"),
         )
     )

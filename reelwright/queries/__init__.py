@@ -13,7 +13,6 @@ what it reads back from there.
 """
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
@@ -21,13 +20,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-
-def all_queries() -> dict[str, Query]:
-    """Every query by name: the public functions of this package's modules."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if not found.ispkg)
+GROUPS = (
+    "ingest",
+    "summaries",
+    "cleaning",
+    "quality",
+    "genres",
+    "finance",
+    "changes",
+    "streams",
+    "estimates",
+    "models",
+    "steps",
+)
+
+
+def queries_of(group: str) -> dict[str, Query]:
+    """The queries of one of the :data:`GROUPS` by name: the public functions of the package of that name."""
+    package = import_module(f"{__name__}.{group}")
     return {
         name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        for name, member in vars(package).items()
+        if inspect.isfunction(member) and member.__module__ == package.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name."""
+    return {name: query for group in GROUPS for name, query in queries_of(group).items()}

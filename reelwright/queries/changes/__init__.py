@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.plans import snapshots, updates
+from reelwright.jobs import updates
+from reelwright.plans import deliveries, history, snapshots
 from reelwright.schema import MOVIE_SCHEMA
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.scratch import new_folder
@@ -25,8 +26,8 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new snapshot into a stored table of one row per movie, instead of appending another full copy."""
     table = KeyedTable(spark, new_folder(spark, "movies"), ["id"], MOVIE_SCHEMA)
-    snapshots.merge_snapshot(table, read_table(spark, data_dir, "movie"))
-    snapshots.merge_snapshot(table, read_table(spark, data_dir, "movie_snapshot"))
+    updates.merge_snapshot(table, read_table(spark, data_dir, "movie"))
+    updates.merge_snapshot(table, read_table(spark, data_dir, "movie_snapshot"))
     return table.read()
 
 
@@ -43,7 +44,8 @@ def incremental_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored year-by-genre summary current from weekly batches of edits, without recomputing it."""
     trend = updates.LiveGenreTrend(spark, new_folder(spark, "trend"))
     trend.start_from(read_table(spark, data_dir, "movie"))
-    for batch in updates.weekly_batches(read_table(spark, data_dir, "movie_updates")):
+    feed = read_table(spark, data_dir, "movie_updates").select("received_at", *trend.input_columns)
+    for batch in updates.weekly_batches(feed):
         trend.apply(batch)
     return trend.read()
 
@@ -51,11 +53,27 @@ def incremental_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return a history table of each movie's date, genres and money, with validity intervals."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace("movie_history", updates.movie_history(read_table(spark, data_dir, "movie_updates")))
+    warehouse.replace("movie_history", history.movie_history(read_table(spark, data_dir, "movie_updates")))
     return warehouse.read("movie_history")
 
 
 def genre_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's totals as the catalog stood at the end of every day."""
     feed = read_table(spark, data_dir, "movie_updates")
-    return updates.daily_genre_totals(read_table(spark, data_dir, "movie"), feed)
+    return history.daily_genre_totals(read_table(spark, data_dir, "movie"), feed)
+
+
+def snapshot_summary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each published genre figure would move if the new snapshot were loaded."""
+    snapshot = read_table(spark, data_dir, "movie_snapshot")
+    return snapshots.summary_impact(read_table(spark, data_dir, "movie"), snapshot)
+
+
+def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits and removals that the movie's next change took back, as a pointer to vandalism and edit wars."""
+    return history.reverted_edits(read_table(spark, data_dir, "movie_updates"))
+
+
+def update_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many updates came twice, late, or after a newer one of the same movie."""
+    return deliveries.feed_health(read_table(spark, data_dir, "movie_updates"))

@@ -45,3 +45,8 @@ def iterative_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 def outliers_within_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budgets, revenues and vote counts more than three standard deviations from their genre's mean."""
     return screening.outliers_within_genre(read_table(spark, data_dir, "movie"))
+
+
+def consolidate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per movie, with values that its surviving copy has lost recovered from its other copies."""
+    return cleaning.consolidated_movies(read_table(spark, data_dir, "movie"))

@@ -24,3 +24,8 @@ def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 200 movies per genre, for charts of budget against revenue."""
     return estimates.scatter_sample(read_table(spark, data_dir, "movie"))
+
+
+def roi_confidence_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's pooled return with a 90% bootstrap interval, to tell real differences from lucky hits."""
+    return estimates.return_confidence(read_table(spark, data_dir, "movie"))

@@ -49,3 +49,8 @@ def company_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank production companies by their place in the co-production network."""
     return producers.company_influence(read_table(spark, data_dir, "movie"))
+
+
+def company_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether companies whose earlier movies made a profit go on to do so, judged as of each release day."""
+    return producers.track_records(read_table(spark, data_dir, "movie"))

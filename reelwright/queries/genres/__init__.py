@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.plans import combinations, trends
+from reelwright.plans import combinations, reception, trends
 from reelwright.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ def release_month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_reception(spark: SparkSession, data_dir: str) -> DataFrame:
     """How genres are rated per decade, also weighted by votes so that barely rated movies do not dominate."""
-    return trends.reception(read_table(spark, data_dir, "movie"))
+    return reception.ratings_by_decade(read_table(spark, data_dir, "movie"))
 
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,18 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All common genre combinations of any size."""
     return combinations.frequent_genre_sets(read_table(spark, data_dir, "movie"))
+
+
+def top_rated_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated movies of each genre, with ratings from few votes pulled toward the genre's mean."""
+    return reception.best_rated(read_table(spark, data_dir, "movie"))
+
+
+def release_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether movies return less when many of the same genre open within a week of them."""
+    return trends.release_crowding(read_table(spark, data_dir, "movie"))
+
+
+def revenue_growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each genre's yearly revenue moved because of more releases, more reporting or higher earnings."""
+    return trends.revenue_growth_sources(read_table(spark, data_dir, "movie"))

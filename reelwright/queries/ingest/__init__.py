@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.jobs import ingest, publishing
+from reelwright.jobs.daily import DailyLoads, dated_extracts, read_dated_movies
 from reelwright.operators.conform import typed_fields
-from reelwright.plans import ingest, publishing
+from reelwright.plans.deliveries import daily_churn
 from reelwright.plans.summaries import stack_summaries
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE
 from reelwright.sources.extracts import describe_structure, read_extract
@@ -24,10 +26,9 @@ def _landed_extract(spark: SparkSession, data_dir: str) -> str:
 
 
 def _landed_days(spark: SparkSession, data_dir: str) -> dict[date, str]:
-    archive, folder = read_table(spark, data_dir, "extract_files"), new_folder(spark, "landing")
-    land_files(archive, folder, subfolder=F.col("extract_date"))
-    days = sorted(row.extract_date for row in archive.select("extract_date").distinct().collect())
-    return {day: f"{folder}/{day}" for day in days}
+    folder = new_folder(spark, "landing")
+    land_files(read_table(spark, data_dir, "extract_files"), folder, subfolder=F.col("extract_date"))
+    return dated_extracts(spark, folder)
 
 
 def _stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -83,13 +84,13 @@ def daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop the daily loads inside the last one, restart twice, and count what each id has stored."""
     warehouse, extracts = Warehouse.temporary(spark), _landed_days(spark, data_dir)
-    loads = ingest.DailyLoads(warehouse)
+    loads = DailyLoads(warehouse)
     if extracts:
         *earlier, last = extracts
         loads.run({day: extracts[day] for day in earlier})
         loads.write(last, extracts[last])
     for _ in ("restart", "run with nothing new"):
-        ingest.DailyLoads(warehouse).run(extracts)
+        DailyLoads(warehouse).run(extracts)
     stored = warehouse.read(loads.table).groupBy("extract_date", "id")
     return stored.agg(F.count("*").alias("row_count"), F.sum("vote_count").alias("total_votes"))
 
@@ -123,3 +124,9 @@ def compact_movie_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("id").alias("rows_after"),
         F.count_distinct("id").alias("id_count"),
     )
+
+
+def extract_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many movies each daily extract adds, changes, merely repeats and drops compared with the one before."""
+    extracts = _landed_days(spark, data_dir)
+    return daily_churn(read_dated_movies(spark, extracts), list(extracts))

@@ -54,3 +54,8 @@ def similar_title_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group ids that are the same movie, following chains of shared outside ids or shared title and date."""
     return listings.listing_groups(read_table(spark, data_dir, "movie"))
+
+
+def relisting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much movies listed under several ids inflate each genre's count and revenue."""
+    return listings.relisting_impact(read_table(spark, data_dir, "movie"))

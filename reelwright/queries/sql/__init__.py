@@ -1,21 +1,30 @@
 """What the queries compute, stated plainly in DuckDB SQL over the tables of a data folder.
 
-``<name>.sql`` states the query of that name; the tests compare the two. A file may use another as a subquery by
-writing ``${name}``, and some exist only for that.
+``<name>.sql`` lies beside the query of that name, and the tests compare the two. A file may use another as a subquery
+by writing ``${name}``. The files in this folder exist only for that.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 
 
 def has_statement(name: str) -> bool:
     """Whether there is a statement of that name."""
-    return files(__name__).joinpath(f"{name}.sql").is_file()
+    return name in _files()
 
 
 def statement(name: str) -> str:
     """The self-contained text of a statement."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     return _PLACEHOLDER.sub(lambda used: f"(\n{statement(used[1])})", text)
+
+
+@cache
+def _files() -> dict[str, Traversable]:
+    groups = (entry for entry in files("reelwright.queries").iterdir() if entry.is_dir())
+    found = (file for group in groups for file in group.iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file for file in found}

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, LongType
 
 from reelwright.functions import lists
+from reelwright.jobs import ingest, publishing
 from reelwright.operators import imputation, outliers, statistics
 from reelwright.operators.conform import conform
-from reelwright.plans import cleaning, ingest, publishing, summaries
+from reelwright.plans import cleaning, summaries
 from reelwright.rules import DEFAULT_RULES
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE
 from reelwright.sources.extracts import parse_records

@@ -24,7 +24,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the published genre summary current as loads are appended to the movie table, across a restart."""
     job = GenreDistribution(Warehouse.temporary(spark), new_folder(spark, "stream"))
-    replay(arbitrary_waves(read_table(spark, data_dir, "movie")), job.follow)
+    replay(arbitrary_waves(read_table(spark, data_dir, "movie").select(*job.input_columns)), job.follow)
     return job.read()
 
 
@@ -38,12 +38,12 @@ def stream_current_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track genre popularity day by day, counting redelivered updates once and late ones on their own day."""
     job = DailyGenrePopularity(spark, new_folder(spark, "stream"))
-    replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow)
+    replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow, job.input_columns)
     return job.read()
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a chart of the ten movies that gain most votes over a sliding week."""
     job = TrendingMovies(spark, new_folder(spark, "stream"))
-    replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow)
+    replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow, job.input_columns)
     return job.read()

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.plans import ingest, publishing, summaries
+from reelwright.jobs import publishing
+from reelwright.operators.conform import conform
+from reelwright.plans import summaries
 from reelwright.rules import Rules
 from reelwright.schema import MOVIE_SCHEMA, MOVIE_TABLE
 from reelwright.sources.scratch import materialize
@@ -41,25 +43,23 @@ def analyze_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: what readers see when a publication has stopped after its first table, and after the restart."""
+    """Recovery drill: what readers see when a publication stops after its first table, and after the restart."""
     warehouse = Warehouse.temporary(spark)
-
-    def new_summaries() -> dict[str, DataFrame]:
-        return summaries.summarize(warehouse.read(MOVIE_TABLE))
+    movies = read_table(spark, data_dir, "movie")
+    with_snapshot = movies.unionByName(conform(read_table(spark, data_dir, "movie_snapshot"), MOVIE_SCHEMA))
 
     def seen_when(moment: str) -> DataFrame:
-        return summaries.stack_summaries(publishing.read_summaries(warehouse)).select(F.lit(moment).alias("moment"), "*")
+        seen = summaries.stack_summaries(publishing.read_summaries(warehouse))
+        return seen.select(F.lit(moment).alias("moment"), "*")
 
     releases = publishing.Releases(warehouse)
-    ingest.append_movies(warehouse, read_table(spark, data_dir, "movie"))
-    releases.publish(new_summaries())
+    releases.publish(summaries.summarize(movies))
 
-    ingest.append_movies(warehouse, read_table(spark, data_dir, "movie_snapshot"))
-    first_name, first_table = next(iter(new_summaries().items()))
+    first_name, first_table = next(iter(summaries.summarize(with_snapshot).items()))
     releases.stage(releases.next_release(), first_name, first_table)
     stopped = materialize(seen_when("stopped"))
 
-    publishing.Releases(warehouse).publish(new_summaries())
+    publishing.Releases(warehouse).publish(summaries.summarize(with_snapshot))
     return stopped.union(seen_when("restarted"))
 
 

@@ -52,3 +52,7 @@ MEASURES = ("budget", "revenue", "runtime", "vote_count", "vote_average", "popul
 # columns that analyses read come next, so most jobs can choose the survivor without reading any long text.
 _DECISIVE = ("vote_count", "release_date", "genres", "budget", "revenue", "vote_average", "runtime", "popularity")
 SURVIVOR_ORDER = (*_DECISIVE, *(name for name in MOVIE_COLUMNS if name not in ("id", *_DECISIVE)))
+
+# An update is a whole movie with these columns in front. Of a movie's updates, the greatest in UPDATE_ORDER decides.
+UPDATE_FIELDS = StructType().add("update_id", "long").add("updated_at", "timestamp").add("is_removed", "boolean")
+UPDATE_ORDER = ("updated_at", "update_id")

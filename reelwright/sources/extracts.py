@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelwright.functions.coercion import is_missing
 from reelwright.functions.measures import quotient
-from reelwright.operators.conform import blank_missing
 from reelwright.session import Limit
 from reelwright.sources.scratch import materialize
 
@@ -40,21 +40,25 @@ def parse_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     A record with surplus fields or an unclosed quote fails the job.
     """
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-    records = _split_records(documents).select(
-        "file_name", F.size("header").alias("width"), places.alias("places"), F.explode(_body()).alias("record")
+    # The header is resolved in a projection of its own. Beside the explode it would be resolved for every record.
+    resolved = _split_records(documents).select(
+        "file_name", F.size("header").alias("width"), places.alias("places"), _body().alias("body")
     )
+    # A plain explode would make Spark add a filter on the array's size, and split every document again for it.
+    records = (
+        resolved.withColumn("record", F.explode_outer("body"))
+        .where(F.col("record").isNotNull())
+        .withColumn("fields", _fields(F.col("record")))
+    )
+
     fault = F.when(F.size("fields") > F.col("width"), "surplus fields").when(
         F.element_at("fields", -1).rlike(rf'\A"{_QUOTED_TEXT}\z'), "an unclosed quote"
     )
-    complaint = F.format_string("%s has a record with %s", "file_name", fault)
-    checked = records.withColumn("fields", _fields(F.col("record"))).withColumn(
-        "fields", F.when(fault.isNull(), F.col("fields")).otherwise(F.raise_error(complaint))
-    )
-    bound = checked.select(
-        "file_name", F.transform("places", lambda place: F.get("fields", place)).alias("fields")
-    ).withColumn("fields", F.transform("fields", _unquote))
-    named = bound.selectExpr("file_name", *(f"fields[{place}] AS `{name}`" for place, name in enumerate(columns)))
-    return blank_missing(named, list(columns))
+    complaint = F.raise_error(F.format_string("%s has a record with %s", "file_name", fault))
+    in_order = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquote)
+    bound = records.select("file_name", F.when(fault.isNull(), in_order).otherwise(complaint).alias("fields"))
+    blanked = bound.withColumn("fields", F.transform("fields", lambda field: F.when(~is_missing(field), field)))
+    return blanked.selectExpr("file_name", *(f"fields[{place}] AS `{name}`" for place, name in enumerate(columns)))
 
 
 def describe_structure(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,13 +81,17 @@ def describe_structure(documents: DataFrame, columns: Sequence[str]) -> DataFram
     return per_file.agg(*(F.sum(name).alias(name) for name in counts)).select(*per_document.columns)
 
 
-def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The files at ``paths`` as documents. Compressed files are recognised by their suffix."""
+def read_documents(spark: SparkSession, paths: str | Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
+    """The files at ``paths`` as documents. Compressed files are recognised by their suffix.
+
+    ``only`` narrows them down to the files with these URIs, as Spark gives them in ``_metadata.file_path``.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    is_wanted = F.lit(True) if only is None else F.col("_metadata.file_path").isin(list(only))
     is_small = F.col("_metadata.file_size") <= Limit.WHOLE_FILE_BYTES.of(spark)
-    small = spark.read.text(paths, wholetext=True).where(is_small)
+    small = spark.read.text(paths, wholetext=True).where(is_wanted & is_small)
     documents = small.select(_file_name().alias("file_name"), F.col("value").alias("csv_text"))
-    large_lines = spark.read.text(paths, lineSep="\n").where(~is_small)
+    large_lines = spark.read.text(paths, lineSep="\n").where(is_wanted & ~is_small)
     return documents if large_lines.isEmpty() else documents.union(_cut_into_documents(large_lines))
 
 

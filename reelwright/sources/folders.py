@@ -1,5 +1,7 @@
 """The few folder operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -40,11 +48,21 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder under ``parent`` that is removed when the application ends, and return it."""
-    file_system, path = _locate(spark, f"{parent}/{name}")
-    if file_system.exists(path):
-        raise FileExistsError(f"{parent}/{name} exists already")
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+class TemporaryFolder:
+    """A new folder with a random name under ``parent``. It is removed when the application ends, if not before.
+
+    This is the only kind of folder that the library removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._file_system, self._path = _locate(spark, f"{parent}/reelwright-{uuid4().hex}")
+        self.location = self._file_system.makeQualified(self._path).toString()
+        if self._file_system.exists(self._path):
+            raise FileExistsError(f"{self.location} exists already")
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that has been written to it."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

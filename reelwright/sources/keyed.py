@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwright.operators.dedup import top_per_group
 from reelwright.sources import folders
 
-_VERSION = "stored_version"
+VERSION = "stored_version"
 
 
 class KeyedTable:
@@ -37,27 +38,34 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not affect the returned DataFrame."""
         full, changes = self._live_versions()
-        if not full:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        base = self._scan("full", [full]).drop(_VERSION)
+        base = self._scan(full=full).drop(VERSION)
         if not changes:
             return base
-        changed = self._scan("changes", changes)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-        newest = changed.withColumn("_age", age).where(F.col("_age") == 1).select(*self.schema.names)
+        changed = self._scan(changes=changes)
+        newest = top_per_group(changed, self.keys, [F.desc(VERSION)], 1, place="_age").select(*self.schema.names)
         return newest.unionByName(base.join(changed.select(*self.keys), self.keys, "left_anti"))
 
+    def read_unreconciled(self) -> DataFrame:
+        """The current rows and those they replaced since the last fold, each with its ``stored_version``.
+
+        This is a plain scan, and holds at most ``fold_every`` rows per key.
+        """
+        return self._scan(*self._live_versions())
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert rows or replace those with the same key, and return the batch as it was stored.
 
         Keys must be unique within the batch and not null.
         """
         full, changes = self._live_versions()
-        kind, version = "changes" if full else "full", max([full, *changes]) + 1
-        self._commit(rows, kind, version)
-        if full and len(changes) + 1 >= self.fold_every:
+        version = max([full, *changes]) + 1
+        if not full:
+            self._commit(rows, "full", version)
+            return self._scan(full=version).drop(VERSION)
+        self._commit(rows, "changes", version)
+        if len(changes) + 1 >= self.fold_every:
             self._commit(self.read(), "full", version)
-        return self._scan(kind, [version]).drop(_VERSION)
+        return self._scan(changes=[version]).drop(VERSION)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new reads no longer touch, for a retention policy to remove."""
@@ -74,11 +82,16 @@ class KeyedTable:
         full = max((version for version, kind in commits if kind == "full"), default=0)
         return full, [version for version, _ in commits if version > full]
 
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_VERSION, "long")
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{kind}/{version}" for version in versions))
+    def _scan(self, full: int = 0, changes: Sequence[int] = ()) -> DataFrame:
+        schema = StructType(list(self.schema)).add(VERSION, "long")
+        paths = [f"{self.folder}/changes/{version}" for version in changes]
+        if full:
+            paths.append(f"{self.folder}/full/{full}")
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION))
+        stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias(VERSION))
         stamped.write.mode("overwrite").parquet(f"{self.folder}/{kind}/{version}")
         folders.create_marker(self.spark, f"{self.folder}/commits/{version}-{kind}")

@@ -5,6 +5,9 @@ known size, which later joins are planned by.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -14,8 +17,10 @@ from pyspark.sql import functions as F
 
 from reelwright.session import Limit
 from reelwright.sources import folders
+from reelwright.sources.folders import TemporaryFolder
 
-_run_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +34,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside this run's own part of the shared folder, which lasts until the application ends."""
+    """An unused path in the shared folder. It lasts until the application or the :func:`short_lived` block ends."""
+    return f"{_own_folder(spark).location}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space used inside the block when it ends, so that a long-running job does not fill it."""
+    folder = TemporaryFolder(spark, _own_folder(spark).location)
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
+
+
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
+    if inner := _block_folder.get():
+        return inner
     shared = shared_folder(spark)
-    if shared not in _run_folders:
-        _run_folders[shared] = folders.make_temporary_folder(spark, shared, f"reelwright-{uuid4().hex}")
-    return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
+    if shared not in _application_folders:
+        _application_folders[shared] = TemporaryFolder(spark, shared)
+    return _application_folders[shared]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

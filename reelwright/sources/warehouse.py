@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from reelwright.sources import folders
 from reelwright.sources.scratch import new_folder
@@ -81,8 +81,11 @@ class Warehouse:
             return
         self.ensure_database()
         if location is None:
-            location = f"{self.location}/{name}"
+            location = self._folder(name)
             folders.make_folder(self.spark, location)
+        if not partition_by and (stored := self._stored_partition(location)):
+            partition_by = [stored.name]
+            schema = schema if stored.name in schema.names else StructType([*schema, stored])
         partitioning = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualify(name)} ({schema.toDDL()}) USING parquet {partitioning} "
@@ -93,7 +96,7 @@ class Warehouse:
 
     def require_table(self, name: str, schema: StructType) -> None:
         """Make a table that an earlier run has written known to the catalog; fail if there is none."""
-        if not self.exists(name) and name not in folders.child_names(self.spark, self.location):
+        if not self.exists(name) and not folders.exists(self.spark, self._folder(name)):
             raise FileNotFoundError(f"there is no table {name} in {self.location}")
         self.ensure_table(name, schema)
 
@@ -110,7 +113,7 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create the table from the rows, leaving nothing of an earlier table of that name."""
         self.ensure_database()
-        writer = rows.write.format("parquet").option("path", f"{self.location}/{name}").partitionBy(*partition_by)
+        writer = rows.write.format("parquet").option("path", self._folder(name)).partitionBy(*partition_by)
         writer.option("partitionOverwriteMode", "static").mode("overwrite").saveAsTable(self.qualify(name))
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: int | date) -> int:
@@ -125,15 +128,31 @@ class Warehouse:
     def rewrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Replace a table by rows derived from it, and return the name under which the old one is kept.
 
-        The new table is built beside the old one and takes over its name only when it is complete.
+        The new table is built beside the old one and takes over its name only when it is complete. No file is moved,
+        which on an object store would mean copying it; a marker tells later sessions where the table now lies.
         """
-        stamp = uuid4().hex[:12]
+        stamp = f"{len(self._rewrites(name)) + 1:06}_{uuid4().hex[:8]}"
         built, retired = f"{name}_{stamp}", f"{name}_before_{stamp}"
         self.replace(built, rows, partition_by)
+        folders.create_marker(self.spark, f"{self.location}/_rewrites/{name}/{built}")
         self.spark.sql(f"ALTER TABLE {self.qualify(name)} RENAME TO {self.qualify(retired)}")
         self.spark.sql(f"ALTER TABLE {self.qualify(built)} RENAME TO {self.qualify(name)}")
         return retired
 
+    def _rewrites(self, name: str) -> list[str]:
+        return folders.child_names(self.spark, f"{self.location}/_rewrites/{name}")
+
+    def _folder(self, name: str) -> str:
+        return f"{self.location}/{max(self._rewrites(name), default=name)}"
+
+    def _stored_partition(self, location: str) -> StructField | None:
+        """The column by which the files at a location are sorted into folders, if they are."""
+        child = next((child for child in folders.child_names(self.spark, location) if "=" in child), None)
+        if child is None:
+            return None
+        column = self.spark.read.parquet(location).schema[child.partition("=")[0]]
+        return StructField(column.name, StringType()) if column.dataType == NullType() else column
+
 
 @dataclass(frozen=True)
 class ConnectorTables:

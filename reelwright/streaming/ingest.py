@@ -1,17 +1,15 @@
 """Ingest CSV files as they land in a folder."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from reelwright.plans.ingest import read_movies
+from reelwright.jobs.ingest import read_movies
 from reelwright.schema import MOVIE_SCHEMA
+from reelwright.sources.scratch import short_lived
 from reelwright.sources.warehouse import Warehouse
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class LandingIngest:
@@ -31,14 +29,18 @@ class LandingIngest:
 
     def follow(self, landing: str, files_per_batch: int = 10_000) -> DataStreamWriter:
         """The job that watches the folder ``landing``."""
-        reader = self.warehouse.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-        new_files = reader.option("maxFilesPerTrigger", files_per_batch).load(landing).select("path")
-        return new_files.writeStream.foreachBatch(self._load).option("checkpointLocation", self.checkpoint)
+        spark = self.warehouse.spark
+
+        def load(files: DataFrame, batch_id: int) -> None:
+            if uris := [file.file_path for file in files.collect()]:
+                with short_lived(spark):
+                    movies = read_movies(spark, landing, only=uris)
+                    self.warehouse.replace_partition(self.table, movies, "batch_id", batch_id)
+
+        reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        new_files = reader.option("maxFilesPerTrigger", files_per_batch).load(landing).select("_metadata.file_path")
+        return new_files.writeStream.foreachBatch(load).option("checkpointLocation", self.checkpoint)
 
     def read(self) -> DataFrame:
         """All records so far, each with its ``file_name``."""
         return self.warehouse.read(self.table).drop("batch_id")
-
-    def _load(self, files: DataFrame, batch_id: int) -> None:
-        if paths := [_PATTERN_CHARACTER.sub(r"\\\g<0>", file.path) for file in files.collect()]:
-            self.warehouse.replace_partition(self.table, read_movies(self.warehouse.spark, paths), "batch_id", batch_id)

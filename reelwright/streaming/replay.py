@@ -3,7 +3,7 @@
 The jobs of this package return a ``DataStreamWriter``. Start it with any trigger to keep it running, or drain it.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,16 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(waves: Iterable[DataFrame], follow: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Append the waves to a table one by one, and after each start, drain and stop the job that follows that table."""
+def replay(
+    waves: Iterable[DataFrame], follow: Callable[[DataFrame], DataStreamWriter], columns: Sequence[str] = ("*",)
+) -> None:
+    """Append the waves' ``columns`` to a table one by one. After each, start, drain and stop the job that follows."""
     folder = None
     for wave in waves:
-        folder = folder or new_folder(wave.sparkSession, "feed")
-        wave.write.mode("append").parquet(folder)
-        drain(follow(wave.sparkSession.readStream.schema(wave.schema).parquet(folder)))
+        spark, rows = wave.sparkSession, wave.select(*columns)
+        folder = folder or new_folder(spark, "feed")
+        rows.write.mode("append").parquet(folder)
+        drain(follow(spark.readStream.schema(rows.schema).parquet(folder)))
 
 
 def arbitrary_waves(rows: DataFrame) -> list[DataFrame]:

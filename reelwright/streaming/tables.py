@@ -2,7 +2,8 @@
 
 Each is a streaming aggregate in update mode, whose changed rows are upserted into a keyed table. A batch therefore
 writes only what it changed, and a batch that is repeated after a stop writes the same rows again. No row is ever too
-late, so there are no watermarks and state is kept for good: use the RocksDB state store for a large catalog.
+late, so there are no watermarks and state is kept for good. That takes the RocksDB state store for a large
+catalog, which :func:`~reelwright.session.start_session` selects.
 """
 
 from datetime import timedelta
@@ -13,12 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reelwright.functions.dates import MICROS_PER_HOUR, utc_date
-from reelwright.operators.dedup import keep_greatest, top_per_group
-from reelwright.plans.cleaning import clean_survivors, explode_genres, surviving_movies
+from reelwright.jobs.updates import LiveCatalog
+from reelwright.operators.dedup import top_per_group
+from reelwright.plans.cleaning import clean_survivors, decisive_columns, explode_genres, surviving_movies
 from reelwright.plans.summaries import SUMMARY_MEASURES, tag_distribution, yearly_totals_of_clean
-from reelwright.plans.updates import UPDATE_ORDER, LiveCatalog
 from reelwright.rules import DEFAULT_RULES, Rules
-from reelwright.schema import MOVIE_SCHEMA
+from reelwright.schema import MOVIE_SCHEMA, UPDATE_ORDER
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.warehouse import Tables
 
@@ -37,8 +38,7 @@ class CurrentMovies:
 
     def follow(self, updates: DataFrame) -> DataStreamWriter:
         """The job that follows a stream of updates."""
-        latest = keep_greatest(updates.select(*self.catalog.table.schema.names), ["id"], UPDATE_ORDER)
-        return _on_changes(latest, self.folder, self.catalog.table.upsert)
+        return _on_changes(self.catalog.latest(updates), self.folder, self.catalog.table.upsert)
 
     def read(self) -> DataFrame:
         """The movies that have not been removed, with the ``update_id`` and ``updated_at`` that decided them."""
@@ -62,6 +62,7 @@ class GenreDistribution:
         columns = dict.fromkeys(["id", "release_date", rules.tag_column, *SUMMARY_MEASURES, *rules.screened])
         schema = StructType([MOVIE_SCHEMA[name] for name in columns])
         self.survivors = KeyedTable(tables.spark, f"{folder}/survivors", ["id"], schema)
+        self.input_columns = ("id", *decisive_columns(schema.names[1:]))
 
     def follow(self, movies: DataFrame) -> DataStreamWriter:
         """The job that follows the movie table, read as a stream."""
@@ -80,6 +81,7 @@ class GenreDistribution:
 class DailyGenrePopularity:
     """Updates and their popularity per genre and UTC day. A redelivery counts once, a late update on its own day."""
 
+    input_columns = (*UPDATE_ORDER, "received_at", "is_removed", "genres", "popularity")
     _SCHEMA = (
         "update_date date, genre string, update_count long, late_count long, "
         "average_popularity double, max_popularity double"
@@ -124,6 +126,7 @@ class TrendingMovies:
     row of state. Only the charts of the windows that a batch touches are drawn up again.
     """
 
+    input_columns = (*UPDATE_ORDER, "is_removed", "id", "vote_count")
     _READING = "struct<updated_at: timestamp, update_id: long, vote_count: long>"
 
     def __init__(self, spark: SparkSession, folder: str, window_days: int = 7, places: int = 10) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.functions import coercion
+from reelwright.jobs.ingest import type_movies
 from reelwright.operators.conform import SchemaViolation, coerce, conform, require_values
-from reelwright.plans.ingest import type_movies
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA
 from tests.awkward import RAW_SCHEMA
 from tests.support import assert_rows, frame, settings

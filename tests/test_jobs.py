@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from reelwright.cli import main
+from reelwright.jobs import ingest, publishing
+from reelwright.jobs.daily import DailyLoads
+from reelwright.jobs.ingest import LoadReport
 from reelwright.operators.conform import SchemaViolation
-from reelwright.plans import ingest, publishing, summaries
-from reelwright.plans.ingest import LoadReport
+from reelwright.plans import summaries
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_TABLE
 from reelwright.sources.warehouse import ConnectorTables, Warehouse
 from tests.awkward import RAW_SCHEMA
@@ -125,13 +127,13 @@ def test_compaction_keeps_every_different_row_and_the_table_still_takes_loads(sp
 def test_daily_loads_resume_in_a_new_process_without_loss_or_repeats(warehouse, deliver):
     first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
     extracts = {first: deliver("1.csv", TWO_MOVIES), second: deliver("2.csv", HEADER), third: deliver("3.csv", TRUNCATED)}
-    loads = ingest.DailyLoads(warehouse)
+    loads = DailyLoads(warehouse)
     with pytest.raises(Exception, match="unclosed quote"):
         loads.run(extracts)
     assert loads.write(third, deliver("3.csv", TWO_MOVIES)) == 2
     assert loads.finished() == {first, second}
 
-    loads = ingest.DailyLoads(reopened(warehouse))
+    loads = DailyLoads(reopened(warehouse))
     assert loads.run(extracts) == [third]
     assert loads.run(extracts) == []
     stored = loads.warehouse.read(loads.table).select("extract_date", "id")

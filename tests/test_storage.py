@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from reelwright.session import Limit
 from reelwright.sources import folders
 from reelwright.sources.keyed import KeyedTable
-from reelwright.sources.scratch import materialize, shared_folder, store
+from reelwright.sources.scratch import materialize, shared_folder, short_lived, store
 from tests.support import assert_rows, frame, settings
 
 SCHEMA = StructType().add("key", "long").add("value", "string")
@@ -61,10 +61,20 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(session)
 
 
-def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
-    (tmp_path / "precious").mkdir()
+def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path, monkeypatch):
+    (tmp_path / "reelwright-taken").mkdir()
+    monkeypatch.setattr(folders, "uuid4", lambda: SimpleNamespace(hex="taken"))
     with pytest.raises(FileExistsError):
-        folders.make_temporary_folder(spark, str(tmp_path), "precious")
+        folders.TemporaryFolder(spark, str(tmp_path))
+
+
+def test_a_short_lived_block_removes_its_own_tables_and_no_others_even_if_it_fails(spark):
+    lasting = materialize(spark.range(3))
+    with pytest.raises(InterruptedError), short_lived(spark):
+        passing = materialize(lasting).inputFiles()
+        raise InterruptedError
+    assert not any(folders.exists(spark, path) for path in passing)
+    assert lasting.count() == materialize(lasting).count() == 3
 
 
 def test_a_stored_table_may_be_broadcast_only_within_both_limits(spark):

@@ -6,7 +6,7 @@ from math import inf
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelwright.plans.updates import LiveCatalog, LiveGenreTrend, weekly_batches
+from reelwright.jobs.updates import LiveCatalog, LiveGenreTrend, weekly_batches
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.warehouse import Warehouse
 from reelwright.streaming.ingest import LandingIngest
