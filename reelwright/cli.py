@@ -1,63 +1,223 @@
-"""The command line. Any failure ends the process with a non-zero status."""
+"""The command line: one command per job. Any failure ends the process with a non-zero status."""
 
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from reelwright.jobs import ingest, publishing, updates
+from reelwright.jobs.daily import DailyLoads, dated_extracts
 from reelwright.operators.imputation import FILL_STRATEGIES
-from reelwright.plans import ingest, publishing
-from reelwright.queries import all_queries
+from reelwright.plans.summaries import summarize
+from reelwright.queries import GROUPS, all_queries, queries_of
 from reelwright.rules import DEFAULT_RULES, Rules
-from reelwright.schema import MOVIE_SCHEMA, MOVIE_TABLE
+from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE
 from reelwright.session import start_session
+from reelwright.sources.extracts import describe_structure, read_documents, read_extract
+from reelwright.sources.keyed import KeyedTable
+from reelwright.sources.scratch import store
 from reelwright.sources.warehouse import Warehouse
+from reelwright.streaming.ingest import LandingIngest
+from reelwright.streaming.replay import drain, file_stream
+from reelwright.streaming.tables import CurrentMovies, DailyGenrePopularity, GenreDistribution, TrendingMovies
+
+Command = Callable[[SparkSession, Namespace], None]
+
+_BATCH_TABLES = {"movies": updates.LiveCatalog, "genre-trend": updates.LiveGenreTrend}
+_STREAM_TABLES = {"movies": CurrentMovies, "genre-popularity": DailyGenrePopularity, "trending": TrendingMovies}
+
+_OPTIONS = {
+    "--extract": {"required": True, "nargs": "+", "help": "CSV files, folders or patterns"},
+    "--landing": {"required": True, "help": "the folder that extracts are delivered to"},
+    "--snapshot": {"required": True, "help": "the location of the Parquet snapshot"},
+    "--updates": {"required": True, "help": "a folder of Parquet files with edits and removals"},
+    "--warehouse": {"required": True, "help": "the folder that holds the tables"},
+    "--database": {"default": "movies", "help": "their database in the catalog (default: %(default)s)"},
+    "--state": {"required": True, "help": "the folder in which this job keeps its table and its progress"},
+    "--every": {"metavar": "INTERVAL", "help": 'keep running, with a batch every so often, such as "5 minutes"'},
+    "--latest-year": {"type": int, "default": DEFAULT_RULES.latest_year, "help": "leave out later movies"},
+    "--first-trend-year": {"type": int, "default": DEFAULT_RULES.first_trend_year, "help": "start the trend here"},
+    "--fill": {"choices": sorted(FILL_STRATEGIES), "default": DEFAULT_RULES.fill_strategy, "help": "how to fill gaps"},
+    "--sigmas": {"type": float, "default": DEFAULT_RULES.sigmas, "help": "the outlier limit"},
+    "--data": {"required": True, "help": "the folder with movie.parquet and the other input tables"},
+    "--output": {"help": "a new folder to write the result to as Parquet"},
+    "--rows": {"type": int, "default": 40, "help": "how many rows to show (default: %(default)s)"},
+}
+_WAREHOUSE = ("--warehouse", "--database")
+_RULES = ("--latest-year", "--first-trend-year", "--fill", "--sigmas")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(all_queries().items()):
-            print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
+        _list_queries()
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelwright").setLevel(logging.INFO)
     args.run(start_session(args.master), args)
 
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="reelwright", description="Ingest, clean and analyse a movie catalog on Spark.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, run: Command, *options: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+        return command
+
+    add("run", _run, "--extract", "--snapshot", *_WAREHOUSE, *_RULES)
+    add("check-extract", _check_extract, "--extract", "--rows")
+    add("ingest", _ingest, "--extract", "--snapshot", *_WAREHOUSE)
+    add("ingest-strictly", _ingest_strictly, "--extract", *_WAREHOUSE)
+    add("load-snapshot", _load_snapshot, "--snapshot", *_WAREHOUSE)
+    add("load-days", _load_days, "--landing", *_WAREHOUSE)
+    add("analyze", _analyze, *_WAREHOUSE, *_RULES)
+    add("release", _release, *_WAREHOUSE, *_RULES)
+    add("compact", _compact, *_WAREHOUSE)
+    add("merge-snapshot", _merge_snapshot, "--snapshot", "--state", "--output")
+    batch = add("apply-updates", _apply_updates, "--updates", "--state", *_WAREHOUSE, "--output")
+    batch.add_argument("table", choices=_BATCH_TABLES)
+    add("follow-landing", _follow_landing, "--landing", "--state", *_WAREHOUSE, "--every")
+    add("follow-loads", _follow_loads, "--state", *_WAREHOUSE, *_RULES, "--every")
+    stream = add("follow-updates", _follow_updates, "--updates", "--state", "--every", "--output")
+    stream.add_argument("table", choices=_STREAM_TABLES)
+    add("query", _query, "--data", "--output", "--rows").add_argument("name", choices=all_queries(), metavar="NAME")
+    commands.add_parser("list", help="Name and describe the ready-made queries.")
+    return parser
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Ingest an extract, then publish the three summaries."""
+    publishing.ingest_and_analyze(_warehouse(spark, args), args.extract, args.snapshot, _rules(args))
+
+
+def _check_extract(spark: SparkSession, args: Namespace) -> None:
+    """Show the files of an extract that lack columns or have ragged records, and fail if there are any."""
+    files = describe_structure(read_documents(spark, args.extract), MOVIE_COLUMNS)
+    irregular = store(files.where((F.col("ragged_records") > 0) | (F.col("missing_columns") != "")))
+    if irregular.row_count:
+        irregular.rows.orderBy("file_name").show(args.rows, truncate=60)
+        raise SystemExit(f"irregular files: {irregular.row_count}")
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Type an extract, replace the snapshot and append to the movie table."""
     ingest.ingest_extract(_warehouse(spark, args), args.extract, args.snapshot)
 
 
+def _ingest_strictly(spark: SparkSession, args: Namespace) -> None:
+    """Append an extract's fully readable records to the movie table, and the others to the quarantine table."""
+    ingest.ingest_strictly(_warehouse(spark, args), read_extract(spark, args.extract, MOVIE_COLUMNS))
+
+
 def _load_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Append a published snapshot to the movie table."""
     ingest.load_snapshot(_warehouse(spark, args), args.snapshot)
 
 
+def _load_days(spark: SparkSession, args: Namespace) -> None:
+    """Load each folder named like 2024-03-01 exactly once, taking up where the last run stopped."""
+    DailyLoads(_warehouse(spark, args)).run(dated_extracts(spark, args.landing))
+
+
 def _analyze(spark: SparkSession, args: Namespace) -> None:
-    warehouse = _warehouse(spark, args)
-    warehouse.require_table(MOVIE_TABLE, MOVIE_SCHEMA)
-    publishing.analyze(warehouse, _rules(args))
+    """Clean the movie table and replace the three summaries."""
+    publishing.analyze(_loaded_warehouse(spark, args), _rules(args))
 
 
-def _run(spark: SparkSession, args: Namespace) -> None:
-    publishing.ingest_and_analyze(_warehouse(spark, args), args.extract, args.snapshot, _rules(args))
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Publish the three summaries all at once, as views in the database <database>_released."""
+    tables = summarize(_loaded_warehouse(spark, args).read(MOVIE_TABLE), _rules(args))
+    publishing.Releases(Warehouse(spark, f"{args.database}_released", f"{args.warehouse}/released")).publish(tables)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the movie table by release year and without exact copies. The old files are kept."""
+    ingest.compact_movies(_loaded_warehouse(spark, args))
+
+
+def _merge_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Merge a snapshot into a table of one row per movie."""
+    table = KeyedTable(spark, args.state, ["id"], MOVIE_SCHEMA)
+    updates.merge_snapshot(table, spark.read.parquet(args.snapshot))
+    _export(table.read(), args)
+
+
+def _apply_updates(spark: SparkSession, args: Namespace) -> None:
+    """Apply a batch of updates to a table that starts from the movie table on the first run."""
+    table = _BATCH_TABLES[args.table](spark, args.state)
+    table.start_from(_loaded_warehouse(spark, args).read(MOVIE_TABLE))
+    table.apply(spark.read.parquet(args.updates))
+    _export(table.read(), args)
+
+
+def _follow_landing(spark: SparkSession, args: Namespace) -> None:
+    """Ingest the files that have landed since the last run, each exactly once."""
+    _run_stream(LandingIngest(_warehouse(spark, args), args.state).follow(args.landing), args)
+
+
+def _follow_loads(spark: SparkSession, args: Namespace) -> None:
+    """Bring the published genre summary up to date with the loads appended since the last run."""
+    warehouse = _loaded_warehouse(spark, args)
+    summary = GenreDistribution(warehouse, args.state, rules=_rules(args))
+    _run_stream(summary.follow(file_stream(spark).table(warehouse.qualify(MOVIE_TABLE))), args)
+
+
+def _follow_updates(spark: SparkSession, args: Namespace) -> None:
+    """Bring a table up to date with the updates that have arrived since the last run."""
+    table = _STREAM_TABLES[args.table](spark, args.state)
+    feed = file_stream(spark).schema(spark.read.parquet(args.updates).schema).parquet(args.updates)
+    _run_stream(table.follow(feed), args)
+    _export(table.read(), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a data folder, and show or write its result."""
     result = all_queries()[args.name](spark, args.data)
     if args.output:
-        result.write.parquet(args.output)
+        _export(result, args)
     else:
         result.show(args.rows, truncate=60)
 
 
+def _list_queries() -> None:
+    for group in GROUPS:
+        print(group)
+        for name, query in queries_of(group).items():
+            print(f"  {name:31}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _run_stream(job: DataStreamWriter, args: Namespace) -> None:
+    if args.every:
+        job.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        drain(job)
+
+
+def _export(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse)
 
 
+def _loaded_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    warehouse = _warehouse(spark, args)
+    warehouse.require_table(MOVIE_TABLE, MOVIE_SCHEMA)
+    return warehouse
+
+
 def _rules(args: Namespace) -> Rules:
     return Rules(
         latest_year=args.latest_year,
@@ -65,42 +225,3 @@ def _rules(args: Namespace) -> Rules:
         fill_strategy=args.fill,
         sigmas=args.sigmas,
     )
-
-
-def _parser() -> ArgumentParser:
-    warehouse = ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-    warehouse.add_argument("--database", default="movies", help="their database in the catalog (default: %(default)s)")
-
-    snapshot = ArgumentParser(add_help=False)
-    snapshot.add_argument("--snapshot", required=True, help="the location of the Parquet snapshot")
-
-    extract = ArgumentParser(add_help=False)
-    extract.add_argument("--extract", required=True, nargs="+", help="CSV files, folders or patterns")
-
-    rules = ArgumentParser(add_help=False)
-    rules.add_argument("--latest-year", type=int, default=DEFAULT_RULES.latest_year)
-    rules.add_argument("--first-trend-year", type=int, default=DEFAULT_RULES.first_trend_year)
-    rules.add_argument("--fill", choices=sorted(FILL_STRATEGIES), default=DEFAULT_RULES.fill_strategy)
-    rules.add_argument("--sigmas", type=float, default=DEFAULT_RULES.sigmas, help="the outlier limit")
-
-    parser = ArgumentParser(prog="reelwright", description="Ingest, clean and analyse a movie catalog on Spark.")
-    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def add(name: str, run, summary: str, *options: ArgumentParser) -> ArgumentParser:
-        command = commands.add_parser(name, parents=list(options), help=summary, description=summary)
-        command.set_defaults(run=run)
-        return command
-
-    add("run", _run, "ingest an extract, then publish the summaries", extract, snapshot, warehouse, rules)
-    add("ingest", _ingest, "type an extract, replace the snapshot and append to the table", extract, snapshot, warehouse)
-    add("load-snapshot", _load_snapshot, "append a published snapshot to the table", snapshot, warehouse)
-    add("analyze", _analyze, "clean the table and replace the three summaries", warehouse, rules)
-    add("list", None, "name the ready-made queries")
-    query = add("query", _query, "run a ready-made query on a data folder")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
-    query.add_argument("--data", required=True, help="the folder with movie.parquet and the other input tables")
-    query.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
-    query.add_argument("--rows", type=int, default=40, help="how many rows to show (default: %(default)s)")
-    return parser

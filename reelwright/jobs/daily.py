@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ _DATED_SCHEMA = StructType(list(MOVIE_SCHEMA)).add("extract_date", "date")
 
 def dated_extracts(spark: SparkSession, landing: str) -> dict[date, str]:
     """The folders directly inside ``landing`` that are named like ``2024-03-01``, oldest first."""
+    if not folders.exists(spark, landing):
+        raise FileNotFoundError(f"there is no folder {landing}")
     names = sorted(name for name in folders.child_names(spark, landing) if re.fullmatch(r"\d{4}-\d\d-\d\d", name))
     return {date.fromisoformat(name): f"{landing}/{name}" for name in names}
 
@@ -64,9 +66,16 @@ class DailyLoads:
         self.warehouse.append(self.ledger, self.warehouse.spark.range(1, numPartitions=1).withColumns(entry))
         logger.info("Loaded %d rows of %s into table %s", row_count, day, self.table)
 
-    def run(self, extracts: Mapping[date, str]) -> list[date]:
-        """Load the extracts that are not finished yet, oldest first, and return their dates."""
+    def run(self, extracts: Mapping[date, str], audit: Callable[[date, int], None] | None = None) -> list[date]:
+        """Load the extracts that are not finished yet, oldest first, and return their dates.
+
+        ``audit`` is given each day and its row count once the rows are written. If it raises, the run ends there and
+        that day is loaded again next time.
+        """
         pending = sorted(set(extracts) - self.finished())
         for day in pending:
-            self.finish(day, self.write(day, extracts[day]))
+            row_count = self.write(day, extracts[day])
+            if audit:
+                audit(day, row_count)
+            self.finish(day, row_count)
         return pending

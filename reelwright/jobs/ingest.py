@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from reelwright.functions.coercion import is_missing, read_as
-from reelwright.functions.lists import names_where
 from reelwright.operators.conform import coerce, conform, read_typed_columns, require_values, typed_fields
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE, TYPING_DEFAULTS
 from reelwright.sources import folders
@@ -111,9 +110,8 @@ def ingest_strictly(tables: Tables, raw: DataFrame, quarantine: str = "quarantin
     Rows with an unreadable field or without an id are appended untouched to the table ``quarantine``, with the names
     of those fields in ``bad_columns``.
     """
-    checked = raw.withColumn(
-        "bad_columns", names_where({field.name: _is_bad(field) for field in typed_fields(MOVIE_SCHEMA)})
-    )
+    faults = (F.when(_is_bad(field), field.name) for field in typed_fields(MOVIE_SCHEMA))
+    checked = raw.withColumn("bad_columns", F.array_compact(F.array(*faults)))
     is_sound = F.size("bad_columns") == 0
     tables.ensure_table(quarantine, checked.schema)
     set_aside = tables.append(quarantine, checked.where(~is_sound))

@@ -1,7 +1,7 @@
 """The analysis job, which publishes the summary tables, and the entry point that runs it after an ingest."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +54,23 @@ class Releases:
         self.log = log
         warehouse.ensure_table(log, StructType().add("release", "long").add("published_at", "timestamp"))
 
-    def next_release(self) -> int:
-        """The number after the last published one. A release that was stopped half-way is taken up again."""
-        return (self.warehouse.read(self.log).agg(F.max("release")).first()[0] or 0) + 1
+    def publish(self, tables: Mapping[str, DataFrame], audit: Callable[[str, int], None] | None = None) -> int:
+        """Write all tables as the next release, show it to readers and return its number.
 
-    def stage(self, release: int, name: str, rows: DataFrame) -> None:
-        """Write one table of a release, where readers do not see it yet."""
+        ``audit`` is given each table's name and row count once it is written. If it raises, or the job stops for any
+        other reason, readers keep the earlier release, and the next publication takes up the unfinished one's number.
+        """
+        release = (self.warehouse.read(self.log).agg(F.max("release")).first()[0] or 0) + 1
+        for name, rows in tables.items():
+            row_count = self._stage(release, name, rows)
+            if audit:
+                audit(name, row_count)
+        entry = {"release": F.lit(release), "published_at": F.current_timestamp()}
+        self.warehouse.append(self.log, self.warehouse.spark.range(1, numPartitions=1).withColumns(entry))
+        logger.info("Published release %d", release)
+        return release
+
+    def _stage(self, release: int, name: str, rows: DataFrame) -> int:
         warehouse, stored = self.warehouse, f"{name}_by_release"
         warehouse.ensure_table(stored, StructType(list(rows.schema)).add("release", "long"), partition_by=["release"])
         warehouse.spark.sql(
@@ -67,18 +78,4 @@ class Releases:
             f"SELECT * EXCEPT (release) FROM {warehouse.qualify(stored)} "
             f"WHERE release = (SELECT max(release) FROM {warehouse.qualify(self.log)})"
         )
-        warehouse.replace_partition(stored, rows, "release", release)
-
-    def switch_to(self, release: int) -> None:
-        """Show readers a release whose tables have all been staged."""
-        entry = {"release": F.lit(release), "published_at": F.current_timestamp()}
-        self.warehouse.append(self.log, self.warehouse.spark.range(1, numPartitions=1).withColumns(entry))
-        logger.info("Published release %d", release)
-
-    def publish(self, tables: Mapping[str, DataFrame]) -> int:
-        """Stage all tables as the next release, switch to it and return its number."""
-        release = self.next_release()
-        for name, rows in tables.items():
-            self.stage(release, name, rows)
-        self.switch_to(release)
-        return release
+        return warehouse.replace_partition(stored, rows, "release", release)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelwright.functions.dates import utc_week
 from reelwright.functions.measures import sum_or_zero
+from reelwright.operators.conform import require_values
 from reelwright.operators.dedup import keep_greatest
 from reelwright.plans.cleaning import explode_genres, surviving_movies
 from reelwright.plans.snapshots import one_row_per_movie
@@ -27,6 +28,7 @@ logger = logging.getLogger(__name__)
 
 def merge_snapshot(table: KeyedTable, snapshot: DataFrame) -> None:
     """Let each movie of the snapshot replace its stored row or add one. Merging it again changes nothing."""
+    require_values(snapshot, MOVIE_SCHEMA)
     table.upsert(one_row_per_movie(snapshot))
     logger.info("Merged a snapshot into %s", table.folder)
 
@@ -90,7 +92,7 @@ class LiveCatalog:
             .drop("id")
         )
 
-    def movies(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The movies that are listed now, with the ``update_id`` and ``updated_at`` that decided them, if any."""
         return self.table.read().where(~F.col("is_removed")).drop("is_removed")
 

@@ -37,8 +37,8 @@ def _fit_ridge(rows: DataFrame, size: int) -> LinearRegressionModel:
 def predict_revenue(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate every eligible movie's revenue with a ridge regression of log revenue, fitted in one pass.
 
-    ``role`` is ``train`` or ``test`` for movies with a positive revenue, by release year, and else ``unknown``. Audience
-    measures say more when the budget is missing, so each has a separate weight for that case.
+    ``role`` is ``train`` or ``test`` for movies with a positive revenue, by release year, and else ``unknown``.
+    Audience measures say more when the budget is missing, so each has a separate weight for that case.
     """
     known = F.when(F.col("year") < FIRST_TEST_YEAR, "train").otherwise("test")
     label = F.when(F.col("role") == "train", F.log("revenue"))

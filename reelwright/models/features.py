@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,16 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def most_common(counts: DataFrame, name: str, size: int) -> list[str]:
+    """The ``size`` values of a column that have the highest ``count``; ties go by code point."""
+    return [row[name] for row in counts.orderBy(F.desc("count"), name).limit(size).collect()]
+
+
+def with_word_vector(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add the sparse vector ``features``, which marks the words of the vocabulary that are among a row's ``words``."""
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features").transform(rows)
+
+
 def terms(kind: str, values: Column) -> Column:
     """An array of category values as terms, which cannot be mistaken for those of another kind."""
     return F.transform(values, lambda value: F.concat_ws("=", F.lit(kind), value))

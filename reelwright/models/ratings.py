@@ -43,7 +43,9 @@ def genre_effects(movies: DataFrame, penalty: float = 1.0, rules: Rules = DEFAUL
     # Spark ML averages the error and divides the penalty by the labels' standard deviation. This undoes both.
     spread = max(lists.metrics["mean_square"] - lists.metrics["mean"] ** 2, 0.0) ** 0.5
     strength = penalty * spread / lists.metrics["movies"]
-    regression = LinearRegression(regParam=strength, standardization=False, weightCol="movie_count", tol=1e-14, maxIter=1000)
+    regression = LinearRegression(
+        regParam=strength, standardization=False, weightCol="movie_count", tol=1e-14, maxIter=1000
+    )
     model = regression.fit(vectorizer.transform(lists.rows))
     effects = movies.sparkSession.createDataFrame(
         zip(vocabulary, model.coefficients.toArray().tolist()), "genre string, effect double"

@@ -10,15 +10,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.measures import correlation, quotient, widened
+from reelwright.functions.measures import correlation, quotient, sum_or_zero, widened
 from reelwright.operators.joins import attach
 from reelwright.operators.ordered import running_totals
-from reelwright.operators.statistics import is_integral, stack_measures, with_summary
+from reelwright.operators.statistics import group_by_all, is_integral, stack_measures, with_summary
 from reelwright.sources.scratch import materialize, store
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Each group's distinct values, with how many rows hold it, a smaller one or any: ``n``, ``n_before``, ``n_total``."""
+    """Each group's distinct values. ``n`` rows hold the value, ``n_before`` a smaller one and ``n_total`` any."""
     counts = rows.groupBy(*keys, *values).agg(F.count("*").alias("n"))
     return running_totals(counts, keys, values, ["n"])
 
@@ -105,19 +105,12 @@ def distribution_shift(old: DataFrame, new: DataFrame, measures: Sequence[str])
         return F.try_divide(F.col(f"{side}_before") + F.col(side), F.col(f"{side}_total"))
 
     ranked = running_totals(counts, ["measure"], ["value", "whole"], ["old", "new"])
-    every_measure = old.sparkSession.tvf.explode(F.lit(list(measures))).select(
-        F.col("col").alias("measure"), F.lit(0).alias("old"), F.lit(0).alias("new")
-    )
-    return (
-        ranked.unionByName(every_measure, allowMissingColumns=True)
-        .groupBy("measure")
-        .agg(
-            F.sum("old").alias("old_count"),
-            F.sum("new").alias("new_count"),
-            mean("old").alias("old_mean"),
-            mean("new").alias("new_mean"),
-            F.max(F.abs(share_up_to_here("old") - share_up_to_here("new"))).alias("ks_distance"),
-        )
+    return group_by_all(ranked, "measure", measures).agg(
+        sum_or_zero("old").alias("old_count"),
+        sum_or_zero("new").alias("new_count"),
+        mean("old").alias("old_mean"),
+        mean("new").alias("new_mean"),
+        F.max(F.abs(share_up_to_here("old") - share_up_to_here("new"))).alias("ks_distance"),
     )
 
 

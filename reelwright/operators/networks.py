@@ -27,7 +27,9 @@ def rank_partners(
         .groupBy(F.sort_array("members").alias("members"))
         .agg(F.min("team").alias("team"), F.count("*").alias("times"))
     )
-    seats = materialize(lineups.select("team", "times", F.size("members").alias("size"), F.explode("members").alias("member")))
+    seats = materialize(
+        lineups.select("team", "times", F.size("members").alias("size"), F.explode("members").alias("member"))
+    )
     members = store(
         seats.groupBy("member").agg(
             F.sum(F.col("times") * (F.col("size") - 1)).alias("weight"),
@@ -64,7 +66,7 @@ def _page_rank(by_member: SkewedJoin, members: Stored, damping: float, tolerance
     """Power iteration with Chebyshev acceleration, which applies because partnership is symmetric.
 
     It ends on a proof rather than on a count. Let ``level`` be the least score per unit of weight. If no score would
-    move by more than ``t * (1 - damping) * (1 / N + level * weight)``, none is off by more than about ``2 t`` of itself.
+    move by more than ``t * (1 - damping) * (1 / N + level * weight)``, none is off by over about ``2 t`` of itself.
     """
     if not members.row_count:
         return members.rows.select("member", F.lit(0.0).alias("score"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,14 +48,18 @@ def clip_repeatedly(rows: DataFrame, columns: Sequence[str], sigmas: float, max_
         exceeded = (F.min(column) < low) | (F.max(column) > high)
         statistics.append(F.when(exceeded, F.array(low, high)).alias(column))
 
-    dropped_in = F.lit(None).cast("int")
+    kept, ranges, verdicts = rows, {}, [F.lit(None).cast("int")]
     for pass_no in range(1, max_passes + 1):
-        bounds = rows.where(dropped_in.isNull()).agg(*statistics).first()
-        outside = [~F.col(column).between(*bounds[column]) for column in columns if bounds[column]]
-        if not outside:
+        exceeded_bounds = {column: found for column, found in kept.agg(*statistics).first().asDict().items() if found}
+        if not exceeded_bounds:
             break
-        dropped_in = F.coalesce(dropped_in, F.when(reduce(or_, outside), pass_no))
-    return rows.withColumn(name, dropped_in)
+        for column, (low, high) in exceeded_bounds.items():
+            earlier_low, earlier_high = ranges.get(column, (low, high))
+            ranges[column] = max(low, earlier_low), min(high, earlier_high)
+        is_kept = reduce(and_, (F.isnull(column) | F.col(column).between(*ends) for column, ends in ranges.items()))
+        kept = rows.where(is_kept)
+        verdicts.append(F.when(~is_kept, pass_no))
+    return rows.withColumn(name, F.coalesce(*verdicts))
 
 
 def group_outliers(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], sigmas: float) -> DataFrame:

@@ -6,9 +6,9 @@ as a scalar subquery, so Spark reads the shuffle below it twice instead of compu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType
 
 
 def is_integral(rows: DataFrame, name: str) -> bool:
@@ -28,6 +28,12 @@ def summary_rows(summary: DataFrame) -> DataFrame:
     return summary.select(F.array(*measures).alias("_measures")).select(F.inline("_measures"))
 
 
+def group_by_all(rows: DataFrame, key: str, values: Sequence) -> GroupedData:
+    """Group by ``key`` so that each of the ``values`` has a group, by adding a row that is null in all else."""
+    listed = F.lit(list(values)).cast(ArrayType(rows.schema[key].dataType))
+    return rows.unionByName(rows.sparkSession.tvf.explode(listed).toDF(key), allowMissingColumns=True).groupBy(key)
+
+
 def stack_measures(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null measure of each row, with the columns ``keep``, ``measure``, ``value`` and ``whole``.
 

@@ -118,7 +118,7 @@ def clean_survivors(survivors: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def explode_tags(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per movie and tag, with the tag's place in the list as ``token_no``. The movie counts in full for each."""
+    """One row per movie and tag, with the tag's place in the list as ``token_no``. Each gets the whole movie."""
     pairs = movies.select("*", F.posexplode(split_tags(rules.tag_column)).alias("token_no", rules.tag_name))
     return pairs.withColumn("token_no", F.col("token_no") + 1)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
 from reelwright.functions.measures import sum_or_zero, widened
 from reelwright.operators.ordered import SlicedWindow
+from reelwright.operators.statistics import group_by_all
 from reelwright.schema import MOVIE_COLUMNS, UPDATE_ORDER
 
 _FATES = ("added", "changed", "unchanged", "dropped")
@@ -37,16 +38,10 @@ def daily_churn(records: DataFrame, days: Sequence[date]) -> DataFrame:
     is_last = ~F.equal_null(F.lead(day).over(in_order), day + 1)
     fates = listings.withColumn("fates", F.array(today, F.when(is_last, tomorrow))).select(F.inline("fates"))
 
-    every_day = records.sparkSession.tvf.explode(calendar).toDF("extract_date")
-    return (
-        fates.where(day <= len(days))
-        .withColumn("extract_date", F.element_at(calendar, day.cast("int")))
-        .unionByName(every_day, allowMissingColumns=True)
-        .groupBy("extract_date")
-        .agg(
-            sum_or_zero("records").alias("record_count"),
-            *(F.count_if(F.col("fate") == name).alias(f"{name}_ids") for name in _FATES),
-        )
+    dated = fates.where(day <= len(days)).withColumn("extract_date", F.element_at(calendar, day.cast("int")))
+    return group_by_all(dated, "extract_date", days).agg(
+        sum_or_zero("records").alias("record_count"),
+        *(F.count_if(F.col("fate") == name).alias(f"{name}_ids") for name in _FATES),
     )
 
 

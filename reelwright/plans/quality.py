@@ -2,15 +2,24 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from reelwright.functions.coercion import has_fraction, is_missing, read_as
 from reelwright.functions.lists import names_where, split_tags
 from reelwright.functions.measures import return_on_investment, sum_or_zero, varies, within
 from reelwright.operators.conform import typed_fields
-from reelwright.operators.outliers import is_outlier, sigma_bounds
-from reelwright.operators.statistics import mean_filled_moments, summary_rows, with_summary
 from reelwright.operators.imputation import zero_to_null
+from reelwright.operators.outliers import is_outlier, sigma_bounds
+from reelwright.operators.statistics import group_by_all, mean_filled_moments, summary_rows, with_summary
 from reelwright.plans import cleaning
 from reelwright.plans.cleaning import STATISTICS, is_complete, is_eligible, is_inlier
 from reelwright.plans.summaries import SUMMARY_MEASURES
@@ -22,23 +31,26 @@ _TYPING_OUTCOMES = ("missing", "unreadable", "truncated", "zero", "kept")
 
 def typing_losses(raw: DataFrame) -> DataFrame:
     """Per typed column, how many raw values are missing, unreadable, truncated, zero or kept: the first that fits."""
-
-    def outcome(field: StructField) -> Column:
-        text = F.col(field.name)
-        value = read_as(text, field.dataType)
-        result = F.when(is_missing(text), "missing").when(value.isNull(), "unreadable")
-        if isinstance(field.dataType, LongType):
-            result = result.when(has_fraction(text), "truncated")
-        if isinstance(field.dataType, NumericType):
-            result = result.when(value == 0, "zero")
-        return result.otherwise("kept").alias(field.name)
-
-    outcomes = raw.select(*map(outcome, typed_fields(MOVIE_SCHEMA)))
+    text, fields = F.col("text"), typed_fields(MOVIE_SCHEMA)
+
+    def outcome_as(data_type: DataType) -> Column:
+        value = read_as(text, data_type)
+        outcome = F.when(is_missing(text), "missing").when(value.isNull(), "unreadable")
+        if isinstance(data_type, LongType):
+            outcome = outcome.when(has_fraction(text), "truncated")
+        if isinstance(data_type, NumericType):
+            outcome = outcome.when(value == 0, "zero")
+        has_type = F.col("column_name").isin([field.name for field in fields if field.dataType == data_type])
+        return F.when(has_type, outcome.otherwise("kept"))
+
+    names, data_types = [field.name for field in fields], dict.fromkeys(field.dataType for field in fields)
     tallies = (
-        F.struct(*(F.count_if(F.col(name) == kind).alias(f"{kind}_count") for kind in _TYPING_OUTCOMES)).alias(name)
-        for name in outcomes.columns
+        raw.unpivot([], names, "column_name", "text")
+        .groupBy("column_name", F.coalesce(*map(outcome_as, data_types)).alias("outcome"))
+        .count()
     )
-    return summary_rows(outcomes.agg(*tallies)).withColumnRenamed("measure", "column_name")
+    counts = {f"{kind}_count": F.when(F.col("outcome") == kind, F.col("count")) for kind in _TYPING_OUTCOMES}
+    return group_by_all(tallies, "column_name", names).agg(*(sum_or_zero(n).alias(name) for name, n in counts.items()))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -141,7 +153,8 @@ def cleaning_statistics(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def cleaning_funnel(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The number of rows left after each stage of the analysis, all counted in one pass over the survivors."""
-    survivors = cleaning.with_fill_statistics(cleaning.dated_movies(movies, [*SUMMARY_MEASURES, *rules.screened], rules), rules)
+    dated = cleaning.dated_movies(movies, ["budget", "revenue", *rules.screened], rules)
+    survivors = cleaning.with_fill_statistics(dated, rules)
     is_clean = is_eligible(rules) & is_inlier(rules)
     counted = survivors.withColumn("tag_count", F.when(is_clean, F.size(split_tags(rules.tag_column))))
 

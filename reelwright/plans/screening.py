@@ -13,22 +13,18 @@ from reelwright.rules import DEFAULT_RULES, Rules
 from reelwright.sources.scratch import materialize
 
 
-def sigma_sensitivity(movies: DataFrame, limits: Sequence[float] = (2, 3, 4), rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The headline figures per tag under each of several outlier limits.
-
-    A movie is summed once, under the tightest limit that it passes; the sums are then added to the wider limits.
-    """
-    tightest = F.coalesce(*(F.when(cleaning.is_inlier(rules, F.lit(limit)), limit) for limit in sorted(limits)))
-    classed = cleaning.filled_movies(movies, SUMMARY_MEASURES, rules).withColumn("tightest", tightest)
-    return (
-        cleaning.explode_tags(classed, rules)
-        .groupBy("tightest", rules.tag_name)
-        .agg(*additive_figures())
+def sigma_sensitivity(
+    movies: DataFrame, limits: Sequence[float] = (2, 3, 4), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The headline figures per tag under each of several outlier limits, from one cleaning of the movies."""
+    per_list = (
+        cleaning.filled_movies(movies, SUMMARY_MEASURES, rules)
         .withColumn("sigmas", F.explode(F.lit(list(limits))))
-        .where(F.col("sigmas") >= F.col("tightest"))
-        .groupBy("sigmas", rules.tag_name)
-        .agg(*combined_figures())
+        .where(cleaning.is_inlier(rules, F.col("sigmas")))
+        .groupBy("sigmas", rules.tag_column)
+        .agg(*additive_figures())
     )
+    return cleaning.explode_tags(per_list, rules).groupBy("sigmas", rules.tag_name).agg(*combined_figures())
 
 
 def repeated_screening(movies: DataFrame, max_passes: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:

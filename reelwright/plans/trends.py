@@ -17,7 +17,7 @@ _HALF_YEAR = 182
 
 
 def gap_free_trend(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``movie_count`` and ``total_revenue`` of every tag of the yearly trend in every trend year, 0 where it has none."""
+    """``movie_count`` and ``total_revenue`` of every tag of the trend in every trend year, 0 where it has none."""
     trend = tag_trend(yearly_totals(movies, rules), rules)
     by_year = F.map_from_entries(F.collect_list(F.struct("year", F.struct("movie_count", "total_revenue"))))
     years = F.sequence(F.lit(rules.first_trend_year), F.lit(rules.latest_year))

@@ -37,7 +37,7 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.start_from(read_table(spark, data_dir, "movie"))
     for batch in updates.weekly_batches(read_table(spark, data_dir, "movie_updates")):
         catalog.apply(batch)
-    return catalog.movies().drop("update_id")
+    return catalog.read().drop("update_id")
 
 
 def incremental_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ WITH counted AS (
 ), periods AS (
     SELECT *, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to FROM turns
 )
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY updated_at)::INT AS version_no, updated_at AS valid_from, valid_to,
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY updated_at)::INT AS version_no, updated_at AS valid_from,
+    valid_to,
     release_date, genres, budget, revenue
 FROM periods
 WHERE NOT is_removed

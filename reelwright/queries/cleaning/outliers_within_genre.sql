@@ -1,4 +1,5 @@
-SELECT id, genre, measure, amount, (amount - avg(amount) OVER peers) / nullif(stddev_samp(amount) OVER peers, 0) AS z_score
+SELECT id, genre, measure, amount,
+    (amount - avg(amount) OVER peers) / nullif(stddev_samp(amount) OVER peers, 0) AS z_score
 FROM ${eligible_by_genre} UNPIVOT (amount FOR measure IN (budget, revenue, vote_count))
 WHERE amount <> 0
 WINDOW peers AS (PARTITION BY genre, measure)

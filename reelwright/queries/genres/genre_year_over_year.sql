@@ -1,5 +1,6 @@
 WITH trend AS ${time_trend_analysis}, series AS (
-    SELECT year::INT AS year, genre, coalesce(movie_count, 0) AS movie_count, coalesce(total_revenue, 0) AS total_revenue
+    SELECT year::INT AS year, genre, coalesce(movie_count, 0) AS movie_count,
+        coalesce(total_revenue, 0) AS total_revenue
     FROM (SELECT genre, unnest(range(2000, 2024)) AS year FROM (SELECT DISTINCT genre FROM trend))
     LEFT JOIN trend USING (year, genre)
 )

@@ -4,7 +4,8 @@ WITH released AS (
     FROM ${eligible_by_genre}
     WHERE dayofyear(release_date) > 1
 ), counted AS (
-    SELECT genre, a.roi, count(*) FILTER (abs(a.release_date - b.release_date) <= 7) - 1 AS rivals, count(*) - 1 AS around
+    SELECT genre, a.roi, count(*) FILTER (abs(a.release_date - b.release_date) <= 7) - 1 AS rivals,
+        count(*) - 1 AS around
     FROM released a JOIN released b USING (genre)
     WHERE abs(a.release_date - b.release_date) <= 182
     GROUP BY genre, a.id, a.roi

@@ -1,5 +1,6 @@
 """Raw extracts on their way into the warehouse."""
 
+from contextlib import suppress
 from dataclasses import astuple
 from datetime import date
 
@@ -68,7 +69,7 @@ def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest one extract date after another, and report each run's counts: the snapshot is replaced, the table grows."""
+    """Ingest one day's extract after another and report the counts: the snapshot is replaced, the table grows."""
     warehouse, snapshot = Warehouse.temporary(spark), new_folder(spark, "snapshot")
     runs = []
     for day, extract in _landed_days(spark, data_dir).items():
@@ -76,21 +77,23 @@ def daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot_rows = spark.read.schema(MOVIE_SCHEMA).parquet(snapshot).count()
         table_size = warehouse.read(MOVIE_TABLE).agg(F.count("*"), F.count_distinct("id")).first()
         runs.append((day, *astuple(report), snapshot_rows, *table_size))
-    return spark.createDataFrame(
-        runs, "extract_date date, input_rows long, loaded_rows long, snapshot_rows long, table_rows long, table_ids long"
-    )
+    counts = ("input_rows", "loaded_rows", "snapshot_rows", "table_rows", "table_ids")
+    return spark.createDataFrame(runs, ", ".join(["extract_date date", *(f"{name} long" for name in counts)]))
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop the daily loads inside the last one, restart twice, and count what each id has stored."""
     warehouse, extracts = Warehouse.temporary(spark), _landed_days(spark, data_dir)
-    loads = DailyLoads(warehouse)
-    if extracts:
-        *earlier, last = extracts
-        loads.run({day: extracts[day] for day in earlier})
-        loads.write(last, extracts[last])
+
+    def stop_in_last_load(day: date, row_count: int) -> None:
+        if day == max(extracts):
+            raise InterruptedError(f"stopped after writing {row_count} rows of {day}")
+
+    with suppress(InterruptedError):
+        DailyLoads(warehouse).run(extracts, audit=stop_in_last_load)
     for _ in ("restart", "run with nothing new"):
-        DailyLoads(warehouse).run(extracts)
+        loads = DailyLoads(warehouse)
+        loads.run(extracts)
     stored = warehouse.read(loads.table).groupBy("extract_date", "id")
     return stored.agg(F.count("*").alias("row_count"), F.sum("vote_count").alias("total_votes"))
 

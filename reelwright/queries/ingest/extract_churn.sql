@@ -10,8 +10,9 @@ WITH records AS (
 ), compared AS (
     SELECT extract_date, new.records, old.content AS was, new.content AS now
     FROM listings AS new
-    FULL JOIN (SELECT days.extract_date, id, content FROM days JOIN listings ON listings.extract_date = day_before) AS old
-    USING (extract_date, id)
+    FULL JOIN (
+        SELECT days.extract_date, id, content FROM days JOIN listings ON listings.extract_date = day_before
+    ) AS old USING (extract_date, id)
 )
 SELECT extract_date, coalesce(sum(records), 0)::BIGINT AS record_count, count(now) FILTER (was IS NULL) AS added_ids,
     count(now) FILTER (was IS NOT NULL AND was IS DISTINCT FROM now) AS changed_ids,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.models import box_office, elasticity, forecast, overviews, ratings, segments
+from reelwright.models import box_office, elasticity, forecast, overviews, ratings, segments, themes
 from reelwright.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Story themes that cut across genres, with their volume, rating and revenue per release year."""
-    return overviews.theme_trend(overviews.assign_themes(read_table(spark, data_dir, "movie")))
+    return themes.theme_trend(themes.assign_themes(read_table(spark, data_dir, "movie")))
 
 
 def genre_rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH known AS (
     SELECT *, if(measure = 'vote_average', mean, trunc(mean)) AS fill, coalesce(known, fill) AS filled FROM means
 ), spread AS (
     SELECT *, avg(filled) OVER (PARTITION BY measure) AS centre,
-        if(measure IN ('budget', 'revenue', 'vote_count'), 3 * stddev_samp(filled) OVER (PARTITION BY measure), NULL) AS reach
+        if(measure IN ('budget', 'revenue', 'vote_count'), 3 * stddev_samp(filled) OVER (PARTITION BY measure), NULL)
+            AS reach
     FROM filled
 )
 SELECT measure, count(known) AS known_count, count(id) - count(known) AS filled_count, max(mean) AS known_mean,

@@ -1,5 +1,6 @@
 WITH RECURSIVE listed AS (
-    SELECT id, release_date, nullif(lower(trim(imdb_id, ' ')), '') AS outside, nullif(lower(trim(title, ' ')), '') AS name
+    SELECT id, release_date, nullif(lower(trim(imdb_id, ' ')), '') AS outside,
+        nullif(lower(trim(title, ' ')), '') AS name
     FROM ${dedup_movies}
 ), links AS (
     SELECT a.id, b.id AS other FROM listed a JOIN listed b USING (outside)

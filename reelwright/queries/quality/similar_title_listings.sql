@@ -2,7 +2,8 @@
 WITH titled AS (
     SELECT id, release_date, regexp_extract_all(lower(trim(title, ' ')), '(?s).') AS letters FROM ${dedup_movies}
 ), pairs AS (
-    SELECT a.id, b.id AS match_id, a.letters AS ours, b.letters AS theirs, list_distinct(a.letters || b.letters) AS alphabet
+    SELECT a.id, b.id AS match_id, a.letters AS ours, b.letters AS theirs,
+        list_distinct(a.letters || b.letters) AS alphabet
     FROM titled a JOIN titled b ON a.release_date = b.release_date AND a.id <> b.id
     WHERE len(a.letters) >= 8 AND len(b.letters) >= 8
 )

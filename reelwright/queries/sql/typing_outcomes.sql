@@ -3,7 +3,8 @@ WITH fields AS (
     SELECT raw_id, column_name, raw_value
     FROM (SELECT id AS raw_id, * FROM movie_extract)
     UNPIVOT INCLUDE NULLS (
-        raw_value FOR column_name IN (id, vote_count, revenue, runtime, budget, vote_average, popularity, adult, release_date)
+        raw_value FOR column_name
+        IN (id, vote_count, revenue, runtime, budget, vote_average, popularity, adult, release_date)
     )
 ), read AS (
     SELECT *, try_cast(trim(raw_value) AS DECIMAL(38, 18)) AS number FROM fields

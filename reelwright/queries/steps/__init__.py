@@ -77,7 +77,8 @@ def ensure_database(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     warehouse.ensure_database()
     ingest.append_movies(warehouse, read_table(spark, data_dir, "movie_snapshot"))
-    sizes = [(table.name, warehouse.read(table.name).count()) for table in spark.catalog.listTables(warehouse.database) if not table.isTemporary]
+    names = [table.name for table in spark.catalog.listTables(warehouse.database) if not table.isTemporary]
+    sizes = [(name, warehouse.read(name).count()) for name in names]
     return spark.createDataFrame(sizes, "table_name string, row_count long")
 
 
@@ -179,7 +180,8 @@ def normalize_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that each eligible movie's genre list is cut into, shown between bars, and their number."""
     tags = lists.split_tags("genres")
-    return year_cutoff(spark, data_dir).select("id", F.array_join(tags, "|").alias("tags"), F.size(tags).alias("tag_count"))
+    shown = F.array_join(tags, "|").alias("tags")
+    return year_cutoff(spark, data_dir).select("id", shown, F.size(tags).alias("tag_count"))
 
 
 def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH windowed AS (
     FROM windowed
     GROUP BY window_start, id
 )
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY vote_gain DESC, id)::INT AS place, id, vote_gain
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY vote_gain DESC, id)::INT AS place, id,
+    vote_gain
 FROM gains
 WHERE vote_gain > 0
 QUALIFY place <= 10

@@ -1,5 +1,7 @@
 """The published genre summaries, and the detail behind them."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,13 @@ def republish_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         seen = summaries.stack_summaries(publishing.read_summaries(warehouse))
         return seen.select(F.lit(moment).alias("moment"), "*")
 
-    releases = publishing.Releases(warehouse)
-    releases.publish(summaries.summarize(movies))
+    def stop(table: str, row_count: int) -> None:
+        raise InterruptedError(f"stopped after writing {row_count} rows of {table}")
 
-    first_name, first_table = next(iter(summaries.summarize(with_snapshot).items()))
-    releases.stage(releases.next_release(), first_name, first_table)
+    publishing.Releases(warehouse).publish(summaries.summarize(movies))
+    with suppress(InterruptedError):
+        publishing.Releases(warehouse).publish(summaries.summarize(with_snapshot), audit=stop)
     stopped = materialize(seen_when("stopped"))
-
     publishing.Releases(warehouse).publish(summaries.summarize(with_snapshot))
     return stopped.union(seen_when("restarted"))
 

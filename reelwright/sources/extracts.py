@@ -162,10 +162,11 @@ def _assign_documents(lines: DataFrame) -> DataFrame:
     otherwise it keeps or flips it. The state ahead of a chunk is the last settled one, flipped as often as since.
     """
 
+    def after(inside: Column, line: Column) -> Column:
+        return F.when(inside, line["stays_open"]).otherwise(line["opens"])
+
     def ends_inside(begins_inside: bool) -> Column:
-        return F.aggregate(
-            "steps", F.lit(begins_inside), lambda inside, step: F.when(inside, step["stays_open"]).otherwise(step["opens"])
-        )
+        return F.aggregate("steps", F.lit(begins_inside), after)
 
     opens, stays_open = F.col("opens"), F.col("stays_open")
     step = F.when(opens | ~stays_open, F.struct("line_no", "opens", "stays_open"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.operators.dedup import top_per_group
+from reelwright.session import Limit
 from reelwright.sources import folders
 
 VERSION = "stored_version"
@@ -21,13 +22,13 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, fold_every: int = 20
+        self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, fold_every: int | None = None
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.schema = schema
-        self.fold_every = fold_every
+        self.fold_every = fold_every or Limit.FOLD_EVERY.of(spark)
 
     @property
     def version(self) -> int:

@@ -1,5 +1,6 @@
 """Named tables: a database in the session's catalog, or any other system behind a Spark connector."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -13,6 +14,8 @@ from pyspark.sql.types import NullType, StringType, StructField, StructType
 from reelwright.sources import folders
 from reelwright.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 class Tables(Protocol):
     """What the ingest and analysis jobs need from the place that holds their tables."""
@@ -134,6 +137,7 @@ class Warehouse:
         stamp = f"{len(self._rewrites(name)) + 1:06}_{uuid4().hex[:8]}"
         built, retired = f"{name}_{stamp}", f"{name}_before_{stamp}"
         self.replace(built, rows, partition_by)
+        logger.info("Rewrote table %s; its earlier files stay in %s", name, self._folder(name))
         folders.create_marker(self.spark, f"{self.location}/_rewrites/{name}/{built}")
         self.spark.sql(f"ALTER TABLE {self.qualify(name)} RENAME TO {self.qualify(retired)}")
         self.spark.sql(f"ALTER TABLE {self.qualify(built)} RENAME TO {self.qualify(name)}")

@@ -8,6 +8,7 @@ from reelwright.jobs.ingest import read_movies
 from reelwright.schema import MOVIE_SCHEMA
 from reelwright.sources.scratch import short_lived
 from reelwright.sources.warehouse import Warehouse
+from reelwright.streaming.replay import file_stream
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -37,7 +38,7 @@ class LandingIngest:
                     movies = read_movies(spark, landing, only=uris)
                     self.warehouse.replace_partition(self.table, movies, "batch_id", batch_id)
 
-        reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        reader = file_stream(spark).format("binaryFile").schema(_FILE_LISTING)
         new_files = reader.option("maxFilesPerTrigger", files_per_batch).load(landing).select("_metadata.file_path")
         return new_files.writeStream.foreachBatch(load).option("checkpointLocation", self.checkpoint)
 

@@ -5,13 +5,18 @@ The jobs of this package return a ``DataStreamWriter``. Start it with any trigge
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from reelwright.sources.scratch import new_folder
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that skips none. By default, Spark ignores those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def drain(job: DataStreamWriter) -> None:
     """Resume a job from its saved progress, process all that has arrived, and stop it."""
     job.trigger(availableNow=True).start().awaitTermination()
@@ -26,7 +31,7 @@ def replay(
         spark, rows = wave.sparkSession, wave.select(*columns)
         folder = folder or new_folder(spark, "feed")
         rows.write.mode("append").parquet(folder)
-        drain(follow(spark.readStream.schema(rows.schema).parquet(folder)))
+        drain(follow(file_stream(spark).schema(rows.schema).parquet(folder)))
 
 
 def arbitrary_waves(rows: DataFrame) -> list[DataFrame]:

@@ -42,7 +42,7 @@ class CurrentMovies:
 
     def read(self) -> DataFrame:
         """The movies that have not been removed, with the ``update_id`` and ``updated_at`` that decided them."""
-        return self.catalog.movies()
+        return self.catalog.read()
 
 
 class GenreDistribution:

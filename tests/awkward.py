@@ -42,8 +42,8 @@ _VALUES = {
     "production_countries": _LISTS,
     "spoken_languages": _LISTS,
 }
-_RAW_NUMBERS = [None, "", "NA", "0", "0.0", "7", "007", " 42 ", "+5", "-12.7", ".5", "5.", "1e3", "1.5E-1", "1,200", "inf"]
-_RAW_NUMBERS += ["1e30", "9007199254740993", "99999999999999999999", "٣", "0x1F", "1d"]
+_RAW_NUMBERS = [None, "", "NA", "0", "0.0", "7", "007", " 42 ", "+5", "-12.7", ".5", "5.", "1e3", "1.5E-1"]
+_RAW_NUMBERS += ["1,200", "inf", "1e30", "9007199254740993", "99999999999999999999", "٣", "0x1F", "1d"]
 _RAW_VALUES = dict.fromkeys(["id", "vote_count", "revenue", "runtime", "budget", "popularity"], _RAW_NUMBERS) | {
     "vote_average": [None, "nan", "0", "6.5", " 7", "6e0", "7/10"],
     "adult": [None, "True", "FALSE", "false ", "maybe", "#N/A"],
@@ -61,14 +61,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return {name: draw.choice(options) for name, options in choices.items()}
 
     def movies(count: int) -> list[dict]:
-        rows = [{"id": draw.choice([0, draw.randrange(-2, 90), draw.randrange(90)])} | values(_VALUES) for _ in range(count)]
+        ids = (draw.choice([0, draw.randrange(-2, 90), draw.randrange(90)]) for _ in range(count))
+        rows = [{"id": movie_id} | values(_VALUES) for movie_id in ids]
         return rows + draw.sample(rows, count // 5)
 
     extremes = [
         values(_VALUES) | {"id": 2**40 + place, "genres": "A", "release_date": date(2010, 1, 1), name: size}
         for place, (name, size) in enumerate([("budget", 9_000), ("revenue", 40_000), ("vote_count", 900)])
     ]
-    snapshot = [row | {"budget": draw.choice([None, 0.0, 100.0, 100.9, -7.9, 1e19, float("nan")])} for row in movies(60)]
+    budgets = [None, 0.0, 100.0, 100.9, -7.9, 1e19, float("nan")]
+    snapshot = [row | {"budget": draw.choice(budgets)} for row in movies(60)]
     updates = [
         update(
             update_id,
@@ -86,7 +88,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         writer = csv.DictWriter(text, header, extrasaction="ignore", lineterminator=line_end)
         writer.writeheader()
         writer.writerows(values(_RAW_VALUES) for _ in range(records))
-        return {"file_name": name, "extract_date": date(2024, 3, day), "csv_text": text.getvalue() + "\n5" * bool(records)}
+        cut_short = "\n5" if records else ""
+        return {"file_name": name, "extract_date": date(2024, 3, day), "csv_text": text.getvalue() + cut_short}
 
     return {
         "movie": movies(150) + extremes,

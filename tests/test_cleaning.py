@@ -58,7 +58,14 @@ def test_the_summaries_of_the_worked_example(worked):
     )
     assert_rows(
         tables["average_roi_by_genre"].select("genre", F.round("average_ROI", 6)),
-        [("", 0.219512), ("action", 11.0), ("action ", 0.219512), ("comedy", 0.662846), ("drama", 0.987805), ("horror", -2.0)],
+        [
+            ("", 0.219512),
+            ("action", 11.0),
+            ("action ", 0.219512),
+            ("comedy", 0.662846),
+            ("drama", 0.987805),
+            ("horror", -2.0),
+        ],
     )
     assert_rows(
         tables["time_trend_analysis"],
@@ -130,7 +137,8 @@ def test_cleaning_equals_filling_and_then_screening(spark, strategy):
 @pytest.mark.parametrize("strategy", ["mean", "median"])
 def test_integer_fills_truncate_toward_zero_and_stay_exact(spark, strategy):
     top = 2**63 - 1
-    rows = frame(spark, [(2, -2, top, 2.0, None), (3, -3, top - 2, 3.0, None), (None,) * 5], "a long, b int, c long, d double, e long")
+    values = [(2, -2, top, 2.0, None), (3, -3, top - 2, 3.0, None), (None,) * 5]
+    rows = frame(spark, values, "a long, b int, c long, d double, e long")
     filled = impute(rows, rows.columns, strategy)
     assert filled.dtypes == rows.dtypes
     assert_rows(filled, [*rows.dropna(how="all").collect(), (2, -2, top - 1, 2.5, None)])

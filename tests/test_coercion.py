@@ -40,7 +40,8 @@ READINGS = {
     "read_date": {"2020-02-29": date(2020, 2, 29), "1677-09-22": date(1677, 9, 22), "2262-04-11": date(2262, 4, 11)}
     | dict.fromkeys(["1677-09-21", "2262-04-12", "2021-02-29", "0000-00-00", "2020", "2020-1-1", "01/02/2020"])
     | dict.fromkeys([None, " 2020-01-01", "2020-01-01 ", "2020-01-01T10:00", "+2020-01-01", "02020-01-01"]),
-    "has_fraction": {"12.7": True, "12.001": True, ".5": True, "1e-3": True, "12.0": False, "12": False, "2.5E2": False},
+    "has_fraction": dict.fromkeys(["12.7", "12.001", ".5", "1e-3"], True)
+    | dict.fromkeys(["12.0", "12", "2.5E2"], False),
 }
 
 
@@ -59,7 +60,8 @@ def test_a_day_that_the_session_time_zone_skipped_is_still_a_date(spark):
 
 
 def test_missing_values_take_the_defaults_of_their_columns(spark):
-    raw = frame(spark, [dict.fromkeys(MOVIE_COLUMNS, marker) for marker in (None, *coercion.MISSING_MARKERS)], RAW_SCHEMA)
+    markers = (None, *coercion.MISSING_MARKERS)
+    raw = frame(spark, [dict.fromkeys(MOVIE_COLUMNS, marker) for marker in markers], RAW_SCHEMA)
     (typed,) = type_movies(raw).distinct().collect()
     assert {name: value for name, value in typed.asDict().items() if value is not None} == {
         "id": 0,
@@ -86,8 +88,8 @@ def test_coerce_takes_another_date_format_and_leaves_undeclared_columns(spark):
 
 def test_conform_binds_by_name_and_nulls_what_does_not_fit(spark):
     budgets = {1: (2.9, 2), 2: (-2.9, -2), 3: (nan, None), 4: (2.0**63, None), 5: (-inf, None), 6: (None, None)}
-    rows = frame(spark, [("x", given, key) for key, (given, _) in budgets.items()], "extra string, budget double, id int")
-    held = conform(rows, MOVIE_SCHEMA)
+    rows = [("x", given, key) for key, (given, _) in budgets.items()]
+    held = conform(frame(spark, rows, "extra string, budget double, id int"), MOVIE_SCHEMA)
     assert held.schema.toNullable() == MOVIE_SCHEMA.toNullable()
     assert_rows(held.select("id", "budget", "title"), [(key, kept, None) for key, (_, kept) in budgets.items()])
 

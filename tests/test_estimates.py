@@ -27,8 +27,9 @@ def test_approximate_medians_are_known_values_from_the_middle(sample_movies, sam
 
 def test_genre_quantiles_are_within_half_a_percent_by_rank(spark):
     draw = random.Random(0)
+    lists, weights = ["A", "a, B", "C", ""], [900, 90, 1, 9]
     rows = [
-        movie(no, genres=draw.choices(["A", "a, B", "C", ""], [900, 90, 1, 9])[0], budget=int(draw.paretovariate(0.5)) - 2)
+        movie(no, genres=draw.choices(lists, weights)[0], budget=int(draw.paretovariate(0.5)) - 2)
         for no in range(20_000)
     ]
     budgets = defaultdict(list)
@@ -58,12 +59,15 @@ def test_distinct_movies_are_within_five_percent(spark, sample_movies):
 
 def test_frequent_companies_are_found_in_a_tail_longer_than_the_sketch(spark):
     draw = random.Random(0)
-    rows = [movie(no, production_companies=f"Big {int(draw.paretovariate(0.7))}, One-off {no},") for no in range(40_000)]
+    rows = [
+        movie(no, production_companies=f"Big {int(draw.paretovariate(0.7))}, One-off {no},") for no in range(40_000)
+    ]
     exact = Counter(company for row in rows for company in items(row["production_companies"]))
     found = estimates.frequent_companies(frame(spark, rows)).collect()
     slack = exact.total() / 1000
     assert [row.place for row in sorted(found, key=lambda row: (-row.approx_movies, row.company))] == list(range(1, 21))
-    assert all(row.total_credits == exact.total() and abs(row.approx_movies - exact[row.company]) <= slack for row in found)
+    assert all(row.total_credits == exact.total() for row in found)
+    assert all(abs(row.approx_movies - exact[row.company]) <= slack for row in found)
     weakest = min(exact.pop(row.company) for row in found)
     assert max(exact.values()) <= weakest + 2 * slack
 
@@ -73,8 +77,32 @@ def test_tied_companies_are_placed_by_name(spark):
     assert_rows(estimates.frequent_companies(movies, count=2), [(1, "z", 2, 4), (2, "b", 1, 4)])
 
 
+def test_enough_companies_are_named_even_if_none_stands_out_from_the_tail(spark):
+    movies = frame(spark, [movie(no, production_companies=f"One-off {no:05}") for no in range(30_000)])
+    expected = [(no + 1, f"one-off {no:05}", 1, 30_000) for no in range(20)]
+    assert_rows(estimates.frequent_companies(movies), expected)
+
+
+def test_bootstrap_intervals_agree_with_resampling_the_movies_themselves(spark):
+    draw = np.random.default_rng(0)
+    budgets = draw.integers(1_000, 100_000, 5_000)
+    revenues = (budgets * draw.lognormal(0, 1, len(budgets))).astype(int) + 1
+    rows = [movie(no, budget=int(budgets[no]), revenue=int(revenues[no])) for no in range(len(budgets))]
+    odd = [movie(-1, genres="Lone, lone ", revenue=-50), movie(-2, budget=0), movie(-3, revenue=None), *rows[:9]]
+    movies = frame(spark, rows + odd)
+    drama, lone = found = sorted(estimates.return_confidence(movies).collect())
+
+    resamples = draw.integers(len(budgets), size=(1_000, len(budgets)))
+    low, high = np.quantile(revenues[resamples].sum(1) / budgets[resamples].sum(1) - 1, [0.05, 0.95])
+    assert drama[:3] == ("drama", 5_000, pytest.approx(revenues.sum() / budgets.sum() - 1))
+    assert (drama.roi_low, drama.roi_high) == pytest.approx((low, high), abs=0.15 * (high - low))
+    assert_rows([lone], [("lone", 1, -1.5, -1.5, -1.5)])
+    assert_rows(estimates.return_confidence(movies.repartition(7)), found)
+
+
 def test_the_scatter_sample_is_even_repeatable_and_representative(sample_movies, sample_dir):
-    financed = f"SELECT genre, id, budget, revenue FROM ({statement('eligible_by_genre')}) WHERE budget > 0 AND revenue <> 0"
+    eligible = statement("eligible_by_genre")
+    financed = f"SELECT genre, id, budget, revenue FROM ({eligible}) WHERE budget > 0 AND revenue <> 0"
     population = run_sql(financed, sample_dir).to_pandas()
     sample = estimates.scatter_sample(sample_movies)
     assert_rows(estimates.scatter_sample(sample_movies.repartition(7).sortWithinPartitions(F.desc("title"))), sample)

@@ -57,7 +57,8 @@ def test_the_dialect(spark, tmp_path, any_scale):
 
 
 @pytest.mark.parametrize(
-    ("record", "complaint"), [("1,2,3,", "surplus fields"), ('1,"open\n2,3,4', "an unclosed quote"), ('1,2,"""', "unclosed")]
+    ("record", "complaint"),
+    [("1,2,3,", "surplus fields"), ('1,"open\n2,3,4', "an unclosed quote"), ('1,2,"""', "unclosed")],
 )
 def test_a_faulty_record_fails_the_read_and_names_its_file(spark, tmp_path, any_scale, record, complaint):
     folder = write_files(tmp_path, {"bad.csv": f"a,b,c\n0,0,0\n{record}"})
@@ -87,7 +88,8 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, rows, quoting, line_en
 @pytest.mark.parametrize("chunk_lines", [1, 7])
 def test_a_large_file_is_parsed_in_pieces_with_the_same_result(spark, tmp_path, chunk_lines):
     draw = random.Random(chunk_lines)
-    fields = ["x", "", 'in"side', '"a,b"', '"\n"', '"""\n"",\n"', '",\n\n\nplain\r\nlines\n,"', '"' + "long\n" * 150 + '"']
+    fields = ["x", "", 'in"side', '"a,b"', '"\n"', '"""\n"",\n"', '",\n\n\nplain\r\nlines\n,"']
+    fields.append('"' + "long\n" * 150 + '"')
     records = (",".join([str(no), *draw.choices(fields, [9] * 7 + [1], k=2)]) for no in range(400))
     text = "\r\n".join(["a,b,c", *records])
     folder = write_files(tmp_path, {"large.csv": text})

@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from reelwright.cli import main
 from reelwright.jobs import ingest, publishing
 from reelwright.jobs.daily import DailyLoads
 from reelwright.jobs.ingest import LoadReport
@@ -69,6 +68,13 @@ def test_a_missing_extract_fails_the_run(warehouse, tmp_path, snapshot):
         ingest.ingest_extract(warehouse, str(tmp_path / "absent"), snapshot)
 
 
+@pytest.mark.parametrize("target", ["", "movies.csv"], ids=["a folder of other files", "another file"])
+def test_a_snapshot_is_not_published_over_other_data(warehouse, deliver, tmp_path, target):
+    with pytest.raises(FileExistsError, match="movies.csv"):
+        ingest.ingest_extract(warehouse, deliver("movies.csv", TWO_MOVIES), str(tmp_path / target))
+    assert (tmp_path / "movies.csv").read_text() == TWO_MOVIES and not warehouse.exists(MOVIE_TABLE)
+
+
 def test_a_null_id_refuses_the_whole_snapshot(spark, warehouse, snapshot):
     ingest.append_movies(warehouse, frame(spark, [movie(1)]))
     ingest.publish_snapshot(frame(spark, [movie(2), movie(None), movie(3)]).repartition(3), snapshot)
@@ -96,7 +102,8 @@ def test_the_jobs_run_through_another_connector(spark, tmp_path, deliver, snapsh
 
 def test_strict_ingest_puts_every_row_in_exactly_one_table(spark, warehouse):
     sound = {"id": "1", "budget": "NA", "runtime": "90.5", "adult": "FALSE"}
-    raw = frame(spark, [sound, sound, {"id": "NA", "title": "None"}, {"id": "3", "revenue": "$5", "adult": "no"}], RAW_SCHEMA)
+    faulty = [{"id": "NA", "title": "None"}, {"id": "3", "revenue": "$5", "adult": "no"}]
+    raw = frame(spark, [sound, sound, *faulty], RAW_SCHEMA)
     assert ingest.ingest_strictly(warehouse, raw) == LoadReport(rows_read=4, rows_loaded=2)
     assert_rows(warehouse.read(MOVIE_TABLE).select("id", "budget", "runtime", "adult"), [(1, None, 90, False)] * 2)
     assert_rows(
@@ -107,7 +114,8 @@ def test_strict_ingest_puts_every_row_in_exactly_one_table(spark, warehouse):
 
 def test_compaction_keeps_every_different_row_and_the_table_still_takes_loads(spark, tmp_path, warehouse):
     warehouse = Warehouse(spark, warehouse.database, str(tmp_path))
-    rows = [movie(1), movie(1, title="x"), movie(1, title="X"), movie(2, release_date=None), movie(3, release_date=date(1999, 1, 1))]
+    rows = [movie(1), movie(1, title="x"), movie(1, title="X")]
+    rows += [movie(2, release_date=None), movie(3, release_date=date(1999, 1, 1))]
     ingest.append_movies(warehouse, frame(spark, rows * 3))
     publishing.analyze(warehouse)
     before = published(warehouse)
@@ -124,9 +132,25 @@ def test_compaction_keeps_every_different_row_and_the_table_still_takes_loads(sp
     assert_rows(warehouse.read(MOVIE_TABLE).where("release_year = 2020").select("id"), [(4,)])
 
 
+@pytest.mark.parametrize("release_date", [date(1999, 1, 1), None])
+def test_a_new_process_finds_the_compacted_table_and_what_was_loaded_since(spark, warehouse, release_date):
+    ingest.append_movies(warehouse, frame(spark, [movie(1, release_date=release_date)] * 3))
+    ingest.compact_movies(warehouse)
+    ingest.append_movies(warehouse, frame(spark, [movie(2, release_date=release_date)]))
+    for movie_id in (3, 4):
+        warehouse = reopened(warehouse)
+        ingest.append_movies(warehouse, frame(spark, [movie(movie_id)]))
+    assert_rows(warehouse.read(MOVIE_TABLE).select("id"), [(1,), (2,), (3,), (4,)])
+    assert_rows(warehouse.read(MOVIE_TABLE).where("release_year = 2010").select("id"), [(3,), (4,)])
+
+
 def test_daily_loads_resume_in_a_new_process_without_loss_or_repeats(warehouse, deliver):
     first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
-    extracts = {first: deliver("1.csv", TWO_MOVIES), second: deliver("2.csv", HEADER), third: deliver("3.csv", TRUNCATED)}
+    extracts = {
+        first: deliver("1.csv", TWO_MOVIES),
+        second: deliver("2.csv", HEADER),
+        third: deliver("3.csv", TRUNCATED),
+    }
     loads = DailyLoads(warehouse)
     with pytest.raises(Exception, match="unclosed quote"):
         loads.run(extracts)
@@ -155,17 +179,24 @@ def test_readers_see_a_release_only_when_all_its_tables_are_written(spark, wareh
     assert seen(warehouse) == [[], [3]]
 
 
-def test_the_command_line(spark, warehouse, deliver, snapshot, sample_dir, tmp_path, capsys):
-    where = ["--warehouse", warehouse.location, "--database", warehouse.database]
-    with pytest.raises(FileNotFoundError):
-        main(["analyze", *where])
-    main(["run", "--extract", deliver("movies.csv", TWO_MOVIES), "--snapshot", snapshot, *where])
-    main(["load-snapshot", "--snapshot", snapshot, *where])
-    main(["analyze", "--latest-year", "2001", *where])
-    assert warehouse.read(MOVIE_TABLE).count() == 4
-    assert_rows(warehouse.read("average_roi_by_genre"), [("drama", 2.0), ("crime", 2.0)])
-
-    main(["query", "cleaning_funnel", "--data", sample_dir, "--output", str(tmp_path / "funnel")])
-    assert spark.read.parquet(str(tmp_path / "funnel")).count() == 8
-    main(["list"])
-    assert "genre_distribution" in capsys.readouterr().out
+def test_a_failed_audit_keeps_a_release_from_its_readers(spark, warehouse):
+    def refuse_empty(name: str, row_count: int) -> None:
+        if not row_count:
+            raise ValueError(f"{name} is empty")
+
+    releases = publishing.Releases(warehouse)
+    releases.publish({"figures": spark.range(2)}, audit=refuse_empty)
+    with pytest.raises(ValueError, match="figures is empty"):
+        releases.publish({"figures": spark.range(0)}, audit=refuse_empty)
+    assert warehouse.read("figures").count() == 2
+
+
+def test_a_day_that_fails_its_audit_is_loaded_again(warehouse, deliver):
+    def refuse(day: date, row_count: int) -> None:
+        raise ValueError(f"only {row_count} rows on {day}")
+
+    day, loads = date(2024, 3, 1), DailyLoads(warehouse)
+    with pytest.raises(ValueError, match="only 2 rows on 2024-03-01"):
+        loads.run({day: deliver("1.csv", TWO_MOVIES)}, audit=refuse)
+    assert loads.run({day: deliver("1.csv", "id\n7\n8\n9")}) == [day]
+    assert_rows(warehouse.read(loads.table).select("id"), [(7,), (8,), (9,)])

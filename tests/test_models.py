@@ -9,14 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.models import box_office, elasticity, forecast, overviews, ratings, segments
+from reelwright.models import box_office, elasticity, forecast, overviews, ratings, segments, themes
 from reelwright.plans.cleaning import surviving_movies
 from reelwright.queries.sql import statement
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, frame, items, movie, run_sql
 
 RECENT = date(2020, 1, 1)
-UNHEARD_OF = movie(777, release_date=RECENT, genres="New", budget=2**62, popularity=inf, vote_average=-inf, runtime=None)
+UNHEARD_OF = movie(
+    777, release_date=RECENT, genres="New", budget=2**62, popularity=inf, vote_average=-inf, runtime=None
+)
 
 
 def test_revenue_predictions_beat_the_mean_and_ignore_held_out_revenue(sample_movies):
@@ -54,7 +56,8 @@ def test_suggested_genres_beat_the_most_common_one(sample_movies):
     suggested = overviews.suggest_genres(sample_movies).collect()
     learned = Counter(genre for row in suggested if row.role == "train" for genre in genres[row.id])
     ((favourite, _),) = learned.most_common(1)
-    gains = [(row.predicted_genre in genres[row.id]) - (favourite in genres[row.id]) for row in suggested if row.role == "test"]
+    held_out = [row for row in suggested if row.role == "test"]
+    gains = [(row.predicted_genre in genres[row.id]) - (favourite in genres[row.id]) for row in held_out]
     assert np.mean(gains) >= 0.08
     assert {row.predicted_genre for row in suggested} <= set(learned)
 
@@ -81,24 +84,42 @@ def test_themes_follow_the_stories_and_not_the_genres(spark):
     rows = []
     for no in range(1200):
         story, genre = stories[no % 3], genres[no % 4]
-        words = ["the", *(f"{story}{draw.randrange(20)}" for _ in range(6)), *(f"{genre}{draw.randrange(30)}" for _ in range(12))]
+        words = ["the", *(f"{story}{draw.randrange(20)}" for _ in range(6))]
+        words += [f"{genre}{draw.randrange(30)}" for _ in range(12)]
         rows.append(movie(no, genres=genre, overview=" ".join(words), release_date=date(2000 + no // 600, 1, 1)))
-    themed = overviews.assign_themes(frame(spark, [*rows, movie(-1, overview="the"), movie(-2)]), themes=3)
+    themed = themes.assign_themes(frame(spark, [*rows, movie(-1, overview="the"), movie(-2)]), themes=3)
 
     found = Counter((row.id % 3, row.theme) for row in themed.where("id >= 0").collect()).most_common(3)
     assert len({theme for (_, theme), _ in found}) == 3 and sum(count for _, count in found) >= 0.95 * len(rows)
-    trend = overviews.theme_trend(themed).collect()
+    trend = themes.theme_trend(themed).collect()
     assert sum(row.movie_count for row in trend) == len(rows) + 1
     assert sum(row.year_share for row in trend) == pytest.approx(3)
     for row in trend:
         assert (row.average_rating, row.total_revenue) == (6.0, 200 * row.movie_count)
-        assert row.theme is None or (row.genre_count == 4 and row.top_genre_share < 0.4 and row.keywords.startswith(tuple(stories)))
+        if row.theme is not None:
+            assert row.genre_count == 4 and row.top_genre_share < 0.4 and row.keywords.startswith(tuple(stories))
+
+
+def test_the_keywords_of_every_theme_meet_in_the_sample_more_often_than_by_chance(sample_movies):
+    themed = themes.assign_themes(sample_movies).collect()
+    plots = [set(row.words) for row in themed if len(row.words) < 100]
+    for keywords in {row.keywords for row in themed} - {None}:
+        has = np.array([[word in plot for word in keywords.split(", ")] for plot in plots], dtype=float)
+        assert np.triu(has.T @ has, 1).sum() > 1.5 * np.triu(np.outer(has.sum(0), has.mean(0)), 1).sum()
+    again = themes.assign_themes(sample_movies.repartition(7))
+    assert_rows(again.select("id", "theme"), [(row.id, row.theme) for row in themed])
+
+
+def test_words_that_never_meet_make_no_theme(spark):
+    rows = [movie(no, genres="AB"[no % 2], overview="alone" if no < 6 else "") for no in range(40)]
+    assert_rows(themes.assign_themes(frame(spark, rows)).select("theme", "keywords"), [(None, None)] * 40)
 
 
 @pytest.mark.parametrize("lists", [["A", "a, B", "B, C,", "C, A, c", "D, E", ""], ["A", "A, B", "A, C"], ["A, B"]])
 def test_genre_effects_solve_the_ridge_equations(spark, lists):
     draw = random.Random(0)
-    rows = [movie(no, genres=draw.choice(lists), vote_average=draw.choice([None, 0.0, 2.0, 6.5, 7.0, 65.0])) for no in range(80)]
+    scores = [None, 0.0, 2.0, 6.5, 7.0, 65.0]
+    rows = [movie(no, genres=draw.choice(lists), vote_average=draw.choice(scores)) for no in range(80)]
     rated = [row for row in rows if row["vote_average"] and items(row["genres"])]
     names = sorted({genre for row in rated for genre in items(row["genres"])})
     design = np.array([[1, *(name in items(row["genres"]) for name in names)] for row in rated], dtype=float)
@@ -122,7 +143,8 @@ def test_robust_lines_reach_the_least_huber_loss(spark, any_scale):
     pairs = [(genre, int(budget), int(revenue)) for genre, both in amounts.items() for budget, revenue in zip(*both)]
     movies = frame(spark, [movie(no, genres=genre, budget=b, revenue=r) for no, (genre, b, r) in enumerate(pairs)])
     lines = elasticity.robust_budget_lines(movies).collect()
-    assert {line.genre: line.movie_count for line in lines} == {"typical": 200, "mistyped": 32, "scattered": 10, "perfect": 10}
+    sizes = {line.genre: line.movie_count for line in lines}
+    assert sizes == {"typical": 200, "mistyped": 32, "scattered": 10, "perfect": 10}
 
     def loss(residuals):
         return np.where(abs(residuals) <= 1, residuals**2 / 2, abs(residuals) - 0.5).mean()
@@ -164,7 +186,11 @@ def test_forecasts_beat_the_long_run_mean(sample_movies, sample_dir):
     forecasts = forecast.forecast_counts(sample_movies).collect()
     assert_rows(
         [row[:3] for row in forecasts],
-        [(genre, year, counts.get((genre, year), 0) if year <= 2023 else None) for genre in means.index for year in range(2021, 2027)],
+        [
+            (genre, year, counts.get((genre, year), 0) if year <= 2023 else None)
+            for genre in means.index
+            for year in range(2021, 2027)
+        ],
     )
     assert all(0 <= row.forecast_count < inf for row in forecasts)
     tested = [row for row in forecasts if row.year <= 2023]

@@ -38,7 +38,8 @@ def test_attach_spreads_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spar
 def test_sliced_windows_equal_plain_ones_and_split_a_hot_group(spark, as_if_large):
     draw = random.Random(0)
     keys = draw.choices(["hot", None, "a", "z"], [12, 6, 1, 1], k=200)
-    rows = frame(spark, [(key, no, draw.choice([None, 1, 5])) for no, key in enumerate(keys)], "key string, no int, x long")
+    values = [(key, no, draw.choice([None, 1, 5])) for no, key in enumerate(keys)]
+    rows = frame(spark, values, "key string, no int, x long")
     window = SlicedWindow(["key"], ["no"])
     sliced = window.slice(rows)
     assert sliced.where("key = 'hot'").select("_slice").distinct().count() > 2
@@ -49,6 +50,8 @@ def test_sliced_windows_equal_plain_ones_and_split_a_hot_group(spark, as_if_larg
     kept, sliced = rows.where(is_kept), sliced.where(is_kept)
     assert_rows(window.lag(sliced, "x", "y").select("no", "y"), kept.select("no", F.lag("x").over(plain)))
     assert_rows(window.lead(sliced, "x", "y").select("no", "y"), kept.select("no", F.lead("x").over(plain)))
+    earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
+    assert_rows(window.greatest_before(sliced, "x", "y").select("no", "y"), kept.select("no", F.max("x").over(earlier)))
     x = F.coalesce("x", F.lit(0))
     assert_rows(
         window.running_totals(sliced, ["x"]).select("no", "x_before", "x_total"),
@@ -106,7 +109,8 @@ def test_nearest_texts_misses_nothing_in_sparse_or_crowded_groups(spark, any_sca
 
     best = {}
     for (key, group, text), (other, other_group, theirs) in permutations(rows, 2):
-        if group == other_group and (distance := edit_distance(*(t.removeprefix("ab" * 1990) for t in (text, theirs)))) <= 2:
+        endings = (whole.removeprefix("ab" * 1990) for whole in (text, theirs))
+        if group == other_group and (distance := edit_distance(*endings)) <= 2:
             best[key] = min(best.get(key, (3, 0)), (distance, other))
     found = nearest_texts(frame(spark, rows, "id long, day string, title string"), "id", "day", "title")
     assert_rows(found, [(key, other, distance) for key, (distance, other) in best.items()])
@@ -120,7 +124,8 @@ def test_partner_ranks_solve_the_page_rank_equations(spark, any_scale):
     shared = Counter(pair for team in teams for pair in permutations(team, 2))
     names = sorted({name for name, _ in shared})
     weights = np.array([[shared[ours, theirs] for theirs in names] for ours in names])
-    exact = np.linalg.solve(np.eye(len(names)) - 0.85 * weights / weights.sum(0), np.full(len(names), 0.15 / len(names)))
+    size = len(names)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * weights / weights.sum(0), np.full(size, 0.15 / size))
 
     ranked = sorted(rank_partners(frame(spark, enumerate(teams), "team long, members array<string>")).collect())
     assert [row[:2] for row in ranked] == list(zip(names, (weights > 0).sum(1)))

@@ -2,8 +2,10 @@
 
 import re
 
+from reelwright.jobs import ingest
 from reelwright.plans import cleaning, estimates, finance, snapshots, summaries
 from reelwright.sources.tables import read_table
+from tests.support import settings
 
 
 def executed_plan(rows) -> str:
@@ -29,7 +31,8 @@ def test_the_summaries_scan_and_shuffle_the_movies_once_and_read_no_long_text(sa
 
 
 def test_copies_of_an_id_are_reduced_before_the_shuffle(sample_movies):
-    assert re.search(r"Exchange hashpartitioning\(id.*\n.*partial_max", executed_plan(cleaning.surviving_movies(sample_movies)))
+    plan = executed_plan(cleaning.surviving_movies(sample_movies))
+    assert re.search(r"Exchange hashpartitioning\(id.*\n.*partial_max", plan)
 
 
 def test_rankings_and_samples_are_cut_in_each_task_before_the_shuffle(sample_movies):
@@ -40,3 +43,19 @@ def test_rankings_and_samples_are_cut_in_each_task_before_the_shuffle(sample_mov
 def test_the_snapshot_comparison_joins_on_the_shuffles_that_chose_the_survivors(spark, sample_movies, sample_dir):
     plan = executed_plan(snapshots.snapshot_differences(sample_movies, read_table(spark, sample_dir, "movie_snapshot")))
     assert plan.count("Exchange") == 2
+
+
+def test_typing_generates_no_method_that_is_too_long_for_the_jvm_to_compile(spark, sample_dir, tmp_path, capsys):
+    (tmp_path / "movies.csv").write_text("id\n1")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ingest.type_movies(read_table(spark, sample_dir, "movie_extract")).explain("codegen")
+        ingest.read_movies(spark, str(tmp_path)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_small_files_are_parsed_without_a_shuffle_and_each_is_split_once(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text("id\n1")
+    plan = executed_plan(ingest.read_movies(spark, str(tmp_path)))
+    assert not re.search("Exchange|Python", plan)
+    assert plan.count("regexp_extract_all(ltrim(") == 1
+    assert plan.index("Generate") < plan.index("array_position")

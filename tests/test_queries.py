@@ -1,43 +1,65 @@
-"""Every ready-made query against its statement in SQL, and on tables without rows."""
+"""Every ready-made query against its statement in SQL: on sample data, on awkward data and on empty tables."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from reelwright.queries import all_queries
 from reelwright.queries.sql import has_statement, statement
 from tests.awkward import awkward_tables, write_data_folder
-from tests.support import assert_same_table, run_sql
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, settings
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The results of the queries selected in a test class. Small queries mostly wait, so a few run side by side."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with settings(spark, request.cls.session_settings), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleData:
+    session_settings = {}
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, sample_dir):
+        return sample_dir
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, name, results, data_dir):
+        assert_same_table(results[name].result(), run_sql(statement(name), data_dir))
 
 
-def check(spark, name, data_dir):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(statement(name), data_dir))
+class TestOnAwkwardDataWithTheStrategiesForLargeData:
+    session_settings = AS_IF_LARGE
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, name, sample_dir):
-    check(spark, name, sample_dir)
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, name, results, data_dir):
+        assert_same_table(results[name].result(), run_sql(statement(name), data_dir))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_the_strategies_for_large_data(spark, name, awkward_dir, as_if_large):
-    check(spark, name, awkward_dir)
+class TestOnEmptyTables:
+    session_settings = {}
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        return write_data_folder(tmp_path_factory.mktemp("empty"), {})
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, name, empty_dir):
-    if has_statement(name):
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, name, results, data_dir):
+        if has_statement(name):
+            assert_same_table(results[name].result(), run_sql(statement(name), data_dir))
+        else:
+            assert results[name].result().num_rows == 0

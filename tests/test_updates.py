@@ -1,5 +1,6 @@
 """Following the update feed, in batches and as a stream, when updates come late, twice, or the job is stopped."""
 
+import os
 from datetime import date, timedelta
 from math import inf
 
@@ -58,13 +59,14 @@ def test_the_newest_update_decides_whichever_batch_brought_it(spark, tmp_path):
         catalog = LiveCatalog(spark, str(tmp_path))
         catalog.start_from(frame(spark, [movie(1), movie(2), movie(5, genres="Untouched")]))
         catalog.apply(batch)
-    assert_rows(catalog.movies().select("id", "genres"), [*OUTCOME, (5, "Untouched")])
+    assert_rows(catalog.read().select("id", "genres"), [*OUTCOME, (5, "Untouched")])
 
 
 def test_the_live_trend_withdraws_movies_without_a_trace_even_across_a_stop(spark, tmp_path, monkeypatch):
     trend = LiveGenreTrend(spark, str(tmp_path))
     ratings = {1: 0.1, 2: inf, 3: 1e300, 4: 0.0}
-    trend.start_from(frame(spark, [movie(no, vote_average=rating) for no, rating in ratings.items()] + [movie(5, genres="War")]))
+    dramas = [movie(no, vote_average=rating) for no, rating in ratings.items()]
+    trend.start_from(frame(spark, [*dramas, movie(5, genres="War")]))
     start = [(2010, "drama", 4, inf, 800), (2010, "war", 1, 6.0, 200)]
     assert_rows(trend.read(), start)
 
@@ -141,6 +143,8 @@ def test_landing_files_are_loaded_once_despite_a_stop_inside_a_batch(tmp_path, w
     with pytest.raises(StreamingQueryException, match="stopped"):
         drain(job.follow(str(landing)))
     (landing / "third.csv").write_text("id\n3")
+    # A file that is moved into place keeps its old modification time.
+    os.utime(landing / "third.csv", (1e9, 1e9))
     drain(job.follow(str(landing)))
     expected = [("first [1].csv", 1, "a")] * 2 + [("second.csv", 2, "b"), ("third.csv", 3, None)]
     assert_rows(job.read().select("file_name", "id", "title"), expected)
