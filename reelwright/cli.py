@@ -18,7 +18,6 @@ from reelwright.rules import DEFAULT_RULES, Rules
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE
 from reelwright.session import start_session
 from reelwright.sources.extracts import describe_structure, read_documents, read_extract
-from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.scratch import store
 from reelwright.sources.warehouse import Warehouse
 from reelwright.streaming.ingest import LandingIngest
@@ -56,10 +55,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         _list_queries()
-        return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("reelwright").setLevel(logging.INFO)
-    args.run(start_session(args.master), args)
+    elif args.command == "describe":
+        print(inspect.getdoc(all_queries()[args.name]))
+    else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("reelwright").setLevel(logging.INFO)
+        args.run(start_session(args.master), args)
 
 
 def _parser() -> ArgumentParser:
@@ -91,7 +92,9 @@ def _parser() -> ArgumentParser:
     stream = add("follow-updates", _follow_updates, "--updates", "--state", "--every", "--output")
     stream.add_argument("table", choices=_STREAM_TABLES)
     add("query", _query, "--data", "--output", "--rows").add_argument("name", choices=all_queries(), metavar="NAME")
-    commands.add_parser("list", help="Name and describe the ready-made queries.")
+    commands.add_parser("list", help="Name the ready-made queries.")
+    describe = commands.add_parser("describe", help="Say what a ready-made query returns.")
+    describe.add_argument("name", choices=all_queries(), metavar="NAME")
     return parser
 
 
@@ -147,8 +150,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Merge a snapshot into a table of one row per movie."""
-    table = KeyedTable(spark, args.state, ["id"], MOVIE_SCHEMA)
-    updates.merge_snapshot(table, spark.read.parquet(args.snapshot))
+    table = updates.MergedSnapshots(spark, args.state)
+    table.merge(spark.read.parquet(args.snapshot))
     _export(table.read(), args)
 
 

@@ -48,7 +48,7 @@ def read_movies(spark: SparkSession, extract: str | Sequence[str], only: Sequenc
 def publish_snapshot(movies: DataFrame, snapshot: str) -> None:
     """Write the movies as Parquet to the snapshot's fixed location, in place of the previous snapshot.
 
-    A location that holds anything else is refused, so that a mistyped path cannot wipe out other data.
+    A location that holds subfolders or files of another kind is refused, as it is most likely mistyped.
     """
     for name in folders.child_names(movies.sparkSession, snapshot):
         if not _SNAPSHOT_PART.fullmatch(name):

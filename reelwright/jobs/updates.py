@@ -26,11 +26,22 @@ from reelwright.sources.scratch import materialize, new_folder, short_lived
 logger = logging.getLogger(__name__)
 
 
-def merge_snapshot(table: KeyedTable, snapshot: DataFrame) -> None:
-    """Let each movie of the snapshot replace its stored row or add one. Merging it again changes nothing."""
-    require_values(snapshot, MOVIE_SCHEMA)
-    table.upsert(one_row_per_movie(snapshot))
-    logger.info("Merged a snapshot into %s", table.folder)
+class MergedSnapshots:
+    """A stored table with each movie as the last snapshot that listed it had it."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        # A snapshot is as large as the table, so readers are never left to reconcile more than one.
+        self.table = KeyedTable(spark, folder, ["id"], MOVIE_SCHEMA, fold_every=2)
+
+    def merge(self, snapshot: DataFrame) -> None:
+        """Let each movie of the snapshot replace its stored row or add one. Merging it again changes nothing."""
+        require_values(snapshot, MOVIE_SCHEMA)
+        self.table.upsert(one_row_per_movie(snapshot))
+        logger.info("Merged a snapshot into %s", self.table.folder)
+
+    def read(self) -> DataFrame:
+        """One row per movie of any snapshot so far."""
+        return self.table.read()
 
 
 def weekly_batches(updates: DataFrame) -> Iterator[DataFrame]:

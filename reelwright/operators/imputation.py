@@ -37,6 +37,9 @@ def impute(rows: DataFrame, columns: Sequence[str], strategy: str = "mean") -> D
     """Replace each column's nulls by one table-wide value, chosen by one of :data:`FILL_STRATEGIES`."""
     if strategy not in FILL_STRATEGIES:
         raise ValueError(f"unknown fill strategy {strategy!r}; choose from {sorted(FILL_STRATEGIES)}")
+    if strategy == "median":
+        # Exact medians are worked out in jobs of their own, which would otherwise compute the rows a second time.
+        rows = materialize(rows)
     offered = with_summary(rows, FILL_STRATEGIES[strategy](rows, columns), "_fill")
     return offered.withColumns({name: F.coalesce(name, f"_fill.{name}") for name in columns}).drop("_fill")
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
+from reelwright.functions.planning import evaluated_once
+
 
 def is_integral(rows: DataFrame, name: str) -> bool:
     """Whether a column holds whole numbers."""
@@ -18,8 +20,7 @@ def is_integral(rows: DataFrame, name: str) -> bool:
 
 def with_summary(rows: DataFrame, summary: DataFrame, name: str) -> DataFrame:
     """Add a one-row summary to every row, as the struct column ``name``."""
-    # Behind a generator the subquery is planned once; as a plain column it would be copied into each use.
-    return rows.withColumn(name, F.explode(F.array(summary.select(F.struct("*")).scalar())))
+    return rows.withColumn(name, evaluated_once(summary.select(F.struct("*")).scalar()))
 
 
 def summary_rows(summary: DataFrame) -> DataFrame:

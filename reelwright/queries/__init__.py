@@ -10,6 +10,14 @@ The data folder holds up to five tables, each as ``<name>.parquet``:
 
 The folder is only read. A query that runs a writing job does so in a fresh warehouse in scratch space, and returns
 what it reads back from there.
+
+The descriptions use these terms:
+
+* A *survivor* is the one copy of an id that is kept: the one with most votes.
+* An *eligible* movie is a survivor with a genre list and a release date up to 2023.
+* A *clean* movie is an eligible one, with unknown measures filled, that is no outlier in budget, revenue or votes.
+* A *reported* value is neither null nor 0. A *financed* movie is eligible, with a positive budget and reported revenue.
+* A *tag* is a piece of the genre list as it was written, which may be empty or repeated. A *genre* is a tidied tag.
 """
 
 import inspect

@@ -4,35 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.jobs import updates
 from reelwright.plans import deliveries, history, snapshots
-from reelwright.schema import MOVIE_SCHEMA
-from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.scratch import new_folder
 from reelwright.sources.tables import read_table
 from reelwright.sources.warehouse import Warehouse
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that the new snapshot adds, lacks or changes compared with the movie table."""
+    """The movies that the new snapshot adds, lacks or changes compared with the movie table.
+
+    The survivors of both sides are compared. For a ``changed`` movie, ``changed_columns`` names the differences and
+    ``vote_change`` is the votes gained.
+    """
     snapshot = read_table(spark, data_dir, "movie_snapshot")
     return snapshots.snapshot_differences(read_table(spark, data_dir, "movie"), snapshot)
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each measure's distribution in the new snapshot has moved from the movie table's."""
+    """How far each measure's distribution in the new snapshot has moved from the movie table's.
+
+    One row per measure, over the reported values of both sides' survivors. ``ks_distance`` is the exact
+    Kolmogorov-Smirnov distance, from 0 for equal distributions to 1.
+    """
     snapshot = read_table(spark, data_dir, "movie_snapshot")
     return snapshots.snapshot_drift(read_table(spark, data_dir, "movie"), snapshot)
 
 
 def upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the new snapshot into a stored table of one row per movie, instead of appending another full copy."""
-    table = KeyedTable(spark, new_folder(spark, "movies"), ["id"], MOVIE_SCHEMA)
-    updates.merge_snapshot(table, read_table(spark, data_dir, "movie"))
-    updates.merge_snapshot(table, read_table(spark, data_dir, "movie_snapshot"))
+    """Merge the new snapshot into a stored table of one row per movie, instead of appending another full copy.
+
+    The snapshot's survivor replaces the whole stored row, even with fewer votes. Movies that it lacks stay.
+    """
+    table = updates.MergedSnapshots(spark, new_folder(spark, "movies"))
+    table.merge(read_table(spark, data_dir, "movie"))
+    table.merge(read_table(spark, data_dir, "movie_snapshot"))
     return table.read()
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored table of one row per movie current from weekly batches of edits and removals."""
+    """Keep a stored table of one row per movie current from weekly batches of edits and removals.
+
+    The table starts from the survivors. A movie's most recently made update decides, whenever it arrives;
+    ``updated_at`` is null for movies without one.
+    """
     catalog = updates.LiveCatalog(spark, new_folder(spark, "movies"))
     catalog.start_from(read_table(spark, data_dir, "movie"))
     for batch in updates.weekly_batches(read_table(spark, data_dir, "movie_updates")):
@@ -41,7 +54,11 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored year-by-genre summary current from weekly batches of edits, without recomputing it."""
+    """Keep a stored year-by-genre summary current from weekly batches of edits, without recomputing it.
+
+    One row per trend year and genre of the movies listed in the end. Nothing is filled or screened, as either would tie
+    every row to all others.
+    """
     trend = updates.LiveGenreTrend(spark, new_folder(spark, "trend"))
     trend.start_from(read_table(spark, data_dir, "movie"))
     feed = read_table(spark, data_dir, "movie_updates").select("received_at", *trend.input_columns)
@@ -51,29 +68,47 @@ def incremental_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return a history table of each movie's date, genres and money, with validity intervals."""
+    """Write and return a history table of each movie's date, genres and money, with validity intervals.
+
+    A version lasts from ``valid_from`` until just before ``valid_to``, the next change or removal, which is null for a
+    current one. Updates that change none of these values open no version.
+    """
     warehouse = Warehouse.temporary(spark)
     warehouse.replace("movie_history", history.movie_history(read_table(spark, data_dir, "movie_updates")))
     return warehouse.read("movie_history")
 
 
 def genre_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's totals as the catalog stood at the end of every day."""
+    """Each genre's totals as the catalog stood at the end of every day.
+
+    One row per genre and UTC day on which an update was made. All listed movies count, dated or not, and a late update
+    counts from when it was made.
+    """
     feed = read_table(spark, data_dir, "movie_updates")
     return history.daily_genre_totals(read_table(spark, data_dir, "movie"), feed)
 
 
 def snapshot_summary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each published genre figure would move if the new snapshot were loaded."""
+    """How far each published genre figure would move if the new snapshot were loaded.
+
+    One row per tag and ``figure``. Genres that the snapshot does not touch can move too, through the fill values and
+    outlier bounds.
+    """
     snapshot = read_table(spark, data_dir, "movie_snapshot")
     return snapshots.summary_impact(read_table(spark, data_dir, "movie"), snapshot)
 
 
 def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edits and removals that the movie's next change took back, as a pointer to vandalism and edit wars."""
+    """Edits and removals that the movie's next change took back, as a pointer to vandalism and edit wars.
+
+    One row per change of date, genres, budget or revenue, or removal, that stood from ``made_at`` to ``undone_at``.
+    """
     return history.reverted_edits(read_table(spark, data_dir, "movie_updates"))
 
 
 def update_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many updates came twice, late, or after a newer one of the same movie."""
+    """Per day, how many updates came twice, late, or after a newer one of the same movie.
+
+    One row per UTC day of arrival. The delays show how long a day's figures go on changing.
+    """
     return deliveries.feed_health(read_table(spark, data_dir, "movie_updates"))

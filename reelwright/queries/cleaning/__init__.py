@@ -8,45 +8,79 @@ from reelwright.sources.tables import read_table
 
 
 def dedup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the appended loads to one whole row per movie, with a survivor that does not depend on row order."""
+    """Reduce the appended loads to one whole row per movie, with a survivor that does not depend on row order.
+
+    The copy with most votes wins. Ties go to the greatest release date, genres, budget, revenue, rating, runtime and
+    popularity, and then to the other columns in table order. Null loses to any value.
+    """
     return cleaning.surviving_movies(read_table(spark, data_dir, "movie")).select(*MOVIE_COLUMNS)
 
 
 def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate, drop incomplete and future movies, fill unknown measures with means and remove outliers."""
+    """Deduplicate, drop incomplete and future movies, fill unknown measures with means and remove outliers.
+
+    One row per clean movie. Integer means are truncated. The bounds for budget, revenue and votes all come from the
+    same filled movies, in one pass.
+    """
     return cleaning.clean_movies(read_table(spark, data_dir, "movie"))
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill unknown measures with exact medians, which long tails pull on less than means."""
+    """Fill unknown measures with exact medians, which long tails pull on less than means.
+
+    One row per eligible movie; no outlier is removed. An even count takes the mean of the middle two, truncated for
+    integers.
+    """
     return cleaning.imputed_measures(read_table(spark, data_dir, "movie"), "median").drop("filled_count")
 
 
 def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill unknown measures with approximate medians, which need no sort."""
+    """Fill unknown measures with approximate medians, which need no sort.
+
+    Each fill is a reported value within 0.01% of the middle by rank. ``filled_count`` is how many of a movie's five
+    measures were unknown.
+    """
     return cleaning.imputed_measures(read_table(spark, data_dir, "movie"), "approx_median")
 
 
 def impute_by_peer_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill unknown budgets and revenues from movies of the same lead genre and decade."""
+    """Fill unknown budgets and revenues from movies of the same lead genre and decade.
+
+    The lead genre is the first listed. If no peer reports the amount, the mean of the genre is used, and then that of
+    all eligible movies. The ``_source`` columns say which: ``reported``, ``genre_decade``, ``genre`` or ``all``.
+    """
     return cleaning.peer_filled_amounts(read_table(spark, data_dir, "movie"))
 
 
 def sigma_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genre summary with the outlier limit at two, three and four standard deviations."""
+    """The genre summary with the outlier limit at two, three and four standard deviations.
+
+    One row per limit (``sigmas``) and tag. The rows for three are the published ones.
+    """
     return screening.sigma_sensitivity(read_table(spark, data_dir, "movie"))
 
 
 def iterative_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the three-sigma filter up to ten times, and say which repetition removes each movie."""
+    """Repeat the three-sigma filter up to ten times, and say which repetition removes each movie.
+
+    One row per eligible movie; ``removed_in_round`` is null for those that stay. Values are filled once, and the bounds
+    are taken anew from the remaining movies each time.
+    """
     return screening.repeated_screening(read_table(spark, data_dir, "movie"))
 
 
 def outliers_within_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Budgets, revenues and vote counts more than three standard deviations from their genre's mean."""
+    """Budgets, revenues and vote counts more than three standard deviations from their genre's mean.
+
+    One row per eligible movie, genre and ``measure`` that is extreme. Only reported values count.
+    """
     return screening.outliers_within_genre(read_table(spark, data_dir, "movie"))
 
 
 def consolidate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per movie, with values that its surviving copy has lost recovered from its other copies."""
+    """One row per movie, with values that its surviving copy has lost recovered from its other copies.
+
+    A value comes from the best copy that has one, in the order that chooses survivors. ``recovered_columns`` names
+    those that did, joined by commas.
+    """
     return cleaning.consolidated_movies(read_table(spark, data_dir, "movie"))

@@ -7,25 +7,43 @@ from reelwright.sources.tables import read_table
 
 
 def approx_genre_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of budget, revenue, runtime and rating per genre."""
+    """Estimated percentiles of budget, revenue, runtime and rating per genre.
+
+    One row per genre, ``measure`` and ``percent_point``. Each ``estimate`` is a reported value of an eligible movie,
+    off by at most 0.05% in rank.
+    """
     return estimates.genre_quantiles(read_table(spark, data_dir, "movie"))
 
 
 def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct movies per genre and year, straight from the appended loads."""
+    """Estimated distinct movies per genre and year, straight from the appended loads.
+
+    Year null stands for all years. ``row_count`` is exact, and ``approx_movies`` has a standard error of about 0.6%.
+    """
     return estimates.distinct_movies(read_table(spark, data_dir, "movie"))
 
 
 def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most prolific production companies, with approximate counts."""
+    """The twenty most prolific production companies, with approximate counts.
+
+    All survivors count. A count is off by less than 0.05% of ``total_credits``, the exact number of pairs of movie and
+    company.
+    """
     return estimates.frequent_companies(read_table(spark, data_dir, "movie"))
 
 
 def genre_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of 200 movies per genre, for charts of budget against revenue."""
+    """A repeatable random sample of 200 movies per genre, for charts of budget against revenue.
+
+    It is drawn from the financed movies. ``weight`` is how many of the genre's movies each drawn one stands for.
+    """
     return estimates.scatter_sample(read_table(spark, data_dir, "movie"))
 
 
 def roi_confidence_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's pooled return with a 90% bootstrap interval, to tell real differences from lucky hits."""
+    """Each genre's pooled return with a 90% bootstrap interval, to tell real differences from lucky hits.
+
+    ``roi_low`` and ``roi_high`` enclose the return on the summed budgets of the financed movies. With only a handful of
+    movies the interval is too narrow.
+    """
     return estimates.return_confidence(read_table(spark, data_dir, "movie"))

@@ -7,50 +7,88 @@ from reelwright.sources.tables import read_table
 
 
 def budget_revenue_relation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How revenue moves with budget per genre: fitted line and correlation."""
+    """How revenue moves with budget per genre: fitted line and correlation.
+
+    One row per tag of the clean movies, on filled values. The least-squares line is null unless budgets vary, and the
+    correlation unless both amounts do.
+    """
     return finance.budget_revenue_line(read_table(spark, data_dir, "movie"))
 
 
 def roi_spread_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of reported returns per genre: exact quartiles, pooled return and share of profitable movies."""
+    """The spread of reported returns per genre: exact quartiles, pooled return and share of profitable movies.
+
+    All financed movies count, however extreme. ``pooled_roi`` is the return on the sum of the budgets.
+    """
     return finance.return_spread(read_table(spark, data_dir, "movie"))
 
 
 def roi_by_budget_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether bigger budgets pay off in each genre, by catalog-wide budget decile."""
+    """Whether bigger budgets pay off in each genre, by catalog-wide budget decile.
+
+    Deciles run from 1 for the cheapest financed movies to 10, and equal budgets share one. ``average_ROI`` leaves out
+    returns beyond -2 to 20.
+    """
     return finance.returns_by_budget_decile(read_table(spark, data_dir, "movie"))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each genre's revenue depends on a few hits."""
+    """How much each genre's revenue depends on a few hits.
+
+    Over eligible movies with a positive revenue: the Gini coefficient, the share of the top hundredth, and the fewest
+    movies that earn half of it.
+    """
     return finance.revenue_concentration(read_table(spark, data_dir, "movie"))
 
 
 def top_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest-earning movies of each genre and release year."""
+    """The ten highest-earning movies of each genre and release year.
+
+    Eligible movies with a positive revenue are placed from 1; ties go to the smaller id. No outlier is removed.
+    """
     return finance.top_earners(read_table(spark, data_dir, "movie"))
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear and rank correlations between budget, revenue, runtime, votes, rating and popularity."""
+    """Linear and rank correlations between budget, revenue, runtime, votes, rating and popularity.
+
+    One row per pair of measures, over the eligible movies that report both. Ranks are exact, and ties share their mean
+    rank.
+    """
     return finance.measure_correlations(read_table(spark, data_dir, "movie"))
 
 
 def country_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each production country's genre mix and earnings."""
+    """Each production country's genre mix and earnings.
+
+    One row per country and genre of the eligible movies. A movie counts in full for each, so a country's shares can add
+    up to more than 1.
+    """
     return producers.country_genre_mix(read_table(spark, data_dir, "movie"))
 
 
 def company_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output, ratings, revenue and leading genre of every production company."""
+    """Output, ratings, revenue and leading genre of every production company.
+
+    Eligible movies count in full for each of their companies. ``main_genre`` is the genre that most of them have; ties
+    go to the lesser name.
+    """
     return producers.company_performance(read_table(spark, data_dir, "movie"))
 
 
 def company_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank production companies by their place in the co-production network."""
+    """Rank production companies by their place in the co-production network.
+
+    One row per company that shares a movie with another. ``influence`` is its PageRank, with partners weighted by
+    shared movies; the scores add up to 1 and each is within 0.8% of the exact one.
+    """
     return producers.company_influence(read_table(spark, data_dir, "movie"))
 
 
 def company_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether companies whose earlier movies made a profit go on to do so, judged as of each release day."""
+    """Whether companies whose earlier movies made a profit go on to do so, judged as of each release day.
+
+    One row per ``experience`` (0, 1, 10, 100 or more earlier financed movies) and ``record`` (``good`` if most of those
+    made a profit). A movie is one credit for each of its companies.
+    """
     return producers.track_records(read_table(spark, data_dir, "movie"))

@@ -7,55 +7,96 @@ from reelwright.sources.tables import read_table
 
 
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean popularity score per release year and genre."""
+    """The mean popularity score per release year and genre.
+
+    One row per tag and any year of the clean movies. Popularity is never filled, and a score of 0 counts.
+    """
     return trends.popularity_trend(read_table(spark, data_dir, "movie"))
 
 
 def genre_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly trend as gap-free series, with growth, a moving average and each genre's yearly rank."""
+    """The yearly trend as gap-free series, with growth, a moving average and each genre's yearly rank.
+
+    Every tag of the published trend has a row for every trend year, with 0 where it has no movie. Growth is null unless
+    the year before is positive. Equal counts share a rank.
+    """
     return trends.year_over_year(read_table(spark, data_dir, "movie"))
 
 
 def genre_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's yearly market share, with movies split among their genres so that shares add up."""
+    """Each genre's yearly market share, with movies split among their genres so that shares add up.
+
+    A clean movie with n genres gives each an n-th of itself and of its revenue: the ``_credit`` columns. The ``_share``
+    columns divide those by the year's total.
+    """
     return trends.market_shares(read_table(spark, data_dir, "movie"))
 
 
 def genre_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genres by year, by decade and overall, with all-genre totals that count each movie once."""
+    """Genres by year, by decade and overall, with all-genre totals that count each movie once.
+
+    ``period_type`` is ``year``, ``decade`` or ``all``, and ``period_start`` its first year. Genre null stands for all
+    clean movies of the period, those without a genre included.
+    """
     return trends.period_rollup(read_table(spark, data_dir, "movie"))
 
 
 def release_month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar months in which each genre is released and earns most."""
+    """The calendar months in which each genre is released and earns most.
+
+    One row per genre and month of the eligible movies. ``revenue_index`` is the month's mean reported revenue over that
+    of the whole genre.
+    """
     return trends.seasonality(read_table(spark, data_dir, "movie"))
 
 
 def genre_reception(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How genres are rated per decade, also weighted by votes so that barely rated movies do not dominate."""
+    """How genres are rated per decade, also weighted by votes so that barely rated movies do not dominate.
+
+    Only eligible movies with votes and a rating count. The median is exact and unweighted.
+    """
     return reception.ratings_by_decade(read_table(spark, data_dir, "movie"))
 
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which two genres are combined more often than chance, and how the combinations rate and earn."""
+    """Which two genres are combined more often than chance, and how the combinations rate and earn.
+
+    One row per pair of genres that share a clean movie, the lesser name first. A ``lift`` of 1 is what independent
+    genres would give.
+    """
     return combinations.genre_pairs(read_table(spark, data_dir, "movie"))
 
 
 def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All common genre combinations of any size."""
+    """All common genre combinations of any size.
+
+    A set is common if at least three eligible movies, and one in 200 of those with a genre, have all its genres.
+    ``support`` is their share.
+    """
     return combinations.frequent_genre_sets(read_table(spark, data_dir, "movie"))
 
 
 def top_rated_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated movies of each genre, with ratings from few votes pulled toward the genre's mean."""
+    """The ten best-rated movies of each genre, with ratings from few votes pulled toward the genre's mean.
+
+    ``adjusted_rating`` is what an eligible movie would have with fifty more votes at the mean rating of the genre.
+    """
     return reception.best_rated(read_table(spark, data_dir, "movie"))
 
 
 def release_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether movies return less when many of the same genre open within a week of them."""
+    """Whether movies return less when many of the same genre open within a week of them.
+
+    One row per genre and ``crowding``: ``quiet``, ``usual`` or ``crowded``, relative to the surrounding year.
+    ``average_ROI`` is the mean of the ``roi_count`` plausible returns of financed movies.
+    """
     return trends.release_crowding(read_table(spark, data_dir, "movie"))
 
 
 def revenue_growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each genre's yearly revenue moved because of more releases, more reporting or higher earnings."""
+    """Whether each genre's yearly revenue moved because of more releases, more reporting or higher earnings.
+
+    One row per trend year and genre. The three effects add up to ``revenue_change``, the change in reported revenue
+    since the year before.
+    """
     return trends.revenue_growth_sources(read_table(spark, data_dir, "movie"))

@@ -39,37 +39,62 @@ def _stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered CSV files from a folder into untyped rows, each file by its own header."""
+    """Read the delivered CSV files from a folder into untyped rows, each file by its own header.
+
+    One row per record, repeats included: ``file_name`` and the declared columns as text. A column is null if the file
+    lacks it, the record stops short of it, or it holds a missing marker. Surplus fields and unclosed quotes fail the
+    read.
+    """
     records = read_extract(spark, _landed_extract(spark, data_dir), MOVIE_COLUMNS)
     return records.withColumn("file_name", delivered_name("file_name"))
 
 
 def csv_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered file's header and record shape against the declared schema, ahead of loading it."""
+    """Check each delivered file's header and record shape against the declared schema, ahead of loading it.
+
+    One row per file, however faulty. A record is ragged if its number of fields is not the header's. The missing and
+    the extra column names are sorted and joined by commas.
+    """
     return describe_structure(read_table(spark, data_dir, "extract_files"), MOVIE_COLUMNS)
 
 
 def coerce_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw text fields into the declared types without dropping a row."""
+    """Turn raw text fields into the declared types without dropping a row.
+
+    What is missing or unreadable becomes 0 in the id and the measures, null in ``budget`` and ``release_date``, and
+    true in ``adult``. Integer columns drop fractions. Movies with unreadable ids therefore end up sharing id 0.
+    """
     return ingest.type_movies(read_table(spark, data_dir, "movie_extract")).select(*MOVIE_COLUMNS)
 
 
 def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all delivered files as one load into a new warehouse, and return the movie table."""
+    """Ingest all delivered files as one load into a new warehouse, and return the movie table.
+
+    The job types the records, replaces the Parquet snapshot, creates the database and table, appends every record and
+    logs the row counts. Nothing is deduplicated at this stage.
+    """
     warehouse = Warehouse.temporary(spark)
     ingest.ingest_extract(warehouse, _landed_extract(spark, data_dir), new_folder(spark, "snapshot"))
     return warehouse.read(MOVIE_TABLE)
 
 
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the delivered files into the existing movie table, publish the summaries and return them stacked."""
+    """Ingest the delivered files into the existing movie table, publish the summaries and return them stacked.
+
+    Old and new copies of an id compete on equal terms, so loading a file twice changes no figure. If the ingest fails,
+    nothing is published. The columns are those of ``analyze_genres``.
+    """
     warehouse = _stocked_warehouse(spark, data_dir)
     publishing.ingest_and_analyze(warehouse, _landed_extract(spark, data_dir), new_folder(spark, "snapshot"))
     return stack_summaries(publishing.read_summaries(warehouse))
 
 
 def daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest one day's extract after another and report the counts: the snapshot is replaced, the table grows."""
+    """Ingest one day's extract after another and report the counts: the snapshot is replaced, the table grows.
+
+    One row per ``extract_date``. ``table_rows`` and ``table_ids`` are measured on the stored table after that day's
+    run.
+    """
     warehouse, snapshot = Warehouse.temporary(spark), new_folder(spark, "snapshot")
     runs = []
     for day, extract in _landed_days(spark, data_dir).items():
@@ -82,7 +107,11 @@ def daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: stop the daily loads inside the last one, restart twice, and count what each id has stored."""
+    """Recovery drill: stop the daily loads inside the last one, restart twice, and count what each id has stored.
+
+    One row per ``extract_date`` and ``id``. The counts equal those of an undisturbed run, because the stopped load
+    replaces what it had written and finished ones are skipped.
+    """
     warehouse, extracts = Warehouse.temporary(spark), _landed_days(spark, data_dir)
 
     def stop_in_last_load(day: date, row_count: int) -> None:
@@ -99,14 +128,21 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the published snapshot to the existing movie table, held to the declared schema, and return the table."""
+    """Append the published snapshot to the existing movie table, held to the declared schema, and return the table.
+
+    Undeclared columns are left out and a fractional budget is truncated. A null id refuses the whole load.
+    """
     warehouse = _stocked_warehouse(spark, data_dir)
     ingest.load_snapshot(warehouse, table_path(data_dir, "movie_snapshot"))
     return warehouse.read(MOVIE_TABLE)
 
 
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only raw rows that can be read in full, and list each bad field of the rows that were set aside."""
+    """Load only raw rows that can be read in full, and list each bad field of the rows that were set aside.
+
+    A field is bad if it is present but cannot be read as its type; an id is also bad if it is missing. ``raw_id`` and
+    ``raw_value`` are shown as delivered.
+    """
     warehouse = Warehouse.temporary(spark)
     ingest.ingest_strictly(warehouse, read_table(spark, data_dir, "movie_extract"), quarantine="quarantine")
     names = [field.name for field in typed_fields(MOVIE_SCHEMA)]
@@ -116,7 +152,10 @@ def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_movie_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the movie table by release year without exact copies, and compare its size per year before and after."""
+    """Rewrite the movie table by release year without exact copies, and compare its size per year before and after.
+
+    Copies of an id that differ in any column all stay, so no summary changes. Undated rows are under year null.
+    """
     warehouse = _stocked_warehouse(spark, data_dir)
     before = warehouse.read(ingest.compact_movies(warehouse))
     year = F.year("release_date").alias("year")
@@ -130,6 +169,10 @@ def compact_movie_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many movies each daily extract adds, changes, merely repeats and drops compared with the one before."""
+    """How many movies each daily extract adds, changes, merely repeats and drops compared with the one before.
+
+    One row per ``extract_date``. An id has changed if any of its typed records has. A high share of unchanged ids
+    speaks for merging snapshots instead of appending them, and a jump in dropped ids for an incomplete delivery.
+    """
     extracts = _landed_days(spark, data_dir)
     return daily_churn(read_dated_movies(spark, extracts), list(extracts))

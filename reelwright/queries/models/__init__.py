@@ -7,40 +7,71 @@ from reelwright.sources.tables import read_table
 
 
 def predict_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each movie's revenue from its other attributes, as a better fill than one global mean."""
+    """Estimate each movie's revenue from its other attributes, as a better fill than one global mean.
+
+    One row per eligible movie. Those with a positive revenue have the ``role`` ``train`` if released before 2018 and
+    else ``test``; only the former are learned from.
+    """
     return box_office.predict_revenue(read_table(spark, data_dir, "movie"))
 
 
 def predict_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a movie earns more than its budget, from what is known before its release."""
+    """The chance that a movie earns more than its budget, from what is known before its release.
+
+    One row per financed movie. Only those with the ``role`` ``train``, released before 2018, are learned from.
+    """
     return box_office.predict_profitability(read_table(spark, data_dir, "movie"))
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a genre from the plot overview, for movies that the analysis would drop for having none."""
+    """Suggest a genre from the plot overview, for movies that the analysis would drop for having none.
+
+    One row per survivor with an overview. The ``role`` is ``unknown`` without a genre, ``test`` from 2018 on and else
+    ``train``; only the last are learned from.
+    """
     return overviews.suggest_genres(read_table(spark, data_dir, "movie"))
 
 
 def overview_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Story themes that cut across genres, with their volume, rating and revenue per release year."""
+    """Story themes that cut across genres, with their volume, rating and revenue per release year.
+
+    One row per ``theme`` and year of the eligible movies with an overview. ``keywords`` describe the theme, and theme
+    null holds the overviews that fit none. ``top_genre_share`` shows how closely a theme is tied to one lead genre.
+    """
     return themes.theme_trend(themes.assign_themes(read_table(spark, data_dir, "movie")))
 
 
 def genre_rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's own effect on ratings, apart from that of the genres it usually comes with."""
+    """Each genre's own effect on ratings, apart from that of the genres it usually comes with.
+
+    A rated, eligible movie is modelled as ``baseline`` plus the ``effect`` of each of its genres. A ridge penalty keeps
+    the effects of rare genres small.
+    """
     return ratings.genre_effects(read_table(spark, data_dir, "movie"))
 
 
 def robust_budget_revenue_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's budget-to-revenue line, fitted so that hits, flops and mistyped amounts barely move it."""
+    """Each genre's budget-to-revenue line, fitted so that hits, flops and mistyped amounts barely move it.
+
+    The line relates the logarithms, so ``slope`` is the percent of revenue gained per percent of budget. Genres need
+    ten movies with both amounts and two different budgets.
+    """
     return elasticity.robust_budget_lines(read_table(spark, data_dir, "movie"))
 
 
 def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market segments by budget, revenue, audience size and rating."""
+    """Market segments by budget, revenue, audience size and rating.
+
+    One row per survivor that reports all four. ``distance`` from its segment's mean, in standard deviations, shows how
+    typical the movie is.
+    """
     return segments.market_segments(read_table(spark, data_dir, "movie"))
 
 
 def forecast_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each genre's yearly number of movies, with a back-test on the last three known years."""
+    """Forecast each genre's yearly number of movies, with a back-test on the last three known years.
+
+    One row per tag and year from 2021 to 2026, learned from the published trend up to 2020. ``actual_count`` is null
+    after 2023.
+    """
     return forecast.forecast_counts(read_table(spark, data_dir, "movie"))

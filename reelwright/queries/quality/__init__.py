@@ -7,55 +7,97 @@ from reelwright.sources.tables import read_table
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per column how many raw values typing defaults, truncates or keeps."""
+    """Count per column how many raw values typing defaults, truncates or keeps.
+
+    One row per typed column. A value counts as the first of missing, unreadable, truncated, zero and kept that fits, so
+    each row adds up to the size of the extract.
+    """
     return quality.typing_losses(read_table(spark, data_dir, "movie_extract"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values and extremes of every column of the movie table."""
+    """Nulls, blanks, distinct values and extremes of every column of the movie table.
+
+    All loaded rows count, and distinct counts are exact. A blank is a 0 or a text of only spaces. Extremes are given
+    for numbers and the greatest length for text.
+    """
     return quality.profile_columns(read_table(spark, data_dir, "movie"))
 
 
 def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded movies with impossible values that typing and cleaning let through."""
+    """Loaded movies with impossible values that typing and cleaning let through.
+
+    One row per id and broken rule: a negative budget, revenue or runtime, a rating outside 0 to 10, or a rating without
+    votes. ``row_count`` is the number of the id's loaded rows that break it.
+    """
     return quality.implausible_values(read_table(spark, data_dir, "movie"))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids whose copies disagree, where the choice of survivor can change the summaries."""
+    """Ids whose copies disagree, where the choice of survivor can change the summaries.
+
+    ``version_count`` is the number of different rows. ``eligibility_differs`` marks the ids for which the choice
+    decides whether the movie is analysed at all.
+    """
     return quality.duplicate_conflicts(read_table(spark, data_dir, "movie"))
 
 
 def cleaning_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fill values, moments and outlier bounds that cleaning applies."""
+    """The fill values, moments and outlier bounds that cleaning applies.
+
+    One row per filled measure. ``known_`` figures describe the reported values and ``filled_`` moments the column after
+    filling. Runtime and rating are not screened and have no bounds.
+    """
     return quality.cleaning_statistics(read_table(spark, data_dir, "movie"))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows left after each stage of the analysis job."""
+    """The rows left after each stage of the analysis job.
+
+    The first five stages count rows of the table, from all loaded to the clean movies. The last three count pairs of
+    movie and tag: all, those in the yearly trend, and those in the average return.
+    """
     return quality.cleaning_funnel(read_table(spark, data_dir, "movie"))
 
 
 def rejected_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie that cleaning removes, with the reason."""
+    """Every movie that cleaning removes, with the reason.
+
+    The ``reason`` is the first that applies: no release date, no genres, released too late, or an outlier in budget,
+    revenue or votes. Together with the clean movies these are all ids.
+    """
     return quality.rejected_movies(read_table(spark, data_dir, "movie"))
 
 
 def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each genre's published revenue, rating and return rests on filled values."""
+    """How much of each genre's published revenue, rating and return rests on filled values.
+
+    One row per tag, with the number of filled values and each published figure beside its ``reported_`` twin.
+    """
     return quality.imputation_impact(read_table(spark, data_dir, "movie"))
 
 
 def similar_title_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movies that are probably listed twice: same release date and titles at most two edits apart."""
+    """Movies that are probably listed twice: same release date and titles at most two edits apart.
+
+    One row per survivor that has a match, with the closest as ``match_id``; ties go to the smaller id. Titles are
+    compared in lower case and need eight characters. The search is exact.
+    """
     return listings.similar_titles(read_table(spark, data_dir, "movie"))
 
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group ids that are the same movie, following chains of shared outside ids or shared title and date."""
+    """Group ids that are the same movie, following chains of shared outside ids or shared title and date.
+
+    One row per id. ``group_id`` is the smallest id of its group, which is its own if nothing links it.
+    """
     return listings.listing_groups(read_table(spark, data_dir, "movie"))
 
 
 def relisting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much movies listed under several ids inflate each genre's count and revenue."""
+    """How much movies listed under several ids inflate each genre's count and revenue.
+
+    The ``listing_`` and ``listed_`` figures count every eligible id, the ``movie_`` figures each group of
+    ``duplicate_listing_groups`` once.
+    """
     return listings.relisting_impact(read_table(spark, data_dir, "movie"))

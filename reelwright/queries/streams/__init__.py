@@ -12,7 +12,10 @@ from reelwright.streaming.tables import CurrentMovies, DailyGenrePopularity, Gen
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest CSV files as they land in a folder, each exactly once, across a restart."""
+    """Ingest CSV files as they land in a folder, each exactly once, across a restart.
+
+    The rows are those of ``ingest_movies``, each with its ``file_name``.
+    """
     job = LandingIngest(Warehouse.temporary(spark), new_folder(spark, "progress"))
     landing = new_folder(spark, "landing")
     for wave in arbitrary_waves(read_table(spark, data_dir, "extract_files")):
@@ -22,28 +25,42 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the published genre summary current as loads are appended to the movie table, across a restart."""
+    """Keep the published genre summary current as loads are appended to the movie table, across a restart.
+
+    In the end it equals ``genre_distribution``: a later copy can take a movie out of its genres, and moves the fill
+    values and bounds of all.
+    """
     job = GenreDistribution(Warehouse.temporary(spark), new_folder(spark, "stream"))
     replay(arbitrary_waves(read_table(spark, data_dir, "movie").select(*job.input_columns)), job.follow)
     return job.read()
 
 
 def stream_current_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the latest state of every updated movie from the stream of edits and removals, across a restart."""
+    """Maintain the latest state of every updated movie from the stream of edits and removals, across a restart.
+
+    One row per movie whose most recently made update is not a removal, with that update's id and time.
+    """
     job = CurrentMovies(spark, new_folder(spark, "stream"))
     replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow)
     return job.read()
 
 
 def stream_daily_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track genre popularity day by day, counting redelivered updates once and late ones on their own day."""
+    """Track genre popularity day by day, counting redelivered updates once and late ones on their own day.
+
+    One row per genre and UTC day on which edits were made. ``late_count`` is those that took more than a day to arrive.
+    """
     job = DailyGenrePopularity(spark, new_folder(spark, "stream"))
     replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow, job.input_columns)
     return job.read()
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a chart of the ten movies that gain most votes over a sliding week."""
+    """Keep a chart of the ten movies that gain most votes over a sliding week.
+
+    A week starts at every UTC midnight. A movie's ``vote_gain`` is its last vote count in the week minus its first, and
+    must be positive; ties go to the smaller id.
+    """
     job = TrendingMovies(spark, new_folder(spark, "stream"))
     replay(arrival_waves(read_table(spark, data_dir, "movie_updates")), job.follow, job.input_columns)
     return job.read()

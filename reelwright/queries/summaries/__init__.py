@@ -22,22 +22,38 @@ def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the movie count, average rating and total revenue per genre."""
+    """Publish and return the movie count, average rating and total revenue per genre.
+
+    One row per tag of the clean movies. A movie counts in full each time it has a tag, so the rows do not add up to the
+    catalog's totals. Ratings are not weighted by votes.
+    """
     return _published(spark, data_dir, "genre_distribution")
 
 
 def time_trend_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the movie count, average rating and total revenue per genre and year from 2000 to 2023."""
+    """Publish and return the movie count, average rating and total revenue per genre and year from 2000 to 2023.
+
+    One row per release year and tag that has a clean movie. Older movies still enter the fill values and outlier
+    bounds.
+    """
     return _published(spark, data_dir, "time_trend_analysis")
 
 
 def average_roi_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the average return on investment per genre, leaving out extreme returns."""
+    """Publish and return the average return on investment per genre, leaving out extreme returns.
+
+    A clean movie's return is (revenue - budget) / budget, on filled values. Returns from -2 to 20 are averaged per tag;
+    a tag without any has no row.
+    """
     return _published(spark, data_dir, "average_roi_by_genre")
 
 
 def analyze_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the analysis job on the movie table, and return the three tables that it publishes, stacked."""
+    """Run the analysis job on the movie table, and return the three tables that it publishes, stacked.
+
+    The movies are scanned and cleaned once for all three. ``table_name`` says which table a row is from, and the
+    columns which that table lacks are null.
+    """
     warehouse = Warehouse.temporary(spark)
     warehouse.ensure_table(MOVIE_TABLE, MOVIE_SCHEMA, location=table_path(data_dir, "movie"))
     publishing.analyze(warehouse)
@@ -45,7 +61,11 @@ def analyze_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: what readers see when a publication stops after its first table, and after the restart."""
+    """Recovery drill: what readers see when a publication stops after its first table, and after the restart.
+
+    The second publication includes the snapshot. At the ``moment`` ``stopped`` readers must still see all three tables
+    of the first, and at ``restarted`` all three of the second.
+    """
     warehouse = Warehouse.temporary(spark)
     movies = read_table(spark, data_dir, "movie")
     with_snapshot = movies.unionByName(conform(read_table(spark, data_dir, "movie_snapshot"), MOVIE_SCHEMA))
@@ -66,22 +86,34 @@ def republish_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per clean movie and genre token: the detail behind every summary."""
+    """One row per clean movie and genre token: the detail behind every summary.
+
+    ``token_no`` is the tag's place in the movie's list, from 1. The measures are the filled ones.
+    """
     pairs = summaries.tagged_movies(read_table(spark, data_dir, "movie"))
     return pairs.select("id", "token_no", "genre", "year", "budget", "revenue", "vote_average")
 
 
 def movie_roi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plausible return on investment by movie and genre: the detail behind the average return."""
+    """Each plausible return on investment by movie and genre: the detail behind the average return.
+
+    One row per clean movie and tag with an ``ROI`` from -2 to 20.
+    """
     return summaries.plausible_returns(read_table(spark, data_dir, "movie"))
 
 
 def tidy_genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genre summary with tidied genres, so that stray spaces, empty items and repeats no longer distort it."""
+    """The genre summary with tidied genres, so that stray spaces, empty items and repeats no longer distort it.
+
+    One row per genre of the clean movies, in which each movie counts at most once.
+    """
     return summaries.tidy_distribution(read_table(spark, data_dir, "movie"))
 
 
 def spoken_language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly trend by spoken language instead of by genre."""
+    """The yearly trend by spoken language instead of by genre.
+
+    Cleaning asks for a language list in place of a genre list, and takes its statistics from the movies that have one.
+    """
     rules = Rules(tag_column="spoken_languages", tag_name="spoken_language")
     return summaries.tag_trend(summaries.yearly_totals(read_table(spark, data_dir, "movie"), rules), rules)

@@ -6,18 +6,19 @@ from enum import Enum
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for each column expression makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # The streams keep state for every movie, which must be able to outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for each column expression makes wide plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -45,7 +46,10 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     """The running session, or else a new one. Without ``master``, the one given to ``spark-submit`` applies."""
     if running := SparkSession.getActiveSession():
         return running
-    conf = SparkConf().setAppName("reelwright").setAll(list({**_DEFAULTS, **(settings or {})}.items()))
+    conf = SparkConf().setAppName("reelwright").setAll(list({**_AT_START, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

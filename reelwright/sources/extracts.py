@@ -13,18 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwright.functions.coercion import is_missing
+from reelwright.functions.coercion import MISSING_MARKERS
 from reelwright.functions.measures import quotient
+from reelwright.functions.planning import evaluated_once
 from reelwright.session import Limit
 from reelwright.sources.scratch import materialize
 
-# A quote is special only at the start of a field, and a doubled one inside stands for itself. The quantifiers are
-# possessive, which keeps matching linear in time and constant in stack however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# A quote is special only at the start of a field, and a doubled one inside stands for itself. Groups repeat
+# possessively, which keeps matching linear in time and constant in stack however long a field is.
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _QUOTED = rf'"{_QUOTED_TEXT}"?+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
-_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]++|(?<=[^,])"|"{_QUOTED_TEXT}")*+"'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*)"
+_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]+|(?<=[^,])"|"{_QUOTED_TEXT}")*+"'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -55,10 +56,10 @@ def parse_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.element_at("fields", -1).rlike(rf'\A"{_QUOTED_TEXT}\z'), "an unclosed quote"
     )
     complaint = F.raise_error(F.format_string("%s has a record with %s", "file_name", fault))
-    in_order = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquote)
-    bound = records.select("file_name", F.when(fault.isNull(), in_order).otherwise(complaint).alias("fields"))
-    blanked = bound.withColumn("fields", F.transform("fields", lambda field: F.when(~is_missing(field), field)))
-    return blanked.selectExpr("file_name", *(f"fields[{place}] AS `{name}`" for place, name in enumerate(columns)))
+    checked = records.withColumn("fields", F.when(fault.isNull(), F.col("fields")).otherwise(complaint))
+    values = F.transform("places", lambda place: _value_of(F.get("fields", place)))
+    bound = checked.withColumn("values", evaluated_once(values))
+    return bound.selectExpr("file_name", *(f"values[{place}] AS `{name}`" for place, name in enumerate(columns)))
 
 
 def describe_structure(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -120,6 +121,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), content).otherwise(field)
 
 
+def _value_of(field: Column) -> Column:
+    markers = [*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)]
+    return F.when(~field.isin(markers), _unquote(field))
+
+
 def _cut_into_documents(text: DataFrame) -> DataFrame:
     """Regroup the lines of large files into documents, cutting only where no quoted field is open.
 

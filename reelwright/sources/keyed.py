@@ -43,8 +43,9 @@ class KeyedTable:
         if not changes:
             return base
         changed = self._scan(changes=changes)
-        newest = top_per_group(changed, self.keys, [F.desc(VERSION)], 1, place="_age").select(*self.schema.names)
-        return newest.unionByName(base.join(changed.select(*self.keys), self.keys, "left_anti"))
+        untouched = base.join(changed.select(*self.keys), self.keys, "left_anti")
+        newest = changed if len(changes) == 1 else top_per_group(changed, self.keys, [F.desc(VERSION)], 1, "_age")
+        return newest.select(*self.schema.names).unionByName(untouched)
 
     def read_unreconciled(self) -> DataFrame:
         """The current rows and those they replaced since the last fold, each with its ``stored_version``.

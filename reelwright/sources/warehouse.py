@@ -1,7 +1,8 @@
 """Named tables: a database in the session's catalog, or any other system behind a Spark connector."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
@@ -16,6 +17,8 @@ from reelwright.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
+_STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 class Tables(Protocol):
     """What the ingest and analysis jobs need from the place that holds their tables."""
@@ -40,6 +43,21 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
+@contextmanager
+def _own_staging(spark: SparkSession) -> Iterator[None]:
+    """Let the write inside the block stage its files in a folder of its own.
+
+    All writes to a table otherwise share one, and a write publishes whatever finished tasks it finds there, including
+    those of an earlier job that was killed before it could clean up.
+    """
+    earlier = spark.conf.get(_STAGING_NUMBER, "0")
+    spark.conf.set(_STAGING_NUMBER, str(uuid4().int % 2**31))
+    try:
+        yield
+    finally:
+        spark.conf.set(_STAGING_NUMBER, earlier)
+
+
 def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
@@ -110,7 +128,8 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows, matched to the table's columns by name, and return how many were written."""
         counted, observation = _counted(rows.select(*self.read(name).columns))
-        counted.write.insertInto(self.qualify(name))
+        with _own_staging(rows.sparkSession):
+            counted.write.insertInto(self.qualify(name))
         return observation.get["rows"]
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -124,7 +143,8 @@ class Warehouse:
         stored = [other for other in self.read(name).columns if other != column]
         counted, observation = _counted(rows.select(*stored))
         target = f"{self.qualify(name)} PARTITION ({_identifier(column)} = {_literal(value)})"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=counted)
+        with _own_staging(rows.sparkSession):
+            rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=counted)
         self.spark.catalog.refreshTable(self.qualify(name))
         return observation.get["rows"]
 
@@ -182,7 +202,8 @@ class ConnectorTables:
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows and return how many were written."""
         counted, observation = _counted(rows)
-        self._write(name, counted, "append")
+        with _own_staging(rows.sparkSession):
+            self._write(name, counted, "append")
         return observation.get["rows"]
 
     def replace(self, name: str, rows: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Ingest CSV files as they land in a folder."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -10,6 +12,8 @@ from reelwright.sources.scratch import short_lived
 from reelwright.sources.warehouse import Warehouse
 from reelwright.streaming.replay import file_stream
 
+logger = logging.getLogger(__name__)
+
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -36,7 +40,8 @@ class LandingIngest:
             if uris := [file.file_path for file in files.collect()]:
                 with short_lived(spark):
                     movies = read_movies(spark, landing, only=uris)
-                    self.warehouse.replace_partition(self.table, movies, "batch_id", batch_id)
+                    row_count = self.warehouse.replace_partition(self.table, movies, "batch_id", batch_id)
+                logger.info("Loaded %d rows of %d files into table %s", row_count, len(uris), self.table)
 
         reader = file_stream(spark).format("binaryFile").schema(_FILE_LISTING)
         new_files = reader.option("maxFilesPerTrigger", files_per_batch).load(landing).select("_metadata.file_path")

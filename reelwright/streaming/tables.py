@@ -6,6 +6,8 @@ late, so there are no watermarks and state is kept for good. That takes the Rock
 catalog, which :func:`~reelwright.session.start_session` selects.
 """
 
+import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,19 @@ from reelwright.plans.summaries import SUMMARY_MEASURES, tag_distribution, yearl
 from reelwright.rules import DEFAULT_RULES, Rules
 from reelwright.schema import MOVIE_SCHEMA, UPDATE_ORDER
 from reelwright.sources.keyed import KeyedTable
+from reelwright.sources.scratch import short_lived
 from reelwright.sources.warehouse import Tables
 
+logger = logging.getLogger(__name__)
+
+
+def _on_changes(aggregate: DataFrame, folder: str, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
+    def take(changed: DataFrame, batch_id: int) -> None:
+        handle(changed)
+        logger.info("Applied batch %d to %s", batch_id, folder)
 
-def _on_changes(aggregate: DataFrame, folder: str, handle) -> DataStreamWriter:
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-    return writer.foreachBatch(lambda changed, _: handle(changed))
+    return writer.foreachBatch(take)
 
 
 class CurrentMovies:
@@ -74,8 +83,9 @@ class GenreDistribution:
 
     def _refresh(self, changed: DataFrame) -> None:
         self.survivors.upsert(changed)
-        totals = yearly_totals_of_clean(clean_survivors(self.survivors.read(), self.rules), self.rules)
-        self.tables.replace(self.table, tag_distribution(totals, self.rules))
+        with short_lived(self.tables.spark):
+            totals = yearly_totals_of_clean(clean_survivors(self.survivors.read(), self.rules), self.rules)
+            self.tables.replace(self.table, tag_distribution(totals, self.rules))
 
 
 class DailyGenrePopularity:

@@ -14,7 +14,8 @@ from tests.support import AS_IF_LARGE, settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = start_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",

@@ -97,3 +97,5 @@ def test_queries_by_name(run, stored, sample_dir, capsys):
     assert stored("funnel").count() == 8
     run("list")
     assert "genre_distribution" in capsys.readouterr().out
+    run("describe", "dedup_movies")
+    assert "most votes" in capsys.readouterr().out

@@ -59,3 +59,10 @@ def test_small_files_are_parsed_without_a_shuffle_and_each_is_split_once(spark,
     assert not re.search("Exchange|Python", plan)
     assert plan.count("regexp_extract_all(ltrim(") == 1
     assert plan.index("Generate") < plan.index("array_position")
+
+
+def test_a_filter_on_parsed_columns_does_not_parse_the_records_again(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text("id\n1")
+    movies = ingest.read_movies(spark, str(tmp_path))
+    plain, filtered = (executed_plan(rows) for rows in (movies, movies.where("id > 0 AND title <> status")))
+    assert filtered.count("regexp_extract_all") == plain.count("regexp_extract_all")

@@ -7,7 +7,8 @@ from math import inf
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelwright.jobs.updates import LiveCatalog, LiveGenreTrend, weekly_batches
+from reelwright.jobs.updates import LiveCatalog, LiveGenreTrend, MergedSnapshots, weekly_batches
+from reelwright.operators.conform import SchemaViolation
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.warehouse import Warehouse
 from reelwright.streaming.ingest import LandingIngest
@@ -62,6 +63,16 @@ def test_the_newest_update_decides_whichever_batch_brought_it(spark, tmp_path):
     assert_rows(catalog.read().select("id", "genres"), [*OUTCOME, (5, "Untouched")])
 
 
+def test_a_snapshot_replaces_whole_rows_and_keeps_the_movies_that_it_lacks(spark, tmp_path):
+    table = MergedSnapshots(spark, str(tmp_path))
+    table.merge(frame(spark, [movie(1), movie(2)]))
+    for _ in range(3):
+        table.merge(frame(spark, [movie(2, vote_count=1, genres=None), movie(3)]))
+        assert_rows(table.read().select("id", "genres"), [(1, "Drama"), (2, None), (3, "Drama")])
+    with pytest.raises(SchemaViolation):
+        table.merge(frame(spark, [movie(None)]))
+
+
 def test_the_live_trend_withdraws_movies_without_a_trace_even_across_a_stop(spark, tmp_path, monkeypatch):
     trend = LiveGenreTrend(spark, str(tmp_path))
     ratings = {1: 0.1, 2: inf, 3: 1e300, 4: 0.0}
