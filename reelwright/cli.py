@@ -19,7 +19,7 @@ from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE
 from reelwright.session import start_session
 from reelwright.sources.extracts import describe_structure, read_documents, read_extract
 from reelwright.sources.scratch import store
-from reelwright.sources.warehouse import Warehouse
+from reelwright.sources.warehouse import ConnectorTables, Tables, Warehouse
 from reelwright.streaming.ingest import LandingIngest
 from reelwright.streaming.replay import drain, file_stream
 from reelwright.streaming.tables import CurrentMovies, DailyGenrePopularity, GenreDistribution, TrendingMovies
@@ -36,6 +36,14 @@ _OPTIONS = {
     "--updates": {"required": True, "help": "a folder of Parquet files with edits and removals"},
     "--warehouse": {"required": True, "help": "the folder that holds the tables"},
     "--database": {"default": "movies", "help": "their database in the catalog (default: %(default)s)"},
+    "--connector": {"metavar": "FORMAT", "help": "keep the tables in another system, through this Spark connector"},
+    "--option": {
+        "action": "append",
+        "default": [],
+        "nargs": 2,
+        "metavar": ("KEY", "VALUE"),
+        "help": "an option of the connector; {table} in the value stands for a table's name",
+    },
     "--state": {"required": True, "help": "the folder in which this job keeps its table and its progress"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, with a batch every so often, such as "5 minutes"'},
     "--latest-year": {"type": int, "default": DEFAULT_RULES.latest_year, "help": "leave out later movies"},
@@ -75,13 +83,18 @@ def _parser() -> ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    add("run", _run, "--extract", "--snapshot", *_WAREHOUSE, *_RULES)
+    def add_for_any_tables(name: str, run: Command, *options: str) -> None:
+        place = add(name, run, *options, "--database", "--option").add_mutually_exclusive_group(required=True)
+        for option in ("--warehouse", "--connector"):
+            place.add_argument(option, **_OPTIONS[option] | {"required": False})
+
+    add_for_any_tables("run", _run, "--extract", "--snapshot", *_RULES)
     add("check-extract", _check_extract, "--extract", "--rows")
-    add("ingest", _ingest, "--extract", "--snapshot", *_WAREHOUSE)
-    add("ingest-strictly", _ingest_strictly, "--extract", *_WAREHOUSE)
-    add("load-snapshot", _load_snapshot, "--snapshot", *_WAREHOUSE)
+    add_for_any_tables("ingest", _ingest, "--extract", "--snapshot")
+    add_for_any_tables("ingest-strictly", _ingest_strictly, "--extract")
+    add_for_any_tables("load-snapshot", _load_snapshot, "--snapshot")
     add("load-days", _load_days, "--landing", *_WAREHOUSE)
-    add("analyze", _analyze, *_WAREHOUSE, *_RULES)
+    add_for_any_tables("analyze", _analyze, *_RULES)
     add("release", _release, *_WAREHOUSE, *_RULES)
     add("compact", _compact, *_WAREHOUSE)
     add("merge-snapshot", _merge_snapshot, "--snapshot", "--state", "--output")
@@ -100,7 +113,7 @@ def _parser() -> ArgumentParser:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest an extract, then publish the three summaries."""
-    publishing.ingest_and_analyze(_warehouse(spark, args), args.extract, args.snapshot, _rules(args))
+    publishing.ingest_and_analyze(_tables(spark, args), args.extract, args.snapshot, _rules(args))
 
 
 def _check_extract(spark: SparkSession, args: Namespace) -> None:
@@ -114,17 +127,17 @@ def _check_extract(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Type an extract, replace the snapshot and append to the movie table."""
-    ingest.ingest_extract(_warehouse(spark, args), args.extract, args.snapshot)
+    ingest.ingest_extract(_tables(spark, args), args.extract, args.snapshot)
 
 
 def _ingest_strictly(spark: SparkSession, args: Namespace) -> None:
     """Append an extract's fully readable records to the movie table, and the others to the quarantine table."""
-    ingest.ingest_strictly(_warehouse(spark, args), read_extract(spark, args.extract, MOVIE_COLUMNS))
+    ingest.ingest_strictly(_tables(spark, args), read_extract(spark, args.extract, MOVIE_COLUMNS))
 
 
 def _load_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Append a published snapshot to the movie table."""
-    ingest.load_snapshot(_warehouse(spark, args), args.snapshot)
+    ingest.load_snapshot(_tables(spark, args), args.snapshot)
 
 
 def _load_days(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +147,8 @@ def _load_days(spark: SparkSession, args: Namespace) -> None:
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Clean the movie table and replace the three summaries."""
-    publishing.analyze(_loaded_warehouse(spark, args), _rules(args))
+    tables = _tables(spark, args) if args.connector else _loaded_warehouse(spark, args)
+    publishing.analyze(tables, _rules(args))
 
 
 def _release(spark: SparkSession, args: Namespace) -> None:
@@ -211,6 +225,10 @@ def _export(rows: DataFrame, args: Namespace) -> None:
         rows.write.parquet(args.output)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    return ConnectorTables(spark, args.connector, dict(args.option)) if args.connector else _warehouse(spark, args)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse)
 

@@ -4,19 +4,20 @@
 2. Two edits leave one of a text's three parts intact, so texts can only match within a *block* that shares a part.
 3. Small blocks are compared directly.
 4. Texts in a crowded block are instead written out as patterns with one or two gaps, each standing for at most one
-   character. Texts are within k edits exactly if they share a pattern with k gaps, so no comparison is needed: an
-   aggregate finds the smallest ids of each pattern.
+   character. Texts that share a pattern with k gaps are within k edits, so no comparison is needed: an aggregate finds
+   the smallest id of each pattern.
 
-A text of length L has about 2 L² patterns, and a block is crowded above L² entries. The work per text is therefore
-bounded by its length, however many texts resemble it.
+The first edit between two texts can be made where their beginnings part, and the last where their endings do. Gaps are
+therefore needed only at such *forks*, of which a text among n others has about log n.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.measures import quotient
+from reelwright.functions.measures import quotient, varies
 from reelwright.operators.joins import attach
-from reelwright.sources.scratch import Stored, materialize, store
+from reelwright.session import Limit
+from reelwright.sources.scratch import materialize, store
 
 MAX_EDITS = 2
 _PARTS = MAX_EDITS + 1
@@ -32,17 +33,15 @@ def nearest_texts(rows: DataFrame, key: str, group: str, text: str) -> DataFrame
     equal = attach(items, texts.select("group", "text", F.col("id").alias("other")), ["group", "text"])
 
     entries = _block_entries(texts.rows.drop("copies"))
-    crowded = store(
-        entries.groupBy("block")
-        .agg((F.count("*") > F.pow(F.max(F.length("text")), 2)).alias("is_crowded"))
-        .where("is_crowded")
-    )
+    is_crowded = F.count("*") > Limit.COMPARED_TEXTS.of(rows.sparkSession)
+    crowded = store(entries.groupBy("block").agg(is_crowded.alias("is_crowded")).where("is_crowded"))
     marked = attach(entries, crowded, ["block"], "left")
     pairs = equal.select("id", "other", F.lit(0).alias("distance")).union(
         _compare_within_blocks(marked.where(F.col("is_crowded").isNull()))
     )
     if crowded.row_count:
-        pairs = pairs.union(_match_patterns(store(marked.where("is_crowded").select("id", "group", "text").distinct())))
+        in_crowds = materialize(marked.where("is_crowded").select("id", "group", "text").distinct())
+        pairs = pairs.union(_match_patterns(in_crowds))
 
     both_ways = F.array(F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other")))
     return (
@@ -83,25 +82,65 @@ def _compare_within_blocks(entries: DataFrame) -> DataFrame:
     return compared.select("id", "other", distance.alias("distance")).where(F.col("distance") >= 0)
 
 
-def _match_patterns(texts: Stored) -> DataFrame:
+def _match_patterns(texts: DataFrame) -> DataFrame:
     """Pair each text with the smallest id of each of its patterns. Read both ways, these hold every best match."""
-    tasks = int(texts.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    opened = texts.rows.select("id", "group", F.array().cast("array<string>").alias("before"), "text")
-    one_gap = _add_gap(opened).repartition(tasks, "id", "before")
-    patterns = one_gap.union(_add_gap(one_gap))
-    pattern = ["group", "before", "text"]
+    patterns = _patterns(_spread(materialize(texts.join(_forks(_spread(texts)), "id"))))
+    pattern = patterns.drop("id").columns
     shared = patterns.groupBy(*pattern).agg(F.min("id").alias("other"), F.max("id").alias("last"))
     first_holders = store(shared.where(F.col("other") < F.col("last")).drop("last"))
-    return attach(patterns, first_holders, pattern).select("id", "other", F.size("before").alias("distance"))
-
-
-def _add_gap(patterns: DataFrame) -> DataFrame:
-    """Put one more gap into the remaining ``text`` in every possible way: at a character, or between two."""
-    slots = patterns.withColumn("slot", F.explode(F.sequence(F.lit(0), F.length("text") * 2)))
-    kept, resume = F.shiftright("slot", 1), F.shiftright(F.col("slot") + 1, 1) + 1
-    return slots.select(
-        "id",
-        "group",
-        F.concat("before", F.array(F.left("text", kept))).alias("before"),
-        F.substr("text", resume).alias("text"),
+    return attach(patterns, first_holders, pattern).select("id", "other", "distance")
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """Use every task, as Spark would size them by the few texts and not by the many rows that each is about to give."""
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+
+
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per id, the lengths of the ``heads`` and ``tails`` of its text that another one shares and then departs from."""
+    size, is_tail = F.col("size"), F.col("side") == 1
+    ends = (
+        texts.select("id", "group", F.posexplode(F.array("text", F.reverse("text"))).alias("side", "text"))
+        .withColumn("size", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .select(
+            "id",
+            "side",
+            size,
+            # Ends with the same hash can only add a fork, which costs a few patterns and changes no match.
+            F.xxhash64("group", "side", F.left("text", size)).alias("end"),
+            F.when(size < F.length("text"), F.ascii(F.substring("text", size + 1, 1))).otherwise(-1).alias("next"),
+        )
+    )
+    forks = ends.groupBy("end").agg(varies("next").alias("is_fork")).where("is_fork")
+    return (
+        attach(ends, store(forks), ["end"])
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.when(~is_tail, size)).alias("heads"), F.collect_list(F.when(is_tail, size)).alias("tails")
+        )
+    )
+
+
+def _patterns(texts: DataFrame) -> DataFrame:
+    """What is ``kept`` of each text with a gap after a ``head`` and, at ``distance`` 2, another before a ``tail``."""
+    length, head, tail = F.length("text"), F.col("head"), F.col("tail")
+    first, second = F.col("first_gap"), F.col("second_gap")
+
+    def ending(distance: int, tail_size: Column | int, gap: Column | int) -> Column:
+        return F.struct(F.lit(distance).alias("distance"), F.lit(tail_size).alias("tail"), F.lit(gap).alias("gap"))
+
+    endings = F.concat(
+        F.array(ending(1, 0, 0)),
+        # Where two characters were inserted side by side, the endings can agree beyond them, as in "ab" and "abab".
+        F.array(ending(2, length - head - 2 * first, first)),
+        F.flatten(F.transform("tails", lambda size: F.array(ending(2, size, 0), ending(2, size, 1)))),
+    )
+    middle = length - head - first - second - tail
+    kept = F.concat(F.left("text", head), F.substring("text", head + first + 1, middle), F.right("text", tail))
+    return (
+        texts.withColumn("head", F.explode("heads"))
+        .withColumn("first_gap", F.explode(F.lit([0, 1])))
+        .select("*", F.inline(endings).alias("distance", "tail", "second_gap"))
+        .where(F.least(middle, tail) >= 0)
+        .select("id", "group", "distance", head, tail, kept.alias("kept"))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import tidy_items
@@ -82,8 +82,10 @@ def frequent_companies(movies: DataFrame, count: int = 20) -> DataFrame:
         counts = sketched.rows.select(F.inline("tracked").alias("company", "count"))
     else:
         counts = credits.groupBy("company").count()
-    return top_per_group(counts, [], [F.desc("count"), "company"], count).select(
-        "place",
+    standing = [F.desc("count"), "company"]
+    leaders = counts.orderBy(*standing).limit(count)
+    return leaders.select(
+        F.row_number().over(Window.orderBy(*standing)).alias("place"),
         "company",
         F.col("count").alias("approx_movies"),
         F.lit(sketched.metrics["total"]).cast("long").alias("total_credits"),

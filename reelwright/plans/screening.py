@@ -1,4 +1,4 @@
-"""Variations of the outlier screen, to judge how much the published figures depend on it."""
+"""Variations of the outlier screen, to see how much the published figures depend on it."""
 
 from collections.abc import Sequence
 

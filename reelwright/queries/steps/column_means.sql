@@ -1,4 +1,4 @@
-SELECT trunc(avg(runtime))::BIGINT AS runtime, trunc(avg(budget))::BIGINT AS budget,
-    trunc(avg(revenue))::BIGINT AS revenue, trunc(avg(vote_count))::BIGINT AS vote_count,
+SELECT (sum(runtime) // count(runtime))::BIGINT AS runtime, (sum(budget) // count(budget))::BIGINT AS budget,
+    (sum(revenue) // count(revenue))::BIGINT AS revenue, (sum(vote_count) // count(vote_count))::BIGINT AS vote_count,
     avg(vote_average) AS vote_average
 FROM ${zero_to_null}

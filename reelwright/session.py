@@ -28,6 +28,7 @@ class Limit(Enum):
     BROADCAST_ROWS = ("spark.reelwright.broadcastRows", 1_000_000)
     BROADCAST_BYTES = ("spark.reelwright.broadcastBytes", 16 << 20)
     HOT_KEY_ROWS = ("spark.reelwright.hotKeyRows", 250_000)
+    COMPARED_TEXTS = ("spark.reelwright.comparedTexts", 500)
     FOLD_EVERY = ("spark.reelwright.foldEvery", 20)
     WHOLE_FILE_BYTES = ("spark.reelwright.wholeFileBytes", 32 << 20)
     # A prime, so that the cuts do not keep falling inside records that all span the same number of lines.

@@ -28,6 +28,10 @@ _COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*)"
 _ENDS_INSIDE_QUOTES = rf'\A(?:[^"]+|(?<=[^,])"|"{_QUOTED_TEXT}")*+"'
 _BYTE_ORDER_MARK = "\ufeff"
 
+# A compressed file is taken to hold this many times its size.
+_COMPRESSION_RATIO = 10
+_COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+
 
 def read_extract(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The records of the CSV files at ``paths`` (files, folders or patterns); see :func:`parse_records`."""
@@ -89,7 +93,8 @@ def read_documents(spark: SparkSession, paths: str | Sequence[str], only: Sequen
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     is_wanted = F.lit(True) if only is None else F.col("_metadata.file_path").isin(list(only))
-    is_small = F.col("_metadata.file_size") <= Limit.WHOLE_FILE_BYTES.of(spark)
+    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_NAME), _COMPRESSION_RATIO).otherwise(1)
+    is_small = F.col("_metadata.file_size") * growth <= Limit.WHOLE_FILE_BYTES.of(spark)
     small = spark.read.text(paths, wholetext=True).where(is_wanted & is_small)
     documents = small.select(_file_name().alias("file_name"), F.col("value").alias("csv_text"))
     large_lines = spark.read.text(paths, lineSep="\n").where(is_wanted & ~is_small)

@@ -24,11 +24,11 @@ _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", d
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.partition("[")[0] in ("local", "local-cluster"):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from reelwright.sources import folders
-from reelwright.sources.scratch import new_folder
+from reelwright.sources.scratch import materialize, new_folder, short_lived
 
 logger = logging.getLogger(__name__)
 
@@ -133,10 +133,17 @@ class Warehouse:
         return observation.get["rows"]
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table from the rows, leaving nothing of an earlier table of that name."""
+        """Create the table from the rows, leaving nothing of an earlier table of that name.
+
+        An earlier table is given up only once the rows have been computed, so it outlives a failure to do so.
+        """
         self.ensure_database()
-        writer = rows.write.format("parquet").option("path", self._folder(name)).partitionBy(*partition_by)
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").saveAsTable(self.qualify(name))
+        folder = self._folder(name)
+        with short_lived(self.spark):
+            if self.exists(name) or folders.exists(self.spark, folder):
+                rows = materialize(rows)
+            writer = rows.write.format("parquet").option("path", folder).partitionBy(*partition_by)
+            writer.option("partitionOverwriteMode", "static").mode("overwrite").saveAsTable(self.qualify(name))
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: int | date) -> int:
         """Make the rows the only content of one partition, and return their number. Safe to repeat."""

@@ -28,6 +28,7 @@ FIRST_MONDAY = datetime(2024, 3, 4, tzinfo=UTC)
 AS_IF_LARGE = {
     Limit.BROADCAST_ROWS.key: "-1",
     Limit.HOT_KEY_ROWS.key: "3",
+    Limit.COMPARED_TEXTS.key: "1",
     Limit.WHOLE_FILE_BYTES.key: "0",
     Limit.CHUNK_LINES.key: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -43,6 +43,13 @@ def test_ingest_and_analysis(run, stored):
     assert_rows(stored("tables/average_roi_by_genre"), [("drama", 2.0), ("crime", 2.0)])
 
 
+def test_tables_behind_a_connector(spark, run, tmp_path):
+    connector = ("--connector=orc", "--option", "path", f"{tmp_path}/orc/{{table}}")
+    run("ingest", *connector, extract="landing/*", snapshot="snapshot")
+    run("analyze", *connector)
+    assert_rows(spark.read.orc(f"{tmp_path}/orc/genre_distribution"), [("drama", 2, 7.0, 312), ("crime", 1, 8.0, 300)])
+
+
 def test_compaction_and_releases(run, stored):
     for _ in range(2):
         run("ingest", extract="landing/*", snapshot="snapshot", warehouse="tables")

@@ -92,6 +92,13 @@ def test_the_analysis_leaves_no_row_of_an_earlier_run(spark, warehouse):
     assert published(warehouse) == []
 
 
+def test_a_table_outlives_a_replacement_that_fails(spark, warehouse):
+    warehouse.replace("figures", spark.range(2))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace("figures", spark.range(1).where("assert_true(id > 0, 'disk full') IS NULL"))
+    assert warehouse.read("figures").count() == 2
+
+
 def test_the_jobs_run_through_another_connector(spark, tmp_path, deliver, snapshot):
     tables = ConnectorTables(spark, "orc", {"path": f"{tmp_path}/orc/{{table}}"})
     for _ in range(2):

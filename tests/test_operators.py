@@ -15,8 +15,9 @@ from reelwright.operators.near_matches import nearest_texts
 from reelwright.operators.networks import rank_partners
 from reelwright.operators.ordered import SlicedWindow
 from reelwright.operators.outliers import clip_repeatedly
+from reelwright.session import Limit
 from reelwright.sources.scratch import store
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 def largest_partition(rows) -> int:
@@ -90,7 +91,8 @@ def edit_distance(ours: str, theirs: str) -> int:
     return costs[-1]
 
 
-def test_nearest_texts_misses_nothing_in_sparse_or_crowded_groups(spark, any_scale):
+@pytest.mark.parametrize("compared", ["1", "40", "9999"], ids=["by patterns", "both ways", "by comparison"])
+def test_nearest_texts_misses_nothing_in_sparse_or_crowded_groups(spark, any_scale, compared):
     draw = random.Random(0)
 
     def edited(text: str, alphabet: str) -> str:
@@ -112,7 +114,8 @@ def test_nearest_texts_misses_nothing_in_sparse_or_crowded_groups(spark, any_sca
         endings = (whole.removeprefix("ab" * 1990) for whole in (text, theirs))
         if group == other_group and (distance := edit_distance(*endings)) <= 2:
             best[key] = min(best.get(key, (3, 0)), (distance, other))
-    found = nearest_texts(frame(spark, rows, "id long, day string, title string"), "id", "day", "title")
+    with settings(spark, {Limit.COMPARED_TEXTS.key: compared}):
+        found = nearest_texts(frame(spark, rows, "id long, day string, title string"), "id", "day", "title")
     assert_rows(found, [(key, other, distance) for key, (distance, other) in best.items()])
 
 
