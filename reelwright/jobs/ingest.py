@@ -14,7 +14,7 @@ from reelwright.operators.conform import coerce, conform, read_typed_columns, re
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE, TYPING_DEFAULTS
 from reelwright.sources import folders
 from reelwright.sources.extracts import parse_records, read_documents
-from reelwright.sources.scratch import short_lived, store
+from reelwright.sources.scratch import materialize, short_lived
 from reelwright.sources.warehouse import Tables, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -48,12 +48,15 @@ def read_movies(spark: SparkSession, extract: str | Sequence[str], only: Sequenc
 def publish_snapshot(movies: DataFrame, snapshot: str) -> None:
     """Write the movies as Parquet to the snapshot's fixed location, in place of the previous snapshot.
 
-    A location that holds subfolders or files of another kind is refused, as it is most likely mistyped.
+    That one is given up only once the movies have been computed. A location that holds subfolders or files of another
+    kind is refused, as it is most likely mistyped.
     """
-    for name in folders.child_names(movies.sparkSession, snapshot):
+    previous = folders.child_names(movies.sparkSession, snapshot)
+    for name in previous:
         if not _SNAPSHOT_PART.fullmatch(name):
             raise FileExistsError(f"{snapshot} is not a snapshot: it holds {name}")
-    movies.write.mode("overwrite").parquet(snapshot)
+    with short_lived(movies.sparkSession):
+        (materialize(movies) if previous else movies).write.mode("overwrite").parquet(snapshot)
     logger.info("Published the snapshot at %s", snapshot)
 
 
@@ -70,13 +73,11 @@ def append_movies(tables: Tables, rows: DataFrame) -> int:
 def ingest_extract(tables: Tables, extract: str | Sequence[str], snapshot: str) -> LoadReport:
     """Type a CSV extract, publish it as the Parquet snapshot and append it to the movie table.
 
-    The extract is parsed once, into scratch space, so a faulty file fails the job while the previous snapshot and the
-    table are still untouched.
+    The extract is parsed once. A faulty file fails the job while the previous snapshot and the table are untouched.
     """
     with short_lived(tables.spark):
-        typed = store(read_movies(tables.spark, extract).drop("file_name"))
-        publish_snapshot(typed.rows, snapshot)
-        return _reported(typed.row_count, append_movies(tables, typed.rows))
+        publish_snapshot(read_movies(tables.spark, extract).drop("file_name"), snapshot)
+    return load_snapshot(tables, snapshot)
 
 
 def load_snapshot(tables: Tables, snapshot: str) -> LoadReport:

@@ -1,7 +1,8 @@
 """Join a one-row-per-key lookup onto rows in which a few keys may hold most of the data."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,11 @@ class SkewedJoin:
             return self.facts.join(F.broadcast(lookup.rows), self.keys, how)
         hot = F.broadcast(self._hot_keys)
         ways = F.coalesce("_ways", F.lit(1))
-        facts = self.facts.join(hot, self.keys, "left").withColumn(
-            "_salt", F.pmod(F.xxhash64(*self.facts.columns), ways)
-        )
+        # Rows with a null key match nothing, so any task may have them.
+        is_unmatched = reduce(or_, map(F.isnull, self.keys))
+        draw = F.xxhash64(*self.facts.columns)
+        salt = F.when(is_unmatched, draw).otherwise(F.pmod(draw, ways))
+        facts = self.facts.join(hot, self.keys, "left").withColumn("_salt", salt)
         copies = lookup.rows.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         joined = facts.drop("_ways").join(copies.drop("_ways").hint("merge"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")

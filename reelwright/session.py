@@ -31,8 +31,9 @@ class Limit(Enum):
     COMPARED_TEXTS = ("spark.reelwright.comparedTexts", 500)
     FOLD_EVERY = ("spark.reelwright.foldEvery", 20)
     WHOLE_FILE_BYTES = ("spark.reelwright.wholeFileBytes", 32 << 20)
-    # A prime, so that the cuts do not keep falling inside records that all span the same number of lines.
-    CHUNK_LINES = ("spark.reelwright.chunkLines", 8191)
+    # Small, because a task gathers up to 128 chunks in memory before it spills. A prime, so that the cuts do not keep
+    # falling inside records that all span the same number of lines.
+    CHUNK_LINES = ("spark.reelwright.chunkLines", 509)
 
     def __init__(self, key: str, default: int) -> None:
         self.key = key

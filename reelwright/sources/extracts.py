@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from reelwright.functions.coercion import MISSING_MARKERS
 from reelwright.functions.measures import quotient
 from reelwright.functions.planning import evaluated_once
+from reelwright.operators.joins import attach
 from reelwright.session import Limit
-from reelwright.sources.scratch import materialize
+from reelwright.sources.scratch import materialize, store
 
 # A quote is special only at the start of a field, and a doubled one inside stands for itself. Groups repeat
 # possessively, which keeps matching linear in time and constant in stack however long a field is.
@@ -108,7 +109,7 @@ def _file_name() -> Column:
 
 def _split_records(documents: DataFrame) -> DataFrame:
     """Add each document's non-empty ``records``, the header line among them, and the names in its ``header``."""
-    records = F.regexp_extract_all(F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
+    records = F.regexp_extract_all(F.expr(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM csv_text)"), F.lit(_RECORD), 0)
     header = F.coalesce(F.transform(_fields(F.get("records", 0)), _unquote), F.array())
     return documents.select("file_name", records.alias("records")).withColumn("header", header)
 
@@ -150,11 +151,11 @@ def _cut_into_documents(text: DataFrame) -> DataFrame:
             F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
         )
     )
-    chunks = materialize(_assign_documents(lines))
-    headers = chunks.where("needs_header").select(
+    chunks = store(_assign_documents(lines))
+    headers = chunks.rows.where("needs_header").select(
         "path", "file_name", "document", F.lit(-1).alias("block"), F.lit(-1).alias("line_no"), "header"
     )
-    bodies = lines.join(chunks.select("path", "block", "chunk", "document"), ["path", "block", "chunk"])
+    bodies = attach(lines, chunks.select("path", "block", "chunk", "document"), ["path", "block", "chunk"])
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
     return (
         bodies.select("path", "file_name", "document", "block", "line_no", "line")

@@ -31,9 +31,11 @@ def test_attach_equals_a_plain_join(spark, any_scale, how):
     assert_rows(attach(facts, store(lookup), ["key"], how), facts.join(lookup, "key", how))
 
 
-def test_attach_spreads_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark, as_if_large):
-    facts = spark.range(1000).withColumn("key", F.lit("hot"))
-    assert largest_partition(attach(facts, store(frame(spark, [("hot", 1)], "key string, value int")), ["key"])) < 400
+@pytest.mark.parametrize(("key", "how"), [("hot", "inner"), ("unknown", "left"), (None, "left")])
+def test_attach_spreads_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark, as_if_large, key, how):
+    facts = frame(spark, [(no, key) for no in range(1000)], "id long, key string")
+    lookup = store(frame(spark, [("hot", 1)], "key string, value int"))
+    assert largest_partition(attach(facts, lookup, ["key"], how)) < 400
 
 
 def test_sliced_windows_equal_plain_ones_and_split_a_hot_group(spark, as_if_large):

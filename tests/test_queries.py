@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from math import isfinite
 
 import pytest
 
@@ -44,9 +45,14 @@ class TestOnAwkwardDataWithTheStrategiesForLargeData:
     def data_dir(cls, tmp_path_factory):
         return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
-    @pytest.mark.parametrize("name", STATED)
+    @pytest.mark.parametrize("name", QUERIES)
     def test_query(self, name, results, data_dir):
-        assert_same_table(results[name].result(), run_sql(statement(name), data_dir))
+        result = results[name].result()
+        if has_statement(name):
+            assert_same_table(result, run_sql(statement(name), data_dir))
+        else:
+            values = [value for column in result.columns for value in column.to_pylist()]
+            assert all(isfinite(value) for value in values if isinstance(value, float))
 
 
 class TestOnEmptyTables:
