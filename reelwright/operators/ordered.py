@@ -49,14 +49,17 @@ class SlicedWindow:
         carry = F.when(F.count("*").over(whole) > 1, F.struct(*elsewhere))
         return self._with_carry(sliced, parts, carry).withColumns(totals).drop("_carry")
 
-    def greatest_before(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the greatest value of ``column`` in the group's earlier rows, as ``name``."""
+    def running_maxima(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``<column>_before``, the greatest value in the group's earlier rows; null if they have none."""
 
-        def over(window) -> Column:
-            return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        def max_over(window, name: str) -> Column:
+            return F.max(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        carried = self._with_carry(sliced, self._parts(sliced, F.max(column).alias(column)), over(self._over_slices))
-        return carried.withColumn(name, F.greatest(over(self._in_slice), "_carry")).drop("_carry")
+        parts = self._parts(sliced, *(F.max(name).alias(name) for name in columns))
+        elsewhere = F.struct(*(max_over(self._over_slices, name).alias(name) for name in columns))
+        carry = F.when(F.row_number().over(self._over_slices) > 1, elsewhere)
+        maxima = {f"{name}_before": F.greatest(max_over(self._in_slice, name), f"_carry.{name}") for name in columns}
+        return self._with_carry(sliced, parts, carry).withColumns(maxima).drop("_carry")
 
     def lag(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value of ``column`` in the group's previous row, as ``name``."""

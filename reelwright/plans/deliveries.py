@@ -55,14 +55,14 @@ def feed_health(updates: DataFrame) -> DataFrame:
     distinct = updates.groupBy("id", "received_at", F.struct(*UPDATE_ORDER).alias("stamp")).count()
     delay = F.unix_micros("received_at") - F.unix_micros("stamp.updated_at")
     return (
-        window.greatest_before(window.slice(distinct), "stamp", "newest_so_far")
+        window.running_maxima(window.slice(distinct), ["stamp"])
         .groupBy(utc_date("received_at").alias("received_date"))
         .agg(
             F.count("*").alias("update_count"),
             F.sum(F.col("count") - 1).alias("redelivery_count"),
             F.count_if(delay > MICROS_PER_HOUR).alias("over_hour_count"),
             F.count_if(delay > MICROS_PER_DAY).alias("over_day_count"),
-            F.count_if(F.col("newest_so_far") > F.col("stamp")).alias("stale_count"),
+            F.count_if(F.col("stamp_before") > F.col("stamp")).alias("stale_count"),
             (F.max(delay) / MICROS_PER_HOUR).alias("max_delay_hours"),
         )
     )

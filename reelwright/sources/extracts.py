@@ -10,13 +10,14 @@ small file is one document and needs no shuffle. A large file is cut into many,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.coercion import MISSING_MARKERS
 from reelwright.functions.measures import quotient
 from reelwright.functions.planning import evaluated_once
 from reelwright.operators.joins import attach
+from reelwright.operators.ordered import SlicedWindow
 from reelwright.session import Limit
 from reelwright.sources.scratch import materialize, store
 
@@ -151,8 +152,8 @@ def _cut_into_documents(text: DataFrame) -> DataFrame:
             F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
         )
     )
-    chunks = store(_assign_documents(lines))
-    headers = chunks.rows.where("needs_header").select(
+    chunks = store(_assign_documents(_sum_up_chunks(lines)))
+    headers = chunks.rows.where(F.col("header").isNotNull()).select(
         "path", "file_name", "document", F.lit(-1).alias("block"), F.lit(-1).alias("line_no"), "header"
     )
     bodies = attach(lines, chunks.select("path", "block", "chunk", "document"), ["path", "block", "chunk"])
@@ -166,12 +167,11 @@ def _cut_into_documents(text: DataFrame) -> DataFrame:
     )
 
 
-def _assign_documents(lines: DataFrame) -> DataFrame:
-    """Give each chunk of lines its ``document``: a new one, unless the chunk begins inside a quoted field.
+def _sum_up_chunks(lines: DataFrame) -> DataFrame:
+    """One row per chunk of lines, with its first line that is not empty and what it does to the quoting.
 
     A line, and so a chunk, is summed up by whether it ends inside quotes when it begins outside (``opens``) and when
-    it begins inside (``stays_open``). Where the two agree, the chunk settles the state regardless of what came before;
-    otherwise it keeps or flips it. The state ahead of a chunk is the last settled one, flipped as often as since.
+    it begins inside (``stays_open``).
     """
 
     def after(inside: Column, line: Column) -> Column:
@@ -180,31 +180,42 @@ def _assign_documents(lines: DataFrame) -> DataFrame:
     def ends_inside(begins_inside: bool) -> Column:
         return F.aggregate("steps", F.lit(begins_inside), after)
 
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    step = F.when(opens | ~stays_open, F.struct("line_no", "opens", "stays_open"))
-    chunks = (
+    step = F.when(F.col("opens") | ~F.col("stays_open"), F.struct("line_no", "opens", "stays_open"))
+    return (
         lines.groupBy("path", "file_name", "block", "chunk")
         .agg(
             F.sort_array(F.collect_list(step)).alias("steps"),
             F.min_by("line", F.when(~F.col("line").isin("", "\r"), F.col("line_no"))).alias("first_line"),
         )
         .withColumns({"opens": ends_inside(False), "stays_open": ends_inside(True)})
+        .drop("steps")
     )
 
-    in_file = Window.partitionBy("path").orderBy("block", "chunk")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    settled = F.last(F.when(opens == stays_open, opens.cast("int") - F.col("flips")), ignorenulls=True).over(earlier)
-    return (
-        chunks.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
-        .withColumn("begins_outside", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 0)
-        .withColumn("header", F.first("first_line", ignorenulls=True).over(earlier))
-        .select(
-            "path",
-            "file_name",
-            "block",
-            "chunk",
-            "header",
-            F.count_if("begins_outside").over(in_file).alias("document"),
-            (F.col("begins_outside") & F.col("header").isNotNull()).alias("needs_header"),
-        )
+
+def _assign_documents(chunks: DataFrame) -> DataFrame:
+    """Give each chunk its ``document``: a new one, unless the chunk begins inside a quoted field.
+
+    Where ``opens`` and ``stays_open`` agree, a chunk settles the state regardless of what came before; otherwise it
+    keeps or flips it. The state ahead of a chunk is the last settled one, flipped as often as since. A chunk that
+    starts a document also gets its file's ``header``, unless it has that line itself.
+    """
+    in_file = SlicedWindow(["path"], ["block", "chunk"])
+    opens, stays_open, block, chunk = map(F.col, ("opens", "stays_open", "block", "chunk"))
+    sliced = in_file.slice(chunks.withColumn("flips", (opens & ~stays_open).cast("int")))
+    state = (opens.cast("int") - F.col("flips_before")).alias("state")
+    marks = {
+        "settled": F.when(opens == stays_open, F.struct(block, chunk, state)),
+        "top": F.when(F.col("first_line").isNotNull(), F.struct(-block, -chunk, "first_line")),
+    }
+    marked = in_file.running_maxima(in_file.running_totals(sliced, ["flips"]).withColumns(marks), list(marks))
+
+    begins_outside = (F.coalesce("settled_before.state", F.lit(0)) + F.col("flips_before")) % 2 == 0
+    starts = materialize(marked).withColumn("start", F.when(begins_outside, F.struct(block, chunk)))
+    return in_file.running_maxima(starts, ["start"]).select(
+        "path",
+        "file_name",
+        block,
+        chunk,
+        F.coalesce("start", "start_before").alias("document"),
+        F.when(begins_outside, F.col("top_before.first_line")).alias("header"),
     )

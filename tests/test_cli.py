@@ -8,6 +8,7 @@ import pytest
 from reelwright.cli import main
 from tests.support import UPDATE_SCHEMA, assert_rows, frame, movie, update
 
+# Made up for the tests. The second id is unreadable on purpose.
 TWO_MOVIES = (
     "id,release_date,genres,budget,revenue,vote_average\n"
     '1,2001-01-01,"Drama, Crime",100,300,8\n'
@@ -89,12 +90,25 @@ def test_tables_that_follow_loads_and_snapshots(spark, run, stored, tmp_path):
         assert_rows(stored(f"export{day}").select("genres"), [(genres,)])
 
 
+def test_the_summary_goes_on_following_the_loads_after_a_compaction(spark, run, stored, tmp_path):
+    run("ingest", extract="landing/*", snapshot="snapshot", warehouse="tables")
+    run("follow-loads", state="summary", warehouse="tables")
+    run("compact", warehouse="tables")
+    frame(spark, [movie(9, genres="War")]).write.parquet(str(tmp_path / "later"))
+    run("load-snapshot", snapshot="later", warehouse="tables")
+    run("follow-loads", state="summary", warehouse="tables")
+    counts = stored("tables/genre_distribution").select("genre", "movie_count")
+    assert_rows(counts, [("drama", 2), ("crime", 1), ("war", 1)])
+
+
 def test_tables_that_follow_updates(spark, run, stored, tmp_path):
     feed = [update(1, 1, hour=1, removed=True), update(2, 5, hour=2, popularity=4.0)]
     frame(spark, feed, UPDATE_SCHEMA).write.parquet(str(tmp_path / "feed"))
     run("ingest", extract="landing/*", snapshot="snapshot", warehouse="tables")
     run("apply-updates", "movies", updates="feed", state="current", warehouse="tables", output="movies")
     assert_rows(stored("movies").select("id"), [(0,), (5,)])
+    run("apply-updates", "genre-trend", updates="feed", state="sums", warehouse="tables", output="trend")
+    assert_rows(stored("trend"), [(2002, "drama", 1, 6.0, 12), (2010, "drama", 1, 6.0, 200)])
     run("follow-updates", "genre-popularity", updates="feed", state="popularity", output="days")
     assert_rows(stored("days"), [(date(2024, 3, 4), "drama", 1, 0, 4.0, 4.0)])
 

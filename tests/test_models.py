@@ -40,6 +40,14 @@ def test_profitability_ranks_held_out_movies_better_than_chance(sample_movies):
     assert (np.sign(hits[:, None] - flops).mean() + 1) / 2 >= 0.67
 
 
+def test_profitability_uses_nothing_that_is_known_only_after_the_release(sample_movies):
+    movies = surviving_movies(sample_movies)
+    hindsight = {name: F.col(name) * 0 for name in ("vote_count", "vote_average", "popularity")}
+    hindsight["revenue"] = F.col("revenue") * F.when(F.year("release_date") >= 2018, 3).otherwise(1)
+    plain, altered = (box_office.predict_profitability(rows) for rows in (movies, movies.withColumns(hindsight)))
+    assert_rows(altered.select("id", "probability"), plain.select("id", "probability"))
+
+
 @pytest.mark.parametrize(
     "history", [[], [movie(1)], awkward_tables(seed=4)["movie"]], ids=["no history", "one movie", "awkward"]
 )

@@ -54,7 +54,8 @@ def test_sliced_windows_equal_plain_ones_and_split_a_hot_group(spark, as_if_larg
     assert_rows(window.lag(sliced, "x", "y").select("no", "y"), kept.select("no", F.lag("x").over(plain)))
     assert_rows(window.lead(sliced, "x", "y").select("no", "y"), kept.select("no", F.lead("x").over(plain)))
     earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
-    assert_rows(window.greatest_before(sliced, "x", "y").select("no", "y"), kept.select("no", F.max("x").over(earlier)))
+    maxima = window.running_maxima(sliced, ["x"])
+    assert_rows(maxima.select("no", "x_before"), kept.select("no", F.max("x").over(earlier)))
     x = F.coalesce("x", F.lit(0))
     assert_rows(
         window.running_totals(sliced, ["x"]).select("no", "x_before", "x_total"),

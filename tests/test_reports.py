@@ -1,4 +1,4 @@
-"""Reports on copies, deliveries and companies, on cases small enough to work out by hand."""
+"""Reports on copies, deliveries and companies, on made-up cases small enough to work out by hand."""
 
 from datetime import date
 
