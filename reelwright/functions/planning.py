@@ -1,5 +1,7 @@
 """Expressions that leave a value as it is and change only how Spark plans it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +9,8 @@ from pyspark.sql import functions as F
 def evaluated_once(value: Column) -> Column:
     """A costly value for ``withColumn``, which Spark will not copy into every later filter or column that uses it."""
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, even where the body uses it for every item of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

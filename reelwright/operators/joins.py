@@ -15,23 +15,33 @@ _HOT_KEY_PARTS = 100_000
 
 
 class SkewedJoin:
-    """The large side of one or more lookup joins. Its hot keys are found once, when first needed."""
+    """The large side of one or more lookup joins. Its hot keys are found once, when first needed.
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+    A caller that has already counted the facts per key passes that table as ``sizes``, with the number in ``count``.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> None:
         self.facts = facts
         self.keys = list(keys)
+        self.sizes = sizes
 
     def attach(self, lookup: Stored, how: str = "inner") -> DataFrame:
         """Join ``lookup`` onto the facts, as an ``"inner"`` or ``"left"`` join.
 
-        A lookup of checked, small size is broadcast. Otherwise the rows of each hot key are salted over as many
-        tasks as their number needs, and only those keys' lookup rows are repeated. The salt is a hash of the row,
-        so a retried task sends each row where it went before.
+        A lookup of checked, small size is broadcast; any other takes the way of :meth:`salted`.
         """
         if how not in ("inner", "left"):
             raise ValueError(f"unsupported join type: {how}")
         if lookup.can_broadcast:
             return self.facts.join(F.broadcast(lookup.rows), self.keys, how)
+        return self.salted(lookup.rows, how)
+
+    def salted(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a lookup that grows with the facts, without ever broadcasting it.
+
+        The rows of each hot key are salted over as many tasks as their number needs, and only those keys' lookup rows
+        are repeated. The salt is a hash of the row, so a retried task sends each row where it went before.
+        """
         hot = F.broadcast(self._hot_keys)
         ways = F.coalesce("_ways", F.lit(1))
         # Rows with a null key match nothing, so any task may have them.
@@ -39,13 +49,16 @@ class SkewedJoin:
         draw = F.xxhash64(*self.facts.columns)
         salt = F.when(is_unmatched, draw).otherwise(F.pmod(draw, ways))
         facts = self.facts.join(hot, self.keys, "left").withColumn("_salt", salt)
-        copies = lookup.rows.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        copies = lookup.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         joined = facts.drop("_ways").join(copies.drop("_ways").hint("merge"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
     @cached_property
     def _hot_keys(self) -> DataFrame:
-        sizes = self.facts.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        if self.sizes is None:
+            sizes = self.facts.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        else:
+            sizes = self.sizes.select(*self.keys, F.col("count").alias("_rows"))
         floor = F.lit(Limit.HOT_KEY_ROWS.of(self.facts.sparkSession))
         task_rows = sizes.agg(F.greatest(F.sum("_rows") / _HOT_KEY_PARTS, floor)).scalar()
         ways = sizes.select(*self.keys, F.ceil(F.col("_rows") / task_rows).alias("_ways"))

@@ -19,6 +19,7 @@ from reelwright.session import Limit
 from reelwright.sources import folders
 from reelwright.sources.folders import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _application_folders: dict[str, TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
@@ -50,6 +51,20 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, free the shuffle files of each query as it ends rather than at some later garbage collection.
+
+    This suits a chain of heavy steps that each store their result: the disks then hold one step's shuffles at a time.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _own_folder(spark: SparkSession) -> TemporaryFolder:
     if inner := _block_folder.get():
         return inner
@@ -59,9 +74,11 @@ def _own_folder(spark: SparkSession) -> TemporaryFolder:
     return _application_folders[shared]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return a scan of the result."""
-    return _write_and_scan(rows, new_folder(rows.sparkSession, "rows"))
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once and return a scan of the result. A ``folder`` to keep it in must not exist yet."""
+    folder = folder or new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -90,11 +107,6 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     folder = new_folder(rows.sparkSession, "rows")
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
-    scan = _write_and_scan(rows.observe(observation, F.count("*").alias("_rows"), *named), folder)
+    scan = materialize(rows.observe(observation, F.count("*").alias("_rows"), *named), folder)
     measured = dict(observation.get)
     return Stored(scan, measured.pop("_rows"), folders.size_in_bytes(rows.sparkSession, folder), measured)
-
-
-def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
