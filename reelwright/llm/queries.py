@@ -5,22 +5,33 @@ The folder holds ``documents.parquet`` (``doc_id``, ``text``), ``labels.parquet`
 produces texts or ids, the query gives a digest of them, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm import spans
 from reelwright.llm.decontamination import mark_contamination
 from reelwright.llm.line_dedup import drop_shared_lines
 from reelwright.llm.packing import assign_pieces, with_offsets
+from reelwright.llm.personal_data import find_personal_data
+from reelwright.llm.personal_data_kinds import BASE_KINDS
 from reelwright.llm.quality import judge_quality, learn_quality_rules
 from reelwright.llm.simhash import group_near_duplicates
 from reelwright.llm.substring_dedup import remove_repeated_substrings
 from reelwright.llm.token_files import read_token_files, write_token_files
 from reelwright.llm.tokenizing import Vocabulary
+from reelwright.llm.toxicity import score_toxicity, train_toxicity_model
 from reelwright.sources.scratch import new_folder
 from reelwright.sources.tables import read_table
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth that is marked ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as Simple-8b token files, and report each document's place and checksum as read back."""
     folder = new_folder(spark, "tokens")
@@ -77,3 +88,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = assign_pieces(read_table(spark, data_dir, "documents"), Vocabulary.from_file(end_id=1), window=2048)
     located = with_offsets(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return located.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of base spans of each kind, a digest of them, and all spans as ``kind:start:end``."""
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listing(chosen: Column) -> Column:
+        return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in BASE_KINDS),
+        F.sha2(listing(base), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
