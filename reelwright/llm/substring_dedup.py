@@ -178,7 +178,8 @@ class _Sharding:
             for shard in self.shards(batch):
                 order, rank = suffix_array(shard.data)
                 repeated, is_first = self._equal_windows(shard, order, rank)
-                opens = np.diff(repeated, prepend=-self.shard_bytes) > self.window
+                # Windows that overlap are in one document. Those that merely touch may not be.
+                opens = np.diff(repeated, prepend=-self.window) >= self.window
                 yield shard.report(repeated[opens], repeated[np.roll(opens, -1)] + self.window)
                 yield self._sorted_runs(shard, rank, is_first, wanted)
 
