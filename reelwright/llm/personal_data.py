@@ -35,14 +35,13 @@ def find_personal_data(
     an empty table. Other columns pass through, unless one is named ``spans``.
     """
     kinds = (*BASE_KINDS, *learned_kinds)
-    labelers = _labelers(kinds)
     checked = _candidates(docs, kinds).withColumn("is_base", _passes_check())
-    evidence = F.array(*labelers.values()).alias("votes"), _features().alias("features")
+    evidence = _votes(kinds).alias("votes"), _features().alias("features")
     voted = materialize(checked.select(*KEY, "order", "kind", "start", "end", "is_base", *evidence))
 
-    model = fit_weak_model(voted, len(labelers))
+    model = fit_weak_model(voted)
     scored = voted.withColumn("probability", model.probability(F.col("votes"), F.col("features")))
-    is_learned = (F.col("order") >= len(BASE_KINDS)) & F.array_contains("votes", 1)
+    is_learned = (F.col("order") >= len(BASE_KINDS)) & F.array_contains("votes.verdict", 1)
     accepted = scored.where(F.col("is_base") | (is_learned & (F.col("probability") >= threshold)))
     entry = F.struct("order", F.struct("kind", "start", "end", "is_base", "probability").alias("span"))
     found = accepted.groupBy(*KEY).agg(F.sort_array(F.collect_set(entry))["span"].alias("spans"))
@@ -105,7 +104,9 @@ def _passes_check() -> Column:
     )
 
 
-def _labelers(kinds: Sequence[Kind]) -> dict[str, Column]:
+def _votes(kinds: Sequence[Kind]) -> Column:
+    """The labelers that do not abstain. Each kind has its own, as one gazetteer says nothing about another."""
+
     def vote(verdict: int, subject: str, patterns: list[str | None]) -> Column:
         cast = F.when(F.lit(False), 0)
         for kind, pattern in zip(kinds, patterns):
@@ -118,7 +119,7 @@ def _labelers(kinds: Sequence[Kind]) -> dict[str, Column]:
         return cues and rf"(?iu)(?<!\p{{L}}){cues}{filler}[^\p{{L}}\p{{N}}]{{1,5}}\z"
 
     has_check = F.col("order") < len(BASE_KINDS)
-    return {
+    verdicts = {
         "regex: check": F.when(has_check, F.when(F.col("is_base"), 1).otherwise(-1)).otherwise(0),
         "regex: convincing": vote(1, "value", [kind.convincing for kind in kinds]),
         "regex: implausible": vote(-1, "value", [kind.implausible for kind in kinds]),
@@ -128,6 +129,11 @@ def _labelers(kinds: Sequence[Kind]) -> dict[str, Column]:
         "context: counter-cue": -F.col("before").rlike(just_before(COUNTER_CUES)).cast("int"),
         "context: unit": -F.col("after").rlike(r"^ ?(?:[€£]|(?:bytes|EUR|kg|km|USD)\b)").cast("int"),
     }
+    votes = (
+        F.struct(F.concat("kind", F.lit(f" {name}")).alias("labeler"), verdict.alias("verdict"))
+        for name, verdict in verdicts.items()
+    )
+    return F.filter(F.array(*votes), lambda cast: cast["verdict"] != 0)
 
 
 def _features() -> Column:

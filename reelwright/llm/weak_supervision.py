@@ -1,8 +1,9 @@
 """Learn a classifier without labels, from the votes of labelers of unknown reliability (Ratner et al., 2016).
 
-Each row has an array of ``votes``, one per labeler (1 for, -1 against, 0 to abstain), and an array of categorical
-``features``. Spark counts all rows per distinct combination of the two. Those counts are all that either fit needs,
-and their number is bounded by the labelers and categories, not by the data. The classifier is a Spark expression.
+Each row has an array of ``votes``, which are a ``labeler`` and its ``verdict`` (1 for, -1 against), and an array of
+categorical ``features``. Spark counts all rows per distinct combination of the two. Those counts are all that either
+fit needs, and their number is bounded by the labelers and categories, not by the data. The classifier is a Spark
+expression.
 """
 
 from dataclasses import dataclass
@@ -22,32 +23,36 @@ _RIDGE = 0.02
 class WeakModel:
     """How often each labeler's vote is right, and the logistic classifier that was trained on what they imply."""
 
-    reliabilities: tuple[float, ...]
-    vote_weights: tuple[float, ...]
-    feature_weights: dict[str, float]
+    reliabilities: dict[str, float]
+    weights: dict[str, float]
 
     def probability(self, votes: Column, features: Column) -> Column:
         """The probability that a row is positive."""
-        weights = F.create_map(*map(F.lit, chain(("", 0.0), *self.feature_weights.items())))
-        margin = F.aggregate(
-            features, F.lit(0.0), lambda total, name: total + F.coalesce(F.try_element_at(weights, name), F.lit(0.0))
-        )
-        margin += sum(votes[number] * weight for number, weight in enumerate(self.vote_weights))
-        return 1 / (1 + F.exp(-margin))
+        weights = F.create_map(*map(F.lit, chain(("", 0.0), *self.weights.items())))
 
+        def weight(name: Column) -> Column:
+            return F.coalesce(F.try_element_at(weights, name), F.lit(0.0))
 
-def fit_weak_model(rows: DataFrame, n_labelers: int) -> WeakModel:
+        by_votes = F.transform(votes, lambda vote: vote["verdict"] * weight(vote["labeler"]))
+        terms = F.concat(by_votes, F.transform(features, weight))
+        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
+
+
+def fit_weak_model(rows: DataFrame) -> WeakModel:
     """Estimate reliabilities by expectation-maximisation, and train the classifier on the resulting soft labels."""
     tallies = sorted(rows.groupBy("votes", "features").count().collect())
-    votes = np.array([tally.votes for tally in tallies], float).reshape(-1, n_labelers)
+    if not tallies:
+        return WeakModel({}, {})
+    labelers = sorted({vote.labeler for tally in tallies for vote in tally.votes})
+    names = [*labelers, *sorted({name for tally in tallies for name in tally.features})]
+    seen = [dict(tally.votes) | dict.fromkeys(tally.features, 1) for tally in tallies]
+    inputs = np.array([[values.get(name, 0) for name in names] for values in seen], float)
     counts = np.array([tally["count"] for tally in tallies], float)
-    reliabilities, beliefs = estimate_reliabilities(votes, counts)
 
-    names = sorted({name for tally in tallies for name in tally.features})
-    indicators = np.array([[name in tally.features for name in names] for tally in tallies], float)
+    reliabilities, beliefs = estimate_reliabilities(inputs[:, : len(labelers)], counts)
     # Counts are damped, or one kind of row that is a million times more common would decide for all others.
-    weights = _fit_logistic(np.hstack([votes, indicators.reshape(len(votes), len(names))]), beliefs, np.log1p(counts))
-    return WeakModel(tuple(reliabilities.tolist()), tuple(weights[:n_labelers]), dict(zip(names, weights[n_labelers:])))
+    weights = _fit_logistic(inputs, beliefs, np.log1p(counts))
+    return WeakModel(dict(zip(labelers, reliabilities.tolist())), dict(zip(names, weights)))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
