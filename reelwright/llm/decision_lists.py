@@ -83,7 +83,9 @@ def _matches(conditions: Sequence[Condition], examples: np.ndarray) -> np.ndarra
 def _grow(examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
     conditions = []
     while len(conditions) < _MAX_CONDITIONS and not positive.all():
-        splits = [_best_split(examples, positive, name, above) for name in examples.dtype.names for above in (True, False)]
+        splits = [
+            _best_split(examples, positive, name, above) for name in examples.dtype.names for above in (True, False)
+        ]
         gain, _, condition = max(splits, key=lambda split: split[:2])
         if gain <= 0:
             break
@@ -96,7 +98,7 @@ def _grow(examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
 def _best_split(
     examples: np.ndarray, positive: np.ndarray, statistic: str, above: bool
 ) -> tuple[float, float, Condition | None]:
-    """The threshold with the highest FOIL gain: that gain, the relative width of the gap it lies in, and its condition."""
+    """The highest FOIL gain of any threshold, the relative width of the gap that it lies in, and its condition."""
     order = np.argsort(-examples[statistic] if above else examples[statistic])
     values = examples[statistic][order]
     hits = np.cumsum(positive[order])[:-1]

@@ -17,9 +17,9 @@ def mark_contamination(
     """Look up every window of the ``benchmark`` items (``item_id``, ``text``) in a positional index of the documents.
 
     A window is ``window_words`` consecutive words of an item, or the whole of a shorter item. With ``slop``, it is also
-    found with up to that many words inserted. Adds ``n_words``, ``hits`` (the maximal runs of words inside occurrences),
-    ``n_hit``, ``item_ids`` (as sorted strings) and ``contaminated``. Pass the ``index`` of the same documents to check
-    them against further benchmarks without building it again.
+    found with up to that many words inserted. Adds ``n_words``, ``hits`` (the maximal runs of words inside
+    occurrences), ``n_hit``, ``item_ids`` (as sorted strings) and ``contaminated``. Pass the ``index`` of the same
+    documents to check them against further benchmarks without building it again.
 
     A null text has no words, and an item without words matches nothing. Items that share an id count once, and a null
     item id is reported as an empty string. Each document row is judged by its own text, also where ids repeat or are

@@ -31,14 +31,15 @@ def assign_pieces(
     """Tokenise the documents, cut them into pieces and give each piece a sequence of at most ``window`` tokens.
 
     A document is cut after each whole window. Piece lengths are rounded up to one of at most 256 sizes, and the plan is
-    solved on their histogram with combinations of up to ``depth`` pieces. A piece that this leaves over may be cut again
-    to fill a gap of more than ``max_gap`` tokens; None forbids that.
+    solved on their histogram with combinations of up to ``depth`` pieces. A piece that this leaves over may be cut
+    again to fill a gap of more than ``max_gap`` tokens; None forbids that.
 
     Returns one row per piece: ``doc_id``, ``doc_tokens``, its ``start`` and ``length`` in the document, its ``ids``, a
-    ``sequence_id`` counted from 0, and ``place``, which orders the pieces of a sequence. Each id lies in exactly one piece.
+    ``sequence_id`` counted from 0, and ``place``, which orders the pieces of a sequence. Each id lies in exactly one
+    piece.
 
-    A null or empty text is just the end id. Every row is packed, whatever its id and however often it repeats. Pieces of
-    equal size are dealt out in input order. An empty table gives an empty table. Other columns are ignored.
+    A null or empty text is just the end id. Every row is packed, whatever its id and however often it repeats. Pieces
+    of equal size are dealt out in input order. An empty table gives an empty table. Other columns are ignored.
     """
     unit = -(-window // _MAX_SIZES)
     capacity = window // unit

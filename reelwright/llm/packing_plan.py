@@ -15,7 +15,7 @@ _CUTTING_PASSES = 3
 
 
 class Slot(NamedTuple):
-    """``count`` pieces of one ``size``, from ``first_piece`` on, go ``per_sequence`` at a time into consecutive sequences.
+    """Consecutive pieces of one ``size``, of which consecutive sequences take ``per_sequence`` each.
 
     The sequences take the part of each piece from ``skip`` to ``skip + take``, which is all of it unless it was cut.
     """
@@ -54,7 +54,9 @@ class Plan:
     def place(self, lot: _Lot, per_sequence: int, repeats: int, take: int | None = None) -> None:
         """Move pieces from a lot into the next ``repeats`` sequences."""
         count = per_sequence * repeats
-        self.slots.append(Slot(lot.size, lot.first_piece, count, per_sequence, self.sequences, lot.skip, take or lot.rest))
+        self.slots.append(
+            Slot(lot.size, lot.first_piece, count, per_sequence, self.sequences, lot.skip, take or lot.rest)
+        )
         lot.first_piece += count
         lot.count -= count
 
@@ -100,8 +102,9 @@ def exact_fills(room: int, depth: int, sizes: set[int], largest: int) -> Iterato
 def solve_repeats(members: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The non-negative repeats of the combinations that come closest to the histogram, by Lawson and Hanson's method.
 
-    A row of ``members`` lists a combination's sizes, padded with 0. This active-set method uses no more combinations than
-    there are sizes, so little is lost in rounding. The inverse of their Gram matrix is updated as they come and go.
+    A row of ``members`` lists a combination's sizes, padded with 0. This active-set method uses no more combinations
+    than there are sizes, so little is lost in rounding. The inverse of their Gram matrix is updated as they come and
+    go.
     """
     solution = np.zeros(len(members))
     active, columns, inverse = np.zeros(0, int), np.zeros((0, len(histogram))), np.zeros((0, 0))

@@ -1,9 +1,9 @@
 """Find and mask personal data by weak supervision, with built-in functions only.
 
-Patterns propose spans. Regex, gazetteer and context labelers vote on each. From how the votes of the whole corpus agree,
-:mod:`weak_supervision` learns how far to trust each labeler and trains the classifier that has the last word. Only the
-*base* spans are exempt from it: e-mail addresses, and IP addresses, card numbers and international phone numbers that
-pass their checks.
+Patterns propose spans. Regex, gazetteer and context labelers vote on each. From how the votes of the whole corpus
+agree, :mod:`weak_supervision` learns how far to trust each labeler and trains the classifier that has the last word.
+Only the *base* spans are exempt from it: e-mail addresses, and IP addresses, card numbers and international phone
+numbers that pass their checks.
 """
 
 from collections.abc import Sequence

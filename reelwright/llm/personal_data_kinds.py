@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Kind:
-    """``finder`` proposes spans. Each other pattern is the knowledge of one labeler, which abstains if there is none."""
+    """``finder`` proposes spans. Each other pattern is the knowledge of one labeler, which abstains without it."""
 
     name: str
     finder: str
@@ -26,11 +26,11 @@ def _any_of(words: str) -> str:
 
 # Gazetteers: common English, Spanish, French and German words of each sort, and public prefixes of access keys.
 _GIVEN_NAMES = _any_of(
-    """Alejandro Alice Ana Andrea Andreas Anna Anne Antonio Barbara Camille Carlos Carmen Catherine Charles Claire Daniel
-    David Elena Elizabeth Emily Emma Francisco François Hans Isabel James Javier Jean Jennifer Jessica John José Joseph
-    Juan Julia Jürgen Karen Klaus Laura Linda Louis Lucía Luis Lukas Manuel Maria María Marie Mary Michael Michel Monika
-    Nathalie Nicolas Patricia Paul Pedro Peter Petra Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan
-    Thomas Ursula William Wolfgang"""
+    """Alejandro Alice Ana Andrea Andreas Anna Anne Antonio Barbara Camille Carlos Carmen Catherine Charles Claire
+    Daniel David Elena Elizabeth Emily Emma Francisco François Hans Isabel James Javier Jean Jennifer Jessica John José
+    Joseph Juan Julia Jürgen Karen Klaus Laura Linda Louis Lucía Luis Lukas Manuel Maria María Marie Mary Michael Michel
+    Monika Nathalie Nicolas Patricia Paul Pedro Peter Petra Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan
+    Susan Thomas Ursula William Wolfgang"""
 )
 _NO_PERSON = _any_of(
     """Airport Avenue Bank Church City College Company Foundation Hospital Hotel Inc Institute Island License Ltd Museum

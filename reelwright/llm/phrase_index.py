@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, for finding many phrases at once. It uses built-in functions only.
 
-The index is a Parquet table with one posting ``(term, document, position)`` per word, where a term is the 64-bit hash of
-the word. It is sharded by document and sorted by term within each shard. Building it therefore needs no shuffle, and the
-list of even the most frequent word is spread over all shards.
+The index is a Parquet table with one posting ``(term, document, position)`` per word, where a term is the 64-bit hash
+of the word. It is sharded by document and sorted by term within each shard. Building it therefore needs no shuffle, and
+the list of even the most frequent word is spread over all shards.
 """
 
 from dataclasses import dataclass
@@ -71,7 +71,9 @@ class PhraseIndex:
             F.col("second.offset").alias("offset"),
         )
         second_lists = _narrowed(self.postings, store(rarest.rows.select("second.term").distinct()))
-        candidates = materialize(_intersect(proposed, second_lists, slop).select(*KEY, "phrase_id", "origin").distinct())
+        candidates = materialize(
+            _intersect(proposed, second_lists, slop).select(*KEY, "phrase_id", "origin").distinct()
+        )
 
         slots = attach(candidates, hashed, ["phrase_id"]).select(
             *KEY, "phrase_id", "origin", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")

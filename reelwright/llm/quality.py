@@ -21,7 +21,7 @@ _BYTE_CLASSES = {
 }
 _COUNTS = (*_BYTE_CLASSES, "n_words", "n_distinct_words", "n_repeat_words", "n_lines", "n_dup_lines")
 _REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# What the learned rules may test, as numerator and denominator. All are ratios, so none depends on a text's length alone.
+# What the learned rules may test, as numerator and denominator. A text's length as such is not among them.
 _STATISTICS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
@@ -35,9 +35,11 @@ _STATISTICS = {
 }
 _WINDOW_WORDS = 5
 
+DEFAULT_SAMPLE = SampleSize(texts=40_000, total_bytes=512 << 20)
+
 
 def learn_quality_rules(
-    docs: DataFrame, labels: DataFrame, *, sample: SampleSize = SampleSize(40_000, 512 << 20), min_precision: float = 0.9
+    docs: DataFrame, labels: DataFrame, *, sample: SampleSize = DEFAULT_SAMPLE, min_precision: float = 0.9
 ) -> DecisionList:
     """Learn rules that match the documents whose ``quality`` in ``labels`` is 0 rather than 1.
 

@@ -1,7 +1,7 @@
 """Rebuild conversations from mail or forum messages whose only links are the passages that they quote.
 
-Messages have an integer ``message_id``, a ``sent_at`` of any ordered type, a ``role`` and a ``text``. A line is quoted as
-many levels deep as it has leading ``>`` marks.
+Messages have an integer ``message_id``, a ``sent_at`` of any ordered type, a ``role`` and a ``text``. A line is quoted
+as many levels deep as it has leading ``>`` marks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,16 +23,16 @@ def link_quotations(messages: DataFrame, *, min_chars: int = 12) -> DataFrame:
 
     The passages of a text are its sentences of at least ``min_chars`` letters and digits, and the text as a whole. Only
     their letters and digits count, in lower case, so a quote may be trimmed or wrapped anew. A quoted passage points to
-    the latest earlier message that has it in its own words, with a weight of its length over the number of such messages.
-    The parent is the heaviest target of the shallowest level that has one, and the latest on a tie.
+    the latest earlier message that has it in its own words, with a weight of its length over the number of such
+    messages. The parent is the heaviest target of the shallowest level that has one, and the latest on a tie.
 
     Returns per message: ``conversation_id`` (the id of the first message), ``turn`` (from 0, in order of sending, which
-    puts every reply after its parent), ``message_id``, ``parent_id``, ``depth``, ``role``, and ``text`` without quotes and
-    the lines that introduce them. ``thread`` numbers the conversations and is unique even where ids are not.
+    puts every reply after its parent), ``message_id``, ``parent_id``, ``depth``, ``role``, and ``text`` without quotes
+    and the lines that introduce them. ``thread`` numbers the conversations and is unique even where ids are not.
 
     A message that quotes nothing known begins a conversation. A null text is empty, a null time comes last, and equal
-    times are ordered by id. Null ids and roles stay null. Repeated rows count once, while different messages may share an
-    id. An empty table gives an empty table. Other columns are ignored.
+    times are ordered by id. Null ids and roles stay null. Repeated rows count once, while different messages may share
+    an id. An empty table gives an empty table. Other columns are ignored.
     """
     distinct = messages.select("message_id", "sent_at", "role", whole_text().alias("text")).distinct()
     in_order = distinct.orderBy(*map(F.asc_nulls_last, ("sent_at", "message_id")), F.xxhash64("role", "text"))
@@ -106,7 +106,9 @@ def _passages(numbered: DataFrame, min_chars: int) -> DataFrame:
     sentences = F.transform(F.split(_level_text(F.col("lines"), F.col("level")), _PASSAGE_BREAK), normalised)
 
     def long_ones_and_whole(parts: Column) -> Column:
-        return F.array_union(F.filter(parts, lambda part: F.length(part) >= min_chars), F.array(F.array_join(parts, "")))
+        return F.array_union(
+            F.filter(parts, lambda part: F.length(part) >= min_chars), F.array(F.array_join(parts, ""))
+        )
 
     passages = levels.withColumn("passage", F.explode(let(sentences, long_ones_and_whole)))
     return passages.where(F.col("passage") != "").select(

@@ -131,7 +131,9 @@ def _fix_next_position(entries: DataFrame, latest: int) -> DataFrame:
     """Enter each fingerprint once for every position that could be the next one it shares with a neighbour."""
     branched = entries.withColumn("last", F.explode(F.sequence(F.col("last") + 1, F.lit(latest))))
     mask = F.expr("mask | shiftleft(255L, 8 * last)")
-    return branched.select("fingerprint", "last", mask.alias("mask"), mask.bitwiseAND(F.col("fingerprint")).alias("agreed"))
+    return branched.select(
+        "fingerprint", "last", mask.alias("mask"), mask.bitwiseAND(F.col("fingerprint")).alias("agreed")
+    )
 
 
 def _link_cells(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,12 @@
 """Simple-8b, a word-aligned code for integers, vectorised over many blocks at once.
 
 The top four bits of a little-endian 64-bit word select how its other 60 bits are divided; the first value lies in the
-lowest bits. Selector 1 is a run of zeros. Selector 0 is an escape: it stands for the next value of a separate list, which
-holds whatever is negative or wider than 60 bits. No word spans two blocks, so decoding can begin at any block's offset.
+lowest bits. Selector 1 is a run of zeros. Selector 0 is an escape: it stands for the next value of a separate list,
+which holds whatever is negative or wider than 60 bits. No word spans two blocks, so decoding can begin at any block's
+offset.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,9 +46,8 @@ def encode(values: np.ndarray, block_bounds: np.ndarray) -> Coded:
     for chosen, slots, bits in _layouts(selectors):
         words[chosen] |= np.bitwise_or.reduce(values[firsts[chosen] + slots].astype(np.uint64) << _shifts(slots, bits))
     escaped = firsts[selectors == _ESCAPE]
-    return Coded(
-        words, np.searchsorted(firsts, block_bounds), values[escaped].astype("<i8"), np.searchsorted(escaped, block_bounds)
-    )
+    word_offsets, escape_offsets = np.searchsorted(firsts, block_bounds), np.searchsorted(escaped, block_bounds)
+    return Coded(words, word_offsets, values[escaped].astype("<i8"), escape_offsets)
 
 
 def decode(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
@@ -88,13 +89,12 @@ def _densest_selectors(values: np.ndarray, block_bounds: np.ndarray) -> np.ndarr
     return (len(_COUNTS) - selectors) % len(_COUNTS)
 
 
-def _layouts(selectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
+def _layouts(selectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """For each selector in use but the escape: its words, a column of its slot numbers, and the bits of a slot."""
-    used = [selector for selector in np.flatnonzero(np.bincount(selectors)) if selector != _ESCAPE]
-    return [
-        (np.flatnonzero(selectors == selector), np.arange(_COUNTS[selector])[:, None], _PAYLOAD_BITS // _COUNTS[selector])
-        for selector in map(int, used)
-    ]
+    for selector in np.flatnonzero(np.bincount(selectors)).tolist():
+        if selector != _ESCAPE:
+            count = _COUNTS[selector]
+            yield np.flatnonzero(selectors == selector), np.arange(count)[:, None], _PAYLOAD_BITS // count
 
 
 def _shifts(slots: np.ndarray, bits: int) -> np.ndarray:

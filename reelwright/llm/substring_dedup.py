@@ -5,9 +5,9 @@ shards and sorts all suffixes of each. Equal windows are then neighbours, which
 
 Repeats across shards show when the shards' sorted suffixes are merged. Merging all of them would move a window for
 every byte of the corpus, so the merge is divided by *anchor*: the smallest hash among a window's substrings of a third
-of its length. Equal windows have the same anchor, so one whose anchor occurs nowhere else needs no merging. Neighbouring
-windows mostly have the same anchor too, and travel together as one *run*: their stretch of text and their sorted order.
-Hashes only decide where a window goes. Whether two windows are equal is always decided by their bytes.
+of its length. Equal windows have the same anchor, so one whose anchor occurs nowhere else needs no merging.
+Neighbouring windows mostly have the same anchor too, and travel together as one *run*: their stretch of text and their
+sorted order. Hashes only decide where a window goes. Whether two windows are equal is always decided by their bytes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -96,7 +96,9 @@ def _merge_across_shards(runs: DataFrame, min_bytes: int) -> DataFrame:
     matches = materialize(by_bucket.mapInArrow(partial(_match_runs, min_bytes), _MATCHES))
     places = SkewedJoin(runs.select(*KEY, "start", *_RUN_ID), _RUN_ID, sizes=matches).salted(matches)
     start = F.col("start")
-    return places.select(*KEY, (start + F.col("first")).alias("start"), (start + F.col("last") + min_bytes).alias("end"))
+    return places.select(
+        *KEY, (start + F.col("first")).alias("start"), (start + F.col("last") + min_bytes).alias("end")
+    )
 
 
 def _cut(found: Column) -> dict[str, Column]:
@@ -151,7 +153,8 @@ class _Sharding:
             edges = np.unique(np.clip(bounds - origin, 0, len(part)))
             lengths = np.diff(edges)
             too_late = np.minimum(lengths, self.window - 1)
-            starts_window = np.tile([True, False], len(lengths)).repeat(np.stack([lengths - too_late, too_late], 1).ravel())
+            alternating = np.stack([lengths - too_late, too_late], axis=1).ravel()
+            starts_window = np.tile([True, False], len(lengths)).repeat(alternating)
             if starts_window.any():
                 yield _Shard(batch, bounds, origin, part, starts_window)
 
@@ -184,7 +187,7 @@ class _Sharding:
                 yield self._sorted_runs(shard, rank, is_first, wanted)
 
     def _equal_windows(self, shard: _Shard, order: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the windows that occur twice in the shard, and a mask with one position per distinct window."""
+        """The positions of windows that the shard has twice, and a mask with one position per distinct window."""
         continues = common_prefixes(shard.data, order, rank) >= self.window
         involved = np.zeros(len(order), bool)
         involved[rank[continues]] = involved[rank[continues] - 1] = True

@@ -69,7 +69,7 @@ class Training:
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """A softmax over two classes on the mean of a text's subword embeddings. Buckets that are not listed embed as zero."""
+    """A softmax over two classes on the mean of a text's subword embeddings. Unlisted buckets embed as zero."""
 
     subwords: Subwords
     buckets: np.ndarray
@@ -131,7 +131,7 @@ class SubwordClassifier:
 
 
 def _evidence(texts: Sequence[str], labels: np.ndarray, subwords: Subwords, min_evidence: float) -> np.ndarray:
-    """Per bucket, a cautious estimate of how unevenly the texts of the two classes contain it; 0 if that may be chance."""
+    """Per bucket, a cautious estimate of how unevenly the two classes contain it; 0 if that may be chance."""
     holders = np.zeros((2, 1 << subwords.hash_bits), np.int32)
     for rows, text, bucket in subwords.bags(texts):
         text, bucket, _ = _distinct(text, bucket)

@@ -1,6 +1,6 @@
 """Store a tokenised corpus compactly, as Simple-8b words in the order of the document ids, and read it back.
 
-A corpus is a folder with two Parquet tables, so that any file system of Spark's can hold it and failed tasks leave nothing:
+A corpus is a folder with two Parquet tables, so any file system can hold it and failed tasks leave nothing:
 
 * ``documents``, one file per ``shard``. A row has ``doc_id``, the document's ``offset`` among the ids of its shard,
   ``n_tokens``, its Simple-8b ``words`` and ``escapes``, and ``block_offsets``: the word at which each block of
@@ -32,8 +32,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
     """Encode every whole text, append the end id and write the corpus to ``folder``, which must not hold one yet.
 
     There is one shard per shuffle partition. A null or empty text is just the end id. Every row is written, repeated or
-    not: null ids come last, and equal ids are ordered by a hash of the text. An empty table gives an empty corpus. Other
-    columns are ignored.
+    not: null ids come last, and equal ids are ordered by a hash of the text. An empty table gives an empty corpus.
+    Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = texts.orderBy(*key_columns())
@@ -47,7 +47,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document: ``doc_id``, its ``start`` in the corpus, ``n_tokens``, and ``ids`` as little-endian uint32."""
+    """Per document: ``doc_id``, its ``start`` in the corpus, ``n_tokens``, and ``ids`` as little-endian uint32."""
     return _located(spark, folder).drop("block_offsets").mapInArrow(_decode_documents, _DECODED)
 
 
@@ -105,7 +105,9 @@ def _decode_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             bounds = bounds_of(part["n_tokens"].to_numpy())
             if len(ids) != bounds[-1]:
                 raise ValueError(f"damaged token file: {len(ids)} ids where {bounds[-1]} were written")
-            yield part.select(["doc_id", "start", "n_tokens"]).append_column("ids", binary_array(ids.astype(ID_TYPE), bounds))
+            yield part.select(["doc_id", "start", "n_tokens"]).append_column(
+                "ids", binary_array(ids.astype(ID_TYPE), bounds)
+            )
 
 
 def _decode_range(start: int, stop: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

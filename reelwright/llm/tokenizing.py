@@ -76,7 +76,7 @@ class Encoder:
             yield rows, word_ids[ranges(starts[numbers], counts)], bounds_of(counts)[first]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call, as one text wherever they would be cut apart again, and divide the ids by size."""
+        """Encode many words per call, joined wherever they would be cut apart again, and divide the ids by size."""
         data, bounds = flatten(words)
         apart = ~_may_cut(data)[bounds]
         apart[::_WORDS_AT_ONCE] = True

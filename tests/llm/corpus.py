@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " ", "\n", "\t\r\n\v\f", "\0", "É", "İ ẞ Σ", "a b c　", "🎬 " * 12, "one", "One  TWO\n"]
+ODD_TEXTS = [
+    None, "", " ", "\n", "\t\r\n\v\f", "\0", "É", "İ ẞ Σ", "a\u00a0b\u2028c\u3000", "🎬 " * 12, "one", "One  TWO\n"
+]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -22,7 +24,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def with_odd_rows(texts: list[str]) -> list[tuple[int | None, str | None]]:
     """The texts numbered from 0, then odd texts, a repeated row, a reused id, null ids and extreme ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
-    return [*rows, rows[0], (1, texts[2] + " again"), (None, texts[3]), (None, None), (-(2**40), texts[4]), (2**40, "end")]
+    return [
+        *rows, rows[0], (1, texts[2] + " again"), (None, texts[3]), (None, None), (-(2**40), texts[4]), (2**40, "end")
+    ]
 
 
 def prose(draw: random.Random, words: int) -> str:

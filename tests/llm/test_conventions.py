@@ -1,4 +1,4 @@
-"""What holds for every operator: empty tables, columns with clashing names, lost tasks, and no Python where promised."""
+"""What holds for every operator: empty tables, clashing column names, lost tasks, and no Python where promised."""
 
 import random
 from collections.abc import Callable
@@ -23,8 +23,9 @@ from reelwright.sources.scratch import new_folder
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
 
-CLASHING = """_doc_key _text_key _found _value _row _salt doc_key text_key count position start end first label size number
-    ids line term kind value fingerprint kept score spans statistics n_words n_lines hits stretches a.b""".split()
+CLASHING = """_doc_key _text_key _found _value _row _salt doc_key text_key count position start end first label
+    size number ids line term kind value fingerprint kept score spans statistics n_words n_lines hits stretches
+    a.b""".split()
 TEXTS = [f"{prose(random.Random(no), 60)}\nWrite to made.up@example.org" for no in range(4)]
 ROWS = list(enumerate([*TEXTS, TEXTS[1], None]))
 

@@ -21,14 +21,18 @@ def benchmark(spark, items):
 def leaky():
     draw = random.Random(5)
     items = [(no, prose(draw, 25)) for no in (2, 10, 11)]
-    items += [(3, items[0][1]), (10, "Short Item"), (4, "so " * 12), (5, None), (6, "?!"), (None, "end"), (7, "never seen")]
+    items += [
+        (3, items[0][1]), (10, "Short Item"), (4, "so " * 12), (5, None), (6, "?!"), (None, "end"), (7, "never seen")
+    ]
     texts = []
     for _ in range(50):
         words = draw.choice(items[:3])[1].split()[draw.randrange(12) :][: draw.choice([9, 10, 11, 25])]
         if draw.random() < 0.3:
             words.insert(5, "inserted")
         texts.append(f"{prose(draw, 20)} {draw.choice([' ', '_', ', ', '.\n']).join(words)} {prose(draw, 20)}")
-    return with_odd_rows([*texts, "a SHORT-item", "so " * 30, "so " * 9, " ".join(text for _, text in items[:3])]), items
+    return with_odd_rows(
+        [*texts, "a SHORT-item", "so " * 30, "so " * 9, " ".join(text for _, text in items[:3])]
+    ), items
 
 
 @pytest.mark.parametrize("slop", [0, 1])

@@ -11,7 +11,9 @@ from tests.support import assert_rows
 
 
 def test_the_first_document_keeps_every_occurrence_and_short_lines_stay(spark):
-    rows = [(5, "Accept cookies\nHome\nmine alone"), (2, " ACCEPT COOKIES\r\nHome\naccept cookies"), (9, "accept cookies")]
+    rows = [
+        (5, "Accept cookies\nHome\nmine alone"), (2, " ACCEPT COOKIES\r\nHome\naccept cookies"), (9, "accept cookies")
+    ]
     assert_rows(
         drop_shared_lines(documents(spark, rows)), [(5, "Home\nmine alone", 3, 1), (*rows[1], 3, 0), (9, "", 1, 1)]
     )
@@ -20,7 +22,7 @@ def test_the_first_document_keeps_every_occurrence_and_short_lines_stay(spark):
 @pytest.mark.parametrize("options", [{}, {"min_documents": 9, "min_chars": 0, "keep_first": False}])
 def test_any_corpus_agrees_with_a_direct_count(spark, any_scale, options):
     draw = random.Random(1)
-    stock = ["123456789", "1234567890", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "🎬" * 9, " 1234567890", "\v1234567890\f", ""]
+    stock = ["123456789", "1234567890", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "🎬" * 9, "\u00a01234567890", "\v1234567890\f", ""]
     stock += [prose(draw, 5) for _ in range(30)]
     texts = ["\n".join(draw.choice([str, str.upper])(line) for line in draw.choices(stock, k=6)) for _ in range(60)]
     rows = with_odd_rows(texts)

@@ -62,12 +62,16 @@ def test_a_plan_for_billions_of_pieces_is_small_and_tight(sizes):
 @pytest.mark.parametrize("window", [2048, 300])
 def test_pieces_cover_their_documents_and_fill_their_sequences(spark, any_scale, vocabulary, plain_ids, window):
     draw = random.Random(8)
-    rows = with_odd_rows([*(prose(draw, draw.choice([450, draw.randrange(900)])) for _ in range(250)), prose(draw, 60_000)])
+    rows = with_odd_rows(
+        [*(prose(draw, draw.choice([450, draw.randrange(900)])) for _ in range(250)), prose(draw, 60_000)]
+    )
     pieces = assign_pieces(documents(spark, rows), vocabulary, window=window, max_gap=window // 128)
     located = with_offsets(pieces).collect()
 
     tokens = [(piece, at, token) for piece in located for at, token in enumerate(id_list(piece.ids), piece.start)]
-    expected = Counter((no, len(ids), *token) for no, text in rows for ids in [plain_ids(text)] for token in enumerate(ids))
+    expected = Counter(
+        (no, len(ids), *token) for no, text in rows for ids in [plain_ids(text)] for token in enumerate(ids)
+    )
     assert Counter((*piece[:2], at, token) for piece, at, token in tokens) == expected
     in_sequence = defaultdict(list)
     for piece in sorted(located, key=lambda piece: piece.offset):

@@ -39,7 +39,9 @@ def found_base(spark, rows):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     draw = random.Random(13)
-    parts = ["kim@example.org", "a@b.c", "192.0.2.1", "1.2.3.256", "0001.02.3.4", "4111 1111 1111 1111", "4111111111111112"]
+    parts = [
+        "kim@example.org", "a@b.c", "192.0.2.1", "1.2.3.256", "0001.02.3.4", "4111 1111 1111 1111", "4111111111111112"
+    ]
     parts += ["+1 (212) 555-0147", "+49 30", *"@.-_+%() \n07a🎬é٣", " and ", ", "]
     rows = with_odd_rows(["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(600)])
     assert_rows(found_base(spark, rows), [(doc_id, base_spans(text)) for doc_id, text in rows])

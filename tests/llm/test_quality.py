@@ -17,7 +17,9 @@ REPORT = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repe
 
 def test_the_counts_agree_with_plain_counting(spark):
     draw = random.Random(9)
-    texts = ["".join(draw.choices(["a ", "é ", "#\n", "<🎬> ", " \n", "A\r\n"], k=draw.randrange(90))) for _ in range(80)]
+    texts = [
+        "".join(draw.choices(["a ", "é ", "#\n", "<🎬> ", " \n", "A\r\n"], k=draw.randrange(90))) for _ in range(80)
+    ]
     at_the_limit = "1 2 3 4 5 1 2 3 4 5 " + " ".join(f"w{no}" for no in range(40))
     texts += [at_the_limit, at_the_limit.removesuffix(" w39"), "a " * 5, "a " * 6, prose(draw, 150_000) + " x" * 9]
     rows = with_odd_rows(texts)
@@ -47,7 +49,9 @@ def test_planted_conjunctions_are_recovered_from_noisy_labels():
     examples = np.rec.fromarrays(draw.random((4, 9000)), names=["a", "b", "c", "noise"])
     truth = (examples.a > 0.85) | ((examples.b < 0.3) & (examples.c > 0.6))
     rules = learn_decision_list(examples[:6000], (truth ^ (draw.random(9000) < 0.02))[:6000]).rules
-    assert sorted(sorted({condition.statistic for condition in rule.conditions}) for rule in rules) == [["a"], ["b", "c"]]
+    assert sorted(
+        sorted({condition.statistic for condition in rule.conditions}) for rule in rules
+    ) == [["a"], ["b", "c"]]
     matches = [np.all([condition.holds(examples) for condition in rule.conditions], axis=0) for rule in rules]
     assert (np.any(matches, axis=0) == truth)[6000:].mean() > 0.99
 

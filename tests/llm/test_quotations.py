@@ -21,7 +21,12 @@ def test_a_thread_with_nested_trimmed_and_rewrapped_quotes(spark):
     rows = [
         (30, 1, "user", question),
         (20, 2, "assistant", "On Monday, Kim wrote:\n> WHICH lens suits\r\n> night scenes?\n\nTry a fast prime lens."),
-        (10, 4, "user", "Thanks a lot!\n\nSam wrote:\n\n> Kim wrote:\n> > Which lens suits night scenes?\n> Try a fast prime lens."),
+        (
+            10,
+            4,
+            "user",
+            "Thanks a lot!\n\nSam wrote:\n\n> Kim wrote:\n> > Which lens suits night scenes?\n> Try a fast prime lens.",
+        ),
         (40, 3, None, "First this.\n>Mine is too slow for them.\nI wrote:\nthen that."),
         (50, 5, "user", ">> Try a fast prime lens.\n> A reply that the archive lacks.\nAgreed."),
         (60, 6, "user", "> Nobody here said this sentence.\nIs 3 > 2?"),
@@ -52,7 +57,7 @@ def test_random_reply_trees_are_recovered_despite_a_stock_phrase(spark, any_scal
     ids, sent, expected = draw.sample(range(10_000), 120), [], []
     for no, message_id in enumerate(ids):
         parent = no - 1 if 0 < no < 20 else draw.randrange(no) if no and draw.random() < 0.8 else None
-        own = f"{prose(draw, 8)}. Sent from my portable typewriter, so please excuse my brevity and all my typing errors."
+        own = f"{prose(draw, 8)}. Sent from my portable typewriter, so please excuse my brevity and my typing errors."
         quote = "" if parent is None else textwrap.indent(sent[parent][3], "> ")
         sent.append((message_id, no, "user", "\n".join(draw.sample([quote, own], 2))))
         first = message_id if parent is None else expected[parent][0]

@@ -25,7 +25,9 @@ def assert_exact(spark, rows, min_bytes=200, **options):
 
 
 @examples(max_examples=300, deadline=None, database=None)
-@given(st.one_of(st.binary(min_size=1), st.lists(st.sampled_from(b"\0a\xff"), min_size=1).map(bytes)), st.integers(1, 9))
+@given(
+    st.one_of(st.binary(min_size=1), st.lists(st.sampled_from(b"\0a\xff"), min_size=1).map(bytes)), st.integers(1, 9)
+)
 def test_suffixes_and_common_prefixes_agree_with_sorting(unit, repeats):
     text = (unit * repeats + b"a") * repeats
     data = np.frombuffer(text, np.uint8)
@@ -54,14 +56,16 @@ def test_a_repeat_needs_all_its_bytes_inside_each_document(spark):
 
 def test_a_cut_through_a_character_leaves_exact_bytes_and_valid_text(spark):
     cleaned = remove_repeated_substrings(documents(spark, [(1, "abcé"), (2, "abcè")]), min_bytes=4)
-    assert_rows(cleaned.select("text", "kept"), [("�", b"\xa9"), ("�", b"\xa8")])
+    assert_rows(cleaned.select("text", "kept"), [("\ufffd", b"\xa9"), ("\ufffd", b"\xa8")])
 
 
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 700, "bucket_windows": 150}], ids=["default", "tiny shards"])
 def test_planted_repeats_are_removed_exactly(spark, any_scale, options):
     draw = random.Random(2)
     passages = [prose(draw, words) for words in (15, 34, 36, 60, 150)]
-    texts = [prose(draw, draw.randrange(80)) + draw.choice(passages) + prose(draw, draw.randrange(80)) for _ in range(70)]
+    texts = [
+        prose(draw, draw.randrange(80)) + draw.choice(passages) + prose(draw, draw.randrange(80)) for _ in range(70)
+    ]
     texts += [texts[0]] * 30 + ["a" * 200, "b" * 201, "ha " * 500, "\0" * 450, prose(draw, 50) * 2]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_exact(spark, with_odd_rows(texts), **options)

@@ -20,7 +20,7 @@ from reelwright.llm.tokenizing import Encoder, Vocabulary
 from tests.llm.corpus import documents, id_list, prose, with_odd_rows
 from tests.support import assert_rows
 
-FRAGMENTS = [*" \n\t\r\x1c\x85    　a1é€.'\0🎬", "  ", " the", "'s", "'ll", "<|endoftext|>", "語"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u3000a1é€.'\0🎬", "  ", " the", "'s", "'ll", "<|endoftext|>", "語"]
 RUNS = st.tuples(st.integers(0, 63), st.integers(1, 130)).flatmap(
     lambda run: st.lists(st.integers(-(run[0] == 63), 2 ** run[0] - 1), min_size=run[1], max_size=run[1])
 )

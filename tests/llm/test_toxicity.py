@@ -21,7 +21,9 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(10)
-    texts = [f"{prose(draw, 30)} {draw.choice(['blockhead', 'nincompoop']) if no % 5 == 0 else ''}" for no in range(500)]
+    texts = [
+        f"{prose(draw, 30)} {draw.choice(['blockhead', 'nincompoop']) if no % 5 == 0 else ''}" for no in range(500)
+    ]
     labels = labelled(spark, [(no, int(no % 5 == 0)) for no in range(500)])
     return train_toxicity_model(documents(spark, enumerate(texts)), labels)
 
@@ -34,7 +36,9 @@ def test_a_bag_holds_each_word_and_its_ngrams_whatever_surrounds_it():
 
 def test_unseen_misspellings_share_the_vectors_of_the_right_spelling(model):
     setting = prose(random.Random(11), 12)
-    scores = model.probabilities([f"{setting} {word}" for word in ("BLOCKHEADS", "blokhead", "nincompo0p", "sunshine", "")])
+    scores = model.probabilities(
+        [f"{setting} {word}" for word in ("BLOCKHEADS", "blokhead", "nincompo0p", "sunshine", "")]
+    )
     assert (scores >= 0.5).tolist() == [True, True, True, False, False]
 
 
@@ -53,8 +57,12 @@ def test_examples_that_teach_nothing_give_a_constant(labels, score):
 
 
 def test_copies_count_once_and_unclear_labels_not_at_all(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, None), (6, "c"), (None, "d"), (7, "e")])
-    labels = labelled(spark, [(1, 1), (2, 1), (3, 0), (4, 1), (5, 0), (5, 0), (5, 1), (6, None), (None, 1), (7, 2), (8, 1)])
+    docs = documents(
+        spark, [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, None), (6, "c"), (None, "d"), (7, "e")]
+    )
+    labels = labelled(
+        spark, [(1, 1), (2, 1), (3, 0), (4, 1), (5, 0), (5, 0), (5, 1), (6, None), (None, 1), (7, 2), (8, 1)]
+    )
     assert_rows(labelled_sample(docs, labels, "toxic", SampleSize(99, 999)).drop("text_key"), [("a", 1), ("", 0)])
 
 
@@ -70,7 +78,9 @@ def test_the_sample_keeps_its_bounds_and_the_rare_label(spark, size):
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     larger = sample_dir.replace("sf0.01", "sf0.1")
-    scored = queries.toxicity_scores(spark, larger).where("held_out").join(read_table(spark, larger, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, larger).where("held_out").join(
+        read_table(spark, larger, "labels"), "doc_id"
+    )
     table = scored.toPandas()
     toxic, clean = (table.score[table.toxic == label].to_numpy() for label in (1, 0))
     assert (toxic >= 0.5).mean() >= 0.9 and (clean >= 0.5).mean() <= 0.01 and (toxic[:, None] > clean).mean() >= 0.95
