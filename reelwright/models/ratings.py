@@ -1,17 +1,12 @@
 """Separate each genre's effect on ratings from that of the genres it tends to come with."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import tidy_items
+from reelwright.operators.least_squares import INTERCEPT, fit_indicators
 from reelwright.plans.cleaning import eligible_movies
 from reelwright.rules import DEFAULT_RULES, Rules
-from reelwright.sources.scratch import store
-
-# The model has one coefficient per genre and is held in memory.
-_MAX_GENRES = 1_000_000
 
 
 def genre_effects(movies: DataFrame, penalty: float = 1.0, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -20,34 +15,14 @@ def genre_effects(movies: DataFrame, penalty: float = 1.0, rules: Rules = DEFAUL
     It minimises the summed squared error plus ``penalty`` times the summed squared effects. Movies with the same
     genres enter as one weighted row holding their mean rating, which has the same solution.
     """
-    size, label = F.col("movie_count"), F.col("label")
-    lists = store(
+    lists = (
         eligible_movies(movies, ["genres", "vote_average"], rules)
         .where(F.col("vote_average") > 0)
-        .groupBy(F.sort_array(tidy_items("genres")).alias("genres"))
-        .agg(F.count("*").alias("movie_count"), F.avg("vote_average").alias("label"))
-        .where(F.size("genres") > 0),
-        movies=F.sum(size),
-        mean=F.sum(size * label) / F.sum(size),
-        mean_square=F.sum(size * label * label) / F.sum(size),
-    )
-    members = lists.rows.withColumn("genre", F.explode("genres"))
-    genres = store(members.groupBy("genre").agg(F.sum(size).alias("movie_count")))
-    if not genres.row_count:
-        return genres.rows.withColumns({"effect": F.lit(0.0), "baseline": F.lit(0.0)})
-    if genres.row_count > _MAX_GENRES:
-        raise ValueError(f"{genres.row_count} different genres are too many to give each a coefficient")
-
-    vocabulary = sorted(row.genre for row in genres.rows.collect())
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="genres", outputCol="features")
-    # Spark ML averages the error and divides the penalty by the labels' standard deviation. This undoes both.
-    spread = max(lists.metrics["mean_square"] - lists.metrics["mean"] ** 2, 0.0) ** 0.5
-    strength = penalty * spread / lists.metrics["movies"]
-    regression = LinearRegression(
-        regParam=strength, standardization=False, weightCol="movie_count", tol=1e-14, maxIter=1000
-    )
-    model = regression.fit(vectorizer.transform(lists.rows))
-    effects = movies.sparkSession.createDataFrame(
-        zip(vocabulary, model.coefficients.toArray().tolist()), "genre string, effect double"
+        .groupBy(F.sort_array(tidy_items("genres")).alias("terms"))
+        .agg(F.count("*").alias("size"), F.avg("vote_average").alias("mean"))
+        .where(F.size("terms") > 0)
     )
-    return genres.rows.join(effects, "genre").withColumn("baseline", F.lit(model.intercept))
+    fit = fit_indicators(lists, penalty)
+    is_genre = F.col("term") != INTERCEPT
+    baseline = fit.where(~is_genre).select("coefficient").scalar()
+    return fit.where(is_genre).toDF("genre", "movie_count", "effect").withColumn("baseline", baseline)
