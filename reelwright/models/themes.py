@@ -1,43 +1,35 @@
 """Find the themes of plot overviews: groups of words that keep turning up together.
 
-Themes are the leading factors of the words' co-occurrence matrix, rotated so that each rests on few words (Rohe and
-Zeng, "Vintage factor analysis with varimax", 2023). Unlike an iterative topic model, this sums over the overviews
-once, uses all of them, needs no random start and copes with texts of a dozen words.
+Themes are the leading factors of the correlations between words, rotated so that each rests on few words (Rohe and
+Zeng, "Vintage factor analysis with varimax", 2023). Only movies with the same genres are compared, so words that meet
+because they belong to one genre make no theme.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import tidy_items
 from reelwright.functions.measures import reported, sum_or_zero
-from reelwright.models.features import most_common, with_word_vector, words
+from reelwright.models.features import words
+from reelwright.operators.dedup import top_per_group
+from reelwright.operators.factors import vector_sum, word_factors
+from reelwright.operators.joins import attach
 from reelwright.plans.cleaning import eligible_movies
 from reelwright.rules import DEFAULT_RULES, Rules
-from reelwright.sources.scratch import Stored, store
+from reelwright.sources.scratch import store
 
 # A theme word is in at least this many overviews, ...
 _FEWEST_USES = 5
-# ... in at most this share of them, which rules out function words, ...
+# ... and in at most this share of them, which rules out function words.
 _FUNCTION_WORD_SHARE = 0.2
-# ... and has at most this share of its uses in any one genre, which rules out words that only restate the genre.
-_GENRE_WORD_SHARE = 0.95
-
-_ROTATION_STEPS = 100
 _KEYWORDS = 8
 
 
-def assign_themes(
-    movies: DataFrame, themes: int = 12, vocabulary_size: int = 1500, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Eligible movies with an overview, each with its strongest ``theme`` and that theme's ``keywords``.
+def assign_themes(movies: DataFrame, themes: int = 12, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Eligible movies with an overview, each with its strongest ``theme`` and its ``keywords`` and ``strength``.
 
-    An overview without any theme word has no theme. The co-occurrence matrix has ``vocabulary_size`` squared cells,
-    whatever the number of movies.
+    The strength is about the number of words whose variance the theme explains; chance alone reaches 1 or 2. Every word
+    that qualifies counts, however many there are. An overview without any has no theme.
     """
     described = store(
         eligible_movies(movies, ["genres", "revenue", "vote_average", "overview"], rules)
@@ -45,68 +37,32 @@ def assign_themes(
         .withColumns({"genres": tidy_items("genres"), "words": words("overview")})
         .drop("overview")
     )
-    vocabulary = most_common(_theme_words(described), "word", vocabulary_size)
-    if not vocabulary:
-        return described.rows.withColumns({"theme": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")})
-
-    rows = with_word_vector(described.rows, vocabulary)
-    weights = _word_weights(_co_occurrences(rows, len(vocabulary)), themes)
-    keywords = [
-        ", ".join(vocabulary[word] for word in np.argsort(-theme)[:_KEYWORDS] if theme[word] > 0) for theme in weights.T
-    ]
-
-    @F.arrow_udf("int")
-    def strongest_theme(present: pa.Array) -> pa.Array:
-        scores = np.zeros((len(present), weights.shape[1]))
-        np.add.at(scores, present.value_parent_indices().to_numpy(), weights[present.flatten().to_numpy()])
-        return pa.array(scores.argmax(axis=1), pa.int32(), mask=scores.max(axis=1) <= 0)
-
-    themed = rows.select(*described.rows.columns, strongest_theme(F.unwrap_udt("features")["indices"]).alias("theme"))
-    return themed.withColumn("keywords", F.get(F.lit(keywords), "theme"))
-
-
-def _theme_words(described: Stored) -> DataFrame:
-    """Each ``word`` that may belong to a theme, with the ``count`` of overviews that have it."""
-    # Genre null stands for all movies.
-    labelled = described.rows.select("words", F.explode(F.array_append("genres", None)).alias("genre"))
-    uses = labelled.select("genre", F.explode("words").alias("word")).groupBy("word", "genre").count()
-    in_one_genre = F.max(F.when(F.col("genre").isNotNull(), F.col("count")).otherwise(0))
-    return (
-        uses.groupBy("word")
-        .agg(F.max("count").alias("count"), in_one_genre.alias("in_one_genre"))
-        .where(F.col("count").between(_FEWEST_USES, described.row_count * _FUNCTION_WORD_SHARE))
-        .where(F.col("in_one_genre") <= F.col("count") * _GENRE_WORD_SHARE)
+    # Each overview has the same length as a vector, so long ones do not dominate.
+    uses = described.rows.select(
+        F.col("id").alias("text"),
+        F.xxhash64(F.sort_array("genres")).alias("stratum"),
+        F.pow(F.size("words"), -0.5).alias("weight"),
+        F.explode("words").alias("word"),
     )
+    counts = uses.groupBy("word").count()
+    qualifying = store(counts.where(F.col("count").between(_FEWEST_USES, described.row_count * _FUNCTION_WORD_SHARE)))
+    loadings, strengths = word_factors(attach(uses, qualifying, ["word"]), themes)
+    if not strengths:
+        types = {"theme": "int", "keywords": "string", "strength": "double"}
+        return described.rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
-
-def _co_occurrences(rows: DataFrame, size: int) -> np.ndarray:
-    """How often each two words share an overview. An overview of n words counts 1/n, so long ones do not dominate."""
-    scaled = Normalizer(inputCol="features", outputCol="scaled").transform(rows).select("scaled")
-    together = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled), numCols=size).computeGramianMatrix().toArray()
-    return together - np.diag(together.diagonal())
-
-
-def _word_weights(together: np.ndarray, themes: int) -> np.ndarray:
-    """How much each word (row) speaks for each theme (column) rather than for the others; strongest theme first."""
-    totals = together.sum(axis=1)
-    # Adding the mean keeps a chance meeting of two rare words from becoming a theme.
-    scale = (totals + (totals.mean() or 1)) ** -0.5
-    strengths, directions = np.linalg.eigh(together * np.outer(scale, scale))
-    loadings = _varimax(directions[:, -themes:] * np.sqrt(strengths[-themes:].clip(0)))
-    loadings *= np.sign((loadings**3).sum(axis=0))
-    # A word that goes with every theme alike loads on each in proportion to this.
-    commonness = (totals * scale)[:, None]
-    loadings -= commonness * (np.linalg.pinv(commonness) @ loadings)
-    return loadings[:, np.argsort(-(loadings**2).sum(axis=0))]
+    scores = attach(uses, loadings.select("word", "vector"), ["word"]).groupBy(F.col("text").alias("id"))
+    scores = scores.agg(vector_sum("vector", len(strengths)).alias("scores")).where(F.array_max("scores") > 0)
+    strongest = scores.select("id", (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("theme"))
+    about = {"keywords": _keywords(loadings.rows, len(strengths)), "strength": strengths}
+    themed = described.rows.join(strongest, "id", "left")
+    return themed.withColumns({name: F.get(F.lit(values), "theme") for name, values in about.items()})
 
 
-def _varimax(loadings: np.ndarray) -> np.ndarray:
-    """Rotate factors so that each has a few large loadings and many near zero."""
-    rotated = loadings
-    for _ in range(_ROTATION_STEPS):
-        left, _, right = np.linalg.svd(loadings.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0)))
-        rotated = loadings @ left @ right
-    return rotated
+def _keywords(loadings: DataFrame, themes: int) -> list[str]:
+    cells = loadings.select("word", F.posexplode("vector").alias("theme", "loading")).where(F.col("loading") > 0)
+    top = top_per_group(cells, ["theme"], [F.round("loading", 9).desc(), "word"], _KEYWORDS).orderBy("place").collect()
+    return [", ".join(cell.word for cell in top if cell.theme == theme) for theme in range(themes)]
 
 
 def theme_trend(themed: DataFrame) -> DataFrame:
@@ -114,14 +70,14 @@ def theme_trend(themed: DataFrame) -> DataFrame:
 
     A theme cuts across genres where ``genre_count`` is high and the ``top_genre_share`` low.
     """
-    per_genre = themed.groupBy("theme", "keywords", "year", F.get("genres", 0).alias("genre")).agg(
+    per_genre = themed.groupBy("theme", "keywords", "strength", "year", F.get("genres", 0).alias("genre")).agg(
         F.count("*").alias("n"),
         F.sum(reported("vote_average")).alias("rating_sum"),
         F.count(reported("vote_average")).alias("rating_count"),
         F.sum("revenue").alias("revenue"),
     )
     top = F.min(F.when(F.col("genre").isNotNull(), F.struct((-F.col("n")).alias("lag"), "genre", "n")))
-    yearly = per_genre.groupBy("theme", "keywords", "year").agg(
+    yearly = per_genre.groupBy("theme", "keywords", "strength", "year").agg(
         F.sum("n").alias("movie_count"),
         F.try_divide(F.sum("rating_sum"), F.sum("rating_count")).alias("average_rating"),
         sum_or_zero("revenue").alias("total_revenue"),

@@ -32,11 +32,21 @@ def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return overviews.suggest_genres(read_table(spark, data_dir, "movie"))
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five comparable titles for each movie, by the words of their plot overviews.
+
+    One row per survivor and ``place``. ``similarity`` is the exact cosine of the two overviews' TF-IDF weights. The
+    choice of the five is approximate, and is widened until it comes close to the best on a trial.
+    """
+    return overviews.similar_plots(read_table(spark, data_dir, "movie"))
+
+
 def overview_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Story themes that cut across genres, with their volume, rating and revenue per release year.
 
     One row per ``theme`` and year of the eligible movies with an overview. ``keywords`` describe the theme, and theme
-    null holds the overviews that fit none. ``top_genre_share`` shows how closely a theme is tied to one lead genre.
+    null holds the overviews that fit none. ``top_genre_share`` shows how closely a theme is tied to one lead genre,
+    and a ``strength`` of about 2 or less that it may be chance.
     """
     return themes.theme_trend(themes.assign_themes(read_table(spark, data_dir, "movie")))
 

@@ -1,11 +1,13 @@
 """Models against held-out movies, against direct solutions, and on data with nothing to learn from."""
 
 import random
+import unicodedata
 from collections import Counter
 from datetime import date
 from math import inf
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +88,55 @@ def test_genres_are_learned_from_train_movies_only_and_regardless_of_case(spark)
     assert_rows(overviews.suggest_genres(frame(spark, rows[3:5])), [(4, "test", None), (5, "unknown", None)])
 
 
+def test_every_one_of_many_genres_can_be_predicted(spark, any_scale):
+    plots = [(no, f"the w{no}a w{no}b") for no in range(150)]
+    rows = [movie(no, genres=f"g{no}", overview=plot) for no, plot in plots]
+    rows += [movie(-1 - no, genres=None, overview=plot) for no, plot in plots]
+    suggested = overviews.suggest_genres(frame(spark, rows)).where("role = 'unknown'")
+    assert_rows(suggested.drop("role"), [(-1 - no, f"g{no}") for no, _ in plots])
+
+
+def test_similar_plots_are_exact_and_nearly_the_best(sample_movies):
+    def words_of(plot):
+        in_word = (unicodedata.category(sign).startswith(("L", "M", "Nd")) for sign in plot.lower())
+        return "".join(sign if belongs else " " for sign, belongs in zip(plot.lower(), in_word)).split()
+
+    plots = surviving_movies(sample_movies, ["overview"]).dropna().collect()
+    bags = {no: bag for no, plot in plots if (bag := Counter(words_of(plot)))}
+    counts = pd.DataFrame(bags.values(), index=bags).fillna(0)
+    weights = (counts * np.log(len(counts) / (counts > 0).sum())).to_numpy()
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = pd.DataFrame(units @ units.T - np.eye(len(units)), counts.index, counts.index)
+
+    found = overviews.similar_plots(sample_movies).toPandas().sort_values(["id", "place"])
+    assert np.allclose(found.similarity, [cosines.at[pair] for pair in zip(found.id, found.similar_id)])
+    assert found.similarity.sum() >= 0.9 * np.sort(cosines)[:, -5:].sum()
+    assert list(found.place) == [
+        place for row in cosines.loc[sorted(bags)].values for place in range(1, 6)[: (row > 1e-9).sum()]
+    ]
+    assert (found.groupby("id").similarity.diff().dropna() <= 0).all()
+
+
+def test_a_word_of_every_plot_makes_none_similar(spark):
+    plots = ["the cat", "THE CAT, the cat", "the dog", "the", None, "..."]
+    similar = overviews.similar_plots(frame(spark, [movie(no, overview=plot) for no, plot in enumerate(plots)]))
+    assert_rows(similar, [(0, 1, 1, 1.0), (1, 1, 0, 1.0)])
+
+
+def test_a_theme_of_rare_words_is_found_among_many_words_and_leaking_genres(spark):
+    draw, genres, rows = random.Random(1), ["Drama", "Comedy", "Horror", "Western"], []
+    for no in range(4000):
+        words = [f"filler{draw.randrange(1800)}" for _ in range(20)]
+        words += [
+            f"{genres[no % 4] if draw.random() < 0.8 else draw.choice(genres)}{draw.randrange(20)}" for _ in range(10)
+        ]
+        words += [f"heist{word}" for word in draw.sample(range(20), 10 if no < 40 else 0)]
+        rows.append(movie(no, genres=genres[no % 4], overview=" ".join(words)))
+    planted = themes.assign_themes(frame(spark, rows), themes=3).where("id < 40").collect()
+    assert {row.theme for row in planted} == {0} and planted[0].strength > 3
+    assert all(word.startswith("heist") for word in planted[0].keywords.split(", "))
+
+
 def test_themes_follow_the_stories_and_not_the_genres(spark):
     draw = random.Random(0)
     stories, genres = ["heist", "voyage", "revenge"], ["Drama", "Comedy", "Horror", "Western"]
@@ -137,6 +188,20 @@ def test_genre_effects_solve_the_ridge_equations(spark, lists):
     assert_rows(ratings.genre_effects(frame(spark, rows)), expected)
 
 
+def test_genre_effects_are_exact_for_thousands_of_genres(spark):
+    draw = random.Random(0)
+    scores = {f"g{no}": [draw.uniform(1, 10)] for no in range(4200)} | {
+        "big": [draw.uniform(5, 9) for _ in range(16_800)]
+    }
+    rated = enumerate((genre, score) for genre, own in scores.items() for score in own)
+    movies = frame(spark, [movie(no, genres=genre, vote_average=score) for no, (genre, score) in rated])
+    # With one genre per movie, an effect is its genre's mean surplus, shrunk by n / (n + 1).
+    shrink, means = np.array([(len(own) / (len(own) + 1), np.mean(own)) for own in scores.values()]).T
+    baseline = float(shrink @ means / shrink.sum())
+    effects = (shrink * (means - baseline)).tolist()
+    assert_rows(ratings.genre_effects(movies), zip(scores, map(len, scores.values()), effects, [baseline] * 4201))
+
+
 def test_robust_lines_reach_the_least_huber_loss(spark, any_scale):
     draw = np.random.default_rng(0)
     budgets = np.exp(draw.uniform(10, 18, 200)).astype(int)
