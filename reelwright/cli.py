@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelwright.functions.coercion import ISO_DATES
 from reelwright.jobs import ingest, publishing, updates
 from reelwright.jobs.daily import DailyLoads, dated_extracts
+from reelwright.jobs.star_schema import StarSchema
+from reelwright.jobs.withdrawal import NamedLoads
 from reelwright.operators.imputation import FILL_STRATEGIES
 from reelwright.plans.summaries import summarize
 from reelwright.queries import GROUPS, all_queries, queries_of
@@ -31,6 +34,13 @@ _STREAM_TABLES = {"movies": CurrentMovies, "genre-popularity": DailyGenrePopular
 
 _OPTIONS = {
     "--extract": {"required": True, "nargs": "+", "help": "CSV files, folders or patterns"},
+    "--dates": {
+        "nargs": "+",
+        "default": ISO_DATES,
+        "metavar": "LAYOUT",
+        "help": "the accepted layouts of release dates, such as dd/MM/yyyy (default: yyyy-MM-dd)",
+    },
+    "--load": {"required": True, "help": "the name of a load, such as its date"},
     "--landing": {"required": True, "help": "the folder that extracts are delivered to"},
     "--snapshot": {"required": True, "help": "the location of the Parquet snapshot"},
     "--updates": {"required": True, "help": "a folder of Parquet files with edits and removals"},
@@ -88,19 +98,23 @@ def _parser() -> ArgumentParser:
         for option in ("--warehouse", "--connector"):
             place.add_argument(option, **_OPTIONS[option] | {"required": False})
 
-    add_for_any_tables("run", _run, "--extract", "--snapshot", *_RULES)
+    add_for_any_tables("run", _run, "--extract", "--dates", "--snapshot", *_RULES)
     add("check-extract", _check_extract, "--extract", "--rows")
-    add_for_any_tables("ingest", _ingest, "--extract", "--snapshot")
-    add_for_any_tables("ingest-strictly", _ingest_strictly, "--extract")
+    add_for_any_tables("ingest", _ingest, "--extract", "--dates", "--snapshot")
+    add_for_any_tables("ingest-strictly", _ingest_strictly, "--extract", "--dates")
+    add("ingest-widening", _ingest_widening, "--extract", "--dates", *_WAREHOUSE)
+    add("ingest-named", _ingest_named, "--extract", "--dates", "--load", *_WAREHOUSE)
+    add("withdraw", _withdraw, "--load", *_WAREHOUSE, *_RULES)
     add_for_any_tables("load-snapshot", _load_snapshot, "--snapshot")
-    add("load-days", _load_days, "--landing", *_WAREHOUSE)
+    add("load-days", _load_days, "--landing", "--dates", *_WAREHOUSE)
     add_for_any_tables("analyze", _analyze, *_RULES)
     add("release", _release, *_WAREHOUSE, *_RULES)
     add("compact", _compact, *_WAREHOUSE)
     add("merge-snapshot", _merge_snapshot, "--snapshot", "--state", "--output")
+    add("refresh-star", _refresh_star, "--snapshot", *_WAREHOUSE)
     batch = add("apply-updates", _apply_updates, "--updates", "--state", *_WAREHOUSE, "--output")
     batch.add_argument("table", choices=_BATCH_TABLES)
-    add("follow-landing", _follow_landing, "--landing", "--state", *_WAREHOUSE, "--every")
+    add("follow-landing", _follow_landing, "--landing", "--dates", "--state", *_WAREHOUSE, "--every")
     add("follow-loads", _follow_loads, "--state", *_WAREHOUSE, *_RULES, "--every")
     stream = add("follow-updates", _follow_updates, "--updates", "--state", "--every", "--output")
     stream.add_argument("table", choices=_STREAM_TABLES)
@@ -113,7 +127,7 @@ def _parser() -> ArgumentParser:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest an extract, then publish the three summaries."""
-    publishing.ingest_and_analyze(_tables(spark, args), args.extract, args.snapshot, _rules(args))
+    publishing.ingest_and_analyze(_tables(spark, args), args.extract, args.snapshot, _rules(args), args.dates)
 
 
 def _check_extract(spark: SparkSession, args: Namespace) -> None:
@@ -127,12 +141,30 @@ def _check_extract(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Type an extract, replace the snapshot and append to the movie table."""
-    ingest.ingest_extract(_tables(spark, args), args.extract, args.snapshot)
+    ingest.ingest_extract(_tables(spark, args), args.extract, args.snapshot, args.dates)
 
 
 def _ingest_strictly(spark: SparkSession, args: Namespace) -> None:
     """Append an extract's fully readable records to the movie table, and the others to the quarantine table."""
-    ingest.ingest_strictly(_tables(spark, args), read_extract(spark, args.extract, MOVIE_COLUMNS))
+    raw = read_extract(spark, args.extract, MOVIE_COLUMNS)
+    ingest.ingest_strictly(_tables(spark, args), raw, date_layouts=args.dates)
+
+
+def _ingest_widening(spark: SparkSession, args: Namespace) -> None:
+    """Append an extract to the movie table, which gains the columns that are new in its headers."""
+    ingest.ingest_widening(_warehouse(spark, args), args.extract, args.dates)
+
+
+def _ingest_named(spark: SparkSession, args: Namespace) -> None:
+    """Append an extract to the movie table as a load that can be withdrawn by its name."""
+    NamedLoads(_warehouse(spark, args)).append(args.load, ingest.read_movies(spark, args.extract, args.dates))
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a named load back out of the movie table, and replace the three summaries."""
+    warehouse = _warehouse(spark, args)
+    NamedLoads(warehouse).withdraw(args.load)
+    publishing.analyze(warehouse, _rules(args))
 
 
 def _load_snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -142,7 +174,7 @@ def _load_snapshot(spark: SparkSession, args: Namespace) -> None:
 
 def _load_days(spark: SparkSession, args: Namespace) -> None:
     """Load each folder named like 2024-03-01 exactly once, taking up where the last run stopped."""
-    DailyLoads(_warehouse(spark, args)).run(dated_extracts(spark, args.landing))
+    DailyLoads(_warehouse(spark, args), date_layouts=args.dates).run(dated_extracts(spark, args.landing))
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
@@ -169,6 +201,11 @@ def _merge_snapshot(spark: SparkSession, args: Namespace) -> None:
     _export(table.read(), args)
 
 
+def _refresh_star(spark: SparkSession, args: Namespace) -> None:
+    """Merge a snapshot into the movie, member and link tables for dashboards, whose keys stay as they are."""
+    StarSchema(_warehouse(spark, args)).refresh(spark.read.parquet(args.snapshot))
+
+
 def _apply_updates(spark: SparkSession, args: Namespace) -> None:
     """Apply a batch of updates to a table that starts from the movie table on the first run."""
     table = _BATCH_TABLES[args.table](spark, args.state)
@@ -179,7 +216,8 @@ def _apply_updates(spark: SparkSession, args: Namespace) -> None:
 
 def _follow_landing(spark: SparkSession, args: Namespace) -> None:
     """Ingest the files that have landed since the last run, each exactly once."""
-    _run_stream(LandingIngest(_warehouse(spark, args), args.state).follow(args.landing), args)
+    job = LandingIngest(_warehouse(spark, args), args.state, date_layouts=args.dates)
+    _run_stream(job.follow(args.landing), args)
 
 
 def _follow_loads(spark: SparkSession, args: Namespace) -> None:

@@ -1,5 +1,7 @@
 """Read typed values from raw text. Every reader gives null for text that it cannot read, and none raises."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -29,12 +31,15 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
+ISO_DATES = ("yyyy-MM-dd",)
+_LAYOUT_FIELDS = {
+    "yyyy": r"\d{4}", "MM": r"\d\d", "dd": r"\d\d", "HH": r"[01]\d|2[0-3]", "mm": r"[0-5]\d", "ss": r"[0-5]\d"
+}
 # The accepted dates: the whole days that a 64-bit nanosecond timestamp can hold.
-DATE_FORMAT = "yyyy-MM-dd"
 EARLIEST_DATE = date(1677, 9, 22)
 LATEST_DATE = date(2262, 4, 11)
 
-_NUMBER = r"\A *[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|inf) *\z"
+_NUMBER = r"\A(?: *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *|[+-]?(?i:inf|infinity))\z"
 _FIXED_POINT = r"\A *[+-]?\d+(?:\.\d*)? *\z"
 
 
@@ -44,7 +49,7 @@ def is_missing(text: Column) -> Column:
 
 
 def read_double(text: Column) -> Column:
-    """An ASCII decimal with optional sign, fraction, exponent and outer spaces, or ``inf``."""
+    """An ASCII decimal with optional sign, fraction, exponent and outer spaces; or a bare, signed ``inf[inity]``."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
@@ -73,18 +78,35 @@ def read_boolean(text: Column) -> Column:
 
 
 def read_date(
-    text: Column, date_format: str = DATE_FORMAT, earliest: date = EARLIEST_DATE, latest: date = LATEST_DATE
+    text: Column, layouts: Sequence[str] = ISO_DATES, earliest: date = EARLIEST_DATE, latest: date = LATEST_DATE
 ) -> Column:
-    """A real calendar date, written exactly in ``date_format``, from ``earliest`` to ``latest``."""
-    if date_format == DATE_FORMAT:
-        # A cast is faster than a formatter, and does not pass through the session's time zone.
-        day = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
-    else:
-        day = F.try_to_date(text, date_format)
+    """A real calendar date from ``earliest`` to ``latest``, written exactly in one of the ``layouts``.
+
+    A layout has ``yyyy`` and any of ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``, with one digit per letter. Other signs,
+    and ``T`` and ``Z``, stand for themselves. A month or day that it lacks is 1, and a time of day is cut off whatever
+    the time zone. Text that two layouts read as different dates is unreadable, so their order does not matter.
+    """
+    readings = [_read_layout(text, layout) for layout in layouts]
+    day = readings[0] if len(readings) == 1 else F.when(F.least(*readings) == F.greatest(*readings), F.least(*readings))
     return F.when(day.between(earliest.isoformat(), latest.isoformat()), day)
 
 
-def read_as(text: Column, data_type: DataType, date_format: str = DATE_FORMAT) -> Column:
+def _read_layout(text: Column, layout: str) -> Column:
+    parts = re.split(f"({'|'.join(_LAYOUT_FIELDS)})", layout)
+    fields = parts[1::2]
+    if "yyyy" not in fields or len(set(fields)) < len(fields) or re.search("(?![TZ])[A-Za-z]", "".join(parts[::2])):
+        raise ValueError(f"not a date layout: {layout}")
+    pattern = "".join(f"(?:{_LAYOUT_FIELDS[part]})" if part in fields else re.escape(part) for part in parts)
+    digits = (
+        F.substring(text, layout.index(name) + 1, len(name)) if name in fields else F.lit("01")
+        for name in ("yyyy", "MM", "dd")
+    )
+    # A cast is faster than a formatter, and does not pass through the session's time zone.
+    iso = text if layout in ISO_DATES else F.concat_ws("-", *digits)
+    return F.when(text.rlike(rf"\A{pattern}\z"), iso.try_cast("date"))
+
+
+def read_as(text: Column, data_type: DataType, date_layouts: Sequence[str] = ISO_DATES) -> Column:
     """Read text with the reader that belongs to ``data_type``."""
     match data_type:
         case LongType():
@@ -94,5 +116,5 @@ def read_as(text: Column, data_type: DataType, date_format: str = DATE_FORMAT) -
         case BooleanType():
             return read_boolean(text)
         case DateType():
-            return read_date(text, date_format)
+            return read_date(text, date_layouts)
     raise TypeError(f"no reader for {data_type.simpleString()}")

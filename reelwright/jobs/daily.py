@@ -2,13 +2,14 @@
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwright.functions.coercion import ISO_DATES
 from reelwright.jobs.ingest import read_movies
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA
 from reelwright.sources import folders
@@ -29,11 +30,11 @@ def dated_extracts(spark: SparkSession, landing: str) -> dict[date, str]:
 
 
 def read_dated_movies(spark: SparkSession, extracts: Mapping[date, str]) -> DataFrame:
-    """The typed records of several extracts, each with its ``extract_date``."""
-    records = spark.createDataFrame([], _DATED_SCHEMA).limit(0)
-    for day, extract in extracts.items():
-        records = records.union(read_movies(spark, extract).select(*MOVIE_COLUMNS, F.lit(day)))
-    return records
+    """The typed records of :func:`dated_extracts`, each with its ``extract_date``, from one scan of all folders."""
+    if not extracts:
+        return spark.createDataFrame([], _DATED_SCHEMA)
+    day = F.substring_index("file_name", "/", 1).cast("date").alias("extract_date")
+    return read_movies(spark, list(extracts.values()), with_folder=True).select(*MOVIE_COLUMNS, day)
 
 
 class DailyLoads:
@@ -43,9 +44,12 @@ class DailyLoads:
     stopped in between is simply written again, which replaces what it had written.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str = "movie_by_extract_date") -> None:
+    def __init__(
+        self, warehouse: Warehouse, table: str = "movie_by_extract_date", date_layouts: Sequence[str] = ISO_DATES
+    ) -> None:
         self.warehouse = warehouse
         self.table = table
+        self.date_layouts = date_layouts
         self.ledger = f"{table}_finished"
         warehouse.ensure_table(table, _DATED_SCHEMA, partition_by=["extract_date"])
         warehouse.ensure_table(self.ledger, StructType().add("extract_date", "date").add("row_count", "long"))
@@ -57,7 +61,7 @@ class DailyLoads:
     def write(self, day: date, extract: str) -> int:
         """Store a day's records and return their number. The load does not count as done yet."""
         with short_lived(self.warehouse.spark):
-            movies = read_movies(self.warehouse.spark, extract)
+            movies = read_movies(self.warehouse.spark, extract, self.date_layouts)
             return self.warehouse.replace_partition(self.table, movies, "extract_date", day)
 
     def finish(self, day: date, row_count: int) -> None:

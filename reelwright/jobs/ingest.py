@@ -4,16 +4,24 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from reelwright.functions.coercion import is_missing, read_as
-from reelwright.operators.conform import coerce, conform, read_typed_columns, require_values, typed_fields
+from reelwright.functions.coercion import ISO_DATES, is_missing, read_as
+from reelwright.operators.conform import (
+    SchemaViolation,
+    coerce,
+    conform,
+    read_typed_columns,
+    require_values,
+    typed_fields,
+)
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE, TYPING_DEFAULTS
 from reelwright.sources import folders
-from reelwright.sources.extracts import parse_records, read_documents
+from reelwright.sources.extracts import header_names, parse_records, read_documents
 from reelwright.sources.scratch import materialize, short_lived
 from reelwright.sources.warehouse import Tables, Warehouse
 
@@ -34,29 +42,43 @@ class LoadReport:
     rows_loaded: int
 
 
-def type_movies(raw: DataFrame) -> DataFrame:
+def type_movies(raw: DataFrame, date_layouts: Sequence[str] = ISO_DATES) -> DataFrame:
     """Turn raw text fields into the declared types, with defaults for what is missing or unreadable."""
-    return coerce(raw, MOVIE_SCHEMA, TYPING_DEFAULTS)
+    return coerce(raw, MOVIE_SCHEMA, TYPING_DEFAULTS, date_layouts)
 
 
-def read_movies(spark: SparkSession, extract: str | Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
-    """The typed records of the CSV files at ``extract``, or of ``only`` some, each with its ``file_name``."""
-    records = parse_records(read_documents(spark, extract, only), MOVIE_COLUMNS)
-    return read_typed_columns(records, MOVIE_SCHEMA, TYPING_DEFAULTS)
+def read_movies(
+    spark: SparkSession,
+    extract: str | Sequence[str],
+    date_layouts: Sequence[str] = ISO_DATES,
+    with_folder: bool = False,
+) -> DataFrame:
+    """The typed records of the CSV files at ``extract``, each with its ``file_name``; see :func:`read_documents`."""
+    records = parse_records(read_documents(spark, extract, with_folder=with_folder), MOVIE_COLUMNS)
+    return read_typed_columns(records, MOVIE_SCHEMA, TYPING_DEFAULTS, date_layouts)
 
 
 def publish_snapshot(movies: DataFrame, snapshot: str) -> None:
     """Write the movies as Parquet to the snapshot's fixed location, in place of the previous snapshot.
 
-    That one is given up only once the movies have been computed. A location that holds subfolders or files of another
-    kind is refused, as it is most likely mistyped.
+    They are written once, beside it, and take its place when complete. The previous snapshot is kept under
+    ``<snapshot>.replaced``. A location that holds subfolders or files of another kind is refused, as it is most likely
+    mistyped.
     """
-    previous = folders.child_names(movies.sparkSession, snapshot)
-    for name in previous:
+    spark = movies.sparkSession
+    for name in folders.child_names(spark, snapshot):
         if not _SNAPSHOT_PART.fullmatch(name):
             raise FileExistsError(f"{snapshot} is not a snapshot: it holds {name}")
-    with short_lived(movies.sparkSession):
-        (materialize(movies) if previous else movies).write.mode("overwrite").parquet(snapshot)
+    snapshot = folders.qualified(spark, snapshot)
+    staging = folders.TemporaryFolder(spark, snapshot.rpartition("/")[0])
+    try:
+        movies.write.parquet(f"{staging.location}/snapshot")
+        if folders.exists(spark, snapshot):
+            folders.make_folder(spark, f"{snapshot}.replaced")
+            folders.rename(spark, snapshot, f"{snapshot}.replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        folders.rename(spark, f"{staging.location}/snapshot", snapshot)
+    finally:
+        staging.remove()
     logger.info("Published the snapshot at %s", snapshot)
 
 
@@ -65,21 +87,56 @@ def append_movies(tables: Tables, rows: DataFrame) -> int:
     movies = conform(rows, MOVIE_SCHEMA)
     require_values(movies, MOVIE_SCHEMA)
     tables.ensure_table(MOVIE_TABLE, MOVIE_SCHEMA)
-    if RELEASE_YEAR in tables.read(MOVIE_TABLE).columns:
-        movies = movies.withColumn(RELEASE_YEAR, F.year("release_date"))
-    return tables.append(MOVIE_TABLE, movies)
+    return tables.append(MOVIE_TABLE, _in_layout(tables, movies))
 
 
-def ingest_extract(tables: Tables, extract: str | Sequence[str], snapshot: str) -> LoadReport:
+def _in_layout(tables: Tables, movies: DataFrame) -> DataFrame:
+    is_compacted = RELEASE_YEAR in tables.read(MOVIE_TABLE).columns
+    return movies.withColumn(RELEASE_YEAR, F.year("release_date")) if is_compacted else movies
+
+
+def ingest_extract(
+    tables: Tables, extract: str | Sequence[str], snapshot: str, date_layouts: Sequence[str] = ISO_DATES
+) -> LoadReport:
     """Type a CSV extract, publish it as the Parquet snapshot and append it to the movie table.
 
     The extract is parsed once. A faulty file fails the job while the previous snapshot and the table are untouched.
     """
     with short_lived(tables.spark):
-        publish_snapshot(read_movies(tables.spark, extract).drop("file_name"), snapshot)
+        publish_snapshot(read_movies(tables.spark, extract, date_layouts).drop("file_name"), snapshot)
     return load_snapshot(tables, snapshot)
 
 
+def ingest_widening(
+    warehouse: Warehouse, extract: str | Sequence[str], date_layouts: Sequence[str] = ISO_DATES, max_new: int = 100
+) -> list[str]:
+    """Append an extract with all its columns, and return those that had to be added to the movie table, as text.
+
+    Earlier loads are not rewritten and have null there. Nothing changes if a file is faulty, if two names differ only
+    in case, or if there are over ``max_new`` new names, which suggests files without a header.
+    """
+    warehouse.ensure_table(MOVIE_TABLE, MOVIE_SCHEMA)
+    known = warehouse.read(MOVIE_TABLE).columns
+    with short_lived(warehouse.spark):
+        documents = read_documents(warehouse.spark, extract)
+        added = sorted(row.name for row in header_names(documents).where(~F.col("name").isin(known)).take(max_new + 1))
+        if len(added) > max_new:
+            raise SchemaViolation(f"the extract has over {max_new} new columns")
+        taken = [*{*known, RELEASE_YEAR}, *added]
+        if len({name.lower() for name in taken}) < len(taken):
+            raise SchemaViolation(f"one of the new columns {added} is reserved or differs from another only in case")
+
+        # Further columns can have any name, so they go by their number until they are stored.
+        further = [name for name in (*known, *added) if name not in MOVIE_COLUMNS]
+        records = parse_records(documents, [*MOVIE_COLUMNS, *further])
+        records = records.toDF("file_name", *MOVIE_COLUMNS, *(f"further_{no}" for no in range(len(further))))
+        movies = materialize(read_typed_columns(records.drop("file_name"), MOVIE_SCHEMA, TYPING_DEFAULTS, date_layouts))
+        warehouse.add_text_columns(MOVIE_TABLE, added)
+        loaded = warehouse.append(MOVIE_TABLE, _in_layout(warehouse, movies.toDF(*MOVIE_COLUMNS, *further)))
+    logger.info("Loaded %d rows into table %s, with the new columns %s", loaded, MOVIE_TABLE, added)
+    return added
+
+
 def load_snapshot(tables: Tables, snapshot: str) -> LoadReport:
     """Append a published Parquet snapshot to the movie table, holding its rows to the declared schema."""
     rows = tables.spark.read.parquet(snapshot)
@@ -93,28 +150,30 @@ def _reported(rows_read: int, rows_loaded: int) -> LoadReport:
 
 def compact_movies(warehouse: Warehouse) -> str:
     """Rewrite the movie table without exact copies and with a folder per release year; return the old table's name."""
-    distinct = warehouse.read(MOVIE_TABLE).select(*MOVIE_COLUMNS).distinct()
+    distinct = warehouse.read(MOVIE_TABLE).drop(RELEASE_YEAR).distinct()
     # Rebalancing gives a thin year one file and spreads a crowded one over several tasks.
     by_year = distinct.withColumn(RELEASE_YEAR, F.year("release_date")).hint("rebalance", RELEASE_YEAR)
     return warehouse.rewrite(MOVIE_TABLE, by_year, partition_by=[RELEASE_YEAR])
 
 
-def _is_bad(field: StructField) -> Column:
+def _is_bad(field: StructField, date_layouts: Sequence[str]) -> Column:
     text = F.col(field.name)
-    unreadable = read_as(text, field.dataType).isNull()
+    unreadable = read_as(text, field.dataType, date_layouts).isNull()
     return unreadable & ~is_missing(text) if field.nullable else unreadable
 
 
-def ingest_strictly(tables: Tables, raw: DataFrame, quarantine: str = "quarantine") -> LoadReport:
+def ingest_strictly(
+    tables: Tables, raw: DataFrame, quarantine: str = "quarantine", date_layouts: Sequence[str] = ISO_DATES
+) -> LoadReport:
     """Load the raw rows that typing can read in full, and set the others aside instead of defaulting their values.
 
     Rows with an unreadable field or without an id are appended untouched to the table ``quarantine``, with the names
     of those fields in ``bad_columns``.
     """
-    faults = (F.when(_is_bad(field), field.name) for field in typed_fields(MOVIE_SCHEMA))
+    faults = (F.when(_is_bad(field, date_layouts), field.name) for field in typed_fields(MOVIE_SCHEMA))
     checked = raw.withColumn("bad_columns", F.array_compact(F.array(*faults)))
     is_sound = F.size("bad_columns") == 0
     tables.ensure_table(quarantine, checked.schema)
     set_aside = tables.append(quarantine, checked.where(~is_sound))
-    loaded = append_movies(tables, type_movies(checked.where(is_sound)))
+    loaded = append_movies(tables, type_movies(checked.where(is_sound), date_layouts))
     return _reported(loaded + set_aside, loaded)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwright.functions.coercion import ISO_DATES
 from reelwright.jobs.ingest import LoadReport, ingest_extract
 from reelwright.plans.summaries import SUMMARY_TABLES, summarize, yearly_totals
 from reelwright.rules import DEFAULT_RULES, Rules
@@ -34,10 +35,14 @@ def read_summaries(tables: Tables) -> dict[str, DataFrame]:
 
 
 def ingest_and_analyze(
-    tables: Tables, extract: str | Sequence[str], snapshot: str, rules: Rules = DEFAULT_RULES
+    tables: Tables,
+    extract: str | Sequence[str],
+    snapshot: str,
+    rules: Rules = DEFAULT_RULES,
+    date_layouts: Sequence[str] = ISO_DATES,
 ) -> LoadReport:
     """Ingest an extract and then publish the summaries. A failure of either stage is raised and ends the run."""
-    report = ingest_extract(tables, extract, snapshot)
+    report = ingest_extract(tables, extract, snapshot, date_layouts)
     analyze(tables, rules)
     return report
 

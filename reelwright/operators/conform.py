@@ -1,13 +1,13 @@
 """Bring rows into a declared schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from reelwright.functions.coercion import DATE_FORMAT, MISSING_MARKERS, read_as, truncate_to_long
+from reelwright.functions.coercion import ISO_DATES, MISSING_MARKERS, read_as, truncate_to_long
 
 
 class SchemaViolation(ValueError):
@@ -27,7 +27,7 @@ def blank_missing(raw: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def coerce(
-    raw: DataFrame, schema: StructType, defaults: Mapping[str, Any], date_format: str = DATE_FORMAT
+    raw: DataFrame, schema: StructType, defaults: Mapping[str, Any], date_layouts: Sequence[str] = ISO_DATES
 ) -> DataFrame:
     """Read the text columns named in ``schema`` as their declared types. No row is dropped.
 
@@ -35,16 +35,16 @@ def coerce(
     the schema pass through.
     """
     text_columns = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    return read_typed_columns(blank_missing(raw, text_columns), schema, defaults, date_format)
+    return read_typed_columns(blank_missing(raw, text_columns), schema, defaults, date_layouts)
 
 
 def read_typed_columns(
-    raw: DataFrame, schema: StructType, defaults: Mapping[str, Any], date_format: str = DATE_FORMAT
+    raw: DataFrame, schema: StructType, defaults: Mapping[str, Any], date_layouts: Sequence[str] = ISO_DATES
 ) -> DataFrame:
     """Like :func:`coerce`, but leaves the columns that are declared as text exactly as they are."""
     typed = {}
     for field in typed_fields(schema):
-        value = read_as(F.col(field.name), field.dataType, date_format)
+        value = read_as(F.col(field.name), field.dataType, date_layouts)
         typed[field.name] = F.coalesce(value, F.lit(defaults[field.name])) if field.name in defaults else value
     return raw.withColumns(typed)
 

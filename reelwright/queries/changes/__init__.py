@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.jobs import updates
+from reelwright.jobs.star_schema import StarSchema
 from reelwright.plans import deliveries, history, snapshots
 from reelwright.sources.scratch import new_folder
 from reelwright.sources.tables import read_table
@@ -40,6 +41,19 @@ def upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog as movie, member and link tables, refresh them from the snapshot, and return them joined.
+
+    A ``dimension`` is one of the four list columns, and its members are numbered in alphabetical order as they first
+    appear. One row per member and movie; a member that has lost all its movies keeps its key and has one row without
+    any.
+    """
+    star = StarSchema(Warehouse.temporary(spark))
+    star.refresh(read_table(spark, data_dir, "movie"))
+    star.refresh(read_table(spark, data_dir, "movie_snapshot"))
+    return star.read().select("dimension", "member_key", "member", "id", "release_date", "revenue")
+
+
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored table of one row per movie current from weekly batches of edits and removals.
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from reelwright.jobs import ingest, publishing
 from reelwright.jobs.daily import DailyLoads, dated_extracts, read_dated_movies
+from reelwright.jobs.withdrawal import NamedLoads
 from reelwright.operators.conform import typed_fields
 from reelwright.plans.deliveries import daily_churn
 from reelwright.plans.summaries import stack_summaries
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE
 from reelwright.sources.extracts import describe_structure, read_extract
 from reelwright.sources.landing import delivered_name, land_files
-from reelwright.sources.scratch import new_folder
+from reelwright.sources.scratch import materialize, new_folder
 from reelwright.sources.tables import read_table, table_path
 from reelwright.sources.warehouse import Warehouse
 
@@ -78,6 +79,57 @@ def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(MOVIE_TABLE)
 
 
+def ingest_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``ingest_movies``, but keep release dates with a time of day, with the day first, or without day or month.
+
+    ``03/04/2020`` is 3 April, and ``2020`` is 1 January. One file may mix the layouts.
+    """
+    layouts = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "yyyy-MM", "yyyy")
+    warehouse = Warehouse.temporary(spark)
+    ingest.ingest_extract(warehouse, _landed_extract(spark, data_dir), new_folder(spark, "snapshot"), layouts)
+    return warehouse.read(MOVIE_TABLE)
+
+
+def evolve_movie_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest one day after another into a table that gains each new column that a header brings.
+
+    Returns every record with the declared columns and ``keywords``, which is null where its file had no such column.
+    """
+    warehouse = Warehouse.temporary(spark)
+    warehouse.ensure_table(MOVIE_TABLE, MOVIE_SCHEMA)
+    for extract in _landed_days(spark, data_dir).values():
+        ingest.ingest_widening(warehouse, extract)
+    movies = warehouse.read(MOVIE_TABLE)
+    keywords = F.col("keywords") if "keywords" in movies.columns else F.lit(None).cast("string")
+    return movies.select(*MOVIE_COLUMNS, keywords.alias("keywords"))
+
+
+def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each day's extract to the movie table, take the oldest back out, and show the summaries before and after.
+
+    ``moment`` is ``loaded`` or ``withdrawn``, and the other columns are those of ``analyze_genres``. A further row with
+    the ``table_name`` ``movie`` gives the table's number of rows.
+    """
+    warehouse, extracts = Warehouse.temporary(spark), _landed_days(spark, data_dir)
+    loads = NamedLoads(warehouse)
+
+    def publish(moment: str) -> DataFrame:
+        publishing.analyze(warehouse)
+        size = warehouse.read(MOVIE_TABLE).agg(
+            F.lit(MOVIE_TABLE).alias("table_name"), F.count("*").alias("movie_count")
+        )
+        published = stack_summaries(publishing.read_summaries(warehouse)).unionByName(size, allowMissingColumns=True)
+        return materialize(published.select(F.lit(moment).alias("moment"), "*"))
+
+    loads.append("initial", read_table(spark, data_dir, "movie"))
+    for day, extract in extracts.items():
+        loads.append(str(day), ingest.read_movies(spark, extract))
+    loaded = publish("loaded")
+    if extracts:
+        loads.withdraw(str(min(extracts)))
+    return loaded.union(publish("withdrawn"))
+
+
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered files into the existing movie table, publish the summaries and return them stacked.
 

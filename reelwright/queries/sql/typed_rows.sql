@@ -3,7 +3,7 @@ WITH numbers AS (
     SELECT *,
         CASE WHEN regexp_full_match(
             COLUMNS(['id', 'vote_count', 'revenue', 'runtime', 'budget', 'vote_average', 'popularity']),
-            ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|inf) *'
+            ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|[+-]?(?i:inf|infinity)'
         ) THEN trim(COLUMNS(['id', 'vote_count', 'revenue', 'runtime', 'budget', 'vote_average', 'popularity']))
         END AS "number_\0"
     FROM raw

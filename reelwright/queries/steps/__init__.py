@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, LongT
 from reelwright.functions import lists
 from reelwright.jobs import ingest, publishing
 from reelwright.operators import imputation, outliers, statistics
-from reelwright.operators.conform import conform
+from reelwright.operators.conform import conform, require_values
 from reelwright.plans import cleaning, summaries
 from reelwright.rules import DEFAULT_RULES
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, MOVIE_TABLE
@@ -53,8 +53,10 @@ def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot held to the declared columns and types."""
-    return conform(read_table(spark, data_dir, "movie_snapshot"), MOVIE_SCHEMA)
+    """The snapshot held to the declared columns and types. A null id refuses it."""
+    movies = conform(read_table(spark, data_dir, "movie_snapshot"), MOVIE_SCHEMA)
+    require_values(movies, MOVIE_SCHEMA)
+    return movies
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ _UNLESS_SET = {
 
 
 class Limit(Enum):
-    """Session settings that choose between execution strategies. None of them changes a result."""
+    """Session settings that choose between execution strategies or bound memory. None of them changes a result."""
 
     BROADCAST_ROWS = ("spark.reelwright.broadcastRows", 1_000_000)
     BROADCAST_BYTES = ("spark.reelwright.broadcastBytes", 16 << 20)
@@ -31,9 +31,8 @@ class Limit(Enum):
     COMPARED_TEXTS = ("spark.reelwright.comparedTexts", 500)
     FOLD_EVERY = ("spark.reelwright.foldEvery", 20)
     WHOLE_FILE_BYTES = ("spark.reelwright.wholeFileBytes", 32 << 20)
-    # Small, because a task gathers up to 128 chunks in memory before it spills. A prime, so that the cuts do not keep
-    # falling inside records that all span the same number of lines.
-    CHUNK_LINES = ("spark.reelwright.chunkLines", 509)
+    PIECE_BYTES = ("spark.reelwright.pieceBytes", 256 << 10)
+    RECORD_BYTES = ("spark.reelwright.recordBytes", 33 << 20)
 
     def __init__(self, key: str, default: int) -> None:
         self.key = key

@@ -8,18 +8,17 @@ Everything starts from *documents*: rows of ``file_name`` and ``csv_text``, each
 small file is one document and needs no shuffle. A large file is cut into many, so that it is parsed in parallel.
 """
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.coercion import MISSING_MARKERS
-from reelwright.functions.measures import quotient
 from reelwright.functions.planning import evaluated_once
-from reelwright.operators.joins import attach
-from reelwright.operators.ordered import SlicedWindow
 from reelwright.session import Limit
-from reelwright.sources.scratch import materialize, store
+from reelwright.sources.large_files import cut_into_documents
 
 # A quote is special only at the start of a field, and a doubled one inside stands for itself. Groups repeat
 # possessively, which keeps matching linear in time and constant in stack however long a field is.
@@ -27,7 +26,6 @@ _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _QUOTED = rf'"{_QUOTED_TEXT}"?+'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*)"
-_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]+|(?<=[^,])"|"{_QUOTED_TEXT}")*+"'
 _BYTE_ORDER_MARK = "\ufeff"
 
 # A compressed file is taken to hold this many times its size.
@@ -44,12 +42,14 @@ def parse_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record: ``file_name`` and ``columns`` as text, bound by the names in the record's own header.
 
     A column is null if the header lacks it, if the record ends before it, or if it is empty or a missing marker.
-    A record with surplus fields or an unclosed quote fails the job.
+    A record with surplus fields fails the job, and so does an unclosed quote, in a record or in the header.
     """
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+    open_header = F.raise_error(F.format_string("%s has a header with an unclosed quote", "file_name"))
+    body = F.when(_ends_unclosed(_fields(F.get("records", 0))), open_header).otherwise(_body())
     # The header is resolved in a projection of its own. Beside the explode it would be resolved for every record.
     resolved = _split_records(documents).select(
-        "file_name", F.size("header").alias("width"), places.alias("places"), _body().alias("body")
+        "file_name", F.size("header").alias("width"), places.alias("places"), body.alias("body")
     )
     # A plain explode would make Spark add a filter on the array's size, and split every document again for it.
     records = (
@@ -59,13 +59,21 @@ def parse_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
     fault = F.when(F.size("fields") > F.col("width"), "surplus fields").when(
-        F.element_at("fields", -1).rlike(rf'\A"{_QUOTED_TEXT}\z'), "an unclosed quote"
+        _ends_unclosed(F.col("fields")), "an unclosed quote"
     )
     complaint = F.raise_error(F.format_string("%s has a record with %s", "file_name", fault))
     checked = records.withColumn("fields", F.when(fault.isNull(), F.col("fields")).otherwise(complaint))
     values = F.transform("places", lambda place: _value_of(F.get("fields", place)))
     bound = checked.withColumn("values", evaluated_once(values))
-    return bound.selectExpr("file_name", *(f"values[{place}] AS `{name}`" for place, name in enumerate(columns)))
+    fields = (f"values[{place}]" for place in range(len(columns)))
+    return bound.selectExpr("file_name", *fields).toDF("file_name", *columns)
+
+
+def header_names(documents: DataFrame) -> DataFrame:
+    """Each distinct ``name`` that a header gives to a column."""
+    first_record = F.regexp_extract(_without_mark(), _RECORD, 0)
+    names = documents.select(F.explode_outer(F.transform(_fields(first_record), _unquote)).alias("name"))
+    return names.where(F.col("name") != "").distinct()
 
 
 def describe_structure(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -88,33 +96,54 @@ def describe_structure(documents: DataFrame, columns: Sequence[str]) -> DataFram
     return per_file.agg(*(F.sum(name).alias(name) for name in counts)).select(*per_document.columns)
 
 
-def read_documents(spark: SparkSession, paths: str | Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
-    """The files at ``paths`` as documents. Compressed files are recognised by their suffix.
+def read_documents(spark: SparkSession, paths: str | Sequence[str], *, with_folder: bool = False) -> DataFrame:
+    """The files at ``paths`` as documents; ``with_folder`` names each as ``folder/file``.
 
-    ``only`` narrows them down to the files with these URIs, as Spark gives them in ``_metadata.file_path``.
+    Compressed files are recognised by their suffix, and are taken to end with a line feed.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    is_wanted = F.lit(True) if only is None else F.col("_metadata.file_path").isin(list(only))
-    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_NAME), _COMPRESSION_RATIO).otherwise(1)
-    is_small = F.col("_metadata.file_size") * growth <= Limit.WHOLE_FILE_BYTES.of(spark)
-    small = spark.read.text(paths, wholetext=True).where(is_wanted & is_small)
-    documents = small.select(_file_name().alias("file_name"), F.col("value").alias("csv_text"))
-    large_lines = spark.read.text(paths, lineSep="\n").where(is_wanted & ~is_small)
-    return documents if large_lines.isEmpty() else documents.union(_cut_into_documents(large_lines))
+    name = F.substring_index("_metadata.file_path", "/", -2 if with_folder else -1)
+    # Spark reports the name as part of a URI, where unlike in a form a plus sign is not a space.
+    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    is_compressed, size = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME), F.col("_metadata.file_size")
+    is_small = size * F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1) <= Limit.WHOLE_FILE_BYTES.of(spark)
+
+    text = F.col("value")
+    text = F.when(is_compressed & ~text.endswith("\n"), F.concat(text, F.lit("\n"))).otherwise(text)
+    small = spark.read.text(paths, wholetext=True).where(is_small).select(name, text.alias("csv_text"))
+    large = spark.read.text(paths, lineSep="\n").where(~is_small)
+    if large.isEmpty():
+        return small
+    lines = large.select(
+        F.col("_metadata.file_path").alias("path"),
+        name,
+        F.when(~is_compressed, size).alias("file_size"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    return small.union(cut_into_documents(lines))
 
 
-def _file_name() -> Column:
-    # Spark reports the name as part of a URI, where unlike in a form a plus sign is not a space.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def exact_path(uri: str) -> str:
+    """The path of just the file that Spark reports under this URI, even if its name looks like a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _without_mark() -> Column:
+    return F.expr(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM csv_text)")
 
 
 def _split_records(documents: DataFrame) -> DataFrame:
     """Add each document's non-empty ``records``, the header line among them, and the names in its ``header``."""
-    records = F.regexp_extract_all(F.expr(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM csv_text)"), F.lit(_RECORD), 0)
+    records = F.regexp_extract_all(_without_mark(), F.lit(_RECORD), 0)
     header = F.coalesce(F.transform(_fields(F.get("records", 0)), _unquote), F.array())
     return documents.select("file_name", records.alias("records")).withColumn("header", header)
 
 
+def _ends_unclosed(fields: Column) -> Column:
+    return F.element_at(fields, -1).rlike(rf'\A"{_QUOTED_TEXT}\z')
+
+
 def _body() -> Column:
     return F.slice("records", 2, F.size("records"))
 
@@ -131,91 +160,3 @@ def _unquote(field: Column) -> Column:
 def _value_of(field: Column) -> Column:
     markers = [*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)]
     return F.when(~field.isin(markers), _unquote(field))
-
-
-def _cut_into_documents(text: DataFrame) -> DataFrame:
-    """Regroup the lines of large files into documents, cutting only where no quoted field is open.
-
-    The lines are numbered as they are read and stored once, so that both passes over them agree on the numbers.
-    """
-    line = F.col("value")
-    chunk_no = quotient(F.col("line_no"), F.lit(Limit.CHUNK_LINES.of(text.sparkSession)))
-    lines = materialize(
-        text.withColumn("line_no", F.monotonically_increasing_id()).select(
-            F.col("_metadata.file_path").alias("path"),
-            _file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            chunk_no.alias("chunk"),
-            "line_no",
-            line.alias("line"),
-            line.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
-            F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
-        )
-    )
-    chunks = store(_assign_documents(_sum_up_chunks(lines)))
-    headers = chunks.rows.where(F.col("header").isNotNull()).select(
-        "path", "file_name", "document", F.lit(-1).alias("block"), F.lit(-1).alias("line_no"), "header"
-    )
-    bodies = attach(lines, chunks.select("path", "block", "chunk", "document"), ["path", "block", "chunk"])
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    return (
-        bodies.select("path", "file_name", "document", "block", "line_no", "line")
-        .union(headers)
-        .groupBy("path", "file_name", "document")
-        .agg(F.concat_ws("\n", in_order["line"], F.lit("")).alias("csv_text"))
-        .select("file_name", "csv_text")
-    )
-
-
-def _sum_up_chunks(lines: DataFrame) -> DataFrame:
-    """One row per chunk of lines, with its first line that is not empty and what it does to the quoting.
-
-    A line, and so a chunk, is summed up by whether it ends inside quotes when it begins outside (``opens``) and when
-    it begins inside (``stays_open``).
-    """
-
-    def after(inside: Column, line: Column) -> Column:
-        return F.when(inside, line["stays_open"]).otherwise(line["opens"])
-
-    def ends_inside(begins_inside: bool) -> Column:
-        return F.aggregate("steps", F.lit(begins_inside), after)
-
-    step = F.when(F.col("opens") | ~F.col("stays_open"), F.struct("line_no", "opens", "stays_open"))
-    return (
-        lines.groupBy("path", "file_name", "block", "chunk")
-        .agg(
-            F.sort_array(F.collect_list(step)).alias("steps"),
-            F.min_by("line", F.when(~F.col("line").isin("", "\r"), F.col("line_no"))).alias("first_line"),
-        )
-        .withColumns({"opens": ends_inside(False), "stays_open": ends_inside(True)})
-        .drop("steps")
-    )
-
-
-def _assign_documents(chunks: DataFrame) -> DataFrame:
-    """Give each chunk its ``document``: a new one, unless the chunk begins inside a quoted field.
-
-    Where ``opens`` and ``stays_open`` agree, a chunk settles the state regardless of what came before; otherwise it
-    keeps or flips it. The state ahead of a chunk is the last settled one, flipped as often as since. A chunk that
-    starts a document also gets its file's ``header``, unless it has that line itself.
-    """
-    in_file = SlicedWindow(["path"], ["block", "chunk"])
-    opens, stays_open, block, chunk = map(F.col, ("opens", "stays_open", "block", "chunk"))
-    sliced = in_file.slice(chunks.withColumn("flips", (opens & ~stays_open).cast("int")))
-    state = (opens.cast("int") - F.col("flips_before")).alias("state")
-    marks = {
-        "settled": F.when(opens == stays_open, F.struct(block, chunk, state)),
-        "top": F.when(F.col("first_line").isNotNull(), F.struct(-block, -chunk, "first_line")),
-    }
-    marked = in_file.running_maxima(in_file.running_totals(sliced, ["flips"]).withColumns(marks), list(marks))
-
-    begins_outside = (F.coalesce("settled_before.state", F.lit(0)) + F.col("flips_before")) % 2 == 0
-    starts = materialize(marked).withColumn("start", F.when(begins_outside, F.struct(block, chunk)))
-    return in_file.running_maxima(starts, ["start"]).select(
-        "path",
-        "file_name",
-        block,
-        chunk,
-        F.coalesce("start", "start_before").alias("document"),
-        F.when(begins_outside, F.col("top_before.first_line")).alias("header"),
-    )

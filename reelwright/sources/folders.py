@@ -42,6 +42,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder a new location, which must be free."""
+    file_system, path = _locate(spark, location)
+    if exists(spark, target) or not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"could not move {location} to {target}")
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file; fail if it exists."""
     file_system, path = _locate(spark, location)

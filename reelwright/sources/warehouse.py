@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,6 +105,8 @@ class Warehouse:
         if location is None:
             location = self._folder(name)
             folders.make_folder(self.spark, location)
+        added = (StructField(column, StringType()) for column in self._added_columns(name))
+        schema = StructType([*schema, *(column for column in added if column.name not in schema.names)])
         if not partition_by and (stored := self._stored_partition(location)):
             partition_by = [stored.name]
             schema = schema if stored.name in schema.names else StructType([*schema, stored])
@@ -121,13 +124,25 @@ class Warehouse:
             raise FileNotFoundError(f"there is no table {name} in {self.location}")
         self.ensure_table(name, schema)
 
+    def add_text_columns(self, name: str, columns: Sequence[str]) -> None:
+        """Widen a table without rewriting it. A marker for each column lets later sessions know of it."""
+        for number, column in enumerate(columns, len(self._added_columns(name))):
+            self.spark.sql(f"ALTER TABLE {self.qualify(name)} ADD COLUMNS ({_identifier(column)} STRING)")
+            folders.create_marker(self.spark, f"{self.location}/_columns/{name}/{number:06}-{quote(column, safe='')}")
+
+    def _added_columns(self, name: str) -> list[str]:
+        markers = sorted(folders.child_names(self.spark, f"{self.location}/_columns/{name}"))
+        return [unquote(marker.partition("-")[2]) for marker in markers]
+
     def read(self, name: str) -> DataFrame:
         """The whole table."""
         return self.spark.table(self.qualify(name))
 
     def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows, matched to the table's columns by name, and return how many were written."""
-        counted, observation = _counted(rows.select(*self.read(name).columns))
+        """Add rows, matched to the table's columns by name, and return their number. They may lack added columns."""
+        absent = set(self._added_columns(name)) - set(rows.columns)
+        values = ("NULL" if column in absent else _identifier(column) for column in self.read(name).columns)
+        counted, observation = _counted(rows.selectExpr(*values))
         with _own_staging(rows.sparkSession):
             counted.write.insertInto(self.qualify(name))
         return observation.get["rows"]

@@ -1,13 +1,16 @@
 """Ingest CSV files as they land in a folder."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from reelwright.functions.coercion import ISO_DATES
 from reelwright.jobs.ingest import read_movies
 from reelwright.schema import MOVIE_SCHEMA
+from reelwright.sources.extracts import exact_path
 from reelwright.sources.scratch import short_lived
 from reelwright.sources.warehouse import Warehouse
 from reelwright.streaming.replay import file_stream
@@ -25,10 +28,17 @@ class LandingIngest:
     repeated after a stop replaces itself.
     """
 
-    def __init__(self, warehouse: Warehouse, checkpoint: str, table: str = "landed_movie") -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        checkpoint: str,
+        table: str = "landed_movie",
+        date_layouts: Sequence[str] = ISO_DATES,
+    ) -> None:
         self.warehouse = warehouse
         self.checkpoint = checkpoint
         self.table = table
+        self.date_layouts = date_layouts
         schema = StructType([*StructType().add("file_name", "string"), *MOVIE_SCHEMA]).add("batch_id", "long")
         warehouse.ensure_table(table, schema, partition_by=["batch_id"])
 
@@ -37,11 +47,11 @@ class LandingIngest:
         spark = self.warehouse.spark
 
         def load(files: DataFrame, batch_id: int) -> None:
-            if uris := [file.file_path for file in files.collect()]:
+            if paths := [exact_path(file.file_path) for file in files.collect()]:
                 with short_lived(spark):
-                    movies = read_movies(spark, landing, only=uris)
+                    movies = read_movies(spark, paths, self.date_layouts)
                     row_count = self.warehouse.replace_partition(self.table, movies, "batch_id", batch_id)
-                logger.info("Loaded %d rows of %d files into table %s", row_count, len(uris), self.table)
+                logger.info("Loaded %d rows of %d files into table %s", row_count, len(paths), self.table)
 
         reader = file_stream(spark).format("binaryFile").schema(_FILE_LISTING)
         new_files = reader.option("maxFilesPerTrigger", files_per_batch).load(landing).select("_metadata.file_path")

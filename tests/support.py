@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -30,7 +31,7 @@ AS_IF_LARGE = {
     Limit.HOT_KEY_ROWS.key: "3",
     Limit.COMPARED_TEXTS.key: "1",
     Limit.WHOLE_FILE_BYTES.key: "0",
-    Limit.CHUNK_LINES.key: "3",
+    Limit.PIECE_BYTES.key: "300",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -49,6 +50,23 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """What the jobs of a block read, wrote and shuffled, by Spark's task metrics. It is filled as the block ends."""
+    context, group, work = spark.sparkContext, uuid4().hex, {}
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [status.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    for name in ("inputRecords", "outputRecords", "outputBytes", "shuffleWriteRecords", "shuffleWriteBytes"):
+        work[name] = sum(getattr(stage, name)() for stage in stages)
+
+
 def arrow_table(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -120,3 +120,15 @@ def test_queries_by_name(run, stored, sample_dir, capsys):
     assert "genre_distribution" in capsys.readouterr().out
     run("describe", "dedup_movies")
     assert "most votes" in capsys.readouterr().out
+
+
+def test_named_loads_widening_and_the_star_schema(run, stored, tmp_path):
+    (tmp_path / "late.csv").write_text("id,release_date,genres,mood\n3,03/04/2020,War,grim\n")
+    run("ingest-named", "--load=early", extract="landing/*", warehouse="named")
+    run("ingest-named", "--load=late", "--dates", "yyyy", "dd/MM/yyyy", extract="late.csv", warehouse="named")
+    run("withdraw", "--load=early", warehouse="named")
+    assert_rows(stored("named/time_trend_analysis").select("year", "genre"), [(2020, "war")])
+    run("ingest-widening", extract="late.csv", warehouse="wide")
+    assert_rows(stored("wide/movie").select("release_date", "mood"), [(None, "grim")])
+    run("refresh-star", snapshot="wide/movie", warehouse="wide")
+    assert_rows(stored("wide/star_member"), [("genres", 1, "war")])

@@ -34,7 +34,8 @@ READINGS = {
     | dict.fromkeys(["9223372036854775808", "-9223372036854775809", "9.223372036854775808e18", "1e999", "inf"])
     | dict.fromkeys([None, "", " ", ".", "-", "1e", "1,200", "$5", "1 2", "0x10", "1d", "1L", "٣", "5\n", "NaN"]),
     "read_double": {"6.5": 6.5, " .5 ": 0.5, "6e0": 6.0, "-1": -1.0, "inf": inf, "-inf": -inf, "1e999": inf}
-    | dict.fromkeys([None, "", "NaN", "nan", "6,5", "7/10", "1.5f", "0x1p3"]),
+    | {"Infinity": inf, "+INF": inf, "-infinity": -inf}
+    | dict.fromkeys([None, "", " inf", "infinit", "NaN", "nan", "6,5", "7/10", "1.5f", "0x1p3"]),
     "read_boolean": {"True": True, "tRUE": True, "False": False, "FALSE": False}
     | dict.fromkeys([None, "", "0", "no", "False ", "false\n"]),
     "read_date": {"2020-02-29": date(2020, 2, 29), "1677-09-22": date(1677, 9, 22), "2262-04-11": date(2262, 4, 11)}
@@ -59,6 +60,18 @@ def test_a_day_that_the_session_time_zone_skipped_is_still_a_date(spark):
         assert_rows(skipped, [(date(2011, 12, 30),)])
 
 
+def test_dates_are_read_in_any_of_the_given_layouts(spark):
+    layouts = ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "yyyy", "yyyy-MM", "dd.MM.yyyy", "MM.dd.yyyy"]
+    readings = {"2020-01-02 23:59:59": date(2020, 1, 2), "03/04/2020": date(2020, 4, 3), "2020": date(2020, 1, 1)}
+    readings |= {"1677-10": date(1677, 10, 1), "13.01.2020": date(2020, 1, 13), "02.02.2020": date(2020, 2, 2)}
+    readings |= dict.fromkeys(["2020-01-02", "2020-01-02 24:00:00", "29/02/2021", "3/4/2020", "1677", "2020\n", None])
+    readings |= dict.fromkeys(["01.02.2020", "13x01x2020"])
+    texts = frame(spark, zip(readings), "text string")
+    assert_rows(texts.select("text", coercion.read_date(F.col("text"), layouts)), readings.items())
+    with pytest.raises(ValueError, match="not a date layout"):
+        coercion.read_date(F.col("text"), ["d MMM yyyy"])
+
+
 def test_missing_values_take_the_defaults_of_their_columns(spark):
     markers = (None, *coercion.MISSING_MARKERS)
     raw = frame(spark, [dict.fromkeys(MOVIE_COLUMNS, marker) for marker in markers], RAW_SCHEMA)
@@ -82,7 +95,7 @@ def test_text_that_only_resembles_a_marker_is_kept(spark):
 
 def test_coerce_takes_another_date_format_and_leaves_undeclared_columns(spark):
     raw = frame(spark, [("24/12/2019", "NA"), ("2019-12-24", "x")], "day string, note string")
-    typed = coerce(raw, StructType().add("day", "date"), {}, date_format="dd/MM/yyyy")
+    typed = coerce(raw, StructType().add("day", "date"), {}, date_layouts=["dd/MM/yyyy"])
     assert_rows(typed, [(date(2019, 12, 24), "NA"), (None, "x")])
 
 

@@ -4,6 +4,8 @@ import csv
 import gzip
 import io
 import random
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import given
@@ -11,9 +13,9 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from reelwright.session import Limit
-from reelwright.sources.extracts import describe_structure, parse_records, read_documents, read_extract
+from reelwright.sources.extracts import describe_structure, exact_path, parse_records, read_documents, read_extract
 from reelwright.sources.landing import delivered_name, land_files
-from tests.support import AS_IF_LARGE, assert_rows, frame, settings
+from tests.support import AS_IF_LARGE, assert_rows, frame, measured, settings
 
 COLUMNS = ["a", "b", "c"]
 
@@ -28,6 +30,15 @@ def documents(spark, files: dict[str, str]):
     return frame(spark, files.items(), "file_name string, csv_text string")
 
 
+def in_splits(split_bytes: int, batch_lines: int = 10_000) -> dict[str, str]:
+    return {
+        Limit.WHOLE_FILE_BYTES.key: "0",
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines),
+    }
+
+
 def test_the_dialect(spark, tmp_path, any_scale):
     files = {
         "quotes.csv": 'a,b,c\n1,"say ""hi"", twice\nand\r\nagain",x\n2,"3,fake,record\n4,another,one","\\"\n',
@@ -85,15 +96,15 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, rows, quoting, line_en
     assert_rows(records, [[field or None for field in row] for row in rows])
 
 
-@pytest.mark.parametrize("chunk_lines", [1, 7])
-def test_a_large_file_is_parsed_in_pieces_with_the_same_result(spark, tmp_path, chunk_lines):
-    draw = random.Random(chunk_lines)
+@pytest.mark.parametrize("batch_lines", [1, 7])
+def test_a_large_file_is_parsed_in_pieces_with_the_same_result(spark, tmp_path, batch_lines):
+    draw = random.Random(batch_lines)
     fields = ["x", "", 'in"side', '"a,b"', '"\n"', '"""\n"",\n"', '",\n\n\nplain\r\nlines\n,"']
     fields.append('"' + "long\n" * 150 + '"')
     records = (",".join([str(no), *draw.choices(fields, [9] * 7 + [1], k=2)]) for no in range(400))
     text = "\r\n".join(["a,b,c", *records])
     folder = write_files(tmp_path, {"large.csv": text})
-    split = AS_IF_LARGE | {Limit.CHUNK_LINES.key: str(chunk_lines), "spark.sql.files.maxPartitionBytes": "600"}
+    split = AS_IF_LARGE | in_splits(600, batch_lines)
     with settings(spark, split):
         pieces = read_documents(spark, folder)
     assert pieces.count() > 50
@@ -101,6 +112,76 @@ def test_a_large_file_is_parsed_in_pieces_with_the_same_result(spark, tmp_path,
     assert_rows(parse_records(pieces, COLUMNS).drop("file_name"), expected)
 
 
+def test_a_header_may_span_lines_and_splits(spark, tmp_path):
+    folder = write_files(
+        tmp_path, {"f.csv": '\n' * 90 + 'a,"' + "two\nlines" * 30 + '",c\n' + "1,x,3\n" * 1000 + "4,y,6\r"}
+    )
+    with settings(spark, in_splits(64)):
+        assert_rows(read_extract(spark, folder, ["a", "c"]).drop("file_name"), [("1", "3")] * 1000 + [("4", "6\r")])
+
+
+def test_an_unclosed_quote_in_the_header_fails_the_read(spark, tmp_path, any_scale):
+    with pytest.raises(Exception, match="bad.csv has a header with an unclosed quote"):
+        read_extract(spark, write_files(tmp_path, {"bad.csv": 'a,"b,c\n1,2,3\n'}), COLUMNS).collect()
+
+
+FIELDS = st.sampled_from(["a", "b", "c", "", "é", "\r", "\ufeff", 'x"y', '"b"', '"\n"', '"\r\n,""\n\n"', '"q"r"'])
+LINES = st.tuples(st.lists(FIELDS, min_size=3, max_size=3).map(",".join), st.sampled_from(["\n", "\r\n", "\n\r\n\n"]))
+FILES = st.tuples(
+    st.sampled_from(["", "\ufeff", "\ufeff\ufeff", "\n", "\ufeff\r\n"]),
+    st.lists(LINES.map("".join), max_size=8).map("".join),
+    st.sampled_from(["", "end", "end\r", "\r", '"\n"', '"open', '"open\nx\n', "1,2,3,4"]),
+).map("".join)
+
+
+@examples(max_examples=6, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(FILES, min_size=8, max_size=8, unique=True), split=st.integers(4, 60), batch=st.integers(1, 5))
+def test_whole_and_split_files_give_equal_rows_or_equal_errors(spark, tmp_path_factory, texts, split, batch):
+    files = {f"{no}.csv{'' if no else '.gz'}": text for no, text in enumerate(texts)}
+    folder = write_files(tmp_path_factory.mktemp("files"), files)
+    whole = read_documents(spark, folder).collect()
+    with settings(spark, in_splits(split, batch) | {Limit.PIECE_BYTES.key: "9"}):
+        pieces = read_documents(spark, folder).collect()
+
+    def outcome(parts):
+        try:
+            return sorted(
+                map(repr, parse_records(frame(spark, parts, "file_name string, csv_text string"), COLUMNS).collect())
+            )
+        except Exception as error:
+            return re.search(r"has a (record|header) with [a-z ]+", str(error))[0]
+
+    with ThreadPoolExecutor(4) as pool:
+        both = [
+            pool.map(outcome, [[row for row in rows if row[0] == name] for name in files]) for rows in (whole, pieces)
+        ]
+        assert list(both[0]) == list(both[1])
+
+
+def test_a_large_file_is_neither_shuffled_nor_stored(spark, tmp_path):
+    draw = random.Random(0)
+    text = "a,b,c\n" + "".join(f'{no},"{draw.getrandbits(200)}\n",x\n' for no in range(60_000))
+    with settings(spark, in_splits(1 << 19)), measured(spark) as work:
+        assert read_extract(spark, write_files(tmp_path, {"f.csv": text}), COLUMNS).count() == 60_000
+    assert work["shuffleWriteBytes"] + work["outputBytes"] < len(text) / 100
+
+
+@pytest.mark.parametrize(("ending", "complaint"), [("", "with an unclosed quote"), ('"\n1\n', "of over 1000 bytes")])
+def test_a_runaway_quote_fails_without_gathering_the_file(spark, tmp_path, ending, complaint):
+    draw = random.Random(0)
+    text = 'a,b\n1,"open\n' + "".join(f"{draw.getrandbits(200)}\n" for _ in range(20_000)) + ending
+    with settings(spark, in_splits(1 << 17) | {Limit.RECORD_BYTES.key: "1000"}), measured(spark) as work:
+        with pytest.raises(Exception, match=f"f.csv has a record {complaint}"):
+            read_extract(spark, write_files(tmp_path, {"f.csv": text}), COLUMNS).collect()
+    assert work["shuffleWriteBytes"] < len(text) / 100
+
+
+def test_a_file_is_read_alone_by_its_uri(spark, tmp_path):
+    write_files(tmp_path, {"a *[1]{+}%41.csv": "a\n1", "a x1+A.csv": "a\n2"})
+    uri = (tmp_path / "a *[1]{+}%41.csv").as_uri()
+    assert_rows(read_extract(spark, exact_path(uri), ["a"]), [("a *[1]{+}%41.csv", "1")])
+
+
 def test_the_structure_report_describes_faulty_files_without_failing(spark):
     files = {
         "sound": 'a,b,c\n1,"x\ny",\n\n,,\n',

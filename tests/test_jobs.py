@@ -7,12 +7,15 @@ import pytest
 from reelwright.jobs import ingest, publishing
 from reelwright.jobs.daily import DailyLoads
 from reelwright.jobs.ingest import LoadReport
+from reelwright.jobs.star_schema import StarSchema
+from reelwright.jobs.withdrawal import NamedLoads
 from reelwright.operators.conform import SchemaViolation
 from reelwright.plans import summaries
+from reelwright.queries import steps
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_TABLE
 from reelwright.sources.warehouse import ConnectorTables, Warehouse
 from tests.awkward import RAW_SCHEMA
-from tests.support import assert_rows, frame, movie
+from tests.support import assert_rows, frame, measured, movie
 
 HEADER = "id,release_date,genres,budget,revenue,vote_average\n"
 TWO_MOVIES = HEADER + '1,2001-01-01,"Drama, Crime",100,300,8\nm2,2002-02-02,Drama,,12.7,6\n'
@@ -207,3 +210,51 @@ def test_a_day_that_fails_its_audit_is_loaded_again(warehouse, deliver):
         loads.run({day: deliver("1.csv", TWO_MOVIES)}, audit=refuse)
     assert loads.run({day: deliver("1.csv", "id\n7\n8\n9")}) == [day]
     assert_rows(warehouse.read(loads.table).select("id"), [(7,), (8,), (9,)])
+
+
+def test_a_snapshot_is_written_once_and_its_predecessor_is_kept(spark, tmp_path, snapshot):
+    ingest.publish_snapshot(spark.range(3), snapshot)
+    with measured(spark) as work:
+        ingest.publish_snapshot(spark.range(100), snapshot)
+    assert work["outputRecords"] == spark.read.parquet(snapshot).count() == 100
+    assert spark.read.parquet(f"{snapshot}.replaced/*").count() == 3
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["snapshot", "snapshot.replaced"]
+
+
+def test_conforming_a_snapshot_refuses_a_null_id(spark, tmp_path):
+    frame(spark, [movie(1), movie(None)]).write.parquet(str(tmp_path / "movie_snapshot.parquet"))
+    with pytest.raises(SchemaViolation):
+        steps.conform_schema(spark, str(tmp_path))
+
+
+def test_new_columns_of_any_name_widen_the_table_for_good(spark, warehouse, deliver):
+    assert ingest.ingest_widening(warehouse, deliver("1.csv", "id\n1")) == []
+    second = deliver("2.csv", "file_name,id,a.b `c`\nf,2, x \nNA,2,")
+    assert ingest.ingest_widening(warehouse, second) == ["a.b `c`", "file_name"]
+    later = reopened(warehouse)
+    assert ingest.ingest_widening(later, deliver("3.csv", "id,file_name\n3,g")) == []
+    ingest.append_movies(later, frame(spark, [movie(4)]))
+    for refused in ("id,Title\n5,x", "id,new,NEW\n5,x,y", 'id,new\n5,"x'):
+        with pytest.raises(Exception, match="only in case|unclosed"):
+            ingest.ingest_widening(later, deliver("bad.csv", refused))
+    ingest.compact_movies(later)
+    stored = later.read(MOVIE_TABLE).drop(*MOVIE_COLUMNS[1:], ingest.RELEASE_YEAR)
+    assert_rows(stored, [(1, None, None), (2, " x ", "f"), (2, None, None), (3, None, "g"), (4, None, None)])
+
+
+def test_withdrawing_a_load_leaves_equal_rows_of_other_loads(spark, warehouse):
+    NamedLoads(warehouse).append("monday", frame(spark, [movie(1), movie(1), movie(2)]))
+    NamedLoads(warehouse).append("tuesday", frame(spark, [movie(1), movie(3)]))
+    later = reopened(warehouse)
+    for _ in range(2):
+        NamedLoads(later).withdraw("monday")
+        assert_rows(later.read(MOVIE_TABLE).select("id", "load_name"), [(1, "tuesday"), (3, "tuesday")])
+
+
+def test_members_keep_their_keys_through_refreshes(spark, warehouse):
+    StarSchema(warehouse).refresh(frame(spark, [movie(1, genres="War, drama,War"), movie(2, genres="Drama")]))
+    star = StarSchema(reopened(warehouse))
+    for _ in range(2):
+        star.refresh(frame(spark, [movie(1, genres="Épopée, Zombie, Action"), movie(3, genres=None)]))
+        expected = [(1, "drama", 2), (2, "war", None), (3, "action", 1), (4, "zombie", 1), (5, "épopée", 1)]
+        assert_rows(star.read().select("member_key", "member", "id"), expected)

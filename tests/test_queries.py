@@ -6,6 +6,7 @@ from math import isfinite
 
 import pytest
 
+from reelwright.operators.conform import SchemaViolation
 from reelwright.queries import all_queries
 from reelwright.queries.sql import has_statement, statement
 from tests.awkward import awkward_tables, write_data_folder
@@ -45,7 +46,12 @@ class TestOnAwkwardDataWithTheStrategiesForLargeData:
     def data_dir(cls, tmp_path_factory):
         return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
-    @pytest.mark.parametrize("name", QUERIES)
+    @pytest.mark.parametrize("name", ["evolve_movie_schema"])
+    def test_a_header_name_that_differs_only_in_case_is_refused(self, name, results):
+        with pytest.raises(SchemaViolation, match="Title"):
+            results[name].result()
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name != "evolve_movie_schema"])
     def test_query(self, name, results, data_dir):
         result = results[name].result()
         if has_statement(name):
