@@ -1,15 +1,18 @@
 """The network in which two members are partners once for every team that they share.
 
-The partnerships themselves are never built: a team of k members has k² of them. Scores flow from members to their
-teams and back, which costs one row per membership.
+A team of k members has k² partnerships, so scores flow from members to their teams and back, at one row per membership.
+Exact partner counts do need pairs where teams overlap, but only between distinct sets of teams, and spread over tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.joins import SkewedJoin
+from reelwright.operators.joins import SkewedJoin, attach
 from reelwright.sources.scratch import Stored, materialize, store
 
+# A task pairs this many circles of a team with the others.
+_CIRCLES_PER_TASK = 128
+
 
 def rank_partners(
     teams: DataFrame, damping: float = 0.85, tolerance: float = 0.008, max_steps: int = 200
@@ -34,6 +37,7 @@ def rank_partners(
         seats.groupBy("member").agg(
             F.sum(F.col("times") * (F.col("size") - 1)).alias("weight"),
             F.max(F.struct("size", "team")).alias("largest"),
+            F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "team")).alias(half) for half in "ab")).alias("circle"),
         ),
         total_weight=F.sum("weight"),
     )
@@ -43,23 +47,39 @@ def rank_partners(
 
 
 def _partner_counts(by_member: SkewedJoin, members: Stored) -> DataFrame:
-    """Count partners as the others in a member's largest team, plus those met only in its other teams.
+    """Count partners once for each *circle*: the members that have the same teams, known by a 128-bit hash of those.
 
-    The largest team is counted by its size and never listed, so an enormous team costs no more than its seats.
+    A circle's largest team is counted by its size and never listed. To that come the circles met only in its other
+    teams.
     """
-    seats = by_member.facts
-    partners = seats.select("team", F.col("member").alias("partner"))
+    circles = store(
+        members.rows.groupBy("circle").agg(
+            F.min("member").alias("member"), F.count("*").alias("heads"), F.max("largest").alias("largest")
+        )
+    )
+    speakers = circles.select("member", "circle", "heads", F.col("largest.team").alias("home"))
+    seats = materialize(by_member.attach(speakers).select("team", "circle", "heads", "home"))
+    ways = store(seats.groupBy("team").agg(F.ceil(F.count("*") / _CIRCLES_PER_TASK).alias("ways")))
+    spread = attach(seats, ways, ["team"])
+    visits = spread.where(F.col("team") != F.col("home")).select(
+        "team", "circle", "home", F.pmod(F.xxhash64("circle"), "ways").alias("way")
+    )
+    hosts = spread.select(
+        "team", F.col("circle").alias("other"), "heads", F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias("way")
+    )
+    # The inputs are small and the output is not, so the number of tasks is not left to adaptive execution.
+    tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met_elsewhere = (
-        by_member.attach(members.select("member", F.col("largest.team").alias("home")))
-        .where(F.col("team") != F.col("home"))
-        .join(partners, "team")
-        .select("member", F.col("home").alias("team"), "partner")
+        visits.repartition(tasks, "team", "way")
+        .join(hosts.hint("merge"), ["team", "way"])
+        .select("circle", F.col("home").alias("team"), "other", "heads")
         .distinct()
-        .join(partners, ["team", "partner"], "left_anti")
+        .join(seats.select("team", F.col("circle").alias("other")), ["team", "other"], "left_anti")
     )
-    at_home = members.rows.select("member", (F.col("largest.size") - 1).alias("n"))
-    counted = at_home.union(met_elsewhere.select("member", F.lit(1)))
-    return counted.groupBy("member").agg(F.sum("n").alias("partner_count"))
+    at_home = circles.rows.select("circle", (F.col("largest.size") - 1).alias("heads"))
+    counts = at_home.union(met_elsewhere.select("circle", "heads")).groupBy("circle")
+    totals = store(counts.agg(F.sum("heads").alias("partner_count")))
+    return attach(members.rows.select("member", "circle"), totals, ["circle"]).drop("circle")
 
 
 def _page_rank(by_member: SkewedJoin, members: Stored, damping: float, tolerance: float, max_steps: int) -> DataFrame:
@@ -103,8 +123,12 @@ def _page_rank(by_member: SkewedJoin, members: Stored, damping: float, tolerance
 def _pass_on(by_member: SkewedJoin, state: Stored) -> DataFrame:
     """Add to the state what each member has ``received`` from its partners' current scores."""
     offers = by_member.attach(state.select("member", (F.col("current") / F.col("weight")).alias("offer")))
-    from_others = F.sum("offer").over(Window.partitionBy("team")) - F.col("offer")
-    receipts = offers.select("member", (F.col("times") * from_others).alias("received"))
+    pooled = offers.groupBy("team", "times").agg(
+        F.sum("offer").alias("pool"), F.collect_list(F.struct("member", "offer")).alias("seats")
+    )
+    # A team's list is no longer than the one input row that it came from.
+    shared = pooled.select("times", "pool", F.inline("seats"))
+    receipts = shared.select("member", (F.col("times") * (F.col("pool") - F.col("offer"))).alias("received"))
     return (
         receipts.unionByName(state.rows, allowMissingColumns=True)
         .groupBy("member")

@@ -17,7 +17,7 @@ from reelwright.operators.ordered import SlicedWindow
 from reelwright.operators.outliers import clip_repeatedly
 from reelwright.session import Limit
 from reelwright.sources.scratch import store
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, measured, settings
 
 
 def largest_partition(rows) -> int:
@@ -143,3 +143,11 @@ def test_partner_ranks_fail_rather_than_stop_early(spark):
     star = frame(spark, [(no, ["hub", f"spoke{no}"]) for no in range(30)], "team long, members array<string>")
     with pytest.raises(RuntimeError, match="did not come within"):
         rank_partners(star, max_steps=1)
+
+
+def test_two_huge_overlapping_teams_are_counted_without_their_pairs(spark, any_scale):
+    teams = [(no, [f"c{member}" for member in range(first, first + 5000)]) for no, first in enumerate((0, 3000))]
+    with settings(spark, {Limit.HOT_KEY_ROWS.key: "1000"}), measured(spark) as work:
+        ranked = rank_partners(frame(spark, teams, "team long, members array<string>"))
+        assert_rows(ranked.groupBy("partner_count").count(), [(4999, 6000), (7999, 2000)])
+    assert work["shuffleWriteRecords"] < 1_000_000
