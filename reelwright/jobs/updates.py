@@ -92,7 +92,7 @@ class LiveCatalog:
     def changes(self, updates: DataFrame) -> DataFrame:
         """What a batch would change: per movie the stored row ``before``, if it has one, and the row ``after``."""
         row = F.struct(*dict.fromkeys([*UPDATE_ORDER, *self.table.schema.names]))
-        touched = self.table.read_unreconciled().join(updates.select("id").distinct(), "id", "left_semi")
+        touched = self.table.look_up(updates)
         candidates = touched.select("id", row.alias("before")).unionByName(
             updates.select("id", row.alias("after")), allowMissingColumns=True
         )

@@ -11,6 +11,9 @@ from reelwright.session import Limit
 from reelwright.sources import folders
 
 VERSION = "stored_version"
+# Parquet keeps the least and greatest value of each page, so this many rows per file are read to find one key.
+_PAGE_ROWS = 1000
+_PUSHED_KEYS = 2000
 
 
 class KeyedTable:
@@ -19,6 +22,8 @@ class KeyedTable:
     An upsert writes only its own rows, to ``changes/<version>``. Every ``fold_every`` batches a new ``full/<version>``
     is written. A folder counts once its marker exists in ``commits``, so a job that stops half-way leaves the table as
     it was. There must be one writer at a time.
+
+    Files are sorted by key, so a filter on the first key column reads only the pages that it needs.
     """
 
     def __init__(
@@ -54,6 +59,16 @@ class KeyedTable:
         """
         return self._scan(*self._live_versions())
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows of :meth:`read_unreconciled` whose first key column has a value that occurs in ``wanted``.
+
+        A few values are handed to the scan, which skips the other pages. Many would touch most pages, and are joined.
+        """
+        key, stored = self.keys[0], self.read_unreconciled()
+        values = wanted.select(key).distinct()
+        few = [value for (value,) in values.take(_PUSHED_KEYS + 1)]
+        return stored.where(F.col(key).isin(few)) if len(few) <= _PUSHED_KEYS else stored.join(values, key, "left_semi")
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert rows or replace those with the same key, and return the batch as it was stored.
 
@@ -95,5 +110,6 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias(VERSION))
-        stamped.write.mode("overwrite").parquet(f"{self.folder}/{kind}/{version}")
+        writer = stamped.sortWithinPartitions(*self.keys).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.mode("overwrite").parquet(f"{self.folder}/{kind}/{version}")
         folders.create_marker(self.spark, f"{self.folder}/commits/{version}-{kind}")

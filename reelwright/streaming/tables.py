@@ -133,7 +133,7 @@ class TrendingMovies:
     """A chart of the movies that gained most votes, for a window of days starting at every UTC midnight.
 
     The stream keeps each movie's first and last vote count per day rather than per window, so an update changes one
-    row of state. Only the charts of the windows that a batch touches are drawn up again.
+    row of state. Only the charts of the windows that a batch touches are drawn up again, and only their days are read.
     """
 
     input_columns = (*UPDATE_ORDER, "is_removed", "id", "vote_count")
@@ -146,7 +146,7 @@ class TrendingMovies:
         days = StructType.fromDDL(f"id long, day date, first {self._READING}, last {self._READING}")
         # A chart is one row, so that a new one replaces the old one whole even if it is shorter.
         charts = StructType.fromDDL("window_start date, entries array<struct<place: int, id: long, vote_gain: long>>")
-        self.days = KeyedTable(spark, f"{folder}/days", ["id", "day"], days)
+        self.days = KeyedTable(spark, f"{folder}/days", ["day", "id"], days)
         self.charts = KeyedTable(spark, f"{folder}/charts", ["window_start"], charts)
 
     def follow(self, updates: DataFrame) -> DataStreamWriter:

@@ -6,15 +6,17 @@ from math import inf
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reelwright.jobs.updates import LiveCatalog, LiveGenreTrend, MergedSnapshots, weekly_batches
 from reelwright.operators.conform import SchemaViolation
 from reelwright.sources.keyed import KeyedTable
+from reelwright.sources.scratch import materialize
 from reelwright.sources.warehouse import Warehouse
 from reelwright.streaming.ingest import LandingIngest
 from reelwright.streaming.replay import drain, replay
 from reelwright.streaming.tables import CurrentMovies, DailyGenrePopularity, GenreDistribution, TrendingMovies
-from tests.support import UPDATE_SCHEMA, assert_rows, frame, movie, update
+from tests.support import UPDATE_SCHEMA, assert_rows, frame, measured, movie, update
 
 EARLY = [
     update(1, 1, hour=10, genres="Newer"),
@@ -159,3 +161,30 @@ def test_landing_files_are_loaded_once_despite_a_stop_inside_a_batch(tmp_path, w
     drain(job.follow(str(landing)))
     expected = [("first [1].csv", 1, "a")] * 2 + [("second.csv", 2, "b"), ("third.csv", 3, None)]
     assert_rows(job.read().select("file_name", "id", "title"), expected)
+
+
+def test_one_update_reads_a_small_part_of_the_stored_catalog(spark, tmp_path):
+    trend = LiveGenreTrend(spark, str(tmp_path))
+    trend.start_from(frame(spark, [movie(0)]).withColumn("id", F.expr("explode(sequence(1L, 100000L))")))
+    with measured(spark) as work:
+        trend.apply(frame(spark, [update(1, 54_321, hour=1, genres="War")], UPDATE_SCHEMA))
+    assert work["inputRecords"] < 5000
+    assert_rows(trend.read().select("genre", "movie_count"), [("drama", 99_999), ("war", 1)])
+
+
+def test_a_new_day_reads_a_small_part_of_the_stored_days(spark, tmp_path):
+    history = frame(spark, [update(day, 0, hour=24 * day) for day in range(400)], UPDATE_SCHEMA)
+    history = history.withColumn("id", F.expr("explode(sequence(1L, 400L))"))
+    latest = frame(spark, [update(999, 7, hour=24 * 400, vote_count=15)], UPDATE_SCHEMA)
+    chart, rows_read = TrendingMovies(spark, str(tmp_path)), []
+
+    def refresh_and_measure(changed):
+        changed = materialize(changed)
+        with measured(spark) as work:
+            TrendingMovies._refresh(chart, changed)
+        rows_read.append(work["inputRecords"])
+
+    chart._refresh = refresh_and_measure
+    replay([history, latest], chart.follow, chart.input_columns)
+    assert rows_read[0] >= 160_000 and rows_read[1] < 16_000
+    assert_rows(chart.read().select("place", "id", "vote_gain"), [(1, 7, 5)] * 6)
