@@ -63,7 +63,7 @@ class Training:
     steps: int = 300
     learning_rate: float = 0.03
     weight_decay: float = 1e-4
-    min_evidence: float = 3.0
+    min_evidence: float = 1.0
     seed: int = 0
 
 
