@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 _MAX_CONDITIONS = 4
+_GAP_BONUS = 0.1
 
 
 @dataclass(frozen=True)
@@ -57,22 +59,30 @@ def learn_decision_list(
 ) -> DecisionList:
     """Cover the ``positive`` rows of a structured array of statistics, whose rows are in random order.
 
-    Each rule is grown on two thirds of the examples that are still uncovered and pruned on the other third. Learning
-    ends with the first rule that matches fewer than ``min_matched`` of them or falls short of ``min_precision``.
+    Each rule is grown on two thirds of the examples that are still uncovered and pruned on the other third. One is
+    grown from the best threshold on each statistic, as the most promising start need not lead to a precise rule. Of
+    those that match at least ``min_matched`` examples with ``min_precision``, the one that achieves most per condition
+    is taken.
     """
-    rules = []
+    rules, cost = [], min_precision / (1 - min_precision)
     while positive.any() and not positive.all():
         held_back = np.where(positive, np.cumsum(positive), np.cumsum(~positive)) % 3 == 0
-        grown = _grow(examples[~held_back], positive[~held_back])
-        if not grown:
-            break
-        conditions = _prune(grown, examples[held_back], positive[held_back])
-        matches = _matches(conditions, examples)
-        precision = float(positive[matches].mean())
-        if matches.sum() < min_matched or precision < min_precision:
+        growing, pruning = ((examples[part], positive[part]) for part in (~held_back, held_back))
+        grown = (_prune(_grow(first, *growing), *pruning, cost) for first in _best_conditions(*growing))
+        sound = [
+            Rule(tuple(conditions), len(matched), float(matched.mean()))
+            for conditions in grown
+            if len(
+                matched := positive[_matches(conditions, examples)]
+            ) >= min_matched and matched.mean() >= min_precision
+        ]
+        if not sound:
             break
-        rules.append(Rule(tuple(conditions), int(matches.sum()), precision))
-        examples, positive = examples[~matches], positive[~matches]
+        rules.append(
+            max(sound, key=lambda rule: rule.matched * (rule.precision - min_precision) / len(rule.conditions))
+        )
+        uncovered = ~_matches(rules[-1].conditions, examples)
+        examples, positive = examples[uncovered], positive[uncovered]
     return DecisionList(tuple(rules))
 
 
@@ -80,35 +90,36 @@ def _matches(conditions: Sequence[Condition], examples: np.ndarray) -> np.ndarra
     return np.logical_and.reduce([condition.holds(examples) for condition in conditions])
 
 
-def _grow(examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
-    conditions = []
-    while len(conditions) < _MAX_CONDITIONS and not positive.all():
-        splits = [
-            _best_split(examples, positive, name, above) for name in examples.dtype.names for above in (True, False)
-        ]
-        gain, _, condition = max(splits, key=lambda split: split[:2])
-        if gain <= 0:
-            break
-        conditions.append(condition)
-        holds = condition.holds(examples)
+def _grow(first: Condition, examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
+    conditions = [first]
+    while len(conditions) < _MAX_CONDITIONS:
+        holds = conditions[-1].holds(examples)
         examples, positive = examples[holds], positive[holds]
+        if not (further := _best_conditions(examples, positive)):
+            break
+        conditions.append(further[0])
     return conditions
 
 
-def _best_split(
-    examples: np.ndarray, positive: np.ndarray, statistic: str, above: bool
-) -> tuple[float, float, Condition | None]:
-    """The highest FOIL gain of any threshold, the relative width of the gap that it lies in, and its condition."""
-    order = np.argsort(-examples[statistic] if above else examples[statistic])
-    values = examples[statistic][order]
-    hits = np.cumsum(positive[order])[:-1]
-    precision = np.maximum(hits, 1) / np.arange(1, len(values))
-    gains = np.where(values[:-1] != values[1:], hits * np.log2(precision / positive.mean()), 0)
-    best = gains.argmax()
-    if gains[best] <= 0:
-        return 0.0, 0.0, None
-    low, high = sorted(map(float, values[best : best + 2]))
-    return float(gains[best]), (high - low) / (abs(high) + abs(low)), Condition(statistic, above, _between(low, high))
+def _best_conditions(examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
+    """For each statistic and direction the threshold with the highest FOIL gain, if it has any; the best first.
+
+    A threshold in a wide gap between the examples is safer than one in their midst, and its gain counts a little more.
+    """
+    if positive.all():
+        return []
+    found = []
+    for statistic, above in product(examples.dtype.names, (True, False)):
+        order = np.argsort(-examples[statistic] if above else examples[statistic])
+        values, hits = examples[statistic][order], np.cumsum(positive[order])[:-1]
+        gains = hits * np.log2(np.maximum(hits, 1) / np.arange(1, len(values)) / positive.mean())
+        gaps = np.abs(np.diff(values)) / np.maximum(np.abs(values[:-1]) + np.abs(values[1:]), 1e-300)
+        merits = np.where(gaps > 1e-9, gains * (1 + _GAP_BONUS * gaps), 0)
+        if merits[best := merits.argmax()] > 0:
+            found.append(
+                (merits[best], Condition(statistic, above, _between(*sorted(values[best : best + 2].tolist()))))
+            )
+    return [condition for _, condition in sorted(found, key=lambda entry: -entry[0])]
 
 
 def _between(low: float, high: float) -> float:
@@ -118,10 +129,10 @@ def _between(low: float, high: float) -> float:
     return next(value for value in rounded if abs(value - middle) <= (high - low) / 8)
 
 
-def _prune(conditions: list[Condition], examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
-    """The shortest beginning of the rule that has the best surplus of right over wrong matches on unseen examples."""
+def _prune(conditions: list[Condition], examples: np.ndarray, positive: np.ndarray, cost: float) -> list[Condition]:
+    """The shortest beginning of the rule that does best on unseen examples, at ``cost`` per wrong match."""
 
-    def surplus(beginning: list[Condition]) -> int:
-        return int(np.where(positive, 1, -1)[_matches(beginning, examples)].sum())
+    def surplus(beginning: list[Condition]) -> float:
+        return np.where(positive, 1, -cost)[_matches(beginning, examples)].sum()
 
     return max((conditions[:length] for length in range(1, len(conditions) + 1)), key=surplus)

@@ -34,7 +34,9 @@ _STATISTICS = {
     "words_per_line": ("n_words", "n_lines"),
 }
 _WINDOW_WORDS = 5
+_STRETCH_WORDS = 100
 
+MIN_WORDS = 10
 DEFAULT_SAMPLE = SampleSize(texts=40_000, total_bytes=512 << 20)
 
 
@@ -47,6 +49,8 @@ def learn_quality_rules(
     repeated and conflicting labels. Without examples of both labels the list is empty and rejects nothing.
     """
     measured = measure(labelled_sample(docs, labels, "quality", sample))
+    # The ratios of a few words say nothing, and such texts fail the base rules anyway.
+    measured = measured.where(F.col("n_words") >= MIN_WORDS)
     table = measured.select("text_key", "label", "statistics.*").toArrow().sort_by("text_key")
     examples = np.rec.fromarrays([table[name].to_numpy() for name in _STATISTICS], names=list(_STATISTICS))
     return learn_decision_list(examples, table["label"].to_numpy() == 0, min_precision=min_precision)
@@ -73,7 +77,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, rules: DecisionList, *, min_words: int = 10, max_repeated_percent: int = 20
+    docs: DataFrame, rules: DecisionList, *, min_words: int = MIN_WORDS, max_repeated_percent: int = 20
 ) -> DataFrame:
     """Add the columns of :func:`measure`, then ``base_failed``, ``rejected_by`` and ``kept``.
 
@@ -107,12 +111,17 @@ def _count_all(texts: pa.Array) -> pa.Array:
         lines = list(filter(bytes.strip, text.split(b"\n")))
         counts[:, row] = (
             *classes @ np.bincount(np.frombuffer(text, np.uint8), minlength=256),
-            *(len(words), len(set(words)), _repeated_words(words)),
+            *(len(words), _distinct_words(words), _repeated_words(words)),
             *(len(lines), len(lines) - len(set(lines))),
         )
     return pa.StructArray.from_arrays(list(counts), _COUNTS)
 
 
+def _distinct_words(words: list[bytes]) -> int:
+    """Counted stretch by stretch, because over a whole text the share of distinct words falls with its length."""
+    return sum(len(set(words[start : start + _STRETCH_WORDS])) for start in range(0, len(words), _STRETCH_WORDS))
+
+
 def _repeated_words(words: list[bytes]) -> int:
     if len(words) <= _WINDOW_WORDS:
         return 0

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelwright.llm.decision_lists import Condition, DecisionList, Rule, learn_decision_list
@@ -56,6 +57,15 @@ def test_planted_conjunctions_are_recovered_from_noisy_labels():
     assert (np.any(matches, axis=0) == truth)[6000:].mean() > 0.99
 
 
+def test_a_broad_but_imprecise_statistic_does_not_hide_the_precise_ones():
+    draw = np.random.default_rng(1)
+    kind = draw.choice(5, 5000, p=[0.88, 0.03, 0.03, 0.03, 0.03])
+    broad = (kind > 0) | (draw.random(5000) < 0.03)
+    examples = np.rec.fromarrays(np.array([broad, kind == 1, kind == 2], float), names=["broad", "a", "b"])
+    rules = learn_decision_list(examples, kind > 0).rules
+    assert sorted(map(str, rules)) == ["a > 0.5", "b > 0.5"]
+
+
 def test_examples_that_cannot_be_told_apart_give_no_rule():
     assert not learn_decision_list(np.rec.fromarrays([np.ones(30)], names=["a"]), np.arange(30) % 2 == 0).rules
 
@@ -66,8 +76,9 @@ def test_labels_of_one_kind_give_no_rule(spark):
     assert learn_quality_rules(docs, labels) == DecisionList()
 
 
-def test_rules_from_half_of_the_labels_judge_the_other_half(spark, sample_dir):
-    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_rules_from_half_of_the_labels_judge_the_other_half(spark, sample_dir, size):
+    docs, labels = (read_table(spark, sample_dir.replace("sf0.01", size), name) for name in ("documents", "labels"))
     is_seen = F.col("doc_id") % 2 == 0
     judged = judge_quality(docs, learn_quality_rules(docs, labels.where(is_seen)))
     held_out = judged.where("n_words >= 10").join(labels.where(~is_seen), "doc_id")
