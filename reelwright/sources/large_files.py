@@ -1,8 +1,8 @@
 """Cut large CSV files into small documents of a header and whole records, where their text lies.
 
 Whether a line break ends a record depends on every quote before it, so a task cannot tell from its own file split. A
-first pass therefore surveys each split twice over: as if it began outside quotes, and as if inside. Walking those
-surveys in file order shows which holds. Only the *seams* move for that: the records at the edges of each split. A
+first pass therefore outlines each split twice over: as if it began outside quotes, and as if inside. Walking those
+outlines in file order shows which holds. Only the *seams* move for that: the records at the edges of each split. A
 second pass then reads what lies between the seams. Nothing else is stored or shuffled.
 """
 
@@ -39,7 +39,7 @@ _VIEW = pa.struct(
     {"first": pa.int64(), "stop": pa.int64(), "head": pa.binary(), "tail": pa.binary(), "inside": pa.bool_()}
 )
 _FILE = {"path": pa.string(), "file_name": pa.string()}
-_SURVEYS = pa.schema(
+_OUTLINES = pa.schema(
     _FILE | {"file_size": pa.int64(), "block": pa.int64(), "size": pa.int64(), "views": pa.list_(_VIEW)}
 )
 _INTERIOR = {"block": pa.int64(), "inside": pa.bool_(), "first": pa.int64(), "stop": pa.int64(), "header": pa.binary()}
@@ -55,8 +55,8 @@ def cut_into_documents(lines: DataFrame) -> DataFrame:
     """
     spark, lines = lines.sparkSession, _with_fixed_splits(lines)
     record_bytes, piece_bytes = Limit.RECORD_BYTES.of(spark), Limit.PIECE_BYTES.of(spark)
-    surveys = lines.mapInArrow(partial(_survey_splits, record_bytes), from_arrow_schema(_SURVEYS))
-    in_order = surveys.repartition("path").sortWithinPartitions("path", "block")
+    outlines = lines.mapInArrow(partial(_outline_splits, record_bytes), from_arrow_schema(_OUTLINES))
+    in_order = outlines.repartition("path").sortWithinPartitions("path", "block")
     findings = materialize(in_order.mapInArrow(partial(_walk_files, record_bytes), from_arrow_schema(_FINDINGS)))
 
     interiors = store(findings.where(F.isnull("csv_text")).select("path", *_INTERIOR))
@@ -142,19 +142,19 @@ def _splits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[
         yield split, (_Lines(lines, not no and not split["block"]) for no, (_, lines) in enumerate(parts))
 
 
-def _survey_splits(record_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outline_splits(record_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split, parts in _splits(batches):
         views, size = [_View(inside=False), _View(inside=True)], 0
         for lines in parts:
             size += lines.marks + len(lines.text)
             for view in views:
                 view.take(lines, record_bytes)
-        yield pa.RecordBatch.from_pylist([split | {"size": size, "views": list(map(asdict, views))}], _SURVEYS)
+        yield pa.RecordBatch.from_pylist([split | {"size": size, "views": list(map(asdict, views))}], _OUTLINES)
 
 
 def _walk_files(record_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    surveys = (survey for batch in batches for survey in batch.to_pylist())
-    for (path, name, size), splits in groupby(surveys, lambda row: (row["path"], row["file_name"], row["file_size"])):
+    outlines = (outline for batch in batches for outline in batch.to_pylist())
+    for (path, name, size), splits in groupby(outlines, lambda row: (row["path"], row["file_name"], row["file_size"])):
         for finding in _walk_file(name, size, splits, record_bytes):
             yield pa.RecordBatch.from_pylist([{"path": path, "file_name": name} | finding], _FINDINGS)
 
