@@ -18,8 +18,6 @@ from reelwright.sources.scratch import store
 _QUANTILE_ACCURACY = 2_000
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 _DISTINCT_LOG_REGISTERS = 15
-# With this many counters, a frequency is off by less than 0.05% of all items.
-_TRACKED_ITEMS = 10_000
 # With this many buckets, the width of a bootstrap interval has a relative error of about 3%.
 _BOOTSTRAP_BUCKETS = 512
 
@@ -64,31 +62,21 @@ def distinct_movies(movies: DataFrame) -> DataFrame:
 
 
 def frequent_companies(movies: DataFrame, count: int = 20) -> DataFrame:
-    """The most prolific production companies, from a fixed-size sketch instead of a count for all of the long tail.
+    """The most prolific production companies.
 
-    The sketch names only companies that stand out from its own error. If too few do, all are counted after all.
+    The counts are exact. Each task sums its own first, so they cost far less than choosing the survivors does.
     """
     credits = surviving_movies(movies, ["production_companies"]).select(
         F.explode(tidy_items("production_companies")).alias("company")
     )
-    # All tracked companies are fetched, so that a tie at the last place is decided by name and not by the sketch.
-    sketch = F.call_function("approx_top_k", F.col("company"), F.lit(_TRACKED_ITEMS), F.lit(_TRACKED_ITEMS))
-    sketched = store(
-        credits.agg(sketch.alias("tracked"), F.count("*").alias("total")),
-        named=F.max(F.size("tracked")),
-        total=F.max("total"),
-    )
-    if sketched.metrics["named"] >= count:
-        counts = sketched.rows.select(F.inline("tracked").alias("company", "count"))
-    else:
-        counts = credits.groupBy("company").count()
+    counts = store(credits.groupBy("company").count(), total=F.sum("count"))
     standing = [F.desc("count"), "company"]
-    leaders = counts.orderBy(*standing).limit(count)
+    leaders = counts.rows.orderBy(*standing).limit(count)
     return leaders.select(
         F.row_number().over(Window.orderBy(*standing)).alias("place"),
         "company",
         F.col("count").alias("approx_movies"),
-        F.lit(sketched.metrics["total"]).cast("long").alias("total_credits"),
+        F.lit(counts.metrics["total"]).cast("long").alias("total_credits"),
     )
 
 

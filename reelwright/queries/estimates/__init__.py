@@ -24,9 +24,9 @@ def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most prolific production companies, with approximate counts.
+    """The twenty most prolific production companies.
 
-    All survivors count. A count is off by less than 0.05% of ``total_credits``, the exact number of pairs of movie and
+    All survivors count. ``approx_movies`` has no error, and ``total_credits`` is the number of pairs of movie and
     company.
     """
     return estimates.frequent_companies(read_table(spark, data_dir, "movie"))

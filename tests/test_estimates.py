@@ -57,7 +57,7 @@ def test_distinct_movies_are_within_five_percent(spark, sample_movies):
     assert all(row.approx_movies == pytest.approx(len(set(ids[row[:2]])), rel=0.05, abs=2) for row in found)
 
 
-def test_frequent_companies_are_found_in_a_tail_longer_than_the_sketch(spark):
+def test_frequent_companies_are_found_in_a_long_tail(spark):
     draw = random.Random(0)
     rows = [
         movie(no, production_companies=f"Big {int(draw.paretovariate(0.7))}, One-off {no},") for no in range(40_000)
