@@ -83,7 +83,7 @@ class LiveCatalog:
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of updates, reading only the stamps of the stored rows. Applying it again changes nothing."""
         stamp = F.struct(*UPDATE_ORDER)
-        updated = self.table.read_unreconciled().where(F.col("update_id").isNotNull())
+        updated = self.table.look_up(updates).where(F.col("update_id").isNotNull())
         stamps = updated.select(F.col("id").alias("stored_id"), stamp.alias("stored"))
         is_superseded = (F.col("id") == F.col("stored_id")) & (stamp <= F.col("stored"))
         self.table.upsert(self.latest(updates).join(stamps, is_superseded, "left_anti"))

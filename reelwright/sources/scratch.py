@@ -57,12 +57,13 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     This suits a chain of heavy steps that each store their result: the disks then hold one step's shuffles at a time.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def _own_folder(spark: SparkSession) -> TemporaryFolder:
