@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +25,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: Sample
     """Distinct whole texts with their ``label`` of 0 or 1 and ``text_key``, drawn evenly by a hash of the text.
 
     ``labels`` has ``doc_id`` and the column ``label``. Null ids and other values are ignored. An id or a text that is
-    labelled both ways follows the majority, and is left out on a tie. The sample does not depend on row order.
+    labelled both ways follows the majority, and is left out on a tie. So is a text that would take over a twentieth of
+    the bytes. The sample does not depend on row order.
     """
     given = labels.select(F.col("doc_id").cast("long").alias("doc_key"), F.col(label).try_cast("int").alias("label"))
     by_id = given.where(F.col("label").isin(0, 1)).groupBy("doc_key").agg(F.avg("label").alias("vote"))
     labelled = docs.select(*key_columns(), F.octet_length(whole_text()).alias("bytes")).join(by_id, "doc_key")
     by_text = labelled.groupBy("text_key", "bytes").agg(F.min("doc_key").alias("doc_key"), F.avg("vote").alias("vote"))
     decided = by_text.where(F.col("vote") != 0.5).withColumn("label", F.round("vote").cast("int"))
+    fitting = decided.where(F.col("bytes") <= size.total_bytes / 20)
     cost = F.greatest(F.lit(2 / size.texts), F.col("bytes") * 2.0 / size.total_bytes)
     totals = {f"cost_{value}": F.sum(F.when(F.col("label") == value, F.col("cost"))) for value in (0, 1)}
-    pool = store(decided.select(*KEY, "label", cost.alias("cost")).where(F.col("cost") <= 1), **totals)
+    pool = store(fitting.select(*KEY, "label", cost.alias("cost")), **totals)
 
     # A text costs its share of the tighter limit. The draw keeps about a total cost of 1, and the loop makes sure.
     shares = F.array(*(F.lit(1 / (pool.metrics[name] or 1)) for name in totals))
@@ -42,6 +46,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: Sample
         if spent[value] + share <= 1 + 1e-9:
             spent[value] += share
             chosen.append((doc_key, text_key, value))
-    keys = docs.sparkSession.createDataFrame(chosen, "doc_key long, text_key long, label int")
+    columns = np.array(chosen, np.int64).reshape(-1, 3).T
+    keys = docs.sparkSession.createDataFrame(pa.table(list(columns), names=[*KEY, "label"]))
     texts = docs.select(*key_columns(), whole_text().alias("text")).join(F.broadcast(keys), KEY)
     return texts.select("text_key", "text", "label").distinct()

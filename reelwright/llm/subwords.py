@@ -4,15 +4,18 @@ The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classifica
 of Bojanowski et al. (2017). A misspelt word keeps most n-grams of the right one, and with them most of its vector.
 """
 
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
 from reelwright.llm.batches import HASH_MULTIPLIER, owners, portions, run_bounds
 
 _CHARS_AT_ONCE = 1 << 16
+_SECTION = re.compile(rf"(?s).{{1,{_CHARS_AT_ONCE}}}\S*")
 _PLANE = 1 << 16
 # Letters, marks and numbers make up words. The last entry stands for the higher planes, such as emoji.
 _IN_WORD = np.array([*(unicodedata.category(chr(point))[0] in "LMN" for point in range(_PLANE)), True])
@@ -82,11 +85,14 @@ class SubwordClassifier:
         # Both layers are linear, so the output layer can be applied to the embeddings before they are averaged.
         lean = np.zeros(1 << self.subwords.hash_bits, np.float32)
         lean[self.buckets] = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        margins = np.zeros(len(texts))
-        for rows, text, bucket in self.subwords.bags(texts):
-            size = rows.stop - rows.start
-            margins[rows] = np.bincount(text, lean[bucket], size) / np.maximum(np.bincount(text, minlength=size), 1)
-        return _second_class(margins + self.bias[1] - self.bias[0])
+        # A long text is cut between words, which changes none of its subwords.
+        by_text = list(map(_SECTION.findall, texts))
+        owner = owners(np.array(list(map(len, by_text)), int))
+        sums, counts = np.zeros((2, len(texts)))
+        for rows, section, bucket in self.subwords.bags(list(chain.from_iterable(by_text))):
+            np.add.at(sums, owner[rows], np.bincount(section, lean[bucket], len(owner[rows])))
+            np.add.at(counts, owner[rows], np.bincount(section, minlength=len(owner[rows])))
+        return _second_class(sums / np.maximum(counts, 1) + self.bias[1] - self.bias[0])
 
     @classmethod
     def fit(
