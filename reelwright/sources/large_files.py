@@ -8,7 +8,7 @@ second pass then reads what lies between the seams. Nothing else is stored or sh
 
 import sys
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -35,9 +35,8 @@ _TO_OPEN_QUOTE = rf'(?:(?:"{_TEXT}")?{_UNQUOTED},)*"{_TEXT}'
 _OPENS = rf"\A{_TO_OPEN_QUOTE}\z"
 _STAYS_OPEN = rf'\A{_TEXT}(?:"{_UNQUOTED},{_TO_OPEN_QUOTE})?\z'
 
-_VIEW = pa.struct(
-    {"first": pa.int64(), "stop": pa.int64(), "head": pa.binary(), "tail": pa.binary(), "inside": pa.bool_()}
-)
+_EDGES = {"first": pa.int64(), "stop": pa.int64(), "head": pa.binary(), "tail": pa.binary()}
+_VIEW = pa.struct(_EDGES | {"inside": pa.bool_(), "ends_record": pa.bool_()})
 _FILE = {"path": pa.string(), "file_name": pa.string()}
 _OUTLINES = pa.schema(
     _FILE | {"file_size": pa.int64(), "block": pa.int64(), "size": pa.int64(), "views": pa.list_(_VIEW)}
@@ -109,19 +108,19 @@ class _View:
     head: bytes | None = b""
     tail: bytes | None = b""
     size: int = 0
-    pending_cuts: list[int] = field(default_factory=list)
+    ends_record: bool = False
 
     def take(self, lines: _Lines, record_bytes: int) -> None:
         ends_inside = lines.end_inside(self.inside)
-        cuts = [*self.pending_cuts, *lines.ends[~ends_inside & ~lines.is_blank].tolist()]
-        self.pending_cuts = [cuts.pop() - len(lines.text)] if cuts and cuts[-1] == len(lines.text) else []
+        ends_record = ~ends_inside & ~lines.is_blank
+        cuts = np.append(0, lines.ends[:-1])[np.append(self.ends_record, ends_record[:-1])].tolist()
         if cuts and not self.first:
             self.first, self.head = self.size + cuts[0], _joined(self.tail, lines.text[: cuts[0]], record_bytes)
         if cuts:
             self.stop, self.tail = self.size + cuts[-1], b""
         self.tail = _joined(self.tail, lines.text[cuts[-1] if cuts else 0 :], record_bytes)
         self.size += len(lines.text)
-        self.inside = bool(ends_inside[-1])
+        self.inside, self.ends_record = bool(ends_inside[-1]), bool(ends_record[-1])
 
 
 def _joined(front: bytes | None, back: bytes | None, limit: int) -> bytes | None:
@@ -168,9 +167,12 @@ def _walk_file(name: str, file_size: int | None, splits: Iterable[dict], record_
         # The empty line keeps a header that begins with U+FEFF from losing it as a byte order mark.
         return (header or b"\n") + seam
 
-    header, seam, inside, size = None, b"", False, 0
+    header, seam, inside, ends_record, size = None, b"", False, False, 0
     for split in splits:
+        if ends_record and not header:
+            header, seam = document(seam), b""
         view = split["views"][inside]
+        ends_record = view["ends_record"]
         if view["first"]:
             text = document(_joined(seam, view["head"], record_bytes))
             header, seam = header or text, b""

@@ -120,6 +120,13 @@ def test_a_header_may_span_lines_and_splits(spark, tmp_path):
         assert_rows(read_extract(spark, folder, ["a", "c"]).drop("file_name"), [("1", "3")] * 1000 + [("4", "6\r")])
 
 
+@pytest.mark.parametrize("split_bytes", [1, 5, 6])
+def test_a_header_may_end_with_its_split(spark, tmp_path, split_bytes):
+    folder = write_files(tmp_path, {"f.csv": "a,b,c\n" + "".join(f"{no}\n" for no in range(9))})
+    with settings(spark, in_splits(split_bytes)):
+        assert_rows(read_extract(spark, folder, ["a"]), [("f.csv", str(no)) for no in range(9)])
+
+
 def test_an_unclosed_quote_in_the_header_fails_the_read(spark, tmp_path, any_scale):
     with pytest.raises(Exception, match="bad.csv has a header with an unclosed quote"):
         read_extract(spark, write_files(tmp_path, {"bad.csv": 'a,"b,c\n1,2,3\n'}), COLUMNS).collect()
