@@ -21,7 +21,7 @@ from reelwright.operators.joins import attach
 from reelwright.sources.scratch import materialize, store
 
 _ID_BYTES = 4
-_MAX_SIZES = 256
+_MAX_SIZES = 512
 _PIECES = "doc_id long, doc_tokens long, start long, length long, ids binary, size long, task int, number long"
 
 
@@ -30,7 +30,7 @@ def assign_pieces(
 ) -> DataFrame:
     """Tokenise the documents, cut them into pieces and give each piece a sequence of at most ``window`` tokens.
 
-    A document is cut after each whole window. Piece lengths are rounded up to one of at most 256 sizes, and the plan is
+    A document is cut after each whole window. Piece lengths are rounded up to one of at most 512 sizes, and the plan is
     solved on their histogram with combinations of up to ``depth`` pieces. A piece that this leaves over may be cut
     again to fill a gap of more than ``max_gap`` tokens; None forbids that.
 
