@@ -8,7 +8,7 @@ from reelwright.llm import spans
 from reelwright.llm.documents import KEY, annotate, whole_text, without
 from reelwright.llm.phrase_index import PhraseIndex, words_of
 from reelwright.operators.joins import attach
-from reelwright.sources.scratch import Stored, store
+from reelwright.sources.scratch import Stored, freeing_shuffles, materialize, new_folder, short_lived, store
 
 
 def mark_contamination(
@@ -48,8 +48,13 @@ def mark_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, slop: int = 0) -> DataFrame:
-    """The rows, unchanged, that :func:`mark_contamination` finds clean."""
-    return without(docs, _matches(PhraseIndex.build(docs), _windows(benchmark, window_words), slop))
+    """The rows, unchanged, that :func:`mark_contamination` finds clean. The index is given up once it has served."""
+    spark = docs.sparkSession
+    folder = new_folder(spark, "leaks")
+    with short_lived(spark), freeing_shuffles(spark):
+        matches = _matches(PhraseIndex.build(docs), _windows(benchmark, window_words), slop)
+        contaminated = materialize(matches.select(*KEY).distinct(), folder)
+    return without(docs, contaminated)
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> Stored:
