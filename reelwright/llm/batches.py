@@ -7,9 +7,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # An odd constant with well-spread bits (2^64 divided by the golden ratio), for multiplicative hashing.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand Python 8 MB at a time, unless the session has a limit of its own.
+
+    A batch exists several times over outside the executor's heap, and with texts Spark's default of 64 MB is reached.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
 
 
 def flatten(items: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.llm.batches import use_small_batches
 from reelwright.llm.decision_lists import DecisionList, learn_decision_list
 from reelwright.llm.documents import derive, unused_name, whole_text
 from reelwright.llm.examples import SampleSize, labelled_sample
@@ -64,6 +65,7 @@ def measure(docs: DataFrame) -> DataFrame:
     * ``n_dup_lines``: lines with a word that equal an earlier line.
     * ``n_repeat_words``: words inside a sequence of five that the text has more than once.
     """
+    use_small_batches(docs.sparkSession)
     count_all = F.arrow_udf(_count_all, ", ".join(f"{name} long" for name in _COUNTS))
 
     def columns(counts: Column) -> dict[str, Column]:

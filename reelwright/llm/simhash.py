@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelwright.llm.batches import owners, portions
+from reelwright.llm.batches import owners, portions, use_small_batches
 from reelwright.llm.documents import KEY, annotate, id_of, key_columns, one_row_each, whole_text, without
 from reelwright.operators.components import connected_components
 from reelwright.operators.joins import SkewedJoin, attach
@@ -71,6 +71,7 @@ def drop_near_duplicates(
 
 def _memberships(docs: DataFrame, shingle_words: int, max_distance: int, cell_size: int) -> DataFrame:
     """Per document key: its number of rows, its fingerprint, and the smallest key of its group as ``leader``."""
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:

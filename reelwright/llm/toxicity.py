@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.batches import text_portions
+from reelwright.llm.batches import text_portions, use_small_batches
 from reelwright.llm.documents import derive, whole_text
 from reelwright.llm.examples import SampleSize, labelled_sample
 from reelwright.llm.subwords import SubwordClassifier, Subwords, Training
@@ -40,6 +40,7 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier, *, threshold: floa
     may be null or repeat. An empty table gives an empty table. Other columns pass through, unless they have the name of
     an added one.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def probabilities(texts: pa.Array) -> pa.Array:
