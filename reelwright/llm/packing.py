@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.batches import binary_array, bounds_of, ranges, subdivide
 from reelwright.llm.documents import whole_text
 from reelwright.llm.packing_plan import Slot, plan_sequences
-from reelwright.llm.tokenizing import Encoder, Vocabulary
+from reelwright.llm.tokenizing import SharedEncoder, Vocabulary
 from reelwright.operators.joins import attach
 from reelwright.sources.scratch import materialize, store
 
@@ -44,7 +44,8 @@ def assign_pieces(
     unit = -(-window // _MAX_SIZES)
     capacity = window // unit
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    pieces = materialize(texts.mapInArrow(partial(_cut_pieces, vocabulary, window, unit), _PIECES))
+    encoder = SharedEncoder(docs.sparkSession, vocabulary)
+    pieces = materialize(texts.mapInArrow(partial(_cut_pieces, encoder, window, unit), _PIECES))
 
     # Each task has numbered its own pieces of a size. A table of one row per size and task makes those numbers global.
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("task")) - F.col("count")
@@ -96,9 +97,9 @@ def assemble_sequences(pieces: DataFrame, *, window: int = 2048, pad_id: int = 0
 
 
 def _cut_pieces(
-    vocabulary: Vocabulary, window: int, unit: int, batches: Iterable[pa.RecordBatch]
+    encoder: SharedEncoder, window: int, unit: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, task, capacity = Encoder(vocabulary), TaskContext.get().partitionId(), window // unit
+    task, capacity = TaskContext.get().partitionId(), window // unit
     seen = np.zeros(capacity + 1, np.int64)
     for batch in batches:
         for rows, ids, bounds in encoder.encode(batch["text"]):

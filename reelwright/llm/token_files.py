@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelwright.llm import simple8b
 from reelwright.llm.batches import binary_array, bounds_of, flatten, portions, subdivide
 from reelwright.llm.documents import key_columns, whole_text
-from reelwright.llm.tokenizing import ID_TYPE, Encoder, Vocabulary
+from reelwright.llm.tokenizing import ID_TYPE, SharedEncoder, Vocabulary
 
 BLOCK_IDS = 256
 _IDS_AT_ONCE = 1 << 18
@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = texts.orderBy(*key_columns())
-    coded = ordered.mapInArrow(partial(_encode_shard, vocabulary), _DOCUMENTS)
+    coded = ordered.mapInArrow(partial(_encode_shard, SharedEncoder(docs.sparkSession, vocabulary)), _DOCUMENTS)
     coded.write.option("compression", "none").parquet(f"{folder}/documents")
 
     totals = _documents(docs.sparkSession, folder).groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
@@ -74,8 +74,8 @@ def _located(spark: SparkSession, folder: str) -> DataFrame:
     return _documents(spark, folder).join(shards, "shard").withColumn("start", F.col("first_token") + F.col("offset"))
 
 
-def _encode_shard(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder, shard, written = Encoder(vocabulary), TaskContext.get().partitionId(), 0
+def _encode_shard(encoder: SharedEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard, written = TaskContext.get().partitionId(), 0
     for batch in batches:
         for rows, ids, bounds in encoder.encode(batch["text"]):
             document, _, block_lengths = subdivide(np.diff(bounds), BLOCK_IDS)

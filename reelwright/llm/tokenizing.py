@@ -3,19 +3,23 @@
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelwright.llm.batches import binary_array, bounds_of, flatten, ranges, text_portions
+from reelwright.llm.batches import binary_array, bounds_of, flatten, ranges, text_portions, use_small_batches
 
 ID_TYPE = "<u4"
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_SHARING_BYTES = 48 << 20
+_SHARING_BYTES = 10 << 20
+_REMEMBERED_BYTES = 56 << 20
 _BYTES_AT_ONCE = 1 << 19
 _WORDS_AT_ONCE = 128
 
@@ -38,17 +42,26 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, untruncated, followed by the end id.
 
     A byte-level BPE never lets a token reach from a word into the white space after it. For such a tokenizer the texts
-    are cut there and each distinct word is encoded once, which is several times faster and gives the same ids.
+    are cut there, and the ids of each distinct word are remembered in a table of bounded size. That is several times
+    faster and gives the same ids.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        self._definition, self._end_id = vocabulary.definition, vocabulary.end_id
+        self._forget()
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark gives each task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._end_id = vocabulary.end_id
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_sizes(json.loads(vocabulary.definition))
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        return _token_sizes(json.loads(self._definition))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Consecutive slices of texts without nulls, each with its ids as a ragged array."""
@@ -68,12 +81,30 @@ class Encoder:
         parts = list(text_portions(texts, _BYTES_AT_ONCE))
         words, first_words = zip(*(_split_words(texts[rows]) for rows in parts))
         coded = pa.chunked_array(words).dictionary_encode()
-        word_ids, word_bounds = self._encode_words(coded.chunks[-1].dictionary)
-        starts, lengths = word_bounds[:-1].astype(np.int32), np.diff(word_bounds).astype(np.int32)
+        places = self._remember(coded.chunks[-1].dictionary)
+        starts, lengths = self._bounds[places], self._bounds[places + 1] - self._bounds[places]
         for rows, chunk, first in zip(parts, coded.chunks, first_words, strict=True):
             numbers = chunk.indices.to_numpy()
             counts = lengths[numbers]
-            yield rows, word_ids[ranges(starts[numbers], counts)], bounds_of(counts)[first]
+            yield rows, self._ids[ranges(starts[numbers], counts)], bounds_of(counts)[first]
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._bounds = pa.array([b""]), np.zeros(0, ID_TYPE), np.zeros(2, np.int32)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words in the table, to which the new ones are added."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._words) + np.arange(len(new))
+            ids, bounds = self._encode_words(words.take(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._bounds = np.append(self._bounds, (len(self._ids) + bounds[1:]).astype(np.int32))
+            self._ids = np.append(self._ids, ids)
+        return places
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, joined wherever they would be cut apart again, and divide the ids by size."""
@@ -84,6 +115,21 @@ class Encoder:
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
 
+class SharedEncoder:
+    """An :class:`Encoder` for tasks. A Python worker keeps its copy of a broadcast, and so the remembered words."""
+
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
+        use_small_batches(spark)
+        self._kept = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """See :meth:`Encoder.encode`."""
+        kept = self._kept.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(Vocabulary(*kept["vocabulary"]))
+        return kept["encoder"].encode(texts)
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of the texts, each with the white space before it and then an empty one, and each text's first word."""
     data, bounds = flatten(texts)

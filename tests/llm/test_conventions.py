@@ -1,8 +1,12 @@
 """What holds for every operator: empty tables, clashing column names, lost tasks, and no Python where promised."""
 
+import os
 import random
+import subprocess
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -122,3 +126,16 @@ def test_native_operators_run_no_python_in_any_step(spark, results, monkeypatch,
     plans = [step._jdf.queryExecution().executedPlan().toString() for step in steps]
     assert len(plans) > 1
     assert not [plan for plan in plans for node in ("Python", "Pandas", "InArrow", "Cartesian") if node in plan]
+
+
+def test_executors_need_not_have_the_library(tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[2])!r})
+from reelwright.session import start_session
+from tests.llm.test_conventions import OPERATORS, ROWS, documents
+spark = start_session("local[2]", {{"spark.sql.shuffle.partitions": "1", "spark.checkpoint.dir": {str(tmp_path)!r}}})
+for name in ("toxicity", "quality", "substrings", "near duplicates", "token files", "packing"):
+    assert OPERATORS[name](documents(spark, ROWS)).collect()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)
