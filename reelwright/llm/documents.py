@@ -22,7 +22,8 @@ def whole_text() -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, which keeps every offset and depends on no locale."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def key_columns() -> list[Column]:

@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, for finding many phrases at once. It uses built-in functions only.
 
 The index is a Parquet table with one posting ``(term, document, position)`` per word, where a term is the 64-bit hash
-of the word. It is sharded by document and sorted by term within each shard. Building it therefore needs no shuffle, and
-the list of even the most frequent word is spread over all shards.
+of the word with A to Z in lower case. It is sharded by document and sorted by term within each shard. Building it
+therefore needs no shuffle, and the list of even the most frequent word is spread over all shards.
 """
 
 from dataclasses import dataclass
@@ -15,14 +15,17 @@ from reelwright.llm.documents import KEY, ascii_lower, id_of, key_columns, whole
 from reelwright.operators.joins import attach
 from reelwright.sources.scratch import Stored, materialize, store
 
-# Digits, a to z and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 _PLACE = [*KEY, "position", "term"]
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text as the index sees them: A to Z in lower case, and cut at any other ASCII sign."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
+    """The words of a text: its runs of ASCII letters, digits and anything beyond ASCII."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _term(word: Column) -> Column:
+    return F.xxhash64(ascii_lower(word))
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class PhraseIndex:
         """Index every word of the documents, in scratch space or in a new ``folder`` that can be opened again."""
         keyed = docs.select(*key_columns(), whole_text().alias("text"))
         words = keyed.select(*KEY, F.posexplode(words_of(F.col("text"))).alias("position", "word"))
-        postings = words.select(F.xxhash64("word").alias("term"), *KEY, "position")
+        postings = words.select(_term(F.col("word")).alias("term"), *KEY, "position")
         return cls(materialize(postings.sortWithinPartitions("term"), folder))
 
     @classmethod
@@ -60,7 +63,7 @@ class PhraseIndex:
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
-        terms = F.transform("words", lambda word: F.xxhash64(word)).alias("terms")
+        terms = F.transform("words", _term).alias("terms")
         hashed = store(phrases.where(F.size("words") > 0).select("phrase_id", terms))
         rarest = store(self._rarest_terms(hashed.rows))
         proposed = attach(self.postings, rarest, ["term"]).select(
