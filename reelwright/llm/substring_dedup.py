@@ -31,15 +31,16 @@ from reelwright.llm.batches import (
     ranges,
     run_bounds,
     subdivide,
+    use_small_batches,
     whole_groups,
 )
 from reelwright.llm.documents import KEY, annotate, key_columns, whole_text
 from reelwright.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array, words_at
-from reelwright.operators.joins import SkewedJoin
-from reelwright.sources.scratch import freeing_shuffles, materialize, new_folder, short_lived
+from reelwright.operators.joins import SkewedJoin, attach
+from reelwright.sources.scratch import freeing_shuffles, materialize, new_folder, short_lived, store
 
 _RUN_ID = ["bucket", "digest"]
-_STRETCHES = "doc_key long, text_key long, start int, windows int, anchor long"
+_STRETCHES = "doc_key long, text_key long, start int, windows int, anchor long, content int"
 _SHARD_REPORT = "doc_key long, text_key long, start int, end int, bucket long, passage binary, order binary"
 _MATCHES = "bucket long, digest long, count long, first int, last int"
 _MERGED_AT_ONCE = 1 << 14
@@ -55,7 +56,7 @@ def remove_repeated_substrings(
     becomes the remaining text, with U+FFFD for each character that a cut went through.
 
     A task sorts ``shard_bytes`` at a time; a longer text is cut into overlapping parts and loses no match. An anchor
-    with more than ``bucket_windows`` windows is split over several tasks. Neither changes the result.
+    with more than ``bucket_windows`` different windows is split over several tasks. Neither changes the result.
 
     A null text is empty. Every row counts as an occurrence whatever its id, so repeated rows remove each other. An
     empty table gives an empty table. Other columns pass through, unless they have the name of an added one.
@@ -63,27 +64,38 @@ def remove_repeated_substrings(
     if not 0 < 2 * min_bytes <= shard_bytes <= MAX_SHARD_BYTES:
         raise ValueError(f"shard_bytes must lie between twice min_bytes and {MAX_SHARD_BYTES}")
     spark = docs.sparkSession
+    use_small_batches(spark)
     sharding = _Sharding(min_bytes, shard_bytes)
     texts = docs.select(*key_columns(), whole_text().alias("text"))
-    reports_folder, spans_folder = new_folder(spark, "shards"), new_folder(spark, "spans")
-    with freeing_shuffles(spark):
-        with short_lived(spark):
-            wanted = _stretches_to_merge(texts, sharding, bucket_windows)
-            reports = texts.join(wanted.hint("merge"), KEY, "left").mapInArrow(sharding.sort_suffixes, _SHARD_REPORT)
-            reports = materialize(reports.withColumn("digest", F.xxhash64("passage", "order")), reports_folder)
+    folder = new_folder(spark, "repeats")
+    with short_lived(spark), freeing_shuffles(spark):
+        reports = _sort_shards(texts, sharding, bucket_windows)
         within = reports.where(F.isnull("bucket")).select(*KEY, "start", "end")
         across = _merge_across_shards(reports.where(F.isnotnull("bucket")), min_bytes)
         found = within.union(across).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        repeats = materialize(found.select(*KEY, spans.merged(F.col("spans")).alias("runs")), spans_folder)
+        repeats = materialize(found.select(*KEY, spans.merged(F.col("spans")).alias("runs")), folder)
     return annotate(docs, repeats, _cut)
 
 
+def _sort_shards(texts: DataFrame, sharding: "_Sharding", bucket_windows: int) -> DataFrame:
+    """What the suffix array of each shard shows: spans repeated within it, and runs, which have a ``bucket``."""
+    folder = new_folder(texts.sparkSession, "shards")
+    with short_lived(texts.sparkSession):
+        wanted = _stretches_to_merge(texts, sharding, bucket_windows)
+        reports = texts.join(wanted.hint("merge"), KEY, "left").mapInArrow(sharding.sort_suffixes, _SHARD_REPORT)
+        return materialize(reports.withColumn("digest", F.xxhash64("passage", "order")), folder)
+
+
 def _stretches_to_merge(texts: DataFrame, sharding: "_Sharding", bucket_windows: int) -> DataFrame:
     """Per document, the stretches whose anchor occurs again, each with the number of buckets that the anchor needs."""
     stretches = materialize(texts.mapInArrow(sharding.find_anchors, _STRETCHES))
     counted = stretches.groupBy("anchor").agg(F.count("*").alias("count"), F.sum("windows").alias("total"))
     repeated = materialize(counted.where(F.col("count") > 1))
-    buckets = repeated.select("anchor", F.ceil(F.col("total") / bucket_windows).alias("buckets"))
+    # Copies enter the merge as one run, so only stretches of different content can crowd an anchor.
+    busy = attach(stretches, store(repeated.where(F.col("total") > bucket_windows).select("anchor")), ["anchor"])
+    different = busy.select("anchor", "content", "windows").distinct().groupBy("anchor")
+    crowded = store(different.agg(F.ceil(F.sum("windows") / bucket_windows).alias("buckets")).where("buckets > 1"))
+    buckets = attach(repeated.select("anchor"), crowded, ["anchor"], "left").fillna(1, "buckets")
     wanted = SkewedJoin(stretches, ["anchor"], sizes=repeated).salted(buckets)
     stretch = F.struct("start", "windows", "anchor", "buckets")
     return materialize(wanted.groupBy(*KEY).agg(F.sort_array(F.collect_set(stretch)).alias("stretches")))
@@ -159,17 +171,20 @@ class _Sharding:
                 yield _Shard(batch, bounds, origin, part, starts_window)
 
     def find_anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per stretch of consecutive windows that have the same anchor."""
+        """One row per stretch of consecutive windows that have the same anchor, with a hash of its ``content``."""
         gram = max(1, self.window // 3)
         for shard in (shard for batch in batches for shard in self.shards(batch)):
-            anchors = _sliding_minimum(_gram_hashes(shard.data, gram), self.window - gram + 1)
+            grams = _gram_hashes(shard.data, gram)
+            anchors = _sliding_minimum(grams, self.window - gram + 1)
             bounds = run_bounds(anchors, shard.starts_window[: len(anchors)])
             counts = np.diff(bounds) * shard.starts_window[bounds[:-1]]
             # The windows of a stretch all overlap, and an offset among them fits a byte.
             run, offset, windows = subdivide(counts, min(self.window, 256))
             first = bounds[run] + offset
             found = {"windows": windows.astype(np.int32), "anchor": anchors[first].view(np.int64)}
-            yield pa.record_batch(shard.locate(first) | found)
+            tiles = np.minimum(np.arange(0, 2 * self.window, gram)[:, None], windows - 1 + self.window - gram)
+            content = grams[first + tiles].sum(axis=0).astype(np.int32)
+            yield pa.record_batch(shard.locate(first) | found | {"content": content})
 
     def sort_suffixes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeats within each shard, and its sorted runs for the stretches that are to be merged."""

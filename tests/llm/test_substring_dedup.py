@@ -15,7 +15,7 @@ from reelwright.llm.substring_dedup import remove_repeated_substrings
 from reelwright.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.llm.plain import by_counting_windows
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, measured, settings
 
 
 def assert_exact(spark, rows, min_bytes=200, **options):
@@ -83,3 +83,10 @@ def test_texts_longer_than_a_shard_lose_no_match(spark):
     draw = random.Random(3)
     text = prose(draw, 110_000)
     assert_exact(spark, [(1, text + text[1000:1300]), (2, text[200_000:300_000])])
+
+
+def test_copies_do_not_make_their_anchors_count_as_crowded(spark):
+    text = prose(random.Random(4), 300)
+    with measured(spark) as work:
+        assert_exact(spark, [(no, text) for no in range(300)], shard_bytes=2000, bucket_windows=500)
+    assert work["outputRecords"] < 300 * len(text) / 20
