@@ -5,6 +5,7 @@ and :func:`assemble_sequences` builds the padded sequences. Ids are kept as bina
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import partial
 
 import numpy as np
@@ -44,8 +45,8 @@ def assign_pieces(
     unit = -(-window // _MAX_SIZES)
     capacity = window // unit
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    encoder = SharedEncoder(docs.sparkSession, vocabulary)
-    pieces = materialize(texts.mapInArrow(partial(_cut_pieces, encoder, window, unit), _PIECES))
+    with closing(SharedEncoder(docs.sparkSession, vocabulary)) as encoder:
+        pieces = materialize(texts.mapInArrow(partial(_cut_pieces, encoder, window, unit), _PIECES))
 
     # Each task has numbered its own pieces of a size. A table of one row per size and task makes those numbers global.
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("task")) - F.col("count")

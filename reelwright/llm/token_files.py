@@ -9,6 +9,7 @@ A corpus is a folder with two Parquet tables, so any file system can hold it and
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import partial
 
 import numpy as np
@@ -37,8 +38,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = texts.orderBy(*key_columns())
-    coded = ordered.mapInArrow(partial(_encode_shard, SharedEncoder(docs.sparkSession, vocabulary)), _DOCUMENTS)
-    coded.write.option("compression", "none").parquet(f"{folder}/documents")
+    with closing(SharedEncoder(docs.sparkSession, vocabulary)) as encoder:
+        coded = ordered.mapInArrow(partial(_encode_shard, encoder), _DOCUMENTS)
+        coded.write.option("compression", "none").parquet(f"{folder}/documents")
 
     totals = _documents(docs.sparkSession, folder).groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     # This window sees one row per writing task.

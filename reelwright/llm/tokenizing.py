@@ -19,7 +19,7 @@ from reelwright.llm.batches import binary_array, bounds_of, flatten, ranges, tex
 ID_TYPE = "<u4"
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _SHARING_BYTES = 10 << 20
-_REMEMBERED_BYTES = 56 << 20
+_REMEMBERED_BYTES = 32 << 20
 _BYTES_AT_ONCE = 1 << 19
 _WORDS_AT_ONCE = 128
 
@@ -70,6 +70,7 @@ class Encoder:
             for rows, ids, bounds in encode(texts[share]):
                 ended = np.insert(ids, bounds[1:], self._end_id)
                 yield slice(share.start + rows.start, share.start + rows.stop), ended, bounds + np.arange(len(bounds))
+            pa.default_memory_pool().release_unused()
 
     def _by_text(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         for rows in text_portions(texts, _BYTES_AT_ONCE // 8):
@@ -122,6 +123,10 @@ class SharedEncoder:
         use_small_batches(spark)
         self._kept = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
 
+    def close(self) -> None:
+        """Let the workers drop their encoders."""
+        self._kept.destroy()
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """See :meth:`Encoder.encode`."""
         kept = self._kept.value
