@@ -64,23 +64,20 @@ def learn_decision_list(
     those that match at least ``min_matched`` examples with ``min_precision``, the one that achieves most per condition
     is taken.
     """
+
+    def merit(rule: Rule) -> float:
+        return rule.matched * (rule.precision - min_precision) / len(rule.conditions)
+
     rules, cost = [], min_precision / (1 - min_precision)
     while positive.any() and not positive.all():
         held_back = np.where(positive, np.cumsum(positive), np.cumsum(~positive)) % 3 == 0
         growing, pruning = ((examples[part], positive[part]) for part in (~held_back, held_back))
         grown = (_prune(_grow(first, *growing), *pruning, cost) for first in _best_conditions(*growing))
-        sound = [
-            Rule(tuple(conditions), len(matched), float(matched.mean()))
-            for conditions in grown
-            if len(
-                matched := positive[_matches(conditions, examples)]
-            ) >= min_matched and matched.mean() >= min_precision
-        ]
+        tried = (_measured(conditions, examples, positive) for conditions in grown)
+        sound = [rule for rule in tried if rule.matched >= min_matched and rule.precision >= min_precision]
         if not sound:
             break
-        rules.append(
-            max(sound, key=lambda rule: rule.matched * (rule.precision - min_precision) / len(rule.conditions))
-        )
+        rules.append(max(sound, key=merit))
         uncovered = ~_matches(rules[-1].conditions, examples)
         examples, positive = examples[uncovered], positive[uncovered]
     return DecisionList(tuple(rules))
@@ -90,6 +87,11 @@ def _matches(conditions: Sequence[Condition], examples: np.ndarray) -> np.ndarra
     return np.logical_and.reduce([condition.holds(examples) for condition in conditions])
 
 
+def _measured(conditions: Sequence[Condition], examples: np.ndarray, positive: np.ndarray) -> Rule:
+    matched = positive[_matches(conditions, examples)]
+    return Rule(tuple(conditions), len(matched), float(matched.mean()))
+
+
 def _grow(first: Condition, examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
     conditions = [first]
     while len(conditions) < _MAX_CONDITIONS:
@@ -116,9 +118,8 @@ def _best_conditions(examples: np.ndarray, positive: np.ndarray) -> list[Conditi
         gaps = np.abs(np.diff(values)) / np.maximum(np.abs(values[:-1]) + np.abs(values[1:]), 1e-300)
         merits = np.where(gaps > 1e-9, gains * (1 + _GAP_BONUS * gaps), 0)
         if merits[best := merits.argmax()] > 0:
-            found.append(
-                (merits[best], Condition(statistic, above, _between(*sorted(values[best : best + 2].tolist()))))
-            )
+            threshold = _between(*sorted(values[best : best + 2].tolist()))
+            found.append((merits[best], Condition(statistic, above, threshold)))
     return [condition for _, condition in sorted(found, key=lambda entry: -entry[0])]
 
 

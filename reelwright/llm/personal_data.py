@@ -6,6 +6,7 @@ Only the *base* spans are exempt from it: e-mail addresses, and IP addresses, ca
 numbers that pass their checks.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from reelwright.llm.personal_data_kinds import BASE_KINDS, CARD, COUNTER_CUES, E
 from reelwright.llm.weak_supervision import fit_weak_model
 from reelwright.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _CONTEXT_CHARS = 40
 _IP_PART = r"0*(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
@@ -40,6 +43,7 @@ def find_personal_data(
     voted = materialize(checked.select(*KEY, "order", "kind", "start", "end", "is_base", *evidence))
 
     model = fit_weak_model(voted)
+    logger.info("Estimated the reliability of each labeler: %s", model.reliabilities)
     scored = voted.withColumn("probability", model.probability(F.col("votes"), F.col("features")))
     is_learned = (F.col("order") >= len(BASE_KINDS)) & F.array_contains("votes.verdict", 1)
     accepted = scored.where(F.col("is_base") | (is_learned & (F.col("probability") >= threshold)))

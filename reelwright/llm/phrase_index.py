@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.planning import evaluated_once
 from reelwright.llm.documents import KEY, ascii_lower, id_of, key_columns, whole_text
 from reelwright.operators.joins import attach
-from reelwright.sources.scratch import Stored, materialize, store
+from reelwright.sources.scratch import materialize, store
 
 _WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 _PLACE = [*KEY, "position", "term"]
@@ -66,30 +66,27 @@ class PhraseIndex:
         terms = F.transform("words", _term).alias("terms")
         hashed = store(phrases.where(F.size("words") > 0).select("phrase_id", terms))
         rarest = store(self._rarest_terms(hashed.rows))
-        proposed = attach(self.postings, rarest, ["term"]).select(
+        first_lists = self.postings if rarest.can_broadcast else self._lists(rarest.rows.select("term"))
+        proposed = attach(first_lists, rarest, ["term"]).select(
             *KEY,
             "phrase_id",
             (F.col("position") - F.col("offset")).alias("origin"),
             F.col("second.term").alias("term"),
             F.col("second.offset").alias("offset"),
         )
-        second_lists = _narrowed(self.postings, store(rarest.rows.select("second.term").distinct()))
-        candidates = materialize(
-            _intersect(proposed, second_lists, slop).select(*KEY, "phrase_id", "origin").distinct()
-        )
+        confirmed = _intersect(proposed, self._lists(rarest.rows.select("second.term")), slop)
+        candidates = materialize(confirmed.select(*KEY, "phrase_id", "origin").distinct())
 
         slots = attach(candidates, hashed, ["phrase_id"]).select(
             *KEY, "phrase_id", "origin", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
         )
-        lists = _narrowed(self.postings, store(candidates.select(*KEY).distinct()))
-        lists = _narrowed(lists, store(slots.select("term").distinct()))
+        lists = self._lists(candidates.select(*KEY), slots.select("term"))
         return _occurrences(_intersect(slots, lists, slop), slop)
 
     def _rarest_terms(self, phrases: DataFrame) -> DataFrame:
         """Per phrase, the ``term`` and ``offset`` with the shortest list, and as ``second`` those with the next."""
         slots = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-        vocabulary = store(slots.select("term").distinct())
-        lengths = store(_narrowed(self.postings, vocabulary).groupBy("term").count())
+        lengths = store(self._lists(slots.select("term")).groupBy("term").count())
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         slot = F.struct("term", "offset")
         ranked = attach(slots, lengths, ["term"], "left").withColumns(
@@ -97,12 +94,13 @@ class PhraseIndex:
         )
         return ranked.where((F.col("rank") == 1) & F.isnotnull("count")).drop("rank", "count")
 
-
-def _narrowed(postings: DataFrame, wanted: Stored) -> DataFrame:
-    """Skip the unwanted postings while they are read, if the wanted values are few enough to send to every task."""
-    if not wanted.can_broadcast:
+    def _lists(self, *wanted: DataFrame) -> DataFrame:
+        """The postings, less those that a set of wanted values rules out, if it is small enough for every task."""
+        postings = self.postings
+        for values in (store(rows.distinct()) for rows in wanted):
+            if values.can_broadcast:
+                postings = postings.join(F.broadcast(values.rows), values.rows.columns, "left_semi")
         return postings
-    return postings.join(F.broadcast(wanted.rows), wanted.rows.columns, "left_semi")
 
 
 def _intersect(slots: DataFrame, postings: DataFrame, slop: int) -> DataFrame:

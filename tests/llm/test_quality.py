@@ -50,9 +50,8 @@ def test_planted_conjunctions_are_recovered_from_noisy_labels():
     examples = np.rec.fromarrays(draw.random((4, 9000)), names=["a", "b", "c", "noise"])
     truth = (examples.a > 0.85) | ((examples.b < 0.3) & (examples.c > 0.6))
     rules = learn_decision_list(examples[:6000], (truth ^ (draw.random(9000) < 0.02))[:6000]).rules
-    assert sorted(
-        sorted({condition.statistic for condition in rule.conditions}) for rule in rules
-    ) == [["a"], ["b", "c"]]
+    tested = [sorted({condition.statistic for condition in rule.conditions}) for rule in rules]
+    assert sorted(tested) == [["a"], ["b", "c"]]
     matches = [np.all([condition.holds(examples) for condition in rule.conditions], axis=0) for rule in rules]
     assert (np.any(matches, axis=0) == truth)[6000:].mean() > 0.99
 
