@@ -16,7 +16,7 @@ LOAD_NAME = "load_name"
 
 
 class NamedLoads:
-    """A movie table with one partition per load. Withdrawing a load empties its partition and touches no other row."""
+    """A movie table with one partition per load. A withdrawn load leaves the table, but its files are kept."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -26,6 +26,8 @@ class NamedLoads:
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Store rows as the load of that name, in place of any earlier attempt, and return their number."""
+        if name in self.warehouse.retired_partitions(MOVIE_TABLE):
+            raise ValueError(f"a load named {name} has been withdrawn; choose another name")
         with short_lived(self.warehouse.spark):
             movies = materialize(conform(rows, MOVIE_SCHEMA))
             require_values(movies, MOVIE_SCHEMA)
@@ -35,6 +37,5 @@ class NamedLoads:
 
     def withdraw(self, name: str) -> None:
         """Take exactly that load's rows out. Equal rows of other loads stay, and a repeat changes nothing."""
-        nothing = self.warehouse.spark.createDataFrame([], MOVIE_SCHEMA)
-        self.warehouse.replace_partition(MOVIE_TABLE, nothing, LOAD_NAME, name)
+        self.warehouse.retire_partition(MOVIE_TABLE, LOAD_NAME, name)
         logger.info("Withdrew %s from table %s", name, MOVIE_TABLE)

@@ -117,6 +117,8 @@ class Warehouse:
         )
         if partition_by and folders.child_names(self.spark, location):
             self.spark.catalog.recoverPartitions(self.qualify(name))
+            for value in self.retired_partitions(name):
+                self._detach(name, partition_by[0], value)
 
     def require_table(self, name: str, schema: StructType) -> None:
         """Make a table that an earlier run has written known to the catalog; fail if there is none."""
@@ -160,7 +162,7 @@ class Warehouse:
             writer = rows.write.format("parquet").option("path", folder).partitionBy(*partition_by)
             writer.option("partitionOverwriteMode", "static").mode("overwrite").saveAsTable(self.qualify(name))
 
-    def replace_partition(self, name: str, rows: DataFrame, column: str, value: int | date) -> int:
+    def replace_partition(self, name: str, rows: DataFrame, column: str, value: int | date | str) -> int:
         """Make the rows the only content of one partition, and return their number. Safe to repeat."""
         stored = [other for other in self.read(name).columns if other != column]
         counted, observation = _counted(rows.select(*stored))
@@ -170,6 +172,21 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualify(name))
         return observation.get["rows"]
 
+    def retire_partition(self, name: str, column: str, value: str) -> None:
+        """Take one partition out of the table for good. Its files stay, and a marker tells later sessions."""
+        self._detach(name, column, value)
+        if value not in self.retired_partitions(name):
+            folders.create_marker(self.spark, f"{self.location}/_retired/{name}/{column}={quote(value, safe='')}")
+
+    def retired_partitions(self, name: str) -> list[str]:
+        """The values of the partitions that have been taken out."""
+        markers = folders.child_names(self.spark, f"{self.location}/_retired/{name}")
+        return [unquote(marker.partition("=")[2]) for marker in markers]
+
+    def _detach(self, name: str, column: str, value: str) -> None:
+        partition = f"PARTITION ({_identifier(column)} = {_literal(value)})"
+        self.spark.sql(f"ALTER TABLE {self.qualify(name)} DROP IF EXISTS {partition}")
+
     def rewrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Replace a table by rows derived from it, and return the name under which the old one is kept.
 

@@ -249,6 +249,10 @@ def test_withdrawing_a_load_leaves_equal_rows_of_other_loads(spark, warehouse):
     for _ in range(2):
         NamedLoads(later).withdraw("monday")
         assert_rows(later.read(MOVIE_TABLE).select("id", "load_name"), [(1, "tuesday"), (3, "tuesday")])
+    with pytest.raises(ValueError, match="withdrawn"):
+        NamedLoads(reopened(later)).append("monday", frame(spark, [movie(9)]))
+    assert_rows(reopened(later).read(MOVIE_TABLE), later.read(MOVIE_TABLE))
+    assert spark.read.parquet(f"{warehouse.location}/movie/load_name=monday").count() == 3
 
 
 def test_members_keep_their_keys_through_refreshes(spark, warehouse):
