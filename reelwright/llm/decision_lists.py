@@ -89,7 +89,8 @@ def _matches(conditions: Sequence[Condition], examples: np.ndarray) -> np.ndarra
 
 def _measured(conditions: Sequence[Condition], examples: np.ndarray, positive: np.ndarray) -> Rule:
     matched = positive[_matches(conditions, examples)]
-    return Rule(tuple(conditions), len(matched), float(matched.mean()))
+    tightest = {(condition.statistic, condition.above): condition for condition in conditions}
+    return Rule(tuple(tightest.values()), len(matched), float(matched.mean()))
 
 
 def _grow(first: Condition, examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
