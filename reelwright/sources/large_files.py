@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelwright.operators.arrow_tasks import map_batches
 from reelwright.operators.joins import attach
 from reelwright.session import Limit
 from reelwright.sources.scratch import materialize, store
@@ -54,15 +55,15 @@ def cut_into_documents(lines: DataFrame) -> DataFrame:
     """
     spark, lines = lines.sparkSession, _with_fixed_splits(lines)
     record_bytes, piece_bytes = Limit.RECORD_BYTES.of(spark), Limit.PIECE_BYTES.of(spark)
-    outlines = lines.mapInArrow(partial(_outline_splits, record_bytes), from_arrow_schema(_OUTLINES))
+    outlines = map_batches(lines, partial(_outline_splits, record_bytes), from_arrow_schema(_OUTLINES))
     in_order = outlines.repartition("path").sortWithinPartitions("path", "block")
-    findings = materialize(in_order.mapInArrow(partial(_walk_files, record_bytes), from_arrow_schema(_FINDINGS)))
+    findings = materialize(map_batches(in_order, partial(_walk_files, record_bytes), from_arrow_schema(_FINDINGS)))
 
     interiors = store(findings.where(F.isnull("csv_text")).select("path", *_INTERIOR))
     placed = attach(lines.drop("file_size"), interiors, ["path", "block"])
     if not interiors.can_broadcast:
         placed = placed.repartition("path", "block").sortWithinPartitions("path", "block", "line_no")
-    documents = placed.mapInArrow(partial(_read_interiors, piece_bytes), from_arrow_schema(_DOCUMENTS))
+    documents = map_batches(placed, partial(_read_interiors, piece_bytes), from_arrow_schema(_DOCUMENTS))
     seams = findings.where(F.isnotnull("csv_text")).select(*documents.columns)
     return documents.union(seams).withColumn("csv_text", F.col("csv_text").cast("string"))
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import permutations
+from threading import Event
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelwright.operators import components
+from reelwright.operators.arrow_tasks import read_ahead
 from reelwright.operators.joins import attach
 from reelwright.operators.near_matches import nearest_texts
 from reelwright.operators.networks import rank_partners
@@ -151,3 +153,19 @@ def test_two_huge_overlapping_teams_are_counted_without_their_pairs(spark, any_s
         ranked = rank_partners(frame(spark, teams, "team long, members array<string>"))
         assert_rows(ranked.groupBy("partner_count").count(), [(4999, 6000), (7999, 2000)])
     assert work["shuffleWriteRecords"] < 1_000_000
+
+
+@pytest.mark.parametrize(("patience", "reads_on"), [(0.001, True), (60, False)])
+def test_input_is_read_on_only_once_its_consumer_has_long_been_stuck(patience, reads_on):
+    drained = Event()
+
+    def source():
+        yield from range(5)
+        drained.set()
+        raise ConnectionError("closed")
+
+    batches = read_ahead(source(), patience)
+    assert next(batches) == 0 and drained.wait(30 if reads_on else 0.2) == reads_on
+    assert [next(batches) for _ in range(4)] == [1, 2, 3, 4]
+    with pytest.raises(ConnectionError):
+        next(batches)
