@@ -18,6 +18,7 @@ from reelwright.llm.batches import binary_array, bounds_of, ranges, subdivide
 from reelwright.llm.documents import whole_text
 from reelwright.llm.packing_plan import Slot, plan_sequences
 from reelwright.llm.tokenizing import SharedEncoder, Vocabulary
+from reelwright.operators.arrow_tasks import map_batches
 from reelwright.operators.joins import attach
 from reelwright.sources.scratch import materialize, store
 
@@ -46,7 +47,7 @@ def assign_pieces(
     capacity = window // unit
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     with closing(SharedEncoder(docs.sparkSession, vocabulary)) as encoder:
-        pieces = materialize(texts.mapInArrow(partial(_cut_pieces, encoder, window, unit), _PIECES))
+        pieces = materialize(map_batches(texts, partial(_cut_pieces, encoder, window, unit), _PIECES))
 
     # Each task has numbered its own pieces of a size. A table of one row per size and task makes those numbers global.
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("task")) - F.col("count")

@@ -20,6 +20,7 @@ from reelwright.llm.batches import use_small_batches
 from reelwright.llm.documents import KEY, annotate, key_columns, whole_text
 from reelwright.llm.shards import MATCHES, RUN_ID, SHARD_REPORT, STRETCHES, Sharding, match_runs
 from reelwright.llm.suffix_arrays import MAX_SHARD_BYTES
+from reelwright.operators.arrow_tasks import map_batches
 from reelwright.operators.joins import SkewedJoin, attach
 from reelwright.sources.scratch import freeing_shuffles, materialize, new_folder, short_lived, store
 
@@ -60,13 +61,13 @@ def _sort_shards(texts: DataFrame, sharding: Sharding, bucket_windows: int) -> D
     folder = new_folder(texts.sparkSession, "shards")
     with short_lived(texts.sparkSession):
         wanted = _stretches_to_merge(texts, sharding, bucket_windows)
-        reports = texts.join(wanted.hint("merge"), KEY, "left").mapInArrow(sharding.sort_suffixes, SHARD_REPORT)
+        reports = map_batches(texts.join(wanted.hint("merge"), KEY, "left"), sharding.sort_suffixes, SHARD_REPORT)
         return materialize(reports.withColumn("digest", F.xxhash64("passage", "order")), folder)
 
 
 def _stretches_to_merge(texts: DataFrame, sharding: Sharding, bucket_windows: int) -> DataFrame:
     """Per document, the stretches whose anchor occurs again, each with the number of buckets that the anchor needs."""
-    stretches = materialize(texts.mapInArrow(sharding.find_anchors, STRETCHES))
+    stretches = materialize(map_batches(texts, sharding.find_anchors, STRETCHES))
     counted = stretches.groupBy("anchor").agg(F.count("*").alias("count"), F.sum("windows").alias("total"))
     repeated = materialize(counted.where(F.col("count") > 1))
     # Copies enter the merge as one run, so only stretches of different content can crowd an anchor.
@@ -83,7 +84,7 @@ def _merge_across_shards(runs: DataFrame, min_bytes: int) -> DataFrame:
     """The spans of the runs that another shard has too. Equal runs, however many, enter the merge as one."""
     distinct = runs.groupBy(*RUN_ID, "passage", "order").count()
     by_bucket = distinct.repartition("bucket").sortWithinPartitions("bucket")
-    matches = materialize(by_bucket.mapInArrow(partial(match_runs, min_bytes), MATCHES))
+    matches = materialize(map_batches(by_bucket, partial(match_runs, min_bytes), MATCHES))
     places = SkewedJoin(runs.select(*KEY, "start", *RUN_ID), RUN_ID, sizes=matches).salted(matches)
     first, last = F.col("start") + F.col("first"), F.col("start") + F.col("last")
     return places.select(*KEY, first.alias("start"), (last + min_bytes).alias("end"))

@@ -22,6 +22,7 @@ from reelwright.llm import simple8b
 from reelwright.llm.batches import binary_array, bounds_of, flatten, portions, subdivide
 from reelwright.llm.documents import key_columns, whole_text
 from reelwright.llm.tokenizing import ID_TYPE, SharedEncoder, Vocabulary
+from reelwright.operators.arrow_tasks import map_batches
 
 BLOCK_IDS = 256
 _IDS_AT_ONCE = 1 << 18
@@ -39,7 +40,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = texts.orderBy(*key_columns())
     with closing(SharedEncoder(docs.sparkSession, vocabulary)) as encoder:
-        coded = ordered.mapInArrow(partial(_encode_shard, encoder), _DOCUMENTS)
+        coded = map_batches(ordered, partial(_encode_shard, encoder), _DOCUMENTS)
         coded.write.option("compression", "none").parquet(f"{folder}/documents")
 
     totals = _documents(docs.sparkSession, folder).groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
@@ -50,7 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> N
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, its ``start`` in the corpus, ``n_tokens``, and ``ids`` as little-endian uint32."""
-    return _located(spark, folder).drop("block_offsets").mapInArrow(_decode_documents, _DECODED)
+    return map_batches(_located(spark, folder).drop("block_offsets"), _decode_documents, _DECODED)
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
@@ -63,7 +64,7 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     lowest, highest = shards.agg(F.min("shard"), F.max("shard")).first()
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
     touched = _located(spark, folder).where(F.col("shard").between(F.lit(lowest), F.lit(highest)) & overlaps)
-    return touched.mapInArrow(partial(_decode_range, start, stop), _DECODED)
+    return map_batches(touched, partial(_decode_range, start, stop), _DECODED)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
