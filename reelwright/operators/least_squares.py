@@ -1,6 +1,6 @@
 """Ridge regression on indicator terms, by conjugate gradients. The coefficients are a table of any size."""
 
-from math import isfinite
+from math import isfinite, nan
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ def fit_indicators(groups: DataFrame, penalty: float, tolerance: float = 1e-12,
     values average ``mean``. Returns each ``term``, and :data:`INTERCEPT`, with its ``size`` and ``coefficient``. The
     job fails, rather than return rough values, if ``max_steps`` do not shrink the residual by the factor ``tolerance``.
 
+    An infinite value makes the terms' coefficients NaN.
+
     This is the preconditioned form of Chronopoulos and Gear, in which a step is a single pass over the groups.
     """
     size, residual, diagonal = map(F.col, ("size", "residual", "diagonal"))
@@ -44,7 +46,7 @@ def fit_indicators(groups: DataFrame, penalty: float, tolerance: float = 1e-12,
         error, curvature = state.metrics["error"] or 0.0, state.metrics["curvature"]
         first = first or error
         if error <= tolerance**2 * first or not isfinite(error):
-            shift = F.when(F.col("term") == INTERCEPT, centre).otherwise(0 * error)
+            shift = F.when(F.col("term") == INTERCEPT, centre).otherwise(0.0 if isfinite(error) else nan)
             return state.rows.select("term", size, (F.col("coefficient") + shift).alias("coefficient"))
         momentum = error / previous if step else 0.0
         previous, stride = error, error / (curvature - (momentum * error / stride if step else 0.0))
