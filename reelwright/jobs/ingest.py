@@ -4,7 +4,6 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,16 +68,8 @@ def publish_snapshot(movies: DataFrame, snapshot: str) -> None:
     for name in folders.child_names(spark, snapshot):
         if not _SNAPSHOT_PART.fullmatch(name):
             raise FileExistsError(f"{snapshot} is not a snapshot: it holds {name}")
-    snapshot = folders.qualified(spark, snapshot)
-    staging = folders.TemporaryFolder(spark, snapshot.rpartition("/")[0])
-    try:
-        movies.write.parquet(f"{staging.location}/snapshot")
-        if folders.exists(spark, snapshot):
-            folders.make_folder(spark, f"{snapshot}.replaced")
-            folders.rename(spark, snapshot, f"{snapshot}.replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-        folders.rename(spark, f"{staging.location}/snapshot", snapshot)
-    finally:
-        staging.remove()
+    with folders.Replaceable(spark, snapshot).replacing() as staging:
+        movies.write.parquet(staging)
     logger.info("Published the snapshot at %s", snapshot)
 
 

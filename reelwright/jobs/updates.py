@@ -180,6 +180,7 @@ class LiveGenreTrend:
         )
         keys, figures = terms.columns[:3], terms.columns[3:]
         sums = self._sums().unionByName(terms).groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in figures))
-        next_version = self.catalog.table.version + 1
-        sums.where(F.col("movie_count") > 0).write.mode("overwrite").parquet(f"{self.folder}/sums/{next_version}")
+        target = f"{self.folder}/sums/{self.catalog.table.version + 1}"
+        folders.set_aside(self.spark, target, f"{self.folder}/abandoned")
+        sums.where(F.col("movie_count") > 0).write.parquet(target)
         self.catalog.table.upsert(changes)

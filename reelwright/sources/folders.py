@@ -1,5 +1,8 @@
 """The few folder operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,6 +52,13 @@ def rename(spark: SparkSession, location: str, target: str) -> None:
         raise OSError(f"could not move {location} to {target}")
 
 
+def set_aside(spark: SparkSession, location: str, archive: str) -> None:
+    """Free a location. Whatever is there is kept in the folder ``archive``, named after the current time."""
+    if exists(spark, location):
+        make_folder(spark, archive)
+        rename(spark, location, f"{archive}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file; fail if it exists."""
     file_system, path = _locate(spark, location)
@@ -73,3 +83,36 @@ class TemporaryFolder:
         """Remove the folder now, with all that has been written to it."""
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
+
+
+class Replaceable:
+    """A folder at a fixed location whose content is replaced whole, without ever deleting any.
+
+    New content is written once and, when complete, waits in ``<aside>.next`` for its turn. Earlier contents are kept
+    under ``<aside>.replaced``. By default both lie beside the folder itself.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, aside: str | None = None) -> None:
+        self.spark = spark
+        self.location = qualified(spark, location)
+        self._aside = qualified(spark, aside) if aside else self.location
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """A new path to write to. It takes the folder's place if the block succeeds; otherwise nothing changes."""
+        self.finish_swap()
+        staging = TemporaryFolder(self.spark, self._aside.rpartition("/")[0])
+        try:
+            yield f"{staging.location}/content"
+            rename(self.spark, f"{staging.location}/content", f"{self._aside}.next")
+        finally:
+            staging.remove()
+        self.finish_swap()
+
+    def finish_swap(self) -> bool:
+        """Move in the complete content that is waiting, as after a stop between renames. Tells if there was any."""
+        if not exists(self.spark, f"{self._aside}.next"):
+            return False
+        set_aside(self.spark, self.location, f"{self._aside}.replaced")
+        rename(self.spark, f"{self._aside}.next", self.location)
+        return True

@@ -21,7 +21,7 @@ class KeyedTable:
 
     An upsert writes only its own rows, to ``changes/<version>``. Every ``fold_every`` batches a new ``full/<version>``
     is written. A folder counts once its marker exists in ``commits``, so a job that stops half-way leaves the table as
-    it was. There must be one writer at a time.
+    it was, and the next moves what it had written to ``abandoned``. There must be one writer at a time.
 
     Files are sorted by key, so a filter on the first key column reads only the pages that it needs.
     """
@@ -111,5 +111,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias(VERSION))
         writer = stamped.sortWithinPartitions(*self.keys).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
-        writer.mode("overwrite").parquet(f"{self.folder}/{kind}/{version}")
+        target = f"{self.folder}/{kind}/{version}"
+        folders.set_aside(self.spark, target, f"{self.folder}/abandoned")
+        writer.parquet(target)
         folders.create_marker(self.spark, f"{self.folder}/commits/{version}-{kind}")

@@ -1,6 +1,7 @@
 """Named tables: a database in the session's catalog, or any other system behind a Spark connector."""
 
 import logging
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,6 +20,8 @@ from reelwright.sources.scratch import materialize, new_folder, short_lived
 logger = logging.getLogger(__name__)
 
 _STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 class Tables(Protocol):
@@ -67,6 +70,10 @@ def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(column: str, value: object) -> str:
+    return f"PARTITION ({_identifier(column)} = {_literal(value)})"
+
+
 class Warehouse:
     """A catalog database whose Parquet tables lie in the folders ``<location>/<table>``.
 
@@ -99,6 +106,7 @@ class Warehouse:
         self, name: str, schema: StructType, partition_by: Sequence[str] = (), location: str | None = None
     ) -> None:
         """Create the database and the table if absent; an existing table is left alone, whatever its schema."""
+        self._finish_swap(name)
         if self.exists(name):
             return
         self.ensure_database()
@@ -122,6 +130,7 @@ class Warehouse:
 
     def require_table(self, name: str, schema: StructType) -> None:
         """Make a table that an earlier run has written known to the catalog; fail if there is none."""
+        self._finish_swap(name)
         if not self.exists(name) and not folders.exists(self.spark, self._folder(name)):
             raise FileNotFoundError(f"there is no table {name} in {self.location}")
         self.ensure_table(name, schema)
@@ -150,25 +159,37 @@ class Warehouse:
         return observation.get["rows"]
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table from the rows, leaving nothing of an earlier table of that name.
+        """Create the table from the rows, which may be derived from an earlier table of that name.
 
-        An earlier table is given up only once the rows have been computed, so it outlives a failure to do so.
+        The earlier table serves until the rows are written in full. Its files are then kept under ``<table>.replaced``.
         """
-        self.ensure_database()
-        folder = self._folder(name)
-        with short_lived(self.spark):
-            if self.exists(name) or folders.exists(self.spark, folder):
-                rows = materialize(rows)
-            writer = rows.write.format("parquet").option("path", folder).partitionBy(*partition_by)
-            writer.option("partitionOverwriteMode", "static").mode("overwrite").saveAsTable(self.qualify(name))
+        if self.exists(name) and self.spark.catalog.getTable(self.qualify(name)).tableType != "EXTERNAL":
+            raise ValueError(f"{self.qualify(name)} is not an external table, so it cannot be replaced without loss")
+        with folders.Replaceable(self.spark, self._folder(name)).replacing() as staging:
+            rows.write.partitionBy(*partition_by).parquet(staging)
+        self._forget(name)
+        self.ensure_table(name, rows.schema, partition_by)
+
+    def _finish_swap(self, name: str) -> None:
+        if folders.Replaceable(self.spark, self._folder(name)).finish_swap():
+            self._forget(name)
+
+    def _forget(self, name: str) -> None:
+        """Take an external table out of the catalog, which leaves its files alone."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(name)}")
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: int | date | str) -> int:
-        """Make the rows the only content of one partition, and return their number. Safe to repeat."""
-        stored = [other for other in self.read(name).columns if other != column]
-        counted, observation = _counted(rows.select(*stored))
-        target = f"{self.qualify(name)} PARTITION ({_identifier(column)} = {_literal(value)})"
-        with _own_staging(rows.sparkSession):
-            rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=counted)
+        """Make the rows the only content of one partition, and return their number. Safe to repeat.
+
+        Its earlier rows serve until the new ones are written in full, and are then kept under ``_partitions``.
+        """
+        stored = StructType([other for other in self.read(name).schema if other.name != column])
+        counted, observation = _counted(rows.select(*map(_identifier, stored.names)).to(stored))
+        child = f"{column}=" + _ESCAPED_IN_PARTITIONS.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
+        aside = f"{self.location}/_partitions/{name}/{child}"
+        with folders.Replaceable(self.spark, f"{self._folder(name)}/{child}", aside).replacing() as staging:
+            counted.write.parquet(staging)
+        self.spark.sql(f"ALTER TABLE {self.qualify(name)} ADD IF NOT EXISTS {_partition(column, value)}")
         self.spark.catalog.refreshTable(self.qualify(name))
         return observation.get["rows"]
 
@@ -184,8 +205,7 @@ class Warehouse:
         return [unquote(marker.partition("=")[2]) for marker in markers]
 
     def _detach(self, name: str, column: str, value: str) -> None:
-        partition = f"PARTITION ({_identifier(column)} = {_literal(value)})"
-        self.spark.sql(f"ALTER TABLE {self.qualify(name)} DROP IF EXISTS {partition}")
+        self.spark.sql(f"ALTER TABLE {self.qualify(name)} DROP IF EXISTS {_partition(column, value)}")
 
     def rewrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Replace a table by rows derived from it, and return the name under which the old one is kept.

@@ -13,6 +13,7 @@ from reelwright.operators.conform import SchemaViolation
 from reelwright.plans import summaries
 from reelwright.queries import steps
 from reelwright.schema import MOVIE_COLUMNS, MOVIE_TABLE
+from reelwright.sources import folders
 from reelwright.sources.warehouse import ConnectorTables, Warehouse
 from tests.awkward import RAW_SCHEMA
 from tests.support import assert_rows, frame, measured, movie
@@ -102,6 +103,50 @@ def test_a_table_outlives_a_replacement_that_fails(spark, warehouse):
     assert warehouse.read("figures").count() == 2
 
 
+def test_a_replacement_is_written_once_and_the_earlier_table_is_kept(spark, warehouse):
+    warehouse.replace("figures", spark.range(100))
+    with measured(spark) as work:
+        warehouse.replace("figures", warehouse.read("figures").where("id < 2").selectExpr("string(id) AS label"))
+    assert work["outputRecords"] == 2
+    assert_rows(warehouse.read("figures"), [("0",), ("1",)])
+    assert spark.read.parquet(f"{warehouse.location}/figures.replaced/*").count() == 100
+
+
+def test_a_table_whose_files_the_catalog_owns_is_not_replaced(spark, warehouse):
+    warehouse.ensure_database()
+    spark.range(3).write.saveAsTable(warehouse.qualify("figures"))
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.replace("figures", spark.range(1))
+    assert warehouse.read("figures").count() == 3
+
+
+@pytest.mark.parametrize(("renames", "ids"), [(0, [1]), (1, [1, 2]), (2, [1, 2])])
+def test_a_stop_at_any_rename_leaves_the_old_table_or_the_new(spark, warehouse, monkeypatch, renames, ids):
+    rename, allowed = folders.rename, iter(range(renames))
+
+    def rename_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        rename(*arguments)
+
+    warehouse.replace("figures", spark.range(1, 2))
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(folders, "rename", rename_or_stop)
+        warehouse.replace("figures", warehouse.read("figures").union(spark.range(2, 3)))
+    for later in (warehouse, reopened(warehouse)):
+        later.require_table("figures", spark.range(0).schema)
+        assert_rows(later.read("figures"), zip(ids))
+
+
+def test_a_repeated_load_of_any_name_replaces_and_keeps_the_earlier_attempt(spark, warehouse):
+    name = "été 10:30/a=b 100%"
+    for movie_id in (1, 2):
+        NamedLoads(warehouse).append(name, frame(spark, [movie(movie_id)]))
+    for later in (warehouse, reopened(warehouse)):
+        assert_rows(NamedLoads(later).warehouse.read(MOVIE_TABLE).select("id", "load_name"), [(2, name)])
+    assert_rows(spark.read.parquet(f"{warehouse.location}/_partitions/movie/*.replaced/*").select("id"), [(1,)])
+
+
 def test_the_jobs_run_through_another_connector(spark, tmp_path, deliver, snapshot):
     tables = ConnectorTables(spark, "orc", {"path": f"{tmp_path}/orc/{{table}}"})
     for _ in range(2):
