@@ -64,18 +64,22 @@ class Plan:
 def plan_sequences(histogram: dict[int, int], capacity: int, depth: int = 3, max_gap: int | None = None) -> Plan:
     """Plan sequences for ``histogram[size]`` pieces of each size.
 
-    All combinations of at most ``depth`` sizes that fill a sequence exactly get a repeat count by least squares. The
-    counts are rounded, and cut back where they would use more pieces than there are. The rest is packed greedily. Where
-    that would leave more than ``max_gap`` of a sequence empty, a piece is cut to fill it; with None, none is cut.
+    All combinations of at most ``depth`` sizes that fill a sequence exactly get a repeat count by least squares. So do
+    those that fill an equal part of it, taken once for each part, which serves pieces that are too short for the first.
+    The counts are rounded, and cut back where they would use more pieces than there are. The rest is packed greedily.
+    Where that would leave over ``max_gap`` of a sequence empty, a piece is cut to fill it; with None, none is cut.
     """
     lots = {size: _Lot(size, 0, count) for size, count in sorted(histogram.items()) if count}
-    combinations = list(exact_fills(capacity, depth, set(lots), capacity))
+    rooms = (room for room in range(capacity, 0, -1) if capacity % room == 0)
+    combinations = [sizes for room in rooms for sizes in exact_fills(room, depth, set(lots), room)]
     members = np.array([[*sizes, *[0] * (depth - len(sizes))] for sizes in combinations], int).reshape(-1, depth)
-    solution = solve_repeats(members, np.array([histogram.get(size, 0) for size in range(capacity + 1)], float))
+    parts = capacity // members.sum(axis=1)
+    counts = np.array([histogram.get(size, 0) for size in range(capacity + 1)], float)
+    solution = solve_repeats(members, counts) / parts
 
     plan = Plan()
     for chosen in sorted(np.flatnonzero(solution >= 0.5), key=lambda number: -solution[number]):
-        uses = Counter(combinations[chosen])
+        uses = Counter(combinations[chosen] * int(parts[chosen]))
         repeats = min(int(solution[chosen] + 0.5), *(lots[size].count // times for size, times in uses.items()))
         if repeats:
             for size, times in uses.items():

@@ -36,6 +36,13 @@ def test_least_squares_finds_the_perfect_packing_that_first_fit_misses():
     assert (plan.sequences, plan.solved) == (1000, 1000)
 
 
+def test_least_squares_also_packs_pieces_of_which_three_cannot_fill_a_sequence():
+    histogram = {size: 100_000 // size for size in range(10, 80)}
+    plan = plan_sequences(histogram, 256)
+    assert plan.solved > 0.99 * plan.sequences
+    assert sum(size * count for size, count in histogram.items()) > 0.999 * 256 * plan.sequences
+
+
 @examples(max_examples=200, deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 16), st.integers(0, 40)), st.sampled_from([None, 0, 3]))
 def test_a_plan_places_each_unit_of_each_piece_once(histogram, max_gap):
