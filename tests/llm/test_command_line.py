@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from reelwright.llm.__main__ import main
 from reelwright.llm.token_files import read_token_files
 from tests.llm.corpus import documents, id_list, prose
@@ -34,6 +36,21 @@ def test_a_corpus_passes_through_all_commands(spark, tmp_path, plain_ids):
     assert (sequence.n_tokens, len(sequence.ids)) == (sum(row.n_tokens for row in stored), 4 * 2048)
 
 
+@pytest.mark.parametrize("command", ["filter-quality", "score-toxicity"])
+def test_a_kept_model_judges_as_the_run_that_learned_it(spark, tmp_path, command):
+    rows = [(no, prose(random.Random(no), 20) + " #blockhead#" * (no % 2), 1 - no % 2, no % 2) for no in range(60)]
+    frame(spark, rows, "doc_id long, text string, quality int, toxic int").write.parquet(f"{tmp_path}/docs")
+    shared = [command, f"--input={tmp_path}/docs"]
+    with pytest.raises(SystemExit):
+        main([*shared, f"--output={tmp_path}/none"])
+    main([*shared, f"--output={tmp_path}/first", f"--model={tmp_path}/model", f"--labels={tmp_path}/docs"])
+    main([*shared, f"--output={tmp_path}/second", f"--model={tmp_path}/model"])
+    second = spark.read.parquet(f"{tmp_path}/second")
+    assert_rows(second, spark.read.parquet(f"{tmp_path}/first"))
+    passed = second.where("predicted = 0") if command == "score-toxicity" else second
+    assert_rows(passed.select("doc_id"), zip(range(0, 60, 2)))
+
+
 def test_messages_become_chats(spark, tmp_path):
     rows = [(1, 1, "user", "Ready?"), (2, 2, "assistant", "> Ready?\nYes.")]
     frame(spark, rows, "message_id long, sent_at long, role string, text string").write.parquet(f"{tmp_path}/mail")
