@@ -8,6 +8,8 @@ but the last return the columns that they were given. A null or empty text is re
 rows one survives the third, and an empty table passes through all of them.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ from reelwright.llm.packing import assign_pieces, with_offsets
 from reelwright.llm.quality import drop_low_quality, learn_quality_rules
 from reelwright.llm.simhash import drop_near_duplicates
 from reelwright.llm.tokenizing import Vocabulary
+from reelwright.sources import folders
 from reelwright.sources.scratch import freeing_shuffles, materialize, new_folder, short_lived
 from reelwright.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules, or the rules learned from the labelled documents, reject."""
@@ -69,3 +74,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with short_lived(spark), freeing_shuffles(spark):
             docs = materialize(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but each result stays in ``<work_dir>/<stage>``, so a stopped job goes on where it was.
+
+    A stage's folder appears only when it is complete. The first stage without one is run, and so are all after it.
+    Nothing checks that the tables are still the same, so other input needs another ``work_dir``.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for position, (name, stage) in enumerate(STAGES):
+        result = folders.Replaceable(spark, f"{work_dir}/{name}")
+        if not folders.exists(spark, result.location):
+            for later, _ in STAGES[position + 1 :]:
+                folders.set_aside(spark, f"{work_dir}/{later}", f"{work_dir}/{later}.replaced")
+            with result.replacing() as staging, short_lived(spark), freeing_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(staging)
+        docs = spark.read.parquet(result.location)
+        logger.info("Stage %s gave %d rows", name, docs.count())
+    return docs
