@@ -19,11 +19,15 @@ class SlicedWindow:
     """The counterpart of ``Window.partitionBy(keys).orderBy(order_by)``, for rows unique in those columns.
 
     Call :meth:`slice` first. The other methods take its result, which may be filtered or given more columns.
+
+    With ``many_groups``, a scan of the keys first finds the groups at the edges of slices, and only those are summed up
+    for carrying over. That saves two shuffles of one row per group, and changes no result.
     """
 
-    def __init__(self, keys: Sequence[str], order_by: Sequence[str]) -> None:
+    def __init__(self, keys: Sequence[str], order_by: Sequence[str], many_groups: bool = False) -> None:
         self.keys = list(keys)
         self.order_by = list(order_by)
+        self.many_groups = many_groups
         self._in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order_by)
         self._over_slices = Window.partitionBy("_group").orderBy(_SLICE)
 
@@ -78,7 +82,12 @@ class SlicedWindow:
         return carried.withColumn(name, neighbour["value"]).drop("_carry")
 
     def _parts(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
-        return sliced.groupBy(_SLICE, *self.keys).agg(*aggregates).withColumn("_group", F.struct(*self.keys))
+        group = F.struct(*self.keys)
+        if self.many_groups:
+            # A group that lies in several slices is the first of one of them.
+            firsts = sliced.groupBy(_SLICE).agg(F.min(group).alias("_first")).select("_first")
+            sliced = sliced.join(F.broadcast(firsts), group == F.col("_first"), "left_semi")
+        return sliced.groupBy(_SLICE, *self.keys).agg(*aggregates).withColumn("_group", group)
 
     def _with_carry(self, sliced: DataFrame, parts: DataFrame, carry: Column) -> DataFrame:
         carries = parts.select(_SLICE, "_group", carry.alias("_carry")).where(F.col("_carry").isNotNull())
@@ -87,7 +96,9 @@ class SlicedWindow:
         return grouped.join(F.broadcast(carries), [_SLICE, "_group"], "left").drop("_group")
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str], many_groups: bool = False
+) -> DataFrame:
     """Slice rows and add their running totals; see :meth:`SlicedWindow.running_totals`."""
-    window = SlicedWindow(keys, order_by)
+    window = SlicedWindow(keys, order_by, many_groups)
     return window.running_totals(window.slice(rows), columns).drop(_SLICE)

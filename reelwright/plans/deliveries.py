@@ -51,7 +51,7 @@ def feed_health(updates: DataFrame) -> DataFrame:
     An update is stale if a newer one of the same movie had arrived before it. A consumer that applies updates in
     their order of arrival would go wrong on exactly these.
     """
-    window = SlicedWindow(["id"], ["received_at", "stamp"])
+    window = SlicedWindow(["id"], ["received_at", "stamp"], many_groups=True)
     distinct = updates.groupBy("id", "received_at", F.struct(*UPDATE_ORDER).alias("stamp")).count()
     delay = F.unix_micros("received_at") - F.unix_micros("stamp.updated_at")
     return (

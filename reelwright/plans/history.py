@@ -21,7 +21,7 @@ def _turning_points(updates: DataFrame, tracked: Sequence[str]) -> tuple[SlicedW
 
     They come with a sliced window over each movie, because a single much-edited one can hold much of the feed.
     """
-    window = SlicedWindow(["id"], ["updated_at"])
+    window = SlicedWindow(["id"], ["updated_at"], many_groups=True)
     values = F.when(~F.col("is_removed"), F.struct(*tracked)).alias("values")
     states = keep_greatest(updates.select("id", *UPDATE_ORDER, values), ["id", "updated_at"], ["update_id"])
     compared = window.lag(window.slice(states.drop("update_id")), "values", "previous")

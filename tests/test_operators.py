@@ -40,12 +40,13 @@ def test_attach_spreads_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spar
     assert largest_partition(attach(facts, lookup, ["key"], how)) < 400
 
 
-def test_sliced_windows_equal_plain_ones_and_split_a_hot_group(spark, as_if_large):
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_sliced_windows_equal_plain_ones_and_split_a_hot_group(spark, as_if_large, many_groups):
     draw = random.Random(0)
     keys = draw.choices(["hot", None, "a", "z"], [12, 6, 1, 1], k=200)
     values = [(key, no, draw.choice([None, 1, 5])) for no, key in enumerate(keys)]
     rows = frame(spark, values, "key string, no int, x long")
-    window = SlicedWindow(["key"], ["no"])
+    window = SlicedWindow(["key"], ["no"], many_groups)
     sliced = window.slice(rows)
     assert sliced.where("key = 'hot'").select("_slice").distinct().count() > 2
 
