@@ -2,6 +2,9 @@
 
 Messages have an integer ``message_id``, a ``sent_at`` of any ordered type, a ``role`` and a ``text``. A line is quoted
 as many levels deep as it has leading ``>`` marks.
+
+Each message is parsed where it lies, into its own words and the hashes of its passages. Quoted text is never stored or
+shuffled, and the own words move once, to meet the finished links.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +18,8 @@ from reelwright.sources.scratch import freeing_shuffles, materialize, store
 
 _QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
 _ATTRIBUTION = r"(?iu)(?:\b(?:wrote|writes|said|escribió)|a écrit|\bschrieb\b.{0,80})\h?:\s*+$"
-_PASSAGE_BREAK = r"(?<=[.!?])\s|\n[ \t\r]*+\n"
+# The end of a sentence, or an empty line. Beginning with one character class lets the search skip most of a text.
+_PASSAGE_BREAK = r"[.!?\n](?:(?<!\n)\s|(?<=\n)[ \t\r]*+\n)"
 
 
 def link_quotations(messages: DataFrame, *, min_chars: int = 12) -> DataFrame:
@@ -34,25 +38,18 @@ def link_quotations(messages: DataFrame, *, min_chars: int = 12) -> DataFrame:
     times are ordered by id. Null ids and roles stay null. Repeated rows count once, while different messages may share
     an id. An empty table gives an empty table. Other columns are ignored.
     """
-    distinct = messages.select("message_id", "sent_at", "role", whole_text().alias("text")).distinct()
-    in_order = distinct.orderBy(*map(F.asc_nulls_last, ("sent_at", "message_id")), F.xxhash64("role", "text"))
     with freeing_shuffles(messages.sparkSession):
-        # The numbers ascend with the order of sending. They are stored, so a retried task cannot change them.
-        numbered = materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
-        parents = materialize(_parents(_passages(numbered, min_chars)))
-        linked = numbered.select("number", "message_id").join(parents.hint("merge"), "number", "left")
-        threaded = running_totals(_threads(linked).withColumn("turn", F.lit(1)), ["thread"], ["number"], ["turn"])
-    own_words = F.regexp_replace(_level_text(_lines(F.col("text")), F.lit(0)), r"\n(?:[ \t\r]*+\n)++", "\n\n")
-    return threaded.join(numbered.hint("merge"), "number").select(
-        "thread",
-        "conversation_id",
-        F.col("turn_before").alias("turn"),
-        "message_id",
-        "parent_id",
-        "depth",
-        "role",
-        F.btrim(own_words, F.lit(" \t\r\n")).alias("text"),
-    )
+        parsed = materialize(_parsed(messages, min_chars))
+        numbers = materialize(_numbers(parsed))
+        passages = _once_each(parsed, "passages").join(numbers.hint("merge"), "identity")
+        parents = materialize(_parents(passages.select("number", F.inline("passages"))))
+        linked = numbers.select("number", "identity.message_id").join(parents.hint("merge"), "number", "left")
+        threads = _threads(linked).withColumn("turn", F.lit(1))
+        threaded = running_totals(threads, ["thread"], ["number"], ["turn"], many_groups=True)
+    placed = threaded.join(numbers.hint("merge"), "number")
+    turns = _once_each(parsed, "role", "text").join(placed.hint("merge"), "identity")
+    turn = F.col("turn_before").alias("turn")
+    return turns.select("thread", "conversation_id", turn, "message_id", "parent_id", "depth", "role", "text")
 
 
 def format_chats(turns: DataFrame, *, template: str = "<|%s|>\n%s<|end|>\n", max_turns: int = 64) -> DataFrame:
@@ -74,12 +71,38 @@ def format_chats(turns: DataFrame, *, template: str = "<|%s|>\n%s<|end|>\n", max
     )
 
 
+def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
+    """Per row: the ``identity`` that its repeats share, its ``role``, its own words as ``text``, and ``passages``."""
+    identity = F.struct("sent_at", "message_id", F.xxhash64("role", whole_text()).alias("content"))
+    lined = messages.select(identity.alias("identity"), "role", evaluated_once(_lines(whole_text())).alias("lines"))
+    lines = F.col("lines")
+    own_words = F.regexp_replace(_level_text(lines, F.lit(0)), r"\n(?:[ \t\r]*+\n)++", "\n\n")
+    by_level = F.transform(F.array_distinct(lines["level"]), lambda level: _passages(lines, level, min_chars))
+    return lined.select(
+        "identity", "role", F.btrim(own_words, F.lit(" \t\r\n")).alias("text"), F.flatten(by_level).alias("passages")
+    )
+
+
+def _numbers(parsed: DataFrame) -> DataFrame:
+    """A ``number`` per identity, ascending with the order of sending. Store it, so that no retry can change it."""
+    order = (F.asc_nulls_last(f"identity.{name}") for name in ("sent_at", "message_id", "content"))
+    return parsed.select("identity").distinct().orderBy(*order).withColumn("number", F.monotonically_increasing_id())
+
+
+def _once_each(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Repeats are reduced before the shuffle, which a join on ``identity`` then uses too."""
+    return parsed.select("identity", *columns).dropDuplicates(["identity"])
+
+
 def _lines(text: Column) -> Column:
     """Each line's ``level`` and ``content``. A line such as "Kim wrote:" above a deeper quote is left empty."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("content"))
+        def cut(marks: Column) -> Column:
+            level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+            return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("content"))
+
+        return let(F.regexp_extract(line, _QUOTE_MARKS, 0), cut)
 
     def without_attributions(lines: Column) -> Column:
         def blanked(line: Column, at: Column) -> Column:
@@ -97,32 +120,31 @@ def _level_text(lines: Column, level: Column) -> Column:
     return F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["content"])), "\n", "")
 
 
-def _passages(numbered: DataFrame, min_chars: int) -> DataFrame:
-    def normalised(text: Column) -> Column:
-        return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", "")
+def _passages(lines: Column, level: Column, min_chars: int) -> Column:
+    """The ``hash``, length in ``chars`` and ``minus_level`` of each distinct passage of one level."""
 
-    parsed = numbered.select("number", "message_id", evaluated_once(_lines(F.col("text"))).alias("lines"))
-    levels = parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
-    sentences = F.transform(F.split(_level_text(F.col("lines"), F.col("level")), _PASSAGE_BREAK), normalised)
+    def normalised(text: Column) -> Column:
+        # Spaces are most of what goes, and are much cheaper to drop without a pattern.
+        return F.regexp_replace(F.replace(F.lower(text), F.lit(" ")), r"[^\p{L}\p{N}]", "")
 
     def long_ones_and_whole(parts: Column) -> Column:
-        return F.array_union(
-            F.filter(parts, lambda part: F.length(part) >= min_chars), F.array(F.array_join(parts, ""))
-        )
+        long_ones = F.filter(parts, lambda part: F.length(part) >= min_chars)
+        return F.array_remove(F.array_append(long_ones, F.array_join(parts, "")), "")
 
-    passages = levels.withColumn("passage", F.explode(let(sentences, long_ones_and_whole)))
-    return passages.where(F.col("passage") != "").select(
-        F.xxhash64("passage").alias("hash"), "number", "message_id", "level", F.length("passage").alias("chars")
-    )
+    def hashed(text: Column) -> Column:
+        return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("chars"), (-level).alias("minus_level"))
+
+    sentences = F.transform(F.split(_level_text(lines, level), _PASSAGE_BREAK), normalised)
+    # Spark finds repeats among strings by hashing, but among structs in quadratic time.
+    return F.transform(F.array_distinct(let(sentences, long_ones_and_whole)), hashed)
 
 
 def _parents(passages: DataFrame) -> DataFrame:
     """An as-of join of quotes to originals. It runs as a sliced window, so a stock phrase forms no pairs."""
-    is_own = F.col("level") == 0
+    is_own = F.col("minus_level") == 0
     # Within a message quotes sort first, so that none can point to its own message.
-    window = SlicedWindow(["hash"], ["number", "minus_level"])
-    sliced = window.slice(materialize(passages).withColumn("minus_level", -F.col("level")))
-    marked = sliced.withColumns({"source": F.when(is_own, F.struct("number", "message_id")), "own": is_own.cast("int")})
+    window = SlicedWindow(["hash"], ["number", "minus_level"], many_groups=True)
+    marked = window.slice(passages).withColumns({"source": F.when(is_own, F.col("number")), "own": is_own.cast("int")})
     traced = window.running_totals(window.running_maxima(marked, ["source"]), ["own"])
     votes = traced.where(~is_own & (F.col("own_before") > 0)).groupBy("number", "minus_level", "source_before")
     # Whole numbers, so that the sum does not depend on the order of its terms.
@@ -136,17 +158,23 @@ def _threads(linked: DataFrame) -> DataFrame:
     is_first = F.isnull("parent")
     start = linked.select(
         "number",
-        F.col("parent.message_id").alias("parent_id"),
-        F.coalesce("parent.number", "number").alias("thread"),
+        "message_id",
+        F.lit(None).cast(linked.schema["message_id"].dataType).alias("parent_id"),
+        F.coalesce("parent", "number").alias("thread"),
         F.when(is_first, F.col("message_id")).alias("conversation_id"),
         (~is_first).cast("long").alias("depth"),
         is_first.alias("done"),
     )
+    inherited = ("thread", "conversation_id", "done")
+    jump = {name: F.col(f"above.{name}") for name in inherited} | {
+        # The first jump is the one that lands on the parent.
+        "parent_id": F.when(F.col("depth") == 1, F.col("above.message_id")).otherwise(F.col("parent_id")),
+        "depth": F.col("depth") + F.col("above.depth"),
+    }
+    target = F.col("number").alias("thread"), F.struct("message_id", "depth", *inherited).alias("above")
     state = store(start, open=F.count_if(~F.col("done")))
     while state.metrics["open"]:
-        above = state.rows.select(F.col("number").alias("thread"), F.struct("*").alias("above"))
-        jumped = SkewedJoin(state.rows.where(~F.col("done")), ["thread"]).salted(above)
-        depth = (F.col("depth") + F.col("above.depth")).alias("depth")
-        jumped = jumped.select("number", "parent_id", "above.thread", "above.conversation_id", depth, "above.done")
+        landed = SkewedJoin(state.rows.where(~F.col("done")), ["thread"]).salted(state.rows.select(*target))
+        jumped = landed.withColumns(jump).drop("above")
         state = store(state.rows.where("done").unionByName(jumped), open=F.count_if(~F.col("done")))
     return state.rows.drop("done")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.quotations import format_chats, link_quotations
 from tests.llm.corpus import prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, measured
 
 TURN = ("conversation_id", "turn", "message_id", "parent_id", "depth", "text")
 
@@ -95,5 +95,14 @@ def test_the_last_sentence_of_a_very_long_message_can_be_quoted(spark):
     assert_rows(turns.select(*TURN), [(1, 0, 1, None, 0, long), (1, 1, 2, 1, 1, "Indeed.")])
 
 
+def test_quoted_text_is_neither_stored_nor_shuffled(spark):
+    draw = random.Random(16)
+    rows = [(no, no, "user", f"> {draw.randbytes(50_000).hex()}\nNoted.") for no in range(20)]
+    mail = frame(spark, rows, "message_id long, sent_at long, role string, text string")
+    with measured(spark) as work:
+        assert_rows(link_quotations(mail).select("text"), [("Noted.",)] * 20)
+    assert work["shuffleWriteBytes"] + work["outputBytes"] < 100_000
+
+
 def test_no_messages_make_no_chats(spark):
     assert format_chats(link_quotations(messages(spark, []))).collect() == []
