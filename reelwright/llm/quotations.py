@@ -7,6 +7,8 @@ Each message is parsed where it lies, into its own words and the hashes of its p
 shuffled, and the own words move once, to meet the finished links.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,7 +156,11 @@ def _parents(passages: DataFrame) -> DataFrame:
 
 
 def _threads(linked: DataFrame) -> DataFrame:
-    """Follow parents to the first message by pointer jumping, in a number of steps logarithmic in the longest chain."""
+    """Follow parents to the first message by pointer jumping, in a number of steps logarithmic in the longest chain.
+
+    A finished message is carried on only while an open one may still land on it, so a few long chains do not make every
+    step handle all messages.
+    """
     is_first = F.isnull("parent")
     start = linked.select(
         "number",
@@ -164,6 +170,7 @@ def _threads(linked: DataFrame) -> DataFrame:
         F.when(is_first, F.col("message_id")).alias("conversation_id"),
         (~is_first).cast("long").alias("depth"),
         is_first.alias("done"),
+        F.lit(False).alias("carried"),
     )
     inherited = ("thread", "conversation_id", "done")
     jump = {name: F.col(f"above.{name}") for name in inherited} | {
@@ -173,8 +180,13 @@ def _threads(linked: DataFrame) -> DataFrame:
     }
     target = F.col("number").alias("thread"), F.struct("message_id", "depth", *inherited).alias("above")
     state = store(start, open=F.count_if(~F.col("done")))
+    states = [state.rows]
     while state.metrics["open"]:
-        landed = SkewedJoin(state.rows.where(~F.col("done")), ["thread"]).salted(state.rows.select(*target))
-        jumped = landed.withColumns(jump).drop("above")
-        state = store(state.rows.where("done").unionByName(jumped), open=F.count_if(~F.col("done")))
-    return state.rows.drop("done")
+        jumping = state.rows.where(~F.col("done"))
+        aims = jumping.select(F.col("thread").alias("number")).distinct()
+        targets = state.rows.join(aims.hint("merge"), "number", "left_semi")
+        jumped = SkewedJoin(jumping, ["thread"]).salted(targets.select(*target)).withColumns(jump).drop("above")
+        carried = targets.where("done").withColumn("carried", F.lit(True))
+        state = store(carried.unionByName(jumped), open=F.count_if(~F.col("done")))
+        states.append(state.rows)
+    return reduce(DataFrame.unionByName, states).where("done AND NOT carried").drop("done", "carried")

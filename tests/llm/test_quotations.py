@@ -104,5 +104,14 @@ def test_quoted_text_is_neither_stored_nor_shuffled(spark):
     assert work["shuffleWriteBytes"] + work["outputBytes"] < 100_000
 
 
+def test_one_long_chain_does_not_multiply_the_work_on_other_messages(spark):
+    chain = [(no, no, "user", f"> Link {no - 1}\nLink {no}") for no in range(33)]
+    alone = [(no, no, "user", None) for no in range(100, 5100)]
+    with measured(spark) as work:
+        turns = link_quotations(messages(spark, chain + alone))
+    assert_rows(turns.where("depth > 0").select(*TURN[:-1]), [(0, no, no, no - 1, no) for no in range(1, 33)])
+    assert work["outputRecords"] < 5 * turns.count()
+
+
 def test_no_messages_make_no_chats(spark):
     assert format_chats(link_quotations(messages(spark, []))).collect() == []
