@@ -23,7 +23,7 @@ from reelwright.llm.documents import KEY
 from reelwright.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array, words_at
 
 RUN_ID = ["bucket", "digest"]
-STRETCHES = "doc_key long, text_key long, start int, windows int, anchor long, content int"
+STRETCHES = "doc_key long, text_key long, start int, windows int, anchor long, content int, recurs boolean"
 SHARD_REPORT = "doc_key long, text_key long, start int, end int, bucket long, passage binary, order binary"
 MATCHES = "bucket long, digest long, count long, first int, last int"
 _MERGED_AT_ONCE = 1 << 14
@@ -75,7 +75,10 @@ class Sharding:
                 yield _Shard(batch, bounds, origin, part, starts_window)
 
     def find_anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per stretch of consecutive windows that have the same anchor, with a hash of its ``content``."""
+        """One row per stretch of consecutive windows that have the same anchor, with a hash of its ``content``.
+
+        ``recurs`` tells that the anchor occurs twice within the stretch, as it must if two of its windows are equal.
+        """
         gram = max(1, self.window // 3)
         for shard in (shard for batch in batches for shard in self.shards(batch)):
             grams = _gram_hashes(shard.data, gram)
@@ -88,7 +91,10 @@ class Sharding:
             found = {"windows": windows.astype(np.int32), "anchor": anchors[first].view(np.int64)}
             tiles = np.minimum(np.arange(0, 2 * self.window, gram)[:, None], windows - 1 + self.window - gram)
             content = grams[first + tiles].sum(axis=0).astype(np.int32)
-            yield pa.record_batch(shard.locate(first) | found | {"content": content})
+            lengths = windows + self.window - gram
+            is_anchor = grams[ranges(first, lengths)] == np.repeat(anchors[first], lengths)
+            recurs = np.diff(np.searchsorted(np.flatnonzero(is_anchor), bounds_of(lengths))) > 1
+            yield pa.record_batch(shard.locate(first) | found | {"content": content, "recurs": recurs})
 
     def sort_suffixes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeats within each shard, and its sorted runs for the stretches that are to be merged."""

@@ -68,8 +68,11 @@ def _sort_shards(texts: DataFrame, sharding: Sharding, bucket_windows: int) -> D
 def _stretches_to_merge(texts: DataFrame, sharding: Sharding, bucket_windows: int) -> DataFrame:
     """Per document, the stretches whose anchor occurs again, each with the number of buckets that the anchor needs."""
     stretches = materialize(map_batches(texts, sharding.find_anchors, STRETCHES))
-    counted = stretches.groupBy("anchor").agg(F.count("*").alias("count"), F.sum("windows").alias("total"))
-    repeated = materialize(counted.where(F.col("count") > 1))
+    counted = stretches.groupBy("anchor").agg(
+        F.count("*").alias("count"), F.sum("windows").alias("total"), F.bool_or("recurs").alias("recurs")
+    )
+    # Even a single stretch can hold equal windows, and the second pass may put the edge of a shard between them.
+    repeated = materialize(counted.where((F.col("count") > 1) | F.col("recurs")).drop("recurs"))
     # Copies enter the merge as one run, so only stretches of different content can crowd an anchor.
     busy = attach(stretches, store(repeated.where(F.col("total") > bucket_windows).select("anchor")), ["anchor"])
     different = busy.select("anchor", "content", "windows").distinct().groupBy("anchor")

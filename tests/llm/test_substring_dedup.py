@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise
 from os.path import commonprefix
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -85,6 +86,17 @@ def test_texts_longer_than_a_shard_lose_no_match(spark):
     assert_exact(spark, [(1, text + text[1000:1300]), (2, text[200_000:300_000])])
 
 
+@pytest.mark.parametrize("period", [7, 10])
+def test_a_repeat_that_only_overlaps_itself_is_found_wherever_a_shard_ends(spark, period):
+    draw = random.Random(period)
+    rows = [(no, "".join(draw.sample(ascii_letters, period)) * (210 // period)) for no in range(211)]
+    draw.shuffle(rows)
+    # Shards begin 211 bytes apart, so each text of 210 has the edge one byte further on than the text before it.
+    # The join sorts the texts, which gives the second pass other edges than the first.
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_exact(spark, rows, shard_bytes=410)
+
+
 def test_copies_do_not_make_their_anchors_count_as_crowded(spark):
     text = prose(random.Random(4), 300)
     with measured(spark) as work:
