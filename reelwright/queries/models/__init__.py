@@ -36,7 +36,7 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five comparable titles for each movie, by the words of their plot overviews.
 
     One row per survivor and ``place``. ``similarity`` is the exact cosine of the two overviews' TF-IDF weights. The
-    choice of the five is approximate, and is widened until it comes close to the best on a trial.
+    five are the true nearest: a movie that is left out can at most tie with the last.
     """
     return overviews.similar_plots(read_table(spark, data_dir, "movie"))
 

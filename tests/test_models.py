@@ -117,6 +117,20 @@ def test_similar_plots_are_exact_and_nearly_the_best(sample_movies):
     assert (found.groupby("id").similarity.diff().dropna() <= 0).all()
 
 
+def test_similar_plots_miss_no_neighbour_deep_in_the_postings(spark, any_scale):
+    draw = random.Random(0)
+    plots = [draw.choices(range(60), [1 / (word + 3) for word in range(60)], k=12) for _ in range(600)]
+    plots += [plots[0]] * 8 + [[60], [60, 61]]
+    counts = np.array([np.bincount(plot, minlength=62) for plot in plots])
+    weights = counts * np.log(len(plots) / (counts > 0).sum(axis=0))
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    best = -np.sort(np.eye(len(plots)) - units @ units.T)[:, :5]
+
+    rows = [movie(no, overview=" ".join(f"w{word}" for word in plot)) for no, plot in enumerate(plots)]
+    found = overviews.similar_plots(frame(spark, rows)).toPandas().sort_values(["id", "place"])
+    np.testing.assert_allclose(found.similarity, best[best > 1e-9], rtol=1e-9)
+
+
 def test_a_word_of_every_plot_makes_none_similar(spark):
     plots = ["the cat", "THE CAT, the cat", "the dog", "the", None, "..."]
     similar = overviews.similar_plots(frame(spark, [movie(no, overview=plot) for no, plot in enumerate(plots)]))
