@@ -12,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright.models import box_office, elasticity, forecast, overviews, ratings, segments, themes
+from reelwright.operators.neighbours import most_similar
 from reelwright.plans.cleaning import surviving_movies
 from reelwright.queries.sql import statement
+from reelwright.session import Limit
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, frame, items, movie, run_sql
+from tests.support import assert_rows, frame, items, measured, movie, run_sql, settings
 
 RECENT = date(2020, 1, 1)
 UNHEARD_OF = movie(
@@ -131,6 +133,34 @@ def test_similar_plots_miss_no_neighbour_deep_in_the_postings(spark, any_scale):
     np.testing.assert_allclose(found.similarity, best[best > 1e-9], rtol=1e-9)
 
 
+def test_similar_texts_move_no_pairs_through_the_disks(spark):
+    draw = random.Random(0)
+    texts = [(no, [f"w{word}" for word in draw.sample(range(40), 8)]) for no in range(2000)]
+    with measured(spark) as work:
+        assert most_similar(frame(spark, texts, "id long, words array<string>")).count() == 5 * len(texts)
+    assert work["shuffleWriteRecords"] + work["outputRecords"] < 5 * sum(len(words) for _, words in texts)
+
+
+def test_similar_texts_are_the_same_in_any_number_of_blocks(spark):
+    draw = random.Random(1)
+    sizes = [draw.choice([1, 2, 5, 12, 12, 30]) for _ in range(400)] + [900] * 3
+    plots = [draw.choices(range(500), [1 / (word + 1) for word in range(500)], k=size) for size in sizes]
+    plots += [[500, 501]] * 20
+    counts = np.array([np.bincount(plot, minlength=502) for plot in plots])
+    weights = counts * np.log(len(plots) / np.maximum((counts > 0).sum(axis=0), 1))
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = units @ units.T - np.eye(len(plots))
+    best = -np.sort(-cosines)[:, :5]
+
+    texts = frame(spark, [(no, list(map(str, plot))) for no, plot in enumerate(plots)], "id long, words array<string>")
+    with settings(spark, {Limit.BLOCK_ENTRIES.key: "2000"}):
+        found = most_similar(texts).toPandas().sort_values(["id", "place"])
+    np.testing.assert_allclose(found.similarity, best[best > 1e-9], rtol=1e-9)
+    np.testing.assert_allclose(found.similarity, cosines[found.id, found.other], rtol=1e-9)
+    assert list(found.other[found.id == 405]) == [403, 404, 406, 407, 408]
+    assert_rows(most_similar(texts.repartition(3)), found.itertuples(index=False))
+
+
 def test_a_word_of_every_plot_makes_none_similar(spark):
     plots = ["the cat", "THE CAT, the cat", "the dog", "the", None, "..."]
     similar = overviews.similar_plots(frame(spark, [movie(no, overview=plot) for no, plot in enumerate(plots)]))
