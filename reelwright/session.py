@@ -20,6 +20,8 @@ _UNLESS_SET = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FEWEST_LISTING_TASKS = 16
 
 
 class Limit(Enum):
@@ -44,6 +46,16 @@ class Limit(Enum):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+def bound_listing_tasks(spark: SparkSession) -> None:
+    """Let the session list files with about one task per core from now on, unless it has a number of its own.
+
+    By default Spark starts a task for each path, whose report to the driver is several times the size of the file's
+    entry. The setting has to last, as a stream lists the files of every batch anew.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(tasks)))
+
+
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or else a new one. Without ``master``, the one given to ``spark-submit`` applies."""
     if running := SparkSession.getActiveSession():

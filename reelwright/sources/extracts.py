@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.coercion import MISSING_MARKERS
 from reelwright.functions.planning import evaluated_once
-from reelwright.session import Limit
+from reelwright.session import Limit, bound_listing_tasks
 from reelwright.sources.large_files import cut_into_documents
 
 # A quote is special only at the start of a field, and a doubled one inside stands for itself. Groups repeat
@@ -110,7 +110,12 @@ def read_documents(spark: SparkSession, paths: str | Sequence[str], *, with_fold
 
     text = F.col("value")
     text = F.when(is_compressed & ~text.endswith("\n"), F.concat(text, F.lit("\n"))).otherwise(text)
-    small = spark.read.text(paths, wholetext=True).where(is_small).select(name, text.alias("csv_text"))
+    bound_listing_tasks(spark)
+    whole = spark.read.text(paths, wholetext=True)
+    small = whole.where(is_small).select(name, text.alias("csv_text"))
+    # The listing tells whether any file is large. Only then are the paths listed again, to be read by lines.
+    if not whole.where(~is_small).rdd.getNumPartitions():
+        return small
     large = spark.read.text(paths, lineSep="\n").where(~is_small)
     if large.isEmpty():
         return small

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from reelwright.session import bound_listing_tasks
 from reelwright.sources.scratch import new_folder
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files that skips none. By default, Spark ignores those a week older than the newest."""
+    bound_listing_tasks(spark)
     return spark.readStream.option("maxFileAge", "36500d")
 
 

@@ -59,12 +59,18 @@ def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
         yield work
     finally:
         context._jsc.clearJobGroup()
+    work.update(work_of(spark, group))
+
+
+def work_of(spark: SparkSession, group: str) -> dict[str, int]:
+    """The task metrics of a group of jobs. A stream's group is named after its run id."""
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     stages = [status.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
-    for name in ("inputRecords", "outputRecords", "outputBytes", "shuffleWriteRecords", "shuffleWriteBytes"):
-        work[name] = sum(getattr(stage, name)() for stage in stages)
+    names = ("inputRecords", "outputRecords", "outputBytes", "shuffleWriteRecords", "shuffleWriteBytes", "resultSize")
+    return {name: sum(getattr(stage, name)() for stage in stages) for name in names}
 
 
 def arrow_table(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:

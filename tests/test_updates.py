@@ -16,7 +16,7 @@ from reelwright.sources.warehouse import Warehouse
 from reelwright.streaming.ingest import LandingIngest
 from reelwright.streaming.replay import drain, replay
 from reelwright.streaming.tables import CurrentMovies, DailyGenrePopularity, GenreDistribution, TrendingMovies
-from tests.support import UPDATE_SCHEMA, assert_rows, frame, measured, movie, update
+from tests.support import UPDATE_SCHEMA, assert_rows, frame, measured, movie, update, work_of
 
 EARLY = [
     update(1, 1, hour=10, genres="Newer"),
@@ -163,6 +163,18 @@ def test_landing_files_are_loaded_once_despite_a_stop_inside_a_batch(tmp_path, w
     assert_rows(job.read().select("file_name", "id", "title"), expected)
 
 
+def test_a_landed_file_costs_the_driver_little_more_than_its_entry_in_a_listing(spark, tmp_path, warehouse):
+    job, landing = LandingIngest(warehouse, str(tmp_path / "progress")), tmp_path / "landing"
+    landing.mkdir()
+    files = [(f"{no}.csv", no) for no in range(400)]
+    for name, no in files:
+        (landing / name).write_text(f"id\n{no}\n")
+    stream = job.follow(str(landing)).trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert 0 < work_of(spark, str(stream.runId))["resultSize"] < 3000 * len(files)
+    assert_rows(job.read().select("file_name", "id"), files)
+
+
 def test_one_update_reads_a_small_part_of_the_stored_catalog(spark, tmp_path):
     trend = LiveGenreTrend(spark, str(tmp_path))
     trend.start_from(frame(spark, [movie(0)]).withColumn("id", F.expr("explode(sequence(1L, 100000L))")))
