@@ -1,6 +1,6 @@
 """Reports on the quality of raw and loaded data, and on what cleaning does to it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -19,12 +19,13 @@ from reelwright.functions.measures import return_on_investment, sum_or_zero, var
 from reelwright.operators.conform import typed_fields
 from reelwright.operators.imputation import zero_to_null
 from reelwright.operators.outliers import is_outlier, sigma_bounds
+from reelwright.operators.skew import split_hot_keys
 from reelwright.operators.statistics import group_by_all, mean_filled_moments, summary_rows, with_summary
 from reelwright.plans import cleaning
 from reelwright.plans.cleaning import STATISTICS, is_complete, is_eligible, is_inlier
 from reelwright.plans.summaries import SUMMARY_MEASURES
 from reelwright.rules import DEFAULT_RULES, Rules
-from reelwright.schema import MOVIE_COLUMNS, MOVIE_SCHEMA
+from reelwright.schema import MEASURES, MOVIE_COLUMNS, MOVIE_SCHEMA
 
 _TYPING_OUTCOMES = ("missing", "unreadable", "truncated", "zero", "kept")
 
@@ -107,21 +108,50 @@ def implausible_values(movies: DataFrame) -> DataFrame:
     return findings.groupBy("id", "rule_name").agg(F.count("*").alias("row_count"))
 
 
+def _is_mostly_repeats(movies: DataFrame) -> bool:
+    """Whether less is moved by merging each task's exact copies, and then shuffling a minimum and maximum per version.
+
+    Versions are estimated from the measures, which are cheap to read. The answer chooses a plan and changes no result.
+    """
+    rows = movies.select(F.xxhash64("id", *MEASURES).alias("version"), F.spark_partition_id().alias("task"))
+    moved = F.approx_count_distinct(F.xxhash64("version", "task")) + 2 * F.approx_count_distinct("version")
+    return rows.agg(moved < F.count("*")).first()[0]
+
+
 def duplicate_conflicts(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The ids whose copies disagree, the columns in which they do, and whether only some copies can be analysed."""
+    """The ids whose copies disagree, the columns in which they do, and whether only some copies can be analysed.
+
+    Whole rows are shuffled once. The copies of an ordinary id meet in one task, which counts and compares its versions.
+    Those of a hot id are merged and spread by their values, and only a summary from each task is brought together. So
+    are all rows of a table whose loads mostly repeat each other, where merging leaves little to shuffle.
+    """
+    compared = [name for name in MOVIE_COLUMNS if name != "id"]
 
     def differs(name: str) -> Column:
         return varies(name) | F.count(name).between(1, F.count("*") - 1)
 
-    versions = movies.groupBy(*MOVIE_COLUMNS).agg(F.count("*").alias("copies"))
-    differing = names_where({name: differs(name) for name in MOVIE_COLUMNS if name != "id"})
-    per_id = versions.groupBy("id").agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("version_count"),
-        F.array_join(differing, ",").alias("differing_columns"),
+    findings = (
+        F.array_join(names_where({name: differs(name) for name in compared}), ",").alias("differing_columns"),
         varies(is_eligible(rules)).alias("eligibility_differs"),
     )
-    return per_id.where(F.col("version_count") > 1)
+
+    def by_merging(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*MOVIE_COLUMNS).agg(F.count("*").alias("copies"))
+        counts = F.sum("copies").alias("row_count"), F.count("*").alias("version_count")
+        return versions.groupBy("id").agg(*counts, *findings).where(F.col("version_count") > 1)
+
+    if _is_mostly_repeats(movies):
+        return by_merging(movies)
+    ordinary, hot = split_hot_keys(movies.select(*MOVIE_COLUMNS), "id")
+    same_id = Window.partitionBy("id")
+    of_ordinary = (
+        ordinary.withColumn("version", F.dense_rank().over(same_id.orderBy(*compared)))
+        .withColumn("version_count", F.max("version").over(same_id).cast("long"))
+        .where(F.col("version_count") > 1)
+        .groupBy("id")
+        .agg(F.count("*").alias("row_count"), F.max("version_count").alias("version_count"), *findings)
+    )
+    return of_ordinary.unionByName(by_merging(hot))
 
 
 def cleaning_statistics(movies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -17,6 +17,7 @@ from reelwright.operators.near_matches import nearest_texts
 from reelwright.operators.networks import rank_partners
 from reelwright.operators.ordered import SlicedWindow
 from reelwright.operators.outliers import clip_repeatedly
+from reelwright.operators.skew import split_hot_keys
 from reelwright.session import Limit
 from reelwright.sources.scratch import store
 from tests.support import assert_rows, frame, measured, settings
@@ -40,6 +41,15 @@ def test_attach_spreads_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spar
     assert largest_partition(attach(facts, lookup, ["key"], how)) < 400
 
 
+@pytest.mark.parametrize("hot_keys", [[], ["hot"], ["hot", None]])
+def test_hot_keys_are_set_apart_and_no_row_is_lost(spark, hot_keys):
+    rare = [(key,) for key in [None, *map(str, range(200))] if key not in hot_keys]
+    frequent = [(key,) for key in hot_keys] * 50
+    ordinary, hot = split_hot_keys(frame(spark, rare + frequent, "key string"), "key")
+    assert_rows(ordinary, rare)
+    assert_rows(hot, frequent)
+
+
 @pytest.mark.parametrize("many_groups", [False, True])
 def test_sliced_windows_equal_plain_ones_and_split_a_hot_group(spark, as_if_large, many_groups):
     draw = random.Random(0)

@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide how the core jobs scale."""
 
+import random
 import re
 
 from reelwright.jobs import ingest
-from reelwright.plans import cleaning, estimates, finance, snapshots, summaries
+from reelwright.plans import cleaning, estimates, finance, quality, snapshots, summaries
 from reelwright.sources.tables import read_table
-from tests.support import settings
+from tests.support import assert_rows, frame, measured, movie, settings
 
 
 def executed_plan(rows) -> str:
@@ -35,6 +36,29 @@ def test_copies_of_an_id_are_reduced_before_the_shuffle(sample_movies):
     assert re.search(r"Exchange hashpartitioning\(id.*\n.*partial_max", plan)
 
 
+def test_the_conflict_report_shuffles_long_text_once(spark):
+    draw = random.Random(0)
+    # Made-up overviews of random characters, which do not compress.
+    copies = [movie(no // 2, overview=draw.randbytes(1000).hex()) for no in range(1000)]
+    with measured(spark) as work:
+        assert len(quality.duplicate_conflicts(frame(spark, copies)).collect()) == 500
+    assert work["shuffleWriteBytes"] < 1.25 * sum(len(copy["overview"]) for copy in copies)
+
+
+def test_the_conflict_report_reduces_exact_copies_of_a_hot_id_before_the_shuffle(spark):
+    copies = [movie(7, runtime=no % 2) for no in range(5000)] + [movie(8)]
+    with measured(spark) as work:
+        assert_rows(quality.duplicate_conflicts(frame(spark, copies)), [(7, 5000, 2, "runtime", False)])
+    assert work["shuffleWriteRecords"] < 100
+
+
+def test_the_conflict_report_merges_repeated_loads_before_the_shuffle(spark):
+    loads = [movie(no) for no in range(100)] * 50 + [movie(7, title="Night")]
+    with measured(spark) as work:
+        assert_rows(quality.duplicate_conflicts(frame(spark, loads)), [(7, 51, 2, "title", False)])
+    assert work["shuffleWriteRecords"] < len(loads) / 5
+
+
 def test_rankings_and_samples_are_cut_in_each_task_before_the_shuffle(sample_movies):
     for rows in (finance.top_earners(sample_movies), estimates.scatter_sample(sample_movies)):
         assert re.search(r"Exchange hashpartitioning\(genre.*\n.*WindowGroupLimit.*Partial", executed_plan(rows))

@@ -2,10 +2,11 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.plans import cleaning, deliveries, history, listings, producers, reception, snapshots, trends
+from reelwright.plans import cleaning, deliveries, history, listings, producers, quality, reception, snapshots, trends
 from reelwright.schema import MOVIE_SCHEMA
 from tests.support import FIRST_MONDAY, UPDATE_SCHEMA, assert_rows, frame, movie, update
 
@@ -21,6 +22,34 @@ def test_lost_values_come_from_the_best_copy_that_has_them(spark):
     assert_rows(merged, [(1, "Better", 55, 7, "genres,budget"), (2, None, 0, 200, "")])
 
 
+@pytest.mark.parametrize("loners", [0, 1000], ids=["hot ids", "ordinary ids"])
+def test_copies_are_compared_exactly_whatever_their_share_of_the_table(spark, loners):
+    copies = [
+        *[movie(1, title=None)] * 3,
+        *(movie(2, title=title) for title in (None, "", None)),
+        *(movie(3, title=title, status=title) for title in ("Night", "night", "Night ", "Night")),
+        *(movie(4, popularity=float("nan"), vote_average=zero) for zero in (0.0, -0.0)),
+        *(movie(5, popularity=popularity) for popularity in (float("nan"), None, float("nan"))),
+        movie(6, title="Night"),
+        movie(6, tagline="Night"),
+        movie(0),
+        movie(0, release_date=date(2024, 1, 1)),
+        movie(None),
+        movie(None, genres=None),
+    ]
+    assert_rows(
+        quality.duplicate_conflicts(frame(spark, copies + [movie(100 + no) for no in range(loners)])),
+        [
+            (2, 3, 2, "title", False),
+            (3, 4, 3, "title,status", False),
+            (5, 3, 2, "popularity", False),
+            (6, 2, 2, "title,tagline", False),
+            (0, 2, 2, "release_date", True),
+            (None, 2, 2, "genres", True),
+        ],
+    )
+
+
 def test_a_relisted_movie_counts_once_with_its_highest_revenue(spark):
     rows = [
         movie(1, title="Long Night", revenue=300),
