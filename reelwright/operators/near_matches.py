similar_title_listings: form title blocks after the shuffle

Symptom: The search wrote and read 118 MB of shuffle for a 45 MB movie table.
Evidence: Each title became twelve block entries before any shuffle. All 1.66 million were counted by block, and the self-join that compared them read 62 MB.
Fix: Titles are shuffled once, by release date, and their blocks are formed and compared in that task. Only dates large enough to have a crowded block are counted. Hot dates are still spread by block, and the matches are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 340 -> 305 s, shuffle 1.43 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 237 -> 84 MB; at 6 GB of input CPU 1203 -> 885 s, shuffle 8.66 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.20 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 356 -> 340 s, shuffle 1.43 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 237 -> 84 MB.

@@ -2,7 +2,8 @@
 
 1. Equal texts are merged, and match each other at distance 0.
 2. Two edits leave one of a text's three parts intact, so texts can only match within a *block* that shares a part.
-3. Small blocks are compared directly.
+3. Small blocks are compared directly. The blocks of an ordinary group are formed in the task that holds the group, so
+   each text is shuffled once. Only those of a hot group are shuffled, which spreads them over all tasks.
 4. Texts in a crowded block are instead written out as patterns with one or two gaps, each standing for at most one
    character. Texts that share a pattern with k gaps are within k edits, so no comparison is needed: an aggregate finds
    the smallest id of each pattern.
@@ -11,13 +12,14 @@ The first edit between two texts can be made where their beginnings part, and th
 therefore needed only at such *forks*, of which a text among n others has about log n.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.measures import quotient, varies
 from reelwright.operators.joins import attach
+from reelwright.operators.skew import split_hot_keys
 from reelwright.session import Limit
-from reelwright.sources.scratch import materialize, store
+from reelwright.sources.scratch import Stored, materialize, store
 
 MAX_EDITS = 2
 _PARTS = MAX_EDITS + 1
@@ -32,15 +34,16 @@ def nearest_texts(rows: DataFrame, key: str, group: str, text: str) -> DataFrame
     texts = store(items.groupBy("group", "text").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     equal = attach(items, texts.select("group", "text", F.col("id").alias("other")), ["group", "text"])
 
-    entries = _block_entries(texts.rows.drop("copies"))
-    is_crowded = F.count("*") > Limit.COMPARED_TEXTS.of(rows.sparkSession)
-    crowded = store(entries.groupBy("block").agg(is_crowded.alias("is_crowded")).where("is_crowded"))
-    marked = attach(entries, crowded, ["block"], "left")
-    pairs = equal.select("id", "other", F.lit(0).alias("distance")).union(
-        _compare_within_blocks(marked.where(F.col("is_crowded").isNull()))
-    )
+    grouped = texts.rows.drop("copies").where(F.col("group").isNotNull())
+    ordinary, hot = split_hot_keys(grouped, "group")
+    crowded = _crowded_blocks(ordinary, hot)
+    pairs = equal.select("id", "other", F.lit(0).alias("distance"))
+    for part in (_spread(ordinary, "group"), hot):
+        marked = attach(_block_entries(part), crowded, ["block"], "left")
+        pairs = pairs.union(_compare_within_blocks(marked.where(F.col("is_crowded").isNull())))
     if crowded.row_count:
-        in_crowds = materialize(marked.where("is_crowded").select("id", "group", "text").distinct())
+        entries = attach(_block_entries(grouped), crowded, ["block"])
+        in_crowds = materialize(entries.select("id", "group", "text").distinct())
         pairs = pairs.union(_match_patterns(in_crowds))
 
     both_ways = F.array(F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other")))
@@ -75,9 +78,19 @@ def _block_entries(texts: DataFrame) -> DataFrame:
     )
 
 
+def _crowded_blocks(ordinary: DataFrame, hot: DataFrame) -> Stored:
+    """The blocks with too many owners to compare a text with. In hot groups, every entry counts toward the limit."""
+    is_crowded = (F.count("*") > Limit.COMPARED_TEXTS.of(ordinary.sparkSession)).alias("is_crowded")
+    large_groups = store(ordinary.groupBy("group").agg(is_crowded).where("is_crowded").select("group"))
+    owners = _block_entries(attach(ordinary, large_groups, ["group"])).where("is_own")
+    return store(owners.unionByName(_block_entries(hot)).groupBy("block").agg(is_crowded).where("is_crowded"))
+
+
 def _compare_within_blocks(entries: DataFrame) -> DataFrame:
-    owners = entries.where("is_own").select("block", "group", F.col("id").alias("other"), F.col("text").alias("theirs"))
-    compared = entries.join(owners, ["block", "group"]).where(F.col("id") != F.col("other"))
+    """Pair each entry with its block's owners. Unlike a join, a window moves no entries that already lie by group."""
+    owner = F.when(F.col("is_own"), F.struct(F.col("id").alias("other"), F.col("text").alias("theirs")))
+    with_owners = entries.withColumn("owners", F.collect_list(owner).over(Window.partitionBy("block", "group")))
+    compared = with_owners.select("id", "text", F.inline("owners")).where(F.col("id") != F.col("other"))
     distance = F.levenshtein("text", "theirs", MAX_EDITS)
     return compared.select("id", "other", distance.alias("distance")).where(F.col("distance") >= 0)
 
@@ -91,9 +104,9 @@ def _match_patterns(texts: DataFrame) -> DataFrame:
     return attach(patterns, first_holders, pattern).select("id", "other", "distance")
 
 
-def _spread(texts: DataFrame) -> DataFrame:
+def _spread(texts: DataFrame, by: str = "id") -> DataFrame:
     """Use every task, as Spark would size them by the few texts and not by the many rows that each is about to give."""
-    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
 
 
 def _forks(texts: DataFrame) -> DataFrame:

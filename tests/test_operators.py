@@ -135,6 +135,27 @@ def test_nearest_texts_misses_nothing_in_sparse_or_crowded_groups(spark, any_sca
     assert_rows(found, [(key, other, distance) for key, (distance, other) in best.items()])
 
 
+@pytest.mark.parametrize("loners", [0, 1000], ids=["hot groups", "ordinary groups"])
+@pytest.mark.parametrize("compared", ["1", "9999"], ids=["by patterns", "by comparison"])
+def test_nearest_texts_matches_repeated_and_empty_texts_but_no_nulls(spark, loners, compared):
+    rows = [(1, "a", "long night"), (2, "a", "long night"), (3, "a", "lung night"), (None, "a", "lung nights")]
+    rows += [(4, None, "long night"), (5, None, "long night"), (6, None, "lung night")]
+    rows += [(7, "b", None), (8, "b", None), (9, "b", ""), (10, "b", "xy"), (11, "b", "long night")]
+    rows += [(100 + no, f"day {no}", "long night") for no in range(loners)]
+    with settings(spark, {Limit.COMPARED_TEXTS.key: compared}):
+        found = nearest_texts(frame(spark, rows, "id long, day string, title string"), "id", "day", "title")
+    assert_rows(found, [(1, 2, 0), (2, 1, 0), (3, 1, 1), (9, 10, 2), (10, 9, 2)])
+
+
+def test_nearest_texts_shuffles_the_texts_of_ordinary_groups_and_not_their_blocks(spark):
+    draw = random.Random(0)
+    rows = [(no, no % 100, draw.randbytes(10).hex()) for no in range(2000)]
+    titles = frame(spark, [*rows, (-1, 0, rows[0][2] + "s")], "id long, day int, title string")
+    with measured(spark) as work:
+        assert_rows(nearest_texts(titles, "id", "day", "title"), [(-1, 0, 1), (0, -1, 1)])
+    assert work["shuffleWriteRecords"] < 3 * len(rows)
+
+
 def test_partner_ranks_solve_the_page_rank_equations(spark, any_scale):
     draw = random.Random(0)
     teams = [draw.sample([f"c{no}" for no in range(25)], draw.randrange(5)) for _ in range(40)]
