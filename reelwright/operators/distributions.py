measure_correlations: look up ranks without regrouping movies

Symptom: The correlations wrote 53 MB and read 55 MB of shuffle for a 45 MB movie table.
Evidence: Each movie was split into a row per measure to get its ranks. Putting it together again by id moved 24 MB, in the stage with the highest task memory.
Fix: Ranks are joined onto whole movies, one measure at a time. Measures with many distinct values take a salted join first, and the others are broadcast only while they fit the broadcast limits together. Ranks are still exact.
Effect: at 1 GB of input CPU 402 -> 363 s, shuffle 0.65 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 253 -> 84 MB; at 6 GB of input CPU 942 -> 607 s, shuffle 3.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.93 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 948 -> 235 MB; with hot keys, at 1 GB of input CPU 385 -> 333 s, shuffle 0.67 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 253 -> 84 MB.

@@ -5,16 +5,17 @@ is ever held by one task.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.measures import correlation, quotient, sum_or_zero, widened
-from reelwright.operators.joins import attach
+from reelwright.operators.joins import SkewedJoin, attach
 from reelwright.operators.ordered import running_totals
 from reelwright.operators.statistics import group_by_all, is_integral, stack_measures, with_summary
-from reelwright.sources.scratch import materialize, store
+from reelwright.sources.scratch import Stored, materialize, store
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -114,21 +115,46 @@ def distribution_shift(old: DataFrame, new: DataFrame, measures: Sequence[str])
     )
 
 
-def _with_mean_ranks(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """Replace each measure by a struct of its ``value`` and, per measure, its rank among rows that have that too."""
+def _mean_ranks(rows: DataFrame, measures: Sequence[str]) -> Stored:
+    """Each measure's distinct values, with their ``count`` and, per measure, ``ranks`` among rows that have that too.
+
+    The metrics are the number of distinct values of each measure.
+    """
     flagged = rows.withColumn("has", F.struct(*(F.col(name).isNotNull().alias(name) for name in measures)))
-    values = stack_measures(flagged, measures, keep=[key, "has"])
+    values = stack_measures(flagged, measures, keep=["has"])
     counts = values.groupBy("measure", "value", "whole").agg(
         *(F.count_if(f"has.{name}").alias(name) for name in measures)
     )
     mean_ranks = ((F.col(f"{name}_before") + (F.col(name) + 1) / 2).alias(name) for name in measures)
+    count = F.coalesce(*(F.when(F.col("measure") == name, F.col(name)) for name in measures))
     ranks = running_totals(counts, ["measure"], ["value", "whole"], measures).select(
-        "measure", "value", "whole", F.struct("value", *mean_ranks).alias("ranks")
-    )
-    ranked = attach(values.drop("has"), store(ranks), ["measure", "value", "whole"])
-    return ranked.groupBy(key).agg(
-        *(F.first(F.when(F.col("measure") == name, F.col("ranks")), ignorenulls=True).alias(name) for name in measures)
+        "measure", "value", "whole", count.alias("count"), F.struct(*mean_ranks).alias("ranks")
     )
+    return store(ranks, **{name: F.count_if(F.col("measure") == name) for name in measures})
+
+
+def _with_mean_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add ``<measure>_ranks``: per other measure, the value's rank among the rows that have both.
+
+    Ranks are looked up one measure at a time, so a row stays whole. The measures with most distinct values come first,
+    while rows are narrow, and take a shuffle each until all the remaining ranks together fit the broadcast limits.
+    """
+    ranks = _mean_ranks(rows, measures)
+    bytes_per_row, remaining = ranks.size_in_bytes / max(ranks.row_count, 1), ranks.row_count
+    for name in sorted(measures, key=ranks.metrics.get, reverse=True):
+        exact, data_type = ("whole", "long") if is_integral(rows, name) else ("value", "double")
+        own = ranks.rows.where(F.col("measure") == name).withColumnRenamed(exact, name)
+        lookup = own.select(name, F.col("ranks").dropFields(name).alias(f"{name}_ranks"))
+        bounded = replace(ranks, rows=lookup, row_count=remaining, size_in_bytes=round(remaining * bytes_per_row))
+        rows = rows.withColumn(name, F.col(name).cast(data_type))
+        if bounded.can_broadcast:
+            # Spark holds a broadcast compactly only under an integer key. On one 64-bit value, xxhash64 never collides.
+            key = F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias("_key")
+            rows = attach(rows.select("*", key), bounded.select(key, f"{name}_ranks"), ["_key"], "left").drop("_key")
+        else:
+            rows = SkewedJoin(rows, [name], sizes=own).salted(lookup, "left")
+        remaining -= ranks.metrics[name]
+    return rows
 
 
 def pairwise_correlations(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
@@ -136,15 +162,15 @@ def pairwise_correlations(rows: DataFrame, key: str, measures: Sequence[str]) ->
 
     ``key`` must be unique. Ranks are exact, and tied values share their mean rank.
     """
-    ranked = _with_mean_ranks(materialize(rows.select(key, *measures)), key, measures)
+    ranked = _with_mean_ranks(materialize(rows.select(key, *measures)), measures)
     blank_row = rows.sparkSession.range(1).select()
     observations = []
     for a, b in combinations(measures, 2):
         point = F.struct(
-            F.col(f"{a}.value").alias("x"),
-            F.col(f"{b}.value").alias("y"),
-            F.col(f"{a}.{b}").alias("x_rank"),
-            F.col(f"{b}.{a}").alias("y_rank"),
+            F.col(a).cast("double").alias("x"),
+            F.col(b).cast("double").alias("y"),
+            F.col(f"{a}_ranks.{b}").alias("x_rank"),
+            F.col(f"{b}_ranks.{a}").alias("y_rank"),
         )
         both = F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), point)
         observations.append(F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), both.alias("point")))

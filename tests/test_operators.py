@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 from threading import Event
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators import components
 from reelwright.operators.arrow_tasks import read_ahead
+from reelwright.operators.distributions import pairwise_correlations
 from reelwright.operators.joins import attach
 from reelwright.operators.near_matches import nearest_texts
 from reelwright.operators.networks import rank_partners
@@ -76,6 +77,36 @@ def test_sliced_windows_equal_plain_ones_and_split_a_hot_group(spark, as_if_larg
     )
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10", "9999"], ids=["shuffled", "both ways", "broadcast"])
+def test_correlations_rank_exactly_among_the_rows_that_have_both_measures(spark, broadcast):
+    draw = random.Random(0)
+    choices = {
+        "a": [None, -3, 7, 7, 7, 2**53, 2**53 + 1],
+        "b": [None, -0.0, 0.0, 0.1 + 0.2, 0.3, 2.5],
+        "c": [None, None, *range(20)],
+    }
+    rows = [{"id": no} | {name: draw.choice(values) for name, values in choices.items()} for no in range(200)]
+    rows.append(dict.fromkeys(["id", *choices]))
+
+    def mean_ranks(values: tuple) -> list[float]:
+        return [sum(other < value for other in values) + (values.count(value) + 1) / 2 for value in values]
+
+    expected = [(name, "unknown", 0, None, None) for name in choices]
+    for a, b in combinations(choices, 2):
+        x, y = zip(*((row[a], row[b]) for row in rows if None not in (row[a], row[b])))
+        expected.append((a, b, len(x), np.corrcoef(x, y)[0, 1], np.corrcoef(mean_ranks(x), mean_ranks(y))[0, 1]))
+    table = frame(spark, rows, "id long, a long, b double, c int, unknown double")
+    with settings(spark, {Limit.BROADCAST_ROWS.key: broadcast, Limit.HOT_KEY_ROWS.key: "3"}):
+        assert_rows(pairwise_correlations(table, "id", [*choices, "unknown"]), expected)
+
+
+def test_correlations_shuffle_no_rows_for_measures_with_few_values(spark):
+    rows = frame(spark, [(no, no % 5, -0.5 * (no % 5)) for no in range(2000)], "id long, a long, b double")
+    with measured(spark) as work:
+        assert_rows(pairwise_correlations(rows, "id", ["a", "b"]), [("a", "b", 2000, -1.0, -1.0)])
+    assert work["shuffleWriteRecords"] < 500
+
+
 def test_repeated_clipping_unmasks_outliers_one_after_another(spark):
     values = [*range(100, 130), 10**3, 10**6, 10**9, None]
     rows = frame(spark, zip(values), "x long")
