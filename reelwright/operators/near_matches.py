similar_title_listings: look up only repeated titles

Symptom: Finding equal titles joined every movie to every distinct title, a lookup that grows with the catalog and is shuffled with the movies once it passes the broadcast limits.
Evidence: On a 45 MB movie table it held 138,115 titles and took 23 MB as a broadcast, although a title that occurs once matches only itself.
Fix: The lookup keeps only the titles that occur more than once on their date. Its measured size still decides whether it is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 340 -> 305 s, shuffle 1.43 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 237 -> 84 MB; at 6 GB of input CPU 1203 -> 885 s, shuffle 8.66 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.20 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 356 -> 340 s, shuffle 1.43 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 237 -> 84 MB.

@@ -31,10 +31,11 @@ def nearest_texts(rows: DataFrame, key: str, group: str, text: str) -> DataFrame
     ``key`` must be unique, and ``group`` and ``text`` not null. An edit inserts, deletes or replaces one code point.
     """
     items = materialize(rows.select(F.col(key).alias("id"), F.col(group).alias("group"), F.col(text).alias("text")))
-    texts = store(items.groupBy("group", "text").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    equal = attach(items, texts.select("group", "text", F.col("id").alias("other")), ["group", "text"])
+    texts = materialize(items.groupBy("group", "text").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    repeated = store(texts.where(F.col("copies") > 1).select("group", "text", F.col("id").alias("other")))
+    equal = attach(items, repeated, ["group", "text"])
 
-    grouped = texts.rows.drop("copies").where(F.col("group").isNotNull())
+    grouped = texts.drop("copies").where(F.col("group").isNotNull())
     ordinary, hot = split_hot_keys(grouped, "group")
     crowded = _crowded_blocks(ordinary, hot)
     pairs = equal.select("id", "other", F.lit(0).alias("distance"))

@@ -187,6 +187,15 @@ def test_nearest_texts_shuffles_the_texts_of_ordinary_groups_and_not_their_block
     assert work["shuffleWriteRecords"] < 3 * len(rows)
 
 
+def test_nearest_texts_looks_up_only_the_repeated_texts(spark):
+    draw = random.Random(0)
+    rows = [(no, no % 100, draw.randbytes(10).hex()) for no in range(2000)]
+    titles = frame(spark, [*rows, (-1, *rows[0][1:])], "id long, day int, title string")
+    with settings(spark, {Limit.BROADCAST_ROWS.key: "100"}), measured(spark) as work:
+        assert_rows(nearest_texts(titles, "id", "day", "title"), [(-1, 0, 0), (0, -1, 0)])
+    assert work["shuffleWriteRecords"] < 3 * len(rows)
+
+
 def test_partner_ranks_solve_the_page_rank_equations(spark, any_scale):
     draw = random.Random(0)
     teams = [draw.sample([f"c{no}" for no in range(25)], draw.randrange(5)) for _ in range(40)]
